@@ -1,0 +1,93 @@
+"""Folders on any Hadoop file system, and shared scratch space for intermediate tables."""
+
+import tempfile
+import uuid
+from collections.abc import Callable
+from functools import cached_property
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+class Folder:
+    """A path on the cluster's file system. Only names and small markers pass through it, never rows."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = str(path).rstrip("/")
+
+    def __truediv__(self, name: str) -> "Folder":
+        return Folder(self.spark, f"{self.path}/{name}")
+
+    @cached_property
+    def _hadoop_path(self):
+        return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
+
+    @cached_property
+    def _file_system(self):
+        return self._hadoop_path.getFileSystem(self.spark._jsc.hadoopConfiguration())
+
+    def exists(self) -> bool:
+        return self._file_system.exists(self._hadoop_path)
+
+    def is_file(self) -> bool:
+        return self._file_system.isFile(self._hadoop_path)
+
+    def create(self) -> "Folder":
+        self._file_system.mkdirs(self._hadoop_path)
+        return self
+
+    def names(self) -> list[str]:
+        """The sorted names of the entries that Spark would read: those not starting with ``_`` or ``.``."""
+        if not self.exists():
+            return []
+        names = (status.getPath().getName() for status in self._file_system.listStatus(self._hadoop_path))
+        return sorted(name for name in names if not name.startswith(("_", ".")))
+
+    def write_text(self, text: str) -> None:
+        stream = self._file_system.create(self._hadoop_path)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+
+    def move_to(self, target: "Folder") -> None:
+        self._file_system.mkdirs(target._hadoop_path.getParent())
+        if target.exists() or not self._file_system.rename(self._hadoop_path, target._hadoop_path):
+            raise OSError(f"Cannot move {self.path} to {target.path}")
+
+    def publish(self, write: Callable[[str], None]) -> None:
+        """Make this folder appear whole, in one rename, with what ``write(path)`` produces.
+
+        If it is already there, an earlier attempt succeeded and stays as it is. ``write`` runs even
+        then, because a stream commits its state only when its batch is computed.
+        """
+        draft = Folder(self.spark, f"{self._hadoop_path.getParent().toString()}/_draft-{uuid.uuid4().hex}")
+        try:
+            write(draft.path)
+            if not self.exists():
+                draft.move_to(self)
+        finally:
+            draft._file_system.delete(draft._hadoop_path, True)
+
+
+def scratch_folder(spark: SparkSession, label: str) -> Folder:
+    """A new, unused path in the shared folder that the cluster names in ``spark.checkpoint.dir``."""
+    context = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if not root:
+        if not context.master.startswith("local"):
+            raise ValueError("Set spark.checkpoint.dir to a folder that every executor can reach")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="tillflow-"))
+        root = context.getCheckpointDir()
+    return Folder(spark, root) / f"tillflow-{context.applicationId}" / f"{label}-{uuid.uuid4().hex}"
+
+
+def materialized(rows: DataFrame, label: str) -> DataFrame:
+    """``rows`` written to shared scratch space and read back.
+
+    This cuts lineage in a way that survives lost executors, and the planner sees the true size of the
+    result when it decides whether to broadcast it.
+    """
+    path = scratch_folder(rows.sparkSession, label).path
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
