@@ -1,5 +1,6 @@
-"""Comparing a job's result with DuckDB SQL over the same tables."""
+"""Reading what a job returned or wrote, and comparing it with DuckDB SQL over the same tables."""
 
+import json
 from pathlib import Path
 
 import duckdb
@@ -26,6 +27,12 @@ def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
     return sorted(rows, key=lambda row: [(value is not None, value) for value in row])
 
 
+def records_in(output_dir: str, topic: str) -> list[dict]:
+    """The records of a topic, read without Spark."""
+    files = Path(output_dir, "topics", f"topic={topic}").glob("batch=*/*.txt")
+    return [json.loads(line) for path in files for line in path.read_text().splitlines()]
+
+
 def assert_matches_sql(result: DataFrame, sql: str, data_dir: str | Path) -> None:
     """The same names, types and rows; doubles may differ by the order in which they were added."""
     actual, expected = _without_zones(result), run_sql(sql, data_dir)

@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 from tillflow.functions.documents import json_record, once, parse_object, text_fields, typed_fields
 from tillflow.functions.numbers import money_sum, parse_as, parse_integer
 from tillflow.operators.sequences import Sequences
-from tillflow.schemas import CHANGE, DB_CHANGES, MONEY
+from tillflow.schemas import CHANGE, DB_CHANGES, MONEY, database_columns
 from tillflow.sources.folders import materialized
 
 SHOP_DATABASE = "shop"
@@ -75,6 +75,7 @@ def changed_rows(changes: DataFrame, schema: StructType) -> DataFrame:
 
 def table_changes(feed: DataFrame, database: str, table: str, schema: StructType) -> DataFrame:
     """One table's changes as typed rows with ``seq``, ``received_at`` and ``change_type``."""
+    schema = database_columns(schema)
     changes = uniform_changes(check_changes(feed, text_fields(schema.names)), database, [table])
     return changed_rows(changes, schema).select("seq", "received_at", "change_type", *schema.names)
 

@@ -7,6 +7,7 @@ from pyspark.sql.types import StructType
 from tillflow.functions.documents import once, plain_text, text_fields, typed_fields
 from tillflow.operators.changes import without_deletes
 from tillflow.operators.ranking import last_per_key
+from tillflow.schemas import database_columns
 
 # The values of a rule's sink_type that mean "a fact topic" and "a dimension table".
 FACT_SINK = "kafka"
@@ -61,8 +62,8 @@ def sent_to(routed: DataFrame, topic: str) -> DataFrame:
 
 def typed_facts(routed: DataFrame, schema: StructType) -> DataFrame:
     """The payloads of routed changes as rows of ``schema``, each with the ``received_at`` of its change."""
-    fields = [field for field in schema if field.name != "received_at"]
-    row = once(F.col("payload").try_cast(text_fields(field.name for field in fields))).alias("row")
+    fields = database_columns(schema)
+    row = once(F.col("payload").try_cast(text_fields(fields.names))).alias("row")
     return routed.select("received_at", row).select(*typed_fields(F.col("row"), fields), "received_at")
 
 

@@ -35,6 +35,11 @@ def schema_of(*bases: Iterable[StructField], **columns: DataType) -> StructType:
     return StructType(inherited + [StructField(name, kind) for name, kind in columns.items()])
 
 
+def database_columns(schema: StructType) -> StructType:
+    """The columns that a table has in the shop's database; ``received_at`` is added on the way here."""
+    return schema_of(field for field in schema if field.name != "received_at")
+
+
 # Behaviour logs. mid is the device, uid the account, vc the app version, ch the channel and ar the area.
 
 SEGMENT = schema_of(vc=TEXT, ch=TEXT, ar=TEXT, is_new=TEXT)

@@ -3,7 +3,7 @@
 import json
 import logging
 from collections.abc import Callable
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field, replace
 from datetime import timedelta
 from enum import StrEnum
 from functools import cached_property, partial
@@ -41,37 +41,36 @@ _ROCKSDB_STATE = {
 
 
 class Mode(StrEnum):
+    """When streaming jobs stop.
+
+    ``FOLLOW`` never does. ``CATCH_UP`` processes what is there and stops, keeping open windows for the next
+    run. ``DRAIN`` declares the input complete: all that is left forms one batch, so none of it is late
+    with respect to the rest, and then every window closes for good.
+    """
+
     FOLLOW = "follow"
     CATCH_UP = "catch-up"
     DRAIN = "drain"
 
 
+def _option(default, text: str):
+    return field(default=default, metadata={"help": text})
+
+
 @dataclass(frozen=True)
 class RunOptions:
-    """How streaming jobs run.
-
-    Attributes:
-        mode: ``follow`` keeps running. ``catch-up`` processes what is there and stops, keeping open
-            windows for the next run. ``drain`` declares the input complete: all that is left forms one
-            batch, so none of it is late with respect to the rest, and then every window closes for good.
-        trigger_interval: How often to look for input when following.
-        files_per_batch: The most input files in one batch, unless draining.
-        replay_batches: Above 1, stored input is delivered in this many pieces by arrival, with a stop
-            and a restart after each, and ``mode`` applies to the last piece.
-        join_salts: How many tasks share a burst of one key in a stream join. It multiplies the state of
-            the smaller side, and cannot change once a job has a checkpoint.
-        debug: Print a labelled sample of every output of every batch.
-    """
+    """How streaming jobs run."""
 
-    mode: Mode = Mode.DRAIN
-    trigger_interval: timedelta = timedelta(seconds=5)
-    files_per_batch: int | None = None
-    replay_batches: int = 1
-    join_salts: int = 1
-    debug: bool = False
+    mode: Mode = _option(Mode.DRAIN, "follow: keep running; catch-up: stop when done; drain: also close all windows")
+    trigger_interval: timedelta = _option(timedelta(seconds=5), "how often to look for input when following")
+    files_per_batch: int | None = _option(None, "the most input files in one batch, unless draining")
+    replay_batches: int = _option(1, "deliver stored input in this many pieces by arrival, restarting after each")
+    join_salts: int = _option(1, "tasks that share a burst of one key in a stream join; fixed by the first run")
+    debug: bool = _option(False, "print a labelled sample of every topic that a batch writes to")
 
 
 DRAIN = RunOptions()
+CATCH_UP = RunOptions(Mode.CATCH_UP)
 REPLAY = RunOptions(replay_batches=3)
 
 
@@ -144,6 +143,10 @@ class Job:
             return rows.withWatermark(clock, interval_text(tolerance))
 
         end_of_time = F.timestamp_millis(F.lit(_END_OF_TIME_MILLIS))
+        # Spark prunes the idle inputs of a batch. A key that is nullable only through one of them would
+        # change the state's schema from batch to batch, so every column is made nullable by itself.
+        others = rows.drop(time, clock).columns
+        rows = rows.withColumns({name: F.expr(f"if(`{time}` IS NULL, NULL, `{name}`)") for name in others})
         rows = union_all([rows, self._end_of_input.select(end_of_time.alias(clock))])
         self._watermarked_inputs += 1
         # Observing also keeps later filters above the watermark, where they cannot hide the end from it.
