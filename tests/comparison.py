@@ -50,5 +50,5 @@ def _columns(table: pa.Table) -> list[tuple[str, str]]:
 
 def _without_zones(result: DataFrame | pa.Table) -> pa.Table:
     table = result.toArrow() if isinstance(result, DataFrame) else result
-    plain = [field.with_type(pa.timestamp("us")) if pa.types.is_timestamp(field.type) else field for field in table.schema]
+    plain = (f.with_type(pa.timestamp("us")) if pa.types.is_timestamp(f.type) else f for f in table.schema)
     return table.cast(pa.schema(plain))

@@ -6,6 +6,7 @@ from awkward_shop import build_awkward_shop
 from shop_builder import ShopBuilder
 
 from tillflow.session import build_session
+from tillflow.sources.folders import release_scratch
 
 
 @pytest.fixture(scope="session")
@@ -21,6 +22,7 @@ def spark(tmp_path_factory):
     session = build_session("tillflow tests", "local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
     yield session
+    release_scratch(session)
     session.stop()
 
 

@@ -76,7 +76,8 @@ def log_line(mid: str, ms: int, is_new: str = "0", **fields) -> dict:
 
 
 def sku(sku_id: int, **fields) -> dict:
-    return {"id": sku_id, "sku_name": "Red lamp", "price": Decimal(10), "spu_id": 1, "tm_id": 1, "category3_id": 1} | fields
+    links = {"spu_id": 1, "tm_id": 1, "category3_id": 1}
+    return {"id": sku_id, "sku_name": "Red lamp", "price": Decimal(10)} | links | fields
 
 
 def order(order_id: int, seconds: int, **fields) -> dict:

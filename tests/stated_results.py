@@ -61,6 +61,7 @@ STATED_RESULTS = {
     orders.fill_partial_orders: orders_sql.FILL_PARTIAL_ORDERS,
     orders.order_lines_price_as_of: orders_sql.ORDER_LINES_PRICE_AS_OF,
     orders.gmv_reconciliation: orders_sql.GMV_RECONCILIATION,
+    orders.missing_dimension_keys: orders_sql.MISSING_DIMENSION_KEYS,
     orders.payment_delays: orders_sql.PAYMENT_DELAYS,
     summaries.stream_visitor_stats: summaries_sql.VISITOR_STATS,
     summaries.stream_product_stats: summaries_sql.PRODUCT_STATS,
@@ -71,11 +72,15 @@ STATED_RESULTS = {
     monitors.stream_daily_actions: monitors_sql.DAILY_ACTIONS,
     monitors.stream_running_gmv: monitors_sql.RUNNING_GMV,
     monitors.stream_trending_skus: monitors_sql.TRENDING_SKUS,
+    monitors.feed_delays: monitors_sql.FEED_DELAYS,
     backfills.raw_logs_to_visitor_stats: backfills_sql.RAW_LOGS_TO_VISITOR_STATS,
     backfills.changes_to_province_stats: backfills_sql.CHANGES_TO_PROVINCE_STATS,
+    backfills.rebuild_warehouse: backfills_sql.REBUILD_WAREHOUSE,
     backfills.backfill_visitor_stats: backfills_sql.BACKFILL_VISITOR_STATS,
     backfills.backfill_wide_tables: backfills_sql.BACKFILL_WIDE_TABLES,
     backfills.backfill_product_stats: backfills_sql.BACKFILL_PRODUCT_STATS,
+    backfills.backfill_province_stats: backfills_sql.BACKFILL_PROVINCE_STATS,
+    backfills.backfill_keyword_stats: backfills_sql.BACKFILL_KEYWORD_STATS,
     reports.daily_gmv: reports_sql.DAILY_GMV,
     reports.gmv_by_province: reports_sql.GMV_BY_PROVINCE,
     reports.top_brands: reports_sql.TOP_BRANDS,
@@ -98,4 +103,5 @@ STATED_RESULTS = {
     audience.page_flow: audience_sql.PAGE_FLOW,
     audience.device_retention: audience_sql.DEVICE_RETENTION,
     audience.search_conversion: audience_sql.SEARCH_CONVERSION,
+    audience.display_click_through: audience_sql.DISPLAY_CLICK_THROUGH,
 }

@@ -35,7 +35,7 @@ def test_routing_keeps_exactly_the_listed_fields_with_exact_values(spark, shop,
     routed = changes.route_db_changes(spark, shop.dir, output)
     assert rows_of(routed) == [(1, "t", "insert", "kafka", "facts", "a,id", '{"a":12345678901234567.89,"id":1}')]
     assert [record["seq"] for record in records_in(output, "facts")] == [1]
-    assert [(record["seq"], record["reason"]) for record in records_in(output, topics.UNROUTED_CHANGES)] == [(2, "no_rule")]
+    assert [(lost["seq"], lost["reason"]) for lost in records_in(output, topics.UNROUTED_CHANGES)] == [(2, "no_rule")]
 
 
 def test_a_dimension_survives_nulls_and_deletes_and_grows_with_its_rules(spark, shop, output):
@@ -80,5 +80,5 @@ def test_history_skips_repeats_and_has_a_hole_while_a_row_is_deleted(spark, shop
 def test_an_export_has_camel_case_fields_and_no_nulls(spark, shop, output):
     shop.add("sku_info", sku(2**62, sku_name="", tm_id=None))
     dimensions.export_sku_dimension(spark, shop.dir, output, condition="id > 1")
-    text = "".join(path.read_text() for path in Path(output, "exports", "sku_info").glob("*.json"))
+    text = "".join(path.read_text() for path in Path(output, "exports", "sku_info").glob("version=*/*.json"))
     assert json.loads(text) == {"id": 2**62, "skuName": "", "price": 10, "spuId": 1, "category3Id": 1}

@@ -23,7 +23,8 @@ def test_every_job_explains_itself(capsys):
 def test_flags_take_days_and_durations():
     arguments = cli.build_parser().parse_args("backfill_wide_tables --input x --days 2024-01-01 20240102".split())
     assert arguments.days == [date(2024, 1, 1), date(2024, 1, 2)]
-    assert [cli.duration(text) for text in ("5ms", "5m", "forever")] == [timedelta(0, 0.005), timedelta(0, 300), FOREVER]
+    spans = {"5ms": timedelta(milliseconds=5), "5m": timedelta(minutes=5), "forever": FOREVER}
+    assert {text: cli.duration(text) for text in spans} == spans
     with pytest.raises(ValueError):
         cli.duration("5")
 

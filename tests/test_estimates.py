@@ -70,7 +70,7 @@ def test_frequent_phrases_of_a_shop(spark, any_shop_dir):
 
 
 def test_frequent_phrases_stand_out_from_more_rare_ones_than_a_sketch_holds(spark):
-    phrase = "CASE WHEN id % 1000 < 5 THEN '' WHEN id % 1000 < 8 THEN 'rare' WHEN id % 2 = 0 THEN 'hot' ELSE string(id) END"
+    phrase = "if(id % 1000 < 5, '', if(id % 1000 < 8, 'rare', if(id % 2 = 0, 'hot', string(id))))"
     pages = spark.range(1_000_000).selectExpr(f"{phrase} AS item", "'search' AS last_page_id")
     found = {row.phrase: row.ct for row in sketches.frequent_phrases(pages, 0.005).collect()}
     assert found == pytest.approx({"": 5_000, "hot": 496_000}, abs=1_000)

@@ -18,7 +18,8 @@ def assert_reads(spark, function, expected: dict) -> None:
 def test_a_time_must_be_exact_and_real(spark):
     unreadable = ["2023-02-29 00:00:00", "0000-01-01 00:00:00", "2024-01-01 24:00:00", "2024-01-01T00:00:00", ""]
     unreadable += ["2024-01-01", "2024-1-1 0:0:0", "2024-01-01 00:00:00\n", "2024-01-01 00:00:00.5", None]
-    assert_reads(spark, parse_time, {"2024-02-29 23:59:59": datetime(2024, 2, 29, 23, 59, 59)} | dict.fromkeys(unreadable))
+    readable = {"2024-02-29 23:59:59": datetime(2024, 2, 29, 23, 59, 59)}
+    assert_reads(spark, parse_time, readable | dict.fromkeys(unreadable))
 
 
 def test_a_date_must_be_exact_and_real(spark):
@@ -35,12 +36,13 @@ def test_ids_are_ascii_digits_that_fit(spark):
 def test_only_one_whole_json_object_is_an_object(spark):
     # Corrupted on purpose.
     broken = ["{bad", "[1]", "null", "", "42", '"{}"', "{'a':1}", '{"a":1} x', '{"a":1}}', '{"a":1}{"a":2}', "{},{}"]
-    whole = {' {"a":1} ': {"a": "1"}, '{"A":1}': {"a": None}, '{"a":1,"a":2}': {"a": "2"}, '{"\\u0061":"x"}': {"a": "x"}}
+    whole = {' {"a":1} ': {"a": "1"}, '{"A":1}': {"a": None}, '{"a":1,"\\u0061":2}': {"a": "2"}}
     assert_reads(spark, lambda text: parse_object(text, text_fields(["a"])), whole | dict.fromkeys(broken))
 
 
 def test_numbers_become_exact_plain_text(spark):
-    values = {"7.00": "7", "700": "700", "12345678901234567.89": "12345678901234567.89", "1e3": "1000", '"7.00"': "7.00"}
+    values = {"7.00": "7", "700": "700", "12345678901234567.89": "12345678901234567.89", "1e3": "1000"}
+    values['"7.00"'] = "7.00"
     expected = {f'{{"a":{value}}}': text for value, text in values.items()}
     assert_reads(spark, lambda text: plain_text(parse_object(text, ANY_FIELDS)["a"]), expected)
 

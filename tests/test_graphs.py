@@ -42,7 +42,11 @@ def test_a_long_chain_of_shared_accounts_is_one_visitor(spark, shop):
 
 def test_browse_rank_is_pagerank(spark, any_shop_dir):
     clicks = rows_of(run_sql(f"SELECT mid, ts, seq, sku_id FROM ({CLICKS})", any_shop_dir))
-    edges = Counter((a[3], b[3]) for a, b in pairwise(clicks) if a[0] == b[0] and a[3] != b[3] and b[1] - a[1] <= 1_800_000)
+    edges = Counter(
+        (sku, next_sku)
+        for (mid, ts, _, sku), (next_mid, next_ts, _, next_sku) in pairwise(clicks)
+        if mid == next_mid and sku != next_sku and next_ts - ts <= 1_800_000
+    )
     outgoing, incoming = (Counter(edge[end] for edge in edges.elements()) for end in (0, 1))
     skus = sorted({click[3] for click in clicks})
     scores = dict.fromkeys(skus, 1 / len(skus))

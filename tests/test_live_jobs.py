@@ -79,7 +79,7 @@ def test_a_late_line_corrects_the_later_totals_of_its_day_only(spark, shop, outp
         (traffic.stream_unique_visits, topics.FileTopics, "publish", "1"),
     ],
 )
-def test_a_crash_between_writing_and_recording_doubles_nothing(spark, shop, output, monkeypatch, job, sink, method, measure):
+def test_a_crash_just_after_writing_doubles_nothing(spark, shop, output, monkeypatch, job, sink, method, measure):
     write = getattr(sink, method)
 
     def write_then_crash(self, rows, *rest) -> None:

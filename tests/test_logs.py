@@ -1,4 +1,3 @@
-import json
 from datetime import date
 
 from comparison import records_in, rows_of

@@ -21,7 +21,8 @@ def test_payments_wait_across_a_stop_and_match_within_their_range(spark, shop, o
     assert orders.stream_payment_wide(spark, shop.dir, output, options=CATCH_UP).count() == 0
     shop.add("order_detail", line(1, 1, 100))
     paid = orders.stream_payment_wide(spark, shop.dir, output, options=CATCH_UP)
-    assert rows_of(paid.select("payment_id", "user_id", "total_amount")) == [(1, None, None), (95, 7, None), (1000, 7, None)]
+    payers = paid.select("payment_id", "user_id", "total_amount")
+    assert rows_of(payers) == [(1, None, None), (95, 7, None), (1000, 7, None)]
 
 
 def test_failed_lookups_are_named_and_ages_count_365_day_years(spark, shop):
@@ -51,7 +52,9 @@ def test_later_orders_see_changed_and_new_dimension_rows(spark, shop):
     assert rows_of(wide.select("order_id", "tm_name", "user_gender")) == [(1, "Acme", "F"), (3, "Apex", "M")]
 
 
-@pytest.mark.parametrize(("how", "unmatched"), [("inner", []), ("left", [("order_only", 2)]), ("right", [("line_only", 3)])])
+@pytest.mark.parametrize(
+    ("how", "unmatched"), [("inner", []), ("left", [("order_only", 2)]), ("right", [("line_only", 3)])]
+)
 def test_the_kind_of_join_says_which_unmatched_rows_are_reported(spark, shop, how, unmatched):
     shop.add("order_info", order(1, 0), order(2, 0)).add("order_detail", line(1, 1, 10), line(2, 3, 0))
     matches = orders.stream_order_outer_join(spark, shop.dir, how=how)
@@ -60,7 +63,8 @@ def test_the_kind_of_join_says_which_unmatched_rows_are_reported(spark, shop, ho
 
 def test_an_order_is_unpaid_only_after_its_deadline(spark, shop, output):
     def unpaid() -> list[int]:
-        reported = orders.stream_unpaid_orders(spark, shop.dir, output, tolerance=timedelta(seconds=2), options=CATCH_UP)
+        tolerance = timedelta(seconds=2)
+        reported = orders.stream_unpaid_orders(spark, shop.dir, output, tolerance=tolerance, options=CATCH_UP)
         return [row[0] for row in rows_of(reported)]
 
     shop.add("order_info", order(1, 0), order(1, 0), order(2, 0), order(3, 800)).add("payment_info", payment(1, 3, 800))

@@ -20,6 +20,9 @@ class Case(NamedTuple):
     job: Callable[..., DataFrame]
     awkward: bool
 
+    def __str__(self) -> str:
+        return f"{self.job.__name__}-{'awkward' if self.awkward else 'sample'}"
+
 
 CASES = [Case(job, awkward) for job in STATED_RESULTS for awkward in (False, True)]
 
@@ -59,6 +62,6 @@ def checks(request, spark, sample_dir, awkward_dir):
     pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("case", CASES, ids=lambda case: f"{case.job.__name__}-{'awkward' if case.awkward else 'sample'}")
+@pytest.mark.parametrize("case", CASES, ids=str)
 def test_job_gives_its_stated_result(checks, case):
     checks[case].result()

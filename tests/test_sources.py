@@ -8,11 +8,18 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 from shop_builder import at, page
 
-from tillflow.schemas import DOUBLE, LONG, MONEY, TEXT, TIME, schema_of
+from tillflow.schemas import DB_CHANGES, DOUBLE, LONG, MONEY, TEXT, TIME, schema_of
 from tillflow.session import overridden
 from tillflow.sources.delimited import parse_delimited
 from tillflow.sources.exports import append_jdbc, camel_case, read_jdbc
 from tillflow.sources.folders import Folder, scratch_folder
+from tillflow.sources.messages import (
+    KAFKA_CHANGES_SETTING,
+    KAFKA_LOGS_SETTING,
+    KAFKA_OFFSETS_SETTING,
+    KAFKA_SERVERS_SETTING,
+    kafka_feed,
+)
 from tillflow.sources.replay import Replay
 from tillflow.sources.shop import Shop
 from tillflow.sources.tables import DayTable, KeyedTable
@@ -134,10 +141,21 @@ def test_topics_carry_values_exactly_and_each_batch_once(spark, folder):
     assert rows_of(topics.read("unused", schema)) == []
 
 
-def test_kafka_messages_are_decoded_like_file_records(spark):
+def broker(spark, settings: dict[str, str], *values: str | None):
+    """A stand-in for a session with the Kafka connector, whose one partition holds ``values``."""
     session = MagicMock()
-    session.readStream.load.return_value = spark.sql("""SELECT CAST('{"id":1,"value":2}' AS BINARY) AS value""")
-    assert rows_of(KafkaTopics(session, "broker:9092", "latest").stream("pages", PAIR)) == [(1, 2)]
+    session.conf = {KAFKA_SERVERS_SETTING: "broker:9092"} | settings
+    session.readStream.load.return_value = (
+        spark.range(1)
+        .select(F.posexplode(F.lit(list(values))).alias("offset", "text"))
+        .selectExpr("binary(text) AS value", "'s.shop.t' AS topic", "3 AS partition", "offset", "now() AS timestamp")
+    )
+    return session
+
+
+def test_kafka_messages_are_decoded_like_file_records(spark):
+    session = broker(spark, {KAFKA_OFFSETS_SETTING: "latest"}, '{"id":1,"value":2}')
+    assert rows_of(KafkaTopics(session).stream("pages", PAIR)) == [(1, 2)]
     assert session.readStream.load.call_args.kwargs == {
         "format": "kafka",
         "subscribe": "pages",
@@ -146,13 +164,33 @@ def test_kafka_messages_are_decoded_like_file_records(spark):
     }
 
 
+def test_collected_logs_come_from_kafka_unchanged_and_in_order(spark):
+    session = broker(spark, {KAFKA_LOGS_SETTING: "collected"}, " {cut", None)
+    assert [text for _, _, text in rows_of(kafka_feed(session, "app_log"))] == [" {cut", ""]
+    assert kafka_feed(session, "db_changes") is None
+
+
+def test_debezium_events_become_raw_changes(spark):
+    bare = '{"op":"c","before":null,"after":{"id":1,"price":12345678901234567.89}}'
+    wrapped = '{"schema":{},"payload":{"op":"d","before":{"id":1},"after":null}}'
+    feed = kafka_feed(broker(spark, {KAFKA_CHANGES_SETTING: "s[.].*"}, bare, wrapped, None, "{cut"), "db_changes")
+    assert feed.columns == DB_CHANGES.names
+    assert [row[3:] for row in rows_of(feed)] == [
+        ("c", None, '{"id":1,"price":12345678901234567.89}'),
+        ("d", '{"id":1}', None),
+        ("", None, "{cut"),
+    ]
+
+
 def test_a_replay_follows_seq_even_where_arrival_times_do_not(spark, shop, folder):
     seconds = {9: 9, 1: 1, 2: 8, 3: 3, 4: 2, 8: 7, 7: 6, 6: 5, 5: 4}
     shop.add("page_log", *(page("a", 0, seq=seq, received_at=at(second)) for seq, second in seconds.items()))
     replay, landed = Replay(Shop(spark, shop.dir), folder, 3), []
-    for delivered in (1, 2, 3):
-        replay.stream("page_log", delivered)
-        landed.append([seq for (seq,) in rows_of(Shop(spark, (folder / "landed").path).table("page_log").select("seq"))])
+    for _ in range(3):
+        replay.advance()
+        replay.stream("page_log")
+        pages = Shop(spark, (folder / "landed").path).table("page_log")
+        landed.append([seq for (seq,) in rows_of(pages.select("seq"))])
     assert landed == [list(range(1, last + 1)) for last in (4, 7, 9)]
 
 

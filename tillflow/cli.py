@@ -26,9 +26,24 @@ from tillflow.plans import (
     traffic,
 )
 from tillflow.session import build_session
+from tillflow.sources.exports import append_jdbc
+from tillflow.sources.folders import release_scratch
 from tillflow.streaming.runtime import CATCH_UP, FOREVER, RunOptions
 
-_MODULES = [logs, changes, dimensions, traffic, orders, summaries, monitors, backfills, reports, merchandising, audience]
+_MODULES = [
+    logs,
+    changes,
+    dimensions,
+    traffic,
+    orders,
+    summaries,
+    monitors,
+    backfills,
+    reports,
+    merchandising,
+    audience,
+]
+_JDBC_CONNECTIONS = 8
 _UNITS = {"ms": "milliseconds", "s": "seconds", "m": "minutes", "h": "hours", "d": "days"}
 
 
@@ -74,8 +89,10 @@ def build_parser() -> argparse.ArgumentParser:
                     _add_flag(streaming, field.name, field.type, field.metadata["help"])
             elif parameter.kind is parameter.KEYWORD_ONLY:
                 _add_flag(command, parameter.name, parameter.annotation, f"default: {parameter.default}")
-        command.add_argument("--show", type=int, default=20, metavar="ROWS", help="rows of the result to print")
-        command.add_argument("--save", metavar="FOLDER", help="new folder to write the result to, as Parquet")
+        result = command.add_mutually_exclusive_group()
+        result.add_argument("--show", type=int, default=20, metavar="ROWS", help="rows of the result to print")
+        result.add_argument("--save", metavar="FOLDER", help="new folder to write the result to, as Parquet")
+        result.add_argument("--serve", nargs=2, metavar=("JDBC_URL", "TABLE"), help="table to append the result to")
     return parser
 
 
@@ -95,11 +112,15 @@ def run(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
 def main(argv: Sequence[str] | None = None) -> None:
     arguments = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
-    result = run(build_session(f"tillflow {arguments.job}"), arguments)
+    spark = build_session(f"tillflow {arguments.job}")
+    result = run(spark, arguments)
     if arguments.save:
         result.write.parquet(arguments.save)
+    elif arguments.serve:
+        append_jdbc(result, *arguments.serve, connections=_JDBC_CONNECTIONS)
     elif arguments.show:
         result.show(arguments.show, truncate=40)
+    release_scratch(spark)
 
 
 def _add_flag(command, name: str, kind, text: str) -> None:

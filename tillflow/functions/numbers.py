@@ -40,8 +40,8 @@ def rate(part: str, whole: str) -> Column:
 def rounded_quotient(dividend: Column, divisor: Column, places: int = 0) -> Column:
     """The quotient of an integer and a positive integer, rounded half away from zero.
 
-    Decimal division rounds by itself, and rounding its result again can cross a half, so this works
-    in whole numbers.
+    A decimal quotient is rounded already, and rounding it again can cross a half, so this works in
+    whole numbers.
     """
     twice_divisor = divisor.cast("decimal(19,0)") * 2
     shifted = F.abs(dividend.cast("decimal(22,0)")) * (2 * 10**places) + divisor

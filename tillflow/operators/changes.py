@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillflow.functions.documents import json_record, once, parse_object, text_fields, typed_fields
+from tillflow.functions.documents import ANY_FIELDS, json_record, once, parse_object, text_fields, typed_fields
 from tillflow.functions.numbers import money_sum, parse_as, parse_integer
 from tillflow.operators.sequences import Sequences
 from tillflow.schemas import CHANGE, DB_CHANGES, MONEY, database_columns
@@ -26,7 +26,7 @@ BEFORE_THE_FEED = -(2**63)
 _ID_ONLY = text_fields(["id"])
 
 
-def check_changes(feed: DataFrame, image_shape: str = _ID_ONLY) -> DataFrame:
+def check_changes(feed: DataFrame, shape: str = _ID_ONLY, before_shape: str | None = None) -> DataFrame:
     """Name each change's origin and type, parse its images and give the ``reason`` if it is malformed."""
     pieces = F.split("topic", r"\.")
     types = F.map_from_arrays(F.lit(list(CHANGE_TYPES)), F.lit(list(CHANGE_TYPES.values())))
@@ -41,13 +41,22 @@ def check_changes(feed: DataFrame, image_shape: str = _ID_ONLY) -> DataFrame:
         .when(bad_json, "bad_json")
         .when(needed_image.isNull(), "no_image")
     )
-    return with_images(named, image_shape).withColumn("reason", reason)
+    return with_images(named, shape, before_shape).withColumn("reason", reason)
 
 
-def with_images(changes: DataFrame, shape: str) -> DataFrame:
+def check_for_routing(feed: DataFrame) -> DataFrame:
+    """Checked changes with every field of the after image. Only malformed ones keep the images' text."""
+    texts = {name: F.when(F.isnotnull("reason"), F.col(name)) for name in ("before_json", "after_json")}
+    return check_changes(feed, ANY_FIELDS, _ID_ONLY).withColumns(texts)
+
+
+def with_images(changes: DataFrame, shape: str, before_shape: str | None = None) -> DataFrame:
     """Add ``before`` and ``after``: the images parsed as ``shape``, or null where they are no JSON object."""
-    images = (parse_object(F.col(f"{side}_json"), shape).alias(side) for side in ("before", "after"))
-    return changes.select("*", once(F.struct(*images)).alias("_images")).select(*changes.columns, "_images.*")
+    images = F.struct(
+        parse_object(F.col("before_json"), before_shape or shape).alias("before"),
+        parse_object(F.col("after_json"), shape).alias("after"),
+    )
+    return changes.select("*", once(images).alias("_images")).select(*changes.columns, "_images.*")
 
 
 def malformed_changes(checked: DataFrame) -> DataFrame:

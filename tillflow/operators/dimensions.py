@@ -20,15 +20,9 @@ from tillflow.sources.folders import materialized
 # Ages are reckoned to a stated day, not the wall clock, so that a rebuild gives the same rows.
 DEFAULT_AGE_DATE = date(2024, 1, 1)
 
-# The name of each lookup, by the fact column that holds its key.
-LOOKUPS = {
-    "user_id": "user",
-    "province_id": "province",
-    "sku_id": "sku",
-    "spu_id": "spu",
-    "tm_id": "trademark",
-    "category3_id": "category3",
-}
+# The name of each lookup, by the fact column that holds its key. Three are reached through the SKU.
+SKU_LINKS = {"spu_id": "spu", "tm_id": "trademark", "category3_id": "category3"}
+LOOKUPS = {"user_id": "user", "province_id": "province", "sku_id": "sku", **SKU_LINKS}
 
 
 @dataclass(frozen=True)
@@ -87,31 +81,27 @@ def with_province(facts: DataFrame, dimensions: Dimensions, on_missing: str = "d
 
 
 def with_product(facts: DataFrame, dimensions: Dimensions, on_missing: str = "drop") -> DataFrame:
-    """Add the SKU with its product, brand and category. A fact that names its SKU keeps that name.
-
-    The four dimensions are joined to each other first, so the far more numerous facts move only once.
-    """
+    """Add the SKU with its product, brand and category. A fact that names its SKU keeps that name."""
     skus = dimensions.skus.withColumnRenamed("price", "sku_price")
     if "sku_name" in facts.columns:
         skus = skus.drop("sku_name")
-    categories = dimensions.categories.withColumnRenamed("name", "category3_name")
-    catalog = lookup(skus, dimensions.spus, "spu_id", on_missing)
-    catalog = lookup(catalog, dimensions.trademarks, "tm_id", on_missing)
-    catalog = lookup(catalog, categories, "category3_id", on_missing)
-    return lookup(facts, catalog, "sku_id", on_missing)
+    facts = lookup(facts, skus, "sku_id", on_missing)
+    facts = lookup(facts, dimensions.spus, "spu_id", on_missing)
+    facts = lookup(facts, dimensions.trademarks, "tm_id", on_missing)
+    return lookup(facts, dimensions.categories.withColumnRenamed("name", "category3_name"), "category3_id", on_missing)
 
 
 def overlaid(stored: DataFrame, cells: DataFrame) -> DataFrame:
-    """A typed dimension with the text ``cells`` of a dimension table laid over it, new rows included."""
+    """A typed dimension with the newest of a dimension table's text ``cells`` laid over it, new rows included."""
     fields = [field for field in stored.schema if field.name != "id"]
-    cells = cells.withColumn("id", parse_integer(F.col("row_key"))).where(F.isnotnull("id"))
-    latest = {
-        field.name: parse_as(F.max(F.when(F.col("column_name") == field.name, F.col("cell"))), field.dataType)
+    values = (
+        F.when(F.col("column_name") == field.name, parse_as(F.col("cell"), field.dataType)).alias(field.name)
         for field in fields
-    }
-    changed = cells.groupBy("id").agg(*(value.alias(f"new_{name}") for name, value in latest.items()))
-    both = stored.join(changed, "id", "full")
-    return both.select("id", *(F.coalesce(f"new_{name}", name).alias(name) for name in latest))
+    )
+    written = cells.select(parse_integer(F.col("row_key")).alias("id"), *values, "seq").where(F.isnotnull("id"))
+    versions = stored.withColumn("seq", F.lit(BEFORE_THE_FEED)).unionByName(written)
+    newest = (F.max_by(field.name, F.when(F.isnotnull(field.name), F.col("seq"))).alias(field.name) for field in fields)
+    return versions.groupBy("id").agg(*newest)
 
 
 def merged_rows(current: DataFrame, changes: DataFrame) -> DataFrame:

@@ -10,10 +10,10 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillflow.functions.times import millis
 from tillflow.operators.journeys import PAYMENT_PAGE
 from tillflow.operators.products import PRODUCT_PAGE, product_clicks
 from tillflow.operators.traffic import device_sequences, is_entry, timed_pages
-from tillflow.functions.times import millis
 from tillflow.sources.folders import materialized
 
 BROWSING_PAUSE = timedelta(minutes=30)
@@ -92,6 +92,7 @@ def sku_browse_rank(pages: DataFrame, steps: int, damping: float) -> DataFrame:
     moves = materialized(moves.agg(F.count("*").alias("weight")), "sku-moves")
     edges = moves.where(F.isnotnull("target"))
     skus = moves.groupBy("source").agg(F.sum(F.when(F.isnotnull("target"), F.col("weight"))).alias("out_weight"))
+    skus = materialized(skus, "skus")
     sku_count = max(skus.count(), 1)
 
     # Part of each score is spread evenly. One extra node holds the amount that every SKU has from that,
@@ -102,7 +103,7 @@ def sku_browse_rank(pages: DataFrame, steps: int, damping: float) -> DataFrame:
     spread = F.when(F.isnull("out_weight"), 1.0).otherwise(1.0 - damping) / sku_count
     flows = along_edges.unionByName(skus.select("source", F.lit(_EVERY_SKU).alias("target"), spread.alias("share")))
     from_all = flows.groupBy("target").agg(F.sum("share").alias("share")).withColumn("source", F.lit(_EVERY_SKU))
-    start = pages.sparkSession.range(_EVERY_SKU, 0).select(F.col("id").alias("node"), F.lit(1 / sku_count).alias("value"))
+    start = pages.sparkSession.range(1).select(F.lit(_EVERY_SKU).alias("node"), F.lit(1 / sku_count).alias("value"))
     values = propagate(start, flows.unionByName(from_all), steps)
 
     even_part = values.where(F.col("node") == _EVERY_SKU).select("value").scalar()
@@ -115,17 +116,19 @@ def conversion_chances(pages: DataFrame, steps: int) -> DataFrame:
     """The chance of reaching payment within ``steps`` moves from each page, or each product's page."""
     pages = timed_pages(pages).where(F.isnotnull("page_id"))
     state = F.struct("page_id", F.when(F.col("page_id") == PRODUCT_PAGE, F.col("item")).alias("item"))
-    views = pages.select("mid", "ts", "seq", state.alias("node"), is_entry().alias("enters"))
-    followed = device_sequences(views).with_next(views, next_node=F.col("node"), leaves=F.col("enters"))
-    moves = followed.groupBy("node", F.when(~F.col("leaves"), F.col("next_node")).alias("next_node"))
-    moves = materialized(moves.agg(F.count("*").alias("move_ct")), "page-moves")
-    states = moves.groupBy("node").agg(F.sum("move_ct").alias("view_ct"))
+    followed = device_sequences(pages).with_next(pages, next_state=state, leaves=is_entry())
+    moves = followed.groupBy(state.alias("state"), F.when(~F.col("leaves"), F.col("next_state")).alias("next_state"))
+    moves = materialized(moves.agg(F.count("*").alias("move_ct"), F.min("seq").alias("seq")), "page-moves")
+    # A state's first row gives it a number, which the steps join far faster than its text.
+    states = moves.groupBy("state").agg(F.min("seq").alias("node"), F.sum("move_ct").alias("view_ct"))
+    states = materialized(states, "page-states")
 
     # Chance flows against the moves, from the state moved to. Payment keeps all of its own.
-    is_goal = F.col("node.page_id") == PAYMENT_PAGE
-    onward = moves.where(~is_goal & F.isnotnull("next_node")).join(states, "node")
-    flows = onward.selectExpr("next_node AS source", "node AS target", "move_ct / view_ct AS share")
+    is_goal = F.col("state.page_id") == PAYMENT_PAGE
+    destinations = states.selectExpr("state AS next_state", "node AS source")
+    onward = moves.where(~is_goal).join(states, "state").join(destinations, "next_state")
+    flows = onward.selectExpr("source", "node AS target", "move_ct / view_ct AS share")
     goal = states.where(is_goal)
     flows = flows.unionByName(goal.selectExpr("node AS source", "node AS target", "1D AS share"))
     chances = propagate(goal.selectExpr("node", "1D AS value"), flows, steps)
-    return states.join(chances, "node", "left").selectExpr("node.*", "view_ct", "coalesce(value, 0D) AS chance")
+    return states.join(chances, "node", "left").selectExpr("state.*", "view_ct", "coalesce(value, 0D) AS chance")

@@ -1,4 +1,4 @@
-"""Joining rows that share a key and lie close in time, for tables and for streams."""
+"""Joins that hold up when a key is hot, for tables and for streams."""
 
 from collections.abc import Sequence
 from datetime import timedelta
@@ -13,6 +13,15 @@ from tillflow.operators.windows import clock_name
 _RANGES_PER_BUCKET = 8
 
 
+def splittable(per_key: DataFrame) -> DataFrame:
+    """An aggregate that is about to be joined on its own key to rows among which that key may be hot.
+
+    Adaptive execution splits a hot partition only if both sides come straight from a shuffle. An aggregate
+    is already partitioned by its key and would get none.
+    """
+    return per_key.hint("rebalance")
+
+
 def interval_join(
     left: DataFrame,
     right: DataFrame,

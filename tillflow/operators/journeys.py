@@ -7,10 +7,11 @@ midnight do not end it.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillflow.functions.numbers import rate, sum_or_zero
+from tillflow.functions.numbers import parse_id, rate, sum_or_zero
 from tillflow.functions.times import day_of
-from tillflow.operators.search import searched_words
+from tillflow.operators.joins import splittable
 from tillflow.operators.products import PRODUCT_PAGE
+from tillflow.operators.search import searched_words
 from tillflow.operators.traffic import device_sequences, is_entry, timed_pages
 from tillflow.sources.folders import materialized
 
@@ -54,7 +55,7 @@ def page_flow(pages: DataFrame) -> DataFrame:
     )
     moves = materialized(moves, "page-moves")
     departures = moves.groupBy("origin").agg(F.sum("pv_ct").alias("departures"))
-    return moves.join(departures, "origin").select(
+    return moves.join(splittable(departures), "origin").select(
         "origin.*", "page_id", "pv_ct", "device_ct", rate("pv_ct", "departures").alias("move_share")
     )
 
@@ -91,3 +92,18 @@ def search_conversion(pages: DataFrame, dictionary: DataFrame) -> DataFrame:
         F.count_if("viewed").alias("viewed_ct"),
         F.count_if("paid").alias("paid_ct"),
     )
+
+
+def display_click_through(pages: DataFrame) -> DataFrame:
+    """Per page and position on it: the SKUs shown there, and how often the very next page was that SKU's."""
+    pages = timed_pages(pages)
+    is_sku = F.col("item_type") == "sku_id"
+    opened = F.when(~is_entry() & (F.col("page_id") == PRODUCT_PAGE) & is_sku, parse_id(F.col("item")))
+    # Inside a struct, "opened no SKU" is a value too, so the look ahead stops at the next page.
+    followed = device_sequences(pages).with_next(pages, next_page=F.struct(opened.alias("sku_id")))
+    shown = followed.select("page_id", "next_page", F.posexplode("displays").alias("index", "display"))
+    sku = F.when(F.col("display.item_type") == "sku_id", parse_id(F.col("display.item")))
+    places = shown.where(sku.isNotNull()).groupBy("page_id", (F.col("index") + 1).alias("pos"))
+    was_opened = sku == F.col("next_page.sku_id")
+    counts = places.agg(F.count("*").alias("display_ct"), F.count_if(was_opened).alias("click_ct"))
+    return counts.withColumn("click_rate", rate("click_ct", "display_ct"))

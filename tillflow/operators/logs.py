@@ -51,6 +51,11 @@ def for_storage(checked: DataFrame) -> DataFrame:
     return checked.withColumn("log_line", F.when(F.isnotnull("reason"), F.col("log_line")))
 
 
+def possible_claims(lines: DataFrame) -> DataFrame:
+    """The raw lines that can hold a claim to be new, plainly or behind escapes. Saves parsing the others."""
+    return lines.where(F.col("log_line").rlike(r'"is_new"\s*:\s*"?1') | F.col("log_line").contains(r"\u00"))
+
+
 def new_device_claims(logs: DataFrame) -> DataFrame:
     """The logs in which a device says that it is new. Reinstalling the app makes it say so again."""
     return logs.where(F.col("is_new") == "1")

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillflow.functions.numbers import money_sum
+from tillflow.operators.joins import splittable
 from tillflow.operators.orders import timed_orders
 from tillflow.operators.ranking import top_per_group
 from tillflow.operators.sequences import Sequences
@@ -65,7 +66,7 @@ def recommend_skus(clicks: DataFrame, limit: int) -> DataFrame:
     """
     clicks = materialized(clicks.where(F.isnotnull("uid")).select("uid", "ts", "seq", "sku_id"), "clicks")
     seen = materialized(clicks.select("uid", "sku_id").distinct(), "seen")
-    users = seen.groupBy("uid").agg(F.count("*").alias("seen_ct"))
+    users = splittable(seen.groupBy("uid").agg(F.count("*").alias("seen_ct")))
     popular = materialized(_by_popularity(seen), "popular")
 
     related = seen.withColumnRenamed("sku_id", "viewed").join(_affinities(clicks), "viewed")
@@ -123,6 +124,6 @@ def _affinities(clicks: DataFrame) -> DataFrame:
     )
     moves = both_ways.groupBy("viewed", "sku_id").agg(F.count_distinct("uid").alias("users"))
     moves = materialized(moves, "sku-pairs")
-    shares = moves.join(moves.groupBy("viewed").agg(F.sum("users").alias("around")), "viewed")
+    shares = moves.join(splittable(moves.groupBy("viewed").agg(F.sum("users").alias("around"))), "viewed")
     related = shares.where(F.col("users") >= _RELATED_SHARE * F.col("around"))
     return related.select("viewed", "sku_id", (F.col("users") / (F.col("around") + _MOVE_SMOOTHING)).alias("affinity"))

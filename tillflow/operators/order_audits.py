@@ -2,12 +2,13 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillflow.functions.numbers import money_sum, sum_or_zero
 from tillflow.operators.changes import without_deletes
-from tillflow.operators.dimensions import Dimensions, failed_lookups, lookup
+from tillflow.operators.dimensions import LOOKUPS, SKU_LINKS, Dimensions, failed_lookups, lookup
+from tillflow.operators.joins import splittable
 from tillflow.operators.orders import (
     LINE_RANGE,
     PAYMENT_CLOCK_SKEW,
@@ -49,7 +50,7 @@ def completed_lines(
     headers = fill_nulls(headers, dated(newest(header_changes)), "id", _FILLED_FROM_HEADER)
     lines = fill_nulls(order_detail.dropDuplicates(["id"]), newest(line_changes), "id", _FILLED_FROM_LINE)
     lines = lines.selectExpr("id AS detail_id", "order_id", *_FILLED_FROM_LINE, *_NEVER_FILLED)
-    joined = lines.join(headers.withColumnRenamed("id", "order_id"), "order_id")
+    joined = lines.join(splittable(headers).withColumnRenamed("id", "order_id"), "order_id")
     return joined.select("detail_id", "order_id", *_FILLED_FROM_HEADER, *_FILLED_FROM_LINE, *_NEVER_FILLED)
 
 
@@ -114,6 +115,27 @@ def reconcile_sales(order_info: DataFrame, order_detail: DataFrame, dimensions:
     )
 
 
+def missing_keys(lines: DataFrame, dimensions: Dimensions) -> DataFrame:
+    """The keys that joined lines name and the dimensions lack, with the lines and the sales that each blocks.
+
+    The product, brand and category of an unknown SKU are not listed, since adding the SKU is the repair.
+    """
+
+    def absent(key: str, name: str) -> Column:
+        was_asked = F.isnotnull("found_sku_id") if key in SKU_LINKS else F.lit(True)
+        failure = F.struct(F.lit(name).alias("lookup"), F.col(key).alias("id"))
+        return F.when(was_asked & F.isnull(f"found_{key}"), failure)
+
+    failures = F.array_compact(F.array(*(absent(key, name) for key, name in LOOKUPS.items())))
+    traced = with_dimensions(lines, dimensions, on_missing="keep")
+    blocked = traced.select(F.inline(failures), "split_total_amount", "order_time")
+    return blocked.groupBy("lookup", "id").agg(
+        F.count("*").alias("line_ct"),
+        money_sum("split_total_amount").alias("blocked_amount"),
+        F.min("order_time").alias("first_needed"),
+    )
+
+
 def payment_delays(payment_info: DataFrame, order_info: DataFrame) -> DataFrame:
     """Per day and payment method: payments, how many the payment join can match, and the median delay.
 
@@ -124,7 +146,7 @@ def payment_delays(payment_info: DataFrame, order_info: DataFrame) -> DataFrame:
         "payment_id", "order_id", "payment_type", "total_amount", "payment_time"
     )
     orders = timed_orders(order_info).groupBy("order_id").agg(F.min("order_time").alias("order_time"))
-    delays = payments.distinct().join(orders, "order_id", "left")
+    delays = payments.distinct().join(splittable(orders), "order_id", "left")
     histogram = delays.groupBy(
         F.to_date("payment_time").alias("dt"),
         "payment_type",

@@ -108,16 +108,18 @@ def unpaid_orders(orders: DataFrame, payments: DataFrame, salts: int = 1) -> Dat
     return joined.where(F.isnull("payment_time")).select(*UNPAID_ORDER.names)
 
 
-def province_stats(sales: DataFrame, size: timedelta = SUMMARY_WINDOW) -> DataFrame:
+def province_stats(sales: DataFrame, size: timedelta = SUMMARY_WINDOW, amount_scale: int = 2) -> DataFrame:
     """Sales and exact distinct orders per province and window, from wide orders with ``event_time``.
 
     Summing per order first counts orders without holding a set of ids, however busy the province.
+    Each line is first taken to ``amount_scale`` places; 0 matches books that are kept in whole units.
     """
     province = ["province_id", *PROVINCE_ATTRIBUTES.names]
+    amount = F.col("split_total_amount")
     per_order = per_window(
         in_windows(sales, size),
         [*province, "order_id"],
-        amount=F.sum("split_total_amount"),
+        amount=F.sum(amount if amount_scale >= MONEY.scale else F.round(amount, amount_scale)),
         event_time=F.min("event_time"),
     )
     stats = per_window(

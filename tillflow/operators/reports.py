@@ -92,7 +92,7 @@ def hourly_series(visitor_stats: DataFrame) -> DataFrame:
 
 def _scorecard_metrics(totals: Column) -> dict[str, Column]:
     sessions = totals["sv_ct"]
-    # The dashboard rounds to whole milliseconds before it rounds to tenths of a second.
+    # The dashboard's figure is rounded twice: to whole milliseconds, then to tenths of a second.
     whole_millis = rounded_quotient(totals["dur_sum"], sessions)
     ratios = {
         "bounce_rate": rounded_quotient(100 * totals["uj_ct"], sessions, places=2),

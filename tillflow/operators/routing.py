@@ -1,28 +1,29 @@
 """Routing database changes to fact topics and dimension tables by rules that are themselves data."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from tillflow.functions.documents import once, plain_text, text_fields, typed_fields
 from tillflow.operators.changes import without_deletes
 from tillflow.operators.ranking import last_per_key
-from tillflow.schemas import database_columns
+from tillflow.operators.windows import union_all
+from tillflow.schemas import INPUT_TABLES, database_columns
 
 # The values of a rule's sink_type that mean "a fact topic" and "a dimension table".
 FACT_SINK = "kafka"
 DIMENSION_SINK = "hbase"
 
 # The fact topics that later jobs read, and that the rules therefore have to fill.
-ORDER_TOPIC = "dwd_order_info"
-DETAIL_TOPIC = "dwd_order_detail"
-PAYMENT_TOPIC = "dwd_payment_info"
+ORDER_TOPICS = {"order_info": "dwd_order_info", "order_detail": "dwd_order_detail", "payment_info": "dwd_payment_info"}
 ACTION_TOPICS = {
     "favor": "dwd_favor_info",
     "cart": "dwd_cart_info",
     "refund": "dwd_order_refund_info",
     "comment": "dwd_comment_info",
 }
+FACT_TABLES = [*ORDER_TOPICS, "sku_actions"]
 
 _RULE_KEY = ["source_table", "operate_type"]
 
@@ -35,7 +36,7 @@ def current_rules(rule_changes: DataFrame) -> DataFrame:
 def match_current_rules(changes: DataFrame, rule_changes: DataFrame) -> DataFrame:
     """Give each insert and update the current rule for its table and type.
 
-    ``changes`` needs its images parsed as ``ANY_FIELDS``. The result has the rule's sink, the ``kept``
+    ``changes`` come from ``check_for_routing``. The result has the rule's sink, the ``kept``
     fields of the after image, and a ``reason`` if the change goes nowhere.
     """
     return _match(changes, current_rules(rule_changes), F.lit(True))
@@ -55,16 +56,20 @@ def routed_changes(matched: DataFrame) -> DataFrame:
     return matched.where(F.isnull("reason")).withColumn("payload", F.to_variant_object("kept"))
 
 
-def sent_to(routed: DataFrame, topic: str) -> DataFrame:
-    """The routed changes that go to one fact topic."""
-    return routed.where((F.col("sink_type") == FACT_SINK) & (F.col("sink_table") == topic))
+def fact_table(name: str, read_topic: Callable[[str], DataFrame]) -> DataFrame:
+    """One of the ``FACT_TABLES``, typed, from the routed changes that ``read_topic`` gives for its topics.
+
+    Each row has the ``received_at`` of the change that brought it.
+    """
+    fields = database_columns(INPUT_TABLES[name])
 
+    def typed(topic: str) -> DataFrame:
+        row = once(F.col("payload").try_cast(text_fields(fields.names))).alias("row")
+        return read_topic(topic).select("received_at", row).select(*typed_fields(F.col("row"), fields), "received_at")
 
-def typed_facts(routed: DataFrame, schema: StructType) -> DataFrame:
-    """The payloads of routed changes as rows of ``schema``, each with the ``received_at`` of its change."""
-    fields = database_columns(schema)
-    row = once(F.col("payload").try_cast(text_fields(fields.names))).alias("row")
-    return routed.select("received_at", row).select(*typed_fields(F.col("row"), fields), "received_at")
+    if name in ORDER_TOPICS:
+        return typed(ORDER_TOPICS[name])
+    return union_all(typed(topic).withColumn("kind", F.lit(kind)) for kind, topic in ACTION_TOPICS.items())
 
 
 def unrouted_changes(matched: DataFrame) -> DataFrame:

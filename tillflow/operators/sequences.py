@@ -1,7 +1,7 @@
 """Looking back and ahead along each key's rows, even when one key holds much of the table.
 
-``Window.partitionBy(key)`` sorts all rows of a key in one task. Here a key with more than a task's
-fair share is cut into consecutive slices, which are sorted apart. Each slice is first reduced to
+``Window.partitionBy(key)`` sorts all rows of a key in one task. Here a key with over half of a
+task's fair share is cut into consecutive slices, which are sorted apart. Each slice is first reduced to
 one row, a window over those few rows finds what each slice inherits from the ones before it, and
 that inheritance leads the slice into the ordinary window. The result is exactly that of one window.
 """
@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 MIN_SLICE_ROWS_SETTING = "spark.tillflow.minSliceRows"
 
+_SLICES_PER_TASK = 8
 _MAX_SLICES = 20_000
 _SAMPLES_PER_SLICE = 20
 
@@ -39,15 +40,16 @@ class Sequences:
         tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
         min_rows = int(spark.conf.get(MIN_SLICE_ROWS_SETTING, "10000")) if keys else 1
         row_count = rows.count()
-        slices = min(2 * tasks, row_count // min_rows, _MAX_SLICES)
+        slices = min(_SLICES_PER_TASK * tasks, row_count // min_rows, _MAX_SLICES)
         if slices < 2:
             return cls(keys, order)
         fraction = min(1.0, slices * _SAMPLES_PER_SLICE / row_count)
         positions = rows.select(cls(keys, order)._position).sample(fraction, seed=1)
         sample = sorted(row[0] for row in positions.collect())
         stride = max(1, len(sample) // slices)
+        hot_from = max(2 * stride, len(sample) / tasks / 2)
         sampled_rows = Counter(position[0] for position in sample)
-        return cls(keys, order, [cut for cut in sample[stride::stride] if sampled_rows[cut[0]] >= 2 * stride])
+        return cls(keys, order, [cut for cut in sample[stride::stride] if sampled_rows[cut[0]] >= hot_from])
 
     def with_previous(self, rows: DataFrame, **values: Column) -> DataFrame:
         """Add, for each of ``values``, its nearest non-null value among the key's earlier rows."""

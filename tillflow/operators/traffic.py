@@ -97,20 +97,3 @@ def visitor_stats_of_pages(pages: DataFrame) -> DataFrame:
     """The visitor summary of stored pages."""
     measures = visitor_measures(pages, daily_first_visits(pages), bounces(entry_outcomes(pages)))
     return visitor_stats(union_all(measures))
-
-
-def late_pages(pages: DataFrame) -> DataFrame:
-    """The pages whose window a live job may already have closed when they arrive.
-
-    ``behind_ms`` is how far a page lags the newest one before it in the feed. ``late_at_14s`` marks
-    those that even the visitor summary would not have waited for.
-    """
-    pages = timed_pages(pages).select("seq", "mid", "ts")
-    clocked = Sequences.of(pages, [], ["seq"]).with_earlier_max(pages, clock=F.col("ts"))
-    size = millis(SUMMARY_WINDOW)
-    since_window_end = F.col("clock") - (F.col("ts") - F.pmod("ts", size) + size)
-    return clocked.where(since_window_end >= millis(LIVE_TOLERANCE)).select(
-        *pages.columns,
-        (F.col("clock") - F.col("ts")).alias("behind_ms"),
-        (since_window_end >= millis(LIVE_VISITOR_TOLERANCE)).alias("late_at_14s"),
-    )

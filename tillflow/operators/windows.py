@@ -28,14 +28,14 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
 
 def in_windows(events: DataFrame, size: timedelta, slide: timedelta | None = None) -> DataFrame:
     """Add the bounds ``[stt, edt)`` of the window of ``event_time``; with ``slide``, one row per window."""
-    slide = slide or size
-    clock = clock_name("event_time")
+    clock, shape = clock_name("event_time"), (interval_text(size), interval_text(slide or size))
     if clock in events.columns:
-        events = events.withColumn("window", F.window(clock, interval_text(size), interval_text(slide)))
-        start = F.unix_millis("window.start") + _rounded_down("event_time", slide) - _rounded_down(clock, slide)
-        events = events.withColumn("stt", F.timestamp_millis(start)).drop(clock)
+        # The window that holds the event and is in step with the clock's; unless the two times differ, the same.
+        time = F.unix_millis("event_time")
+        start = F.timestamp_millis(time - F.pmod(time - F.unix_millis("window.start"), millis(size)))
+        events = events.withColumn("window", F.window(clock, *shape)).withColumn("stt", start).drop(clock)
     else:
-        events = events.withColumn("stt", F.window("event_time", interval_text(size), interval_text(slide)).start)
+        events = events.withColumn("stt", F.window("event_time", *shape).start)
     return events.withColumn("edt", F.timestamp_millis(F.unix_millis("stt") + millis(size)))
 
 
@@ -54,7 +54,3 @@ def windowed_sum(readings: DataFrame, key: str, value: str, size: timedelta) ->
     """The number of readings (``line_ct``) and the sum of ``value`` per ``key`` and tumbling window."""
     measures = {"line_ct": F.count("*"), f"{value}_sum": F.sum(value)}
     return per_window(in_windows(readings, size), [key], **measures).select(key, "stt", "edt", *measures)
-
-
-def _rounded_down(time: str, step: timedelta) -> Column:
-    return F.unix_millis(time) - F.pmod(F.unix_millis(time), millis(step))

@@ -1,6 +1,6 @@
 """DuckDB SQL for the exact results of ``audience``."""
 
-from tillflow.plans.datasets_sql import PAGES, added, words_of
+from tillflow.plans.datasets_sql import PAGES, added, integer_of, words_of
 
 _IN_SESSIONS = f"""
 SELECT *, count(*) FILTER (is_entry) OVER (PARTITION BY mid ORDER BY ts, seq) AS session_no FROM ({PAGES})
@@ -41,3 +41,19 @@ SELECT word AS keyword, count(DISTINCT seq) AS search_ct, count(DISTINCT seq) FI
        count(DISTINCT seq) FILTER (paid) AS paid_ct
 FROM ({words_of(_FOLLOWED_SEARCHES, "item")}) GROUP BY ALL
 """
+
+DISPLAY_CLICK_THROUGH = f"""
+WITH followed AS (
+    SELECT page_id, displays,
+           lead(if(page_id = 'good_detail' AND item_type = 'sku_id', {integer_of("item", "[0-9]+")}, NULL))
+               OVER (PARTITION BY mid, session_no ORDER BY ts, seq) AS opened
+    FROM ({_IN_SESSIONS})
+)
+SELECT page_id, pos, count(*) AS display_ct, count(*) FILTER (sku_id = opened) AS click_ct,
+       click_ct / display_ct AS click_rate
+FROM (
+    SELECT page_id, CAST(i AS INT) AS pos, opened, {integer_of("displays[i].item", "[0-9]+")} AS sku_id
+    FROM followed, unnest(range(1, len(displays) + 1)) AS p(i) WHERE displays[i].item_type = 'sku_id'
+)
+WHERE sku_id IS NOT NULL GROUP BY page_id, pos
+"""

@@ -9,28 +9,22 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillflow.functions.documents import ANY_FIELDS
 from tillflow.functions.times import day_of, millis
-from tillflow.operators import changes, logs, orders, routing, traffic
+from tillflow.operators import traffic
 from tillflow.operators.changes import SHOP_DATABASE
 from tillflow.operators.dimensions import DEFAULT_AGE_DATE
 from tillflow.plans import datasets
-from tillflow.schemas import ORDER_DETAIL, ORDER_INFO, ORDER_WIDE, PAYMENT_WIDE, SEGMENT
+from tillflow.plans.raw_feeds import ShopFromFeeds
+from tillflow.schemas import ORDER_WIDE, PAYMENT_WIDE
 from tillflow.session import cached
-from tillflow.sources.folders import materialized
 from tillflow.sources.shop import Shop
 from tillflow.sources.warehouse import Warehouse
 
 
 def raw_logs_to_visitor_stats(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Rebuild the visitor summary from raw log lines, setting dirty ones aside, and return it."""
-    shop, warehouse = Shop(spark, data_dir), Warehouse(spark, output_dir)
-    clean, _ = warehouse.store_checked("logs", logs.for_storage(logs.check_logs(shop.table("app_log"))))
-    pages = logs.repair_new_flag(clean).where(F.col("log_kind") == "page")
-    pages = pages.select("seq", "mid", "ts", *SEGMENT.names, "page_id", "last_page_id", "during_time")
-    table = warehouse.summary("visitor")
-    table.replace(traffic.visitor_stats_of_pages(materialized(pages, "pages")))
-    return table.read().drop("dt")
+    warehouse = Warehouse(spark, output_dir)
+    return _rebuilt(warehouse, "visitor", ShopFromFeeds(spark, data_dir, warehouse))
 
 
 def changes_to_province_stats(
@@ -40,22 +34,27 @@ def changes_to_province_stats(
 
     On the way, malformed changes are set aside and the six dimensions are stored with their changes merged in.
     """
-    shop, warehouse = Shop(spark, data_dir), Warehouse(spark, output_dir)
-    feed, rules = shop.table("db_changes"), shop.table("route_rules")
-    warehouse.store("malformed_changes", changes.malformed_changes(changes.check_changes(feed)))
-    uniform = changes.uniform_changes(changes.check_changes(feed, ANY_FIELDS), database)
-    table = warehouse.summary("province")
-    with cached(routing.match_current_rules(uniform, rules)) as matched:
-        warehouse.dimensions.ensure(routing.dimension_definitions(rules))
-        warehouse.dimensions.cells.upsert(routing.dimension_cells(matched))
-        dimensions = warehouse.store_dimensions(warehouse.dimensions.over(shop.dimensions()))
-
-        routed = routing.routed_changes(matched)
-        headers = routing.typed_facts(routing.sent_to(routed, routing.ORDER_TOPIC), ORDER_INFO)
-        details = routing.typed_facts(routing.sent_to(routed, routing.DETAIL_TOPIC), ORDER_DETAIL)
-        lines = orders.order_lines(orders.timed_orders(headers), orders.timed_details(details))
-        table.replace(orders.province_stats(orders.timed_wide_orders(orders.order_wide(lines, dimensions))))
-    return table.read().drop("dt")
+    warehouse = Warehouse(spark, output_dir)
+    return _rebuilt(warehouse, "province", ShopFromFeeds(spark, data_dir, warehouse, database))
+
+
+def rebuild_warehouse(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    days: Sequence[date] | None = None,
+    database: str = SHOP_DATABASE,
+) -> DataFrame:
+    """Rebuild ``days``, or all days, of all four summaries from the two raw feeds, with nothing lost as late.
+
+    This is the batch twin of ``run_warehouse``, and returns the same overview.
+    """
+    warehouse = Warehouse(spark, output_dir)
+    shop = ShopFromFeeds(spark, data_dir, warehouse, database)
+    for name in datasets.SUMMARIES:
+        _rebuilt(warehouse, name, shop, days)
+    return datasets.overview(warehouse)
 
 
 def backfill_visitor_stats(
@@ -113,8 +112,27 @@ def backfill_product_stats(
 
     If there is no summary yet, all days are stored first.
     """
-    shop, table = Shop(spark, data_dir), Warehouse(spark, output_dir).summary("product")
-    if table.is_empty():
-        table.replace(datasets.product_summary(shop))
-    table.replace(datasets.product_summary(shop, days), days)
+    shop, warehouse = Shop(spark, data_dir), Warehouse(spark, output_dir)
+    if warehouse.summary("product").is_empty():
+        _rebuilt(warehouse, "product", shop)
+    return _rebuilt(warehouse, "product", shop, days)
+
+
+def backfill_province_stats(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, days: Sequence[date] | None = None
+) -> DataFrame:
+    """Rebuild ``days``, or all days, of the province summary from the stored orders, and return the whole table."""
+    return _rebuilt(Warehouse(spark, output_dir), "province", Shop(spark, data_dir), days)
+
+
+def backfill_keyword_stats(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, days: Sequence[date] | None = None
+) -> DataFrame:
+    """Rebuild ``days``, or all days, of the keyword summary, as is due when the dictionary has changed."""
+    return _rebuilt(Warehouse(spark, output_dir), "keyword", Shop(spark, data_dir), days)
+
+
+def _rebuilt(warehouse: Warehouse, summary: str, shop: Shop, days: datasets.Days = None) -> DataFrame:
+    table = warehouse.summary(summary)
+    table.replace(datasets.SUMMARIES[summary](shop, days), days)
     return table.read().drop("dt")

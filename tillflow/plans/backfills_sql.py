@@ -1,14 +1,27 @@
 """DuckDB SQL for the results of ``backfills``: a rebuilt table equals the live one with nothing late."""
 
 from tillflow.plans.orders_sql import PAID_LINES
-from tillflow.plans.summaries_sql import FROM_RAW_FEEDS, PRODUCT_STATS, PROVINCE_STATS, VISITOR_STATS
+from tillflow.plans.summaries_sql import (
+    FROM_RAW_FEEDS,
+    KEYWORD_STATS,
+    PRODUCT_STATS,
+    PROVINCE_STATS,
+    RUN_WAREHOUSE,
+    VISITOR_STATS,
+)
 
 RAW_LOGS_TO_VISITOR_STATS = FROM_RAW_FEEDS + VISITOR_STATS
 
 CHANGES_TO_PROVINCE_STATS = FROM_RAW_FEEDS + PROVINCE_STATS
 
+REBUILD_WAREHOUSE = RUN_WAREHOUSE
+
 BACKFILL_VISITOR_STATS = VISITOR_STATS
 
 BACKFILL_WIDE_TABLES = PAID_LINES
 
 BACKFILL_PRODUCT_STATS = PRODUCT_STATS
+
+BACKFILL_PROVINCE_STATS = PROVINCE_STATS
+
+BACKFILL_KEYWORD_STATS = KEYWORD_STATS

@@ -124,4 +124,4 @@ def order_status_transitions(spark: SparkSession, data_dir: str, *, database: st
 
 
 def _changes(shop: Shop, database: str) -> DataFrame:
-    return changes.uniform_changes(changes.check_changes(shop.table("db_changes"), ANY_FIELDS), database)
+    return changes.uniform_changes(changes.check_for_routing(shop.table("db_changes")), database)

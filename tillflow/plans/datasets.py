@@ -6,10 +6,13 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillflow.functions.numbers import money_sum
 from tillflow.functions.times import millis_on_days
 from tillflow.operators import orders, products, search, traffic
 from tillflow.operators.dimensions import DEFAULT_AGE_DATE
+from tillflow.operators.windows import union_all
 from tillflow.sources.shop import Shop
+from tillflow.sources.warehouse import Warehouse
 
 # Where a function takes ``days``, it reads just enough input for the rows of those days to be
 # complete. It may return incomplete rows of the days around them, which ``DayTable.replace`` leaves out.
@@ -69,6 +72,24 @@ def keyword_summary(shop: Shop, days: Days = None) -> DataFrame:
     return search.keyword_stats(traffic.timed_pages(_pages(shop, days)), shop.dictionary())
 
 
+SUMMARIES = {
+    "visitor": visitor_summary,
+    "product": product_summary,
+    "province": province_summary,
+    "keyword": keyword_summary,
+}
+
+
+def overview(warehouse: Warehouse) -> DataFrame:
+    """The rows of each stored summary per day, and the total of its headline measure."""
+    headlines = {"visitor": "pv_ct", "product": "order_amount", "province": "order_amount", "keyword": "ct"}
+    measures = union_all(
+        warehouse.summary(name).read().select(F.lit(name).alias("summary"), "dt", F.col(measure).alias("measure"))
+        for name, measure in headlines.items()
+    )
+    return measures.groupBy("summary", "dt").agg(F.count("*").alias("row_ct"), money_sum("measure").alias("total"))
+
+
 def _pages(shop: Shop, days: Days) -> DataFrame:
     """The pages of ``days``, and those just after them that decide their last bounces."""
     pages = shop.table("page_log")

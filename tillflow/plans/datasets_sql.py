@@ -3,7 +3,7 @@
 
 def time_of(text: str) -> str:
     pattern = r"\d{4}-\d\d-\d\d ([01]\d|2[0-3]):[0-5]\d:[0-5]\d"
-    return f"CASE WHEN regexp_full_match({text}, '{pattern}') AND {text} >= '0001' THEN TRY_CAST({text} AS TIMESTAMP) END"
+    return f"if(regexp_full_match({text}, '{pattern}') AND {text} >= '0001', TRY_CAST({text} AS TIMESTAMP), NULL)"
 
 
 def integer_of(text: str, pattern: str = "-?[0-9]+") -> str:

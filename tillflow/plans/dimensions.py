@@ -89,8 +89,8 @@ def export_sku_dimension(
     Returns the export as read back, under the table's own column names.
     """
     rows = Shop(spark, data_dir).table(table).where(condition)
-    path = (Warehouse(spark, output_dir).folder / "exports" / table).path
-    write_json_export(rows, path, naming)
+    exports = Warehouse(spark, output_dir).folder / "exports" / table
+    path = exports.publish_version(lambda draft: write_json_export(rows, draft, naming))
     return read_json_export(spark, path, rows.schema, naming)
 
 

@@ -1,10 +1,17 @@
-"""The tables behind the live screens: page counts, device activity, running sales and trending SKUs."""
+"""The tables behind the live screens: page counts, running sales, trending SKUs and the health of the feeds."""
 
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tillflow.functions.times import is_readable_millis
+from tillflow.operators.lateness import delay_profile
+from tillflow.operators.orders import created_at
+from tillflow.operators.routing import FACT_TABLES
 from tillflow.operators.traffic import LIVE_TOLERANCE
+from tillflow.operators.windows import union_all
+from tillflow.sources.shop import Shop
 from tillflow.streaming import monitors
 from tillflow.streaming.orders import FACT_TOLERANCE, start_order_wide
 from tillflow.streaming.runtime import DRAIN, FOREVER, REPLAY, RunOptions, StreamRun, run_jobs
@@ -25,7 +32,7 @@ def stream_final_windows(
     """
 
     def start(run: StreamRun) -> None:
-        monitors.start_page_counts(run, run.feed("page_log"), tolerance)
+        monitors.start_page_counts(run, run.feed("page_log", "page_id", "ts"), tolerance)
 
     return monitors.page_counts(run_jobs(spark, data_dir, output_dir, options, start)).read().drop("dt")
 
@@ -44,7 +51,7 @@ def stream_provisional_windows(
     """
 
     def start(run: StreamRun) -> None:
-        monitors.start_device_activity(run, run.feed("page_log"), tolerance)
+        monitors.start_device_activity(run, run.feed("page_log", "mid", "ts", "during_time"), tolerance)
 
     return monitors.device_activity(run_jobs(spark, data_dir, output_dir, options, start)).read()
 
@@ -126,3 +133,18 @@ def stream_reading_sums(
         monitors.start_reading_sums(run, spark.readStream.text(data_dir), size, tolerance)
 
     return monitors.reading_sums(run_jobs(spark, data_dir, output_dir, options, start)).read().drop("dt")
+
+
+def feed_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How late the pages and each kind of fact arrived, hour by hour, to set tolerances and spot outages.
+
+    A negative delay is a clock that runs ahead, which would move a watermark too far.
+    """
+    shop, ts = Shop(spark, data_dir), F.col("ts")
+    times = {"page_log": F.when(is_readable_millis(ts), F.timestamp_millis(ts))}
+    times |= dict.fromkeys(FACT_TABLES, created_at())
+    arrivals = (
+        shop.table(name).select(F.lit(name).alias("feed"), "received_at", time.alias("event_time"))
+        for name, time in times.items()
+    )
+    return delay_profile(union_all(arrivals))

@@ -1,6 +1,6 @@
 """DuckDB SQL for the results of ``monitors``."""
 
-from tillflow.plans.datasets_sql import ACTIONS, CLICKS, PAGES, added, ranked, total, window
+from tillflow.plans.datasets_sql import ACTIONS, CLICKS, DETAILS, ORDERS, PAGES, added, ranked, time_of, total, window
 from tillflow.plans.orders_sql import SOLD_LINES
 
 PROVISIONAL_WINDOWS = f"""
@@ -13,7 +13,8 @@ FROM ({ACTIONS}) WHERE t IS NOT NULL AND sku_id IS NOT NULL GROUP BY ALL
 """
 
 RUNNING_GMV = f"""
-SELECT stt, order_amount, CAST(sum(order_amount) OVER (PARTITION BY dt ORDER BY stt) AS DECIMAL(28, 2)) AS running_amount
+SELECT stt, order_amount,
+       CAST(sum(order_amount) OVER (PARTITION BY dt ORDER BY stt) AS DECIMAL(28, 2)) AS running_amount
 FROM (
     SELECT dt, date_trunc('minute', t) AS stt, {total("split_total_amount")} AS order_amount
     FROM ({SOLD_LINES}) GROUP BY ALL
@@ -27,3 +28,20 @@ GROUP BY ALL
 """
 
 TRENDING_SKUS = ranked(_HOURLY_CLICKS, "click_ct DESC, sku_id", 10, group="stt, edt")
+
+FEED_DELAYS = f"""
+SELECT feed, date_trunc('hour', received_at) AS hour, count(*) AS row_ct, count(*) - count(t) AS untimed_ct,
+       count(*) FILTER (delay > 2000) AS over_2s_ct, count(*) FILTER (delay > 14000) AS over_14s_ct,
+       min(delay) AS min_delay_ms, max(delay) AS max_delay_ms
+FROM (
+    SELECT *, epoch_ms(date_trunc('millisecond', received_at)) - epoch_ms(t) AS delay
+    FROM (
+        SELECT 'page_log' AS feed, page_log.received_at, t FROM page_log LEFT JOIN ({PAGES}) USING (seq)
+        UNION ALL SELECT 'order_info', received_at, t FROM ({ORDERS})
+        UNION ALL SELECT 'order_detail', received_at, t FROM ({DETAILS})
+        UNION ALL SELECT 'payment_info', received_at, {time_of("create_time")} FROM payment_info
+        UNION ALL SELECT 'sku_actions', received_at, t FROM ({ACTIONS})
+    )
+)
+GROUP BY ALL
+"""

@@ -207,6 +207,12 @@ def gmv_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return order_audits.reconcile_sales(shop.table("order_info"), shop.table("order_detail"), shop.dimensions())
 
 
+def missing_dimension_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dimension rows whose absence keeps order lines out of the reports, and the sales that each blocks."""
+    shop = Shop(spark, data_dir)
+    return order_audits.missing_keys(datasets.joined_lines(shop), shop.dimensions())
+
+
 def payment_delays(spark: SparkSession, data_dir: str) -> DataFrame:
     """How quickly orders are paid per day and method, and how many payments miss the payment join."""
     shop = Shop(spark, data_dir)

@@ -81,7 +81,8 @@ PREPARE_ORDER_FACTS = f"""
 SELECT fact, id, order_id,
        CASE WHEN t IS NULL THEN 'none' WHEN {time_of("create_time")} IS NULL THEN 'received_at'
             ELSE 'create_time' END AS time_source,
-       epoch_ms(t) AS create_ts, strftime(t, '%Y-%m-%d') AS create_date, strftime(t, '%H') AS create_hour
+       epoch_ms(date_trunc('millisecond', t)) AS create_ts,
+       strftime(t, '%Y-%m-%d') AS create_date, strftime(t, '%H') AS create_hour
 FROM (
     SELECT 'order' AS fact, id, id AS order_id, create_time, t FROM ({ORDERS})
     UNION ALL SELECT 'detail', id, order_id, create_time, t FROM ({DETAILS})
@@ -145,6 +146,15 @@ LEFT JOIN (SELECT detail_id, sum(split_total_amount) AS reported FROM ({SOLD_LIN
 GROUP BY ALL
 """
 
+MISSING_DIMENSION_KEYS = f"""
+SELECT lookup,
+       CASE lookup WHEN 'user' THEN user_id WHEN 'province' THEN province_id WHEN 'sku' THEN sku_id
+                   WHEN 'spu' THEN spu_id WHEN 'trademark' THEN tm_id ELSE category3_id END AS id,
+       count(*) AS line_ct, {total("split_total_amount")} AS blocked_amount, min(t) AS first_needed
+FROM ({_ENRICHED}), unnest(string_split(regexp_replace(missing, 'sku,.*', 'sku'), ',')) AS failed(lookup)
+WHERE missing <> '' GROUP BY ALL
+"""
+
 PAYMENT_DELAYS = f"""
 SELECT CAST(t AS DATE) AS dt, payment_type, count(*) AS payment_ct, {total("total_amount")} AS amount,
        count(*) FILTER (delay BETWEEN -5 AND 900) AS in_range_ct, count(*) FILTER (delay IS NULL) AS no_order_ct,

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillflow.functions.times import day_of
-from tillflow.operators import search, traffic
+from tillflow.operators import lateness, search, traffic
 from tillflow.operators.traffic import BOUNCE_TIMEOUT, LIVE_TOLERANCE
 from tillflow.schemas import BOUNCE, PAGE_LOG, SEGMENT
 from tillflow.sources import topics
@@ -86,7 +86,7 @@ def bounce_reasons(spark: SparkSession, data_dir: str, *, timeout: timedelta = B
 
 def late_page_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The page views that arrive too late for the live jobs' tolerances of two and of fourteen seconds."""
-    return traffic.late_pages(Shop(spark, data_dir).table("page_log"))
+    return lateness.late_pages(Shop(spark, data_dir).table("page_log"))
 
 
 def search_words(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,11 +1,10 @@
 """The dimension tables that routing rules define."""
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillflow.operators.dimensions import Dimensions, overlaid
+from tillflow.operators.joins import splittable
 from tillflow.schemas import LONG, TEXT, schema_of
 from tillflow.sources.folders import Folder
 from tillflow.sources.tables import KeyedTable
@@ -57,13 +56,21 @@ class DimensionStore:
         by_row = self.cells.read().where(in_table).groupBy("row_key")
         return by_row.pivot("column_name", columns).agg(F.first("cell"))
 
-    def over(self, stored: Dimensions) -> Dimensions:
-        """The ``stored`` dimensions, overlaid and extended by what has changed since they were stored."""
+    def over(self, stored: Dimensions, needed_by: DataFrame | None = None) -> Dimensions:
+        """The ``stored`` dimensions, overlaid and extended by what has changed since they were stored.
+
+        With ``needed_by``, only the users and SKUs that those facts name are merged, which spares a small
+        batch from shuffling the two large dimensions.
+        """
         if self.cells.version() == 0:
             return stored
-        cells = self.cells.read()
+        cells = self.cells.read_unmerged()
         current = {
             dimension: overlaid(getattr(stored, dimension), cells.where(F.col("sink_table") == table))
             for dimension, table in LOOKUP_TABLES.items()
         }
-        return replace(stored, **current)
+        for dimension, key in {"users": "user_id", "skus": "sku_id"}.items():
+            if needed_by is not None and key in needed_by.columns:
+                keys = needed_by.select(F.col(key).alias("id")).distinct()
+                current[dimension] = current[dimension].join(keys, "id", "semi")
+        return Dimensions(**{dimension: splittable(rows) for dimension, rows in current.items()})

@@ -7,6 +7,9 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+# Everything that this process puts in scratch space goes into one folder of this name.
+_OWN_SCRATCH = f"tillflow-{uuid.uuid4().hex}"
+
 
 class Folder:
     """A path on the cluster's file system. Only names and small markers pass through it, never rows."""
@@ -67,19 +70,28 @@ class Folder:
             if not self.exists():
                 draft.move_to(self)
         finally:
-            draft._file_system.delete(draft._hadoop_path, True)
+            draft._discard()
+
+    def publish_version(self, write: Callable[[str], None]) -> str:
+        """Publish the next folder ``version=<n>`` in this one and return its path. Earlier versions stay."""
+        newest = max((int(name.removeprefix("version=")) for name in self.names()), default=0)
+        version = self / f"version={newest + 1:06d}"
+        version.publish(write)
+        return version.path
+
+    def _discard(self) -> None:
+        """Only for folders to which this process gave a random name; nothing else is ever deleted."""
+        self._file_system.delete(self._hadoop_path, True)
 
 
 def scratch_folder(spark: SparkSession, label: str) -> Folder:
     """A new, unused path in the shared folder that the cluster names in ``spark.checkpoint.dir``."""
-    context = spark.sparkContext
-    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not root:
-        if not context.master.startswith("local"):
-            raise ValueError("Set spark.checkpoint.dir to a folder that every executor can reach")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="tillflow-"))
-        root = context.getCheckpointDir()
-    return Folder(spark, root) / f"tillflow-{context.applicationId}" / f"{label}-{uuid.uuid4().hex}"
+    return _own_scratch(spark) / f"{label}-{uuid.uuid4().hex}"
+
+
+def release_scratch(spark: SparkSession) -> None:
+    """Remove what this process has put in scratch space. Results that still read from there become invalid."""
+    _own_scratch(spark)._discard()
 
 
 def materialized(rows: DataFrame, label: str) -> DataFrame:
@@ -91,3 +103,14 @@ def materialized(rows: DataFrame, label: str) -> DataFrame:
     path = scratch_folder(rows.sparkSession, label).path
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def _own_scratch(spark: SparkSession) -> Folder:
+    context = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if not root:
+        if not context.master.startswith("local"):
+            raise ValueError("Set spark.checkpoint.dir to a folder that every executor can reach")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="tillflow-"))
+        root = context.getCheckpointDir()
+    return Folder(spark, root) / _OWN_SCRATCH

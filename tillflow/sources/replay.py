@@ -1,8 +1,11 @@
 """Feeding stored tables to a streaming job again, piece by piece in the order in which they arrived."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillflow.schemas import INPUT_TABLES
 from tillflow.sources.folders import Folder
 from tillflow.sources.shop import Shop
 
@@ -17,20 +20,27 @@ class Replay:
     def __init__(self, shop: Shop, folder: Folder, deliveries: int):
         self.shop = shop
         self.deliveries = deliveries
+        self._delivered = 0
         self._waiting = folder / "waiting"
         self._landed = Shop(shop.spark, (folder / "landed").path)
         self._cut_times: list[int] = []
 
-    def stream(self, name: str, delivered: int) -> DataFrame:
-        """A stream of the table, of which the first ``delivered`` deliveries have landed."""
+    def advance(self) -> None:
+        """Let the next delivery land."""
+        self._delivered += 1
+
+    def stream(self, name: str, columns: Sequence[str] = ()) -> DataFrame:
+        """A stream of what has landed of the table, or of some of its ``columns``."""
+        columns = columns or INPUT_TABLES[name].names
         waiting, landed = self._waiting / name, self._landed.location(name).create()
         if not waiting.exists():
             rows = self.shop.table(name)
-            waiting.publish(rows.withColumn("delivery", self._delivery(rows)).write.partitionBy("delivery").parquet)
+            pieces = rows.select(*columns, self._delivery(rows).alias("delivery"))
+            waiting.publish(pieces.write.partitionBy("delivery").parquet)
         for piece in waiting.names():
-            if int(piece.removeprefix("delivery=")) < delivered:
+            if int(piece.removeprefix("delivery=")) < self._delivered:
                 (waiting / piece).move_to(landed / piece)
-        return self._landed.stream(name)
+        return self._landed.stream(name).select(*columns)
 
     def _delivery(self, rows: DataFrame) -> Column:
         position = F.unix_micros("received_at")

@@ -4,7 +4,7 @@ Each table expects one writer at a time.
 """
 
 from collections.abc import Collection, Sequence
-from datetime import date
+from datetime import UTC, date, datetime
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
@@ -40,7 +40,7 @@ class DayTable:
         spark, schema = self.folder.spark, schema_of(self.schema, dt=DATE)
         if not self.folder.exists():
             raise FileNotFoundError(f"There is no table at {self.folder.path}")
-        wanted = [self.folder] if days is None else [self._partition(day) for day in set(days)]
+        wanted = [self.folder] if days is None else [self.folder / partition for partition in _partitions(days)]
         paths = [folder.path for folder in wanted if folder.exists()]
         if not paths:
             return _no_rows(self.folder, schema)
@@ -49,32 +49,34 @@ class DayTable:
     def append(self, rows: DataFrame, batch: str) -> None:
         """Add ``rows``, unless a batch of this name was added before. Finishes an interrupted attempt."""
         outbox = self.folder / "_outbox" / batch
-        outbox.publish(self._writer(self._dated(rows)).save)
+        # Rebalancing gives a small batch one file, not one per task, and still spreads a large one.
+        outbox.publish(self._writer(self._dated(rows).hint("rebalance", "dt")).save)
         for partition in outbox.names():
             for name in (outbox / partition).names():
                 (outbox / partition / name).move_to(self.folder / partition / name)
 
     def replace(self, rows: DataFrame, days: Collection[date] | None = None) -> None:
-        """Replace ``days`` by their part of ``rows``; by default, every day that occurs in ``rows``."""
+        """Replace ``days`` by their part of ``rows``; by default, every day that occurs in ``rows``.
+
+        The new days are written in full before the first is swapped in. The old ones are kept under
+        ``_rebuilds``, so a rebuild from the wrong input can be undone.
+        """
         rows = self._dated(rows)
         if days is not None:
             rows = rows.where(F.col("dt").isin(list(days)))
-        old_files = {day: self._partition(day).names() for day in days or ()}
-        self._writer(rows).save(self.folder.path, mode="overwrite", partitionOverwriteMode="dynamic")
-        # Dynamic overwrite passes over a day that has no rows any more.
-        for day, names in old_files.items():
-            if names and self._partition(day).names() == names:
-                _no_rows(self.folder, self.schema).write.parquet(self._partition(day).path, mode="overwrite")
-
-    def _partition(self, day: date) -> Folder:
-        return self.folder / f"dt={day.isoformat()}"
+        rebuild = self.folder / "_rebuilds" / f"{datetime.now(UTC):%Y%m%dT%H%M%S%f}"
+        new, old = rebuild / "new", rebuild / "old"
+        self._writer(rows).save(new.path)
+        for partition in new.names() if days is None else _partitions(days):
+            for source, target in ((self.folder, old), (new, self.folder)):
+                if (source / partition).exists():
+                    (source / partition).move_to(target / partition)
 
     def _dated(self, rows: DataFrame) -> DataFrame:
         return rows.select(*self.schema.names, self.day.alias("dt"))
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        # Rebalancing gives a quiet day one file and still spreads a peak day over many tasks.
-        return rows.hint("rebalance", "dt").write.format(self.file_format).partitionBy("dt")
+        return rows.write.format(self.file_format).partitionBy("dt")
 
 
 class KeyedTable:
@@ -109,6 +111,10 @@ class KeyedTable:
     def read(self) -> DataFrame:
         return self._winners(self._current_spans())
 
+    def read_unmerged(self) -> DataFrame:
+        """The current rows among some that they replaced, for a reader that aggregates by ``order`` anyway."""
+        return self._rows(self._current_spans()).drop("version")
+
     def upsert(self, rows: DataFrame) -> None:
         """Write ``rows`` over those with the same keys. Without an ``order`` column, keys must be unique."""
         rows = rows.select(*self.schema.names)
@@ -143,16 +149,23 @@ class KeyedTable:
     def _write(self, rows: DataFrame, span: tuple[int, int]) -> None:
         self._location(span).publish(rows.write.partitionBy(self.partition_by).parquet)
 
-    def _winners(self, spans: list[tuple[int, int]]) -> DataFrame:
+    def _rows(self, spans: list[tuple[int, int]]) -> DataFrame:
+        schema = schema_of(self.schema, version=TEXT)
         if not spans:
-            return _no_rows(self.folder, self.schema)
-        reader = self.folder.spark.read.schema(schema_of(self.schema, version=TEXT))
+            return _no_rows(self.folder, schema)
         paths = [self._location(span).path for span in spans]
-        rows = reader.option("basePath", self.folder.path).parquet(*paths)
+        return self.folder.spark.read.load(paths, "parquet", schema, basePath=self.folder.path)
+
+    def _winners(self, spans: list[tuple[int, int]]) -> DataFrame:
+        rows = self._rows(spans)
         if len(spans) > 1:
             rows = last_per_key(rows, self.keys, self.order or "version")
         return rows.select(*self.schema.names)
 
 
+def _partitions(days: Collection[date]) -> list[str]:
+    return [f"dt={day.isoformat()}" for day in sorted(set(days))]
+
+
 def _no_rows(folder: Folder, schema: StructType) -> DataFrame:
     return folder.spark.range(0).drop("id").to(schema)

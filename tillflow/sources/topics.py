@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 
 from tillflow.functions.documents import json_record
 from tillflow.sources.folders import Folder
+from tillflow.sources.messages import kafka_connection, kafka_messages
 
 # The topics that the jobs write. The prefix is the layer: raw (ods), cleaned (dwd) or joined (dwm).
 RAW_LOGS = "ods_base_log"
@@ -91,26 +92,23 @@ class KafkaTopics(Topics):
     The connector delivers at least once: a batch that is retried after a crash is sent again.
     """
 
-    def __init__(self, spark: SparkSession, servers: str, starting_offsets: str = "earliest"):
+    def __init__(self, spark: SparkSession):
         self.spark = spark
-        self.connection = {"kafka.bootstrap.servers": servers}
-        self.starting_offsets = starting_offsets
 
     def publish(self, records: DataFrame, batch: str) -> None:
-        records.write.save(format="kafka", mode="append", **self.connection)
+        records.write.save(format="kafka", mode="append", **kafka_connection(self.spark))
 
     def read(self, topic: str, schema: StructType) -> DataFrame:
-        return self._decoded(self.spark.read.load(format="kafka", subscribe=topic, **self.connection), schema)
+        return self._decoded(self._stored_messages(subscribe=topic), schema)
 
     def read_all(self, schema: StructType) -> DataFrame:
-        messages = self.spark.read.load(format="kafka", subscribePattern="[^_].*", **self.connection)
-        return self._decoded(messages, schema)
+        return self._decoded(self._stored_messages(subscribePattern="[^_].*"), schema)
 
     def stream(self, topic: str, schema: StructType) -> DataFrame:
-        messages = self.spark.readStream.load(
-            format="kafka", subscribe=topic, startingOffsets=self.starting_offsets, **self.connection
-        )
-        return self._decoded(messages, schema)
+        return self._decoded(kafka_messages(self.spark, subscribe=topic), schema)
+
+    def _stored_messages(self, **subscription: str) -> DataFrame:
+        return self.spark.read.load(format="kafka", **kafka_connection(self.spark), **subscription)
 
     @staticmethod
     def _decoded(messages: DataFrame, schema: StructType) -> DataFrame:

@@ -14,8 +14,7 @@ from tillflow.sources.folders import Folder, scratch_folder
 from tillflow.sources.tables import DayTable, KeyedTable
 from tillflow.sources.topics import FileTopics, KafkaTopics, Topics
 
-KAFKA_SERVERS_SETTING = "spark.tillflow.kafka.servers"
-KAFKA_OFFSETS_SETTING = "spark.tillflow.kafka.startingOffsets"
+TRANSPORT_SETTING = "spark.tillflow.topics"
 
 SUMMARIES = {
     "visitor": schemas.VISITOR_STATS,
@@ -34,7 +33,7 @@ class Warehouse:
     def __init__(self, spark: SparkSession, output_dir: str | None = None):
         self.spark = prepare(spark)
         self.folder = Folder(spark, output_dir) if output_dir else scratch_folder(spark, "warehouse")
-        self.topics = self._open_topics()
+        self.topics = self._open_topics(lasting=bool(output_dir))
         self.dimensions = DimensionStore(self.folder / "dimensions")
 
     def summary(self, name: str) -> DayTable:
@@ -54,10 +53,9 @@ class Warehouse:
     ) -> KeyedTable:
         return KeyedTable(self.folder / "tables" / name, schema, keys, order)
 
-    def store(self, name: str, rows: DataFrame) -> DataFrame:
-        """Write a table that is rebuilt as a whole, and read it back."""
-        path = (self.folder / "tables" / name).path
-        rows.write.parquet(path, mode="overwrite")
+    def store(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+        """Write the next version of a table that is rebuilt as a whole, and read it back."""
+        path = (self.folder / "tables" / name).publish_version(rows.write.partitionBy(list(partition_by)).parquet)
         return self.spark.read.schema(rows.schema).parquet(path)
 
     def store_dimensions(self, dimensions: Dimensions) -> Dimensions:
@@ -66,16 +64,14 @@ class Warehouse:
 
     def store_checked(self, name: str, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
         """Write ``rows`` in one pass, quarantining those with a ``reason``. Returns clean and quarantined."""
-        path = (self.folder / "tables" / name).path
-        rows = rows.withColumn("status", F.when(F.isnull("reason"), "clean").otherwise("quarantined"))
-        writer = rows.write.partitionBy("status").option("partitionOverwriteMode", "static")
-        writer.parquet(path, mode="overwrite")
-        stored = self.spark.read.schema(rows.schema).parquet(path)
+        status = F.when(F.isnull("reason"), "clean").otherwise("quarantined")
+        stored = self.store(name, rows.withColumn("status", status), partition_by=["status"])
         is_clean = F.col("status") == "clean"
         return stored.where(is_clean).drop("status"), stored.where(~is_clean).drop("status")
 
-    def _open_topics(self) -> Topics:
-        servers = self.spark.conf.get(KAFKA_SERVERS_SETTING, None)
-        if servers:
-            return KafkaTopics(self.spark, servers, self.spark.conf.get(KAFKA_OFFSETS_SETTING, "earliest"))
-        return FileTopics(self.folder / "topics")
+    def _open_topics(self, lasting: bool) -> Topics:
+        transport = self.spark.conf.get(TRANSPORT_SETTING, "files")
+        if transport not in ("files", "kafka"):
+            raise ValueError(f"{TRANSPORT_SETTING} must be 'files' or 'kafka', not {transport!r}")
+        # A trial in scratch space must not publish to topics that live jobs read.
+        return KafkaTopics(self.spark) if transport == "kafka" and lasting else FileTopics(self.folder / "topics")

@@ -4,12 +4,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from tillflow.functions.documents import ANY_FIELDS
 from tillflow.operators import changes, routing
 from tillflow.schemas import CHANGE, FLAG, INPUT_TABLES, LONG, ROUTED_CHANGE, schema_of
-from tillflow.session import cached
 from tillflow.sources import topics
 from tillflow.sources.tables import KeyedTable
 from tillflow.sources.warehouse import Warehouse
@@ -44,39 +41,32 @@ def start_routing(run: StreamRun, feed: DataFrame, database: str) -> None:
     reaches its topic before a dimension row that arrived with it.
     """
     job = Job(run, "route_changes")
-    _ensure_dimensions(run, run.shop.table("route_rules"))
 
     def write(checked: DataFrame, name: str) -> None:
-        rules = run.shop.table("route_rules")
-        with cached(routing.match_current_rules(changes.uniform_changes(checked, database), rules)) as matched:
-            _upsert_dimensions(run, matched, rules)
-            is_fact = F.col("sink_type") == routing.FACT_SINK
-            topic = F.when(is_fact, F.col("sink_table")).otherwise(topics.DIMENSION_CHANGES)
-            routed = topics.addressed(routing.routed_changes(matched).select(*ROUTED_CHANGE.names), topic)
-            set_aside = {
-                topics.MALFORMED_CHANGES: changes.malformed_changes(checked),
-                topics.UNROUTED_CHANGES: routing.unrouted_changes(matched),
-            }
-            job.publish(name, set_aside, routed)
+        matched = _apply_rules(run, changes.uniform_changes(checked, database))
+        is_fact = F.col("sink_type") == routing.FACT_SINK
+        topic = F.when(is_fact, F.col("sink_table")).otherwise(topics.DIMENSION_CHANGES)
+        routed = topics.addressed(routing.routed_changes(matched).select(*ROUTED_CHANGE.names), topic)
+        set_aside = {
+            topics.MALFORMED_CHANGES: changes.malformed_changes(checked),
+            topics.UNROUTED_CHANGES: routing.unrouted_changes(matched),
+        }
+        job.publish(name, set_aside, routed)
 
-    job.start(changes.check_changes(feed, ANY_FIELDS), write, cache=True)
+    _ensure_dimensions(run, run.shop.table("route_rules"))
+    job.start(changes.check_for_routing(feed), write, cache=True)
 
 
 def start_dimension_upserts(run: StreamRun, feed: DataFrame, database: str) -> None:
     """The half of ``start_routing`` that keeps the dimension tables current, for when facts come otherwise."""
     _ensure_dimensions(run, run.shop.table("route_rules"))
-
-    def write(batch: DataFrame, _name: str) -> None:
-        rules = run.shop.table("route_rules")
-        _upsert_dimensions(run, routing.match_current_rules(batch, rules), rules)
-
-    uniform = changes.uniform_changes(changes.check_changes(feed, ANY_FIELDS), database)
-    Job(run, "upsert_dimensions").start(uniform, write)
+    uniform = changes.uniform_changes(changes.check_for_routing(feed), database)
+    Job(run, "upsert_dimensions").start(uniform, lambda batch, _name: _apply_rules(run, batch))
 
 
-def routed_facts(run: StreamRun, topic: str, schema: StructType) -> DataFrame:
-    """A fact topic that ``start_routing`` fills, as a typed stream."""
-    return routing.typed_facts(run.topics.stream(topic, ROUTED_CHANGE), schema)
+def routed_facts(run: StreamRun, table: str) -> DataFrame:
+    """A fact table as a typed stream from the topics that ``start_routing`` fills."""
+    return routing.fact_table(table, lambda topic: run.topics.stream(topic, ROUTED_CHANGE))
 
 
 def start_mirroring(run: StreamRun, feed: DataFrame, database: str, table: str) -> None:
@@ -104,6 +94,10 @@ def _ensure_dimensions(run: StreamRun, rules: DataFrame) -> None:
     run.warehouse.dimensions.ensure(routing.dimension_definitions(rules))
 
 
-def _upsert_dimensions(run: StreamRun, matched: DataFrame, rules: DataFrame) -> None:
+def _apply_rules(run: StreamRun, batch: DataFrame) -> DataFrame:
+    """Match a batch of changes to the rules as they are now, upsert its dimension rows and return the matches."""
+    rules = run.shop.table("route_rules")
+    matched = routing.match_current_rules(batch, rules)
     _ensure_dimensions(run, rules)
     run.warehouse.dimensions.cells.upsert(routing.dimension_cells(matched))
+    return matched

@@ -27,8 +27,7 @@ def start_log_splitting(run: StreamRun, lines: DataFrame) -> None:
     The devices that have claimed to be new are remembered for good.
     """
     job = Job(run, "split_logs")
-    checked = logs.check_logs(lines)
-    claims = logs.new_device_claims(logs.clean_logs(checked))
+    claims = logs.new_device_claims(logs.clean_logs(logs.check_logs(logs.possible_claims(lines))))
 
     def write(batch: DataFrame, name: str) -> None:
         rows, first_claims = read_first_arrivals(batch)
@@ -42,4 +41,4 @@ def start_log_splitting(run: StreamRun, lines: DataFrame) -> None:
         }
         job.publish(name, outputs)
 
-    job.start(note_first_arrivals(checked, claims, ["mid"]), write, "update", cache=True)
+    job.start(note_first_arrivals(logs.check_logs(lines), claims, ["mid"]), write, "update", cache=True)

@@ -6,7 +6,7 @@ from collections.abc import Callable
 from dataclasses import dataclass, field, replace
 from datetime import timedelta
 from enum import StrEnum
-from functools import cached_property, partial
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +17,7 @@ from tillflow.operators.dimensions import Dimensions
 from tillflow.operators.windows import clock_name, union_all
 from tillflow.schemas import LONG, TEXT, schema_of
 from tillflow.session import cached, overridden
+from tillflow.sources.messages import kafka_feed
 from tillflow.sources.replay import Replay
 from tillflow.sources.shop import Shop
 from tillflow.sources.topics import addressed
@@ -38,6 +39,9 @@ _ROCKSDB_STATE = {
     f"{_STATE_STORE}.rocksdb.trackTotalNumberOfRows": "false",
     "spark.sql.streaming.join.stateFormatVersion": "3",
 }
+# Stateful streams switch adaptive execution off, but writing a batch is batch work that needs its skew
+# handling. A cached batch is dropped again within seconds, too soon for compression to pay.
+_BATCH_SETTINGS = {"spark.sql.adaptive.enabled": "true", "spark.sql.inMemoryColumnarStorage.compressed": "false"}
 
 
 class Mode(StrEnum):
@@ -66,6 +70,7 @@ class RunOptions:
     files_per_batch: int | None = _option(None, "the most input files in one batch, unless draining")
     replay_batches: int = _option(1, "deliver stored input in this many pieces by arrival, restarting after each")
     join_salts: int = _option(1, "tasks that share a burst of one key in a stream join; fixed by the first run")
+    fastest_input: bool = _option(False, "go by the fastest input's watermark, so that an idle one delays nothing")
     debug: bool = _option(False, "print a labelled sample of every topic that a batch writes to")
 
 
@@ -77,16 +82,13 @@ REPLAY = RunOptions(replay_batches=3)
 class StreamRun:
     """Jobs that run together over one shop and warehouse. Leaving the ``with`` block waits for them."""
 
-    def __init__(
-        self, shop: Shop, warehouse: Warehouse, options: RunOptions, feed: Callable[[str], DataFrame] | None = None
-    ):
+    def __init__(self, shop: Shop, warehouse: Warehouse, options: RunOptions, replay: Replay | None = None):
         self.spark = shop.spark
         self.shop = shop
         self.warehouse = warehouse
         self.topics = warehouse.topics
         self.options = options
-        files_per_batch = None if options.mode == Mode.DRAIN else options.files_per_batch
-        self.feed = feed or partial(shop.stream, files_per_batch=files_per_batch)
+        self.replay = replay
         self.running: list[Job] = []
 
     def __enter__(self) -> "StreamRun":
@@ -100,9 +102,17 @@ class StreamRun:
             for job in self.running:
                 job.query.stop()
 
-    def dimensions(self) -> Dimensions:
-        """The dimensions as they are now. Ask once per batch to see changes without a restart."""
-        return self.warehouse.dimensions.over(self.shop.dimensions())
+    def feed(self, name: str, *columns: str) -> DataFrame:
+        """An input table as a stream. Naming the ``columns`` that are needed makes a replay copy only those."""
+        if self.replay:
+            return self.replay.stream(name, columns)
+        files_per_batch = None if self.options.mode == Mode.DRAIN else self.options.files_per_batch
+        rows = kafka_feed(self.spark, name) or self.shop.stream(name, files_per_batch)
+        return rows.select(*columns) if columns else rows
+
+    def dimensions_for(self, batch: DataFrame) -> Dimensions:
+        """The dimensions as they are now, so that each batch sees changes without a restart."""
+        return self.warehouse.dimensions.over(self.shop.dimensions(), batch)
 
     def settle(self) -> None:
         """Let the jobs started so far finish before their readers start. Live jobs run side by side."""
@@ -166,8 +176,7 @@ class Job:
 
         def write_batch(batch: DataFrame, batch_id: int) -> None:
             name = f"{self.name}-{batch_id:010d}"
-            # Stateful streams switch adaptive execution off, but this is batch work that needs its skew handling.
-            with overridden(batch.sparkSession, {"spark.sql.adaptive.enabled": "true"}):
+            with overridden(batch.sparkSession, _BATCH_SETTINGS):
                 if not cache:
                     write(batch, name)
                     return
@@ -230,6 +239,8 @@ class Job:
         """Settings for this query alone. What the session has chosen for itself is left as it is."""
         spark = self.run.spark
         settings = {"spark.sql.streaming.noDataMicroBatches.enabled": str(self.holds_results).lower()}
+        if self.run.options.fastest_input:
+            settings["spark.sql.streaming.multipleWatermarkPolicy"] = "max"
         if spark.conf.get(f"{_STATE_STORE}.providerClass", None) is None:
             settings |= _ROCKSDB_STATE
         if spark.conf.get("spark.sql.shuffle.partitions", None) is None:
@@ -243,12 +254,12 @@ def run_jobs(
 ) -> Warehouse:
     """Run the jobs that ``start`` starts, as ``options`` say, and return the warehouse that they wrote to."""
     shop, warehouse = Shop(spark, data_dir), Warehouse(spark, output_dir)
-    deliveries = options.replay_batches
-    replay = Replay(shop, warehouse.folder / "replay", deliveries) if deliveries > 1 else None
-    for delivered in range(1, deliveries + 1):
-        mode = options.mode if delivered == deliveries else Mode.CATCH_UP
-        feed = replay and partial(replay.stream, delivered=delivered)
-        with StreamRun(shop, warehouse, replace(options, mode=mode), feed) as run:
+    modes = [Mode.CATCH_UP] * (options.replay_batches - 1) + [options.mode]
+    replay = Replay(shop, warehouse.folder / "replay", len(modes)) if len(modes) > 1 else None
+    for mode in modes:
+        if replay:
+            replay.advance()
+        with StreamRun(shop, warehouse, replace(options, mode=mode), replay) as run:
             start(run)
     return warehouse
 
