@@ -7,9 +7,9 @@ from datetime import date, timedelta
 import pytest
 from comparison import records_in, rows_of, run_sql
 from pyspark.errors import StreamingQueryException
-from shop_builder import action, at, change, entry, line, log_line, order, page, rule, stamp
+from shop_builder import DAY_MS, action, at, change, entry, line, log_line, order, page, rule, stamp
 
-from tillflow.plans import changes, monitors, summaries, traffic
+from tillflow.plans import changes, monitors, orders, summaries, traffic
 from tillflow.plans.datasets_sql import PAGES, window
 from tillflow.plans.traffic_sql import LATE_PAGE_AUDIT
 from tillflow.sources import topics
@@ -96,6 +96,35 @@ def test_a_crash_just_after_writing_doubles_nothing(spark, shop, output, monkeyp
     assert job(spark, shop.dir, output, options=RunOptions(Mode.DRAIN)).selectExpr(f"sum({measure})").first()[0] == 3
 
 
+def test_a_batch_that_has_to_be_computed_again_gives_the_same_rows(spark, shop, output, monkeypatch):
+    publish = topics.FileTopics.publish
+
+    def publish_after_losing_the_cache(self, records, batch) -> None:
+        spark.catalog.clearCache()
+        publish(self, records, batch)
+
+    monkeypatch.setattr(topics.FileTopics, "publish", publish_after_losing_the_cache)
+    shop.add("page_log", entry("a", 0), entry("a", 1)).add("order_info", order(1, 0)).add("order_detail", line(1, 1, 0))
+    jobs = traffic.stream_unique_visits, traffic.stream_bounces, orders.stream_order_wide
+    assert [job(spark, shop.dir, output).count() for job in jobs] == [1, 2, 1]
+
+
+def test_a_broken_clock_need_not_make_everything_else_late(spark, shop, output):
+    guarded = RunOptions(Mode.CATCH_UP, future_limit=timedelta(hours=1))
+    shop.add("page_log", page("a", 0), page("broken", 100_000 * DAY_MS))
+    monitors.stream_final_windows(spark, shop.dir, output, options=guarded)
+    shop.add("page_log", page("a", 1), page("a", 12_000))
+    counts = monitors.stream_final_windows(spark, shop.dir, output, options=guarded)
+    assert rows_of(counts.select("stt", "pv_ct")) == [(at(0), 2)]
+
+
+def test_going_by_the_fastest_input_closes_windows_while_others_are_idle(spark, shop, output):
+    shop.add("page_log", page("a", 0), page("a", 60_000))
+    impatient = RunOptions(Mode.CATCH_UP, fastest_input=True)
+    stats = summaries.stream_visitor_stats(spark, shop.dir, output, options=impatient)
+    assert rows_of(stats.select("stt", "pv_ct")) == [(at(0), 1)]
+
+
 def test_a_following_job_picks_up_an_edited_rule(spark, shop, output):
     live = RunOptions(Mode.FOLLOW, trigger_interval=timedelta(milliseconds=200))
     shop.add("route_rules", rule("t", "insert", "kafka", "first", "id")).add("db_changes", change("t", "c", {"id": 1}))

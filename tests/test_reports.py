@@ -6,7 +6,9 @@ from pyspark.sql import functions as F
 from shop_builder import DAY_MS, click, entry, line, order, sku
 
 from tillflow.operators import reports as figures
-from tillflow.plans import backfills, reports
+from tillflow.operators.orders import province_stats, timed_wide_orders
+from tillflow.plans import backfills, datasets, reports
+from tillflow.sources.shop import Shop
 
 NEW_YEAR = date(2024, 1, 1)
 
@@ -45,7 +47,7 @@ def test_reports_answer_from_the_warehouse_alone(spark, shop, output):
     backfills.backfill_product_stats(spark, shop.dir, output)
 
     def answer(report, **options) -> list[tuple]:
-        return rows_of(report(spark, "no such folder", output, **options))
+        return rows_of(report(spark, warehouse_dir=output, **options))
 
     assert answer(reports.daily_gmv, day=20240101) == [(NEW_YEAR, 31)]
     assert answer(reports.daily_gmv, day=20240102) == [(date(2024, 1, 2), 0)]
@@ -60,3 +62,10 @@ def test_the_hourly_series_fills_quiet_hours(spark, shop):
     shop.add("page_log", entry("a", DAY_MS * 9 // 24, is_new="1"))
     expected = [(NEW_YEAR, f"{hour:02d}", *[int(hour == 9)] * 3) for hour in range(24)]
     assert rows_of(reports.hourly_series(spark, shop.dir)) == expected
+
+
+def test_province_amounts_keep_their_cents_unless_told_otherwise(spark, shop):
+    shop.add("order_info", order(1, 0)).add("order_detail", line(1, 1, 0, "10.50"), line(2, 1, 0, "20.50"))
+    sales = timed_wide_orders(datasets.wide_orders(Shop(spark, shop.dir)))
+    amounts = [province_stats(sales, amount_scale=scale).first().order_amount for scale in (2, 0)]
+    assert amounts == [31, 32]

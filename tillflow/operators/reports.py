@@ -18,18 +18,18 @@ def daily_sales(stats: DataFrame, *keys: str) -> DataFrame:
 
 
 def top_brands(product_stats: DataFrame, limit: int) -> DataFrame:
-    return _best_selling(daily_sales(_with_orders(product_stats), "tm_id", "tm_name"), "tm_id", limit)
+    return _best_selling(daily_sales(with_orders(product_stats), "tm_id", "tm_name"), "tm_id", limit)
 
 
 def top_categories(product_stats: DataFrame, limit: int) -> DataFrame:
-    sales = daily_sales(_with_orders(product_stats), "category3_id", "category3_name")
+    sales = daily_sales(with_orders(product_stats), "category3_id", "category3_name")
     return _best_selling(sales, "category3_id", limit)
 
 
 def top_products(product_stats: DataFrame, limit: int) -> DataFrame:
     """Best-selling products. An order with two SKUs of one product counts twice in ``order_ct``."""
     sales = (
-        _with_orders(product_stats)
+        with_orders(product_stats)
         .groupBy("dt", "spu_id", "spu_name")
         .agg(money_sum("order_amount").alias("order_amount"), F.sum("order_ct").alias("order_ct"))
     )
@@ -105,8 +105,8 @@ def _scorecard_metrics(totals: Column) -> dict[str, Column]:
     return {name: value.cast(TOTAL) for name, value in metrics.items()}
 
 
-def _with_orders(product_stats: DataFrame) -> DataFrame:
-    """Most product windows hold only impressions; this lets the scan pass over them."""
+def with_orders(product_stats: DataFrame) -> DataFrame:
+    """The product windows in which something sold. Most hold only impressions, and the scan passes over those."""
     return product_stats.where(F.col("order_ct") > 0)
 
 

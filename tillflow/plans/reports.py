@@ -1,7 +1,7 @@
 """The dashboard's reports, answered from the stored summaries.
 
-With ``warehouse_dir`` a report reads the summary that is stored there and nothing else. Without it, the
-summary is first built from the tables in ``data_dir`` and stored in scratch space. ``day`` is a number
+With ``warehouse_dir`` a report reads the summary that is stored there and nothing else. With ``data_dir``,
+the summary is first built from the tables there and stored in scratch space. ``day`` is a number
 ``yyyyMMdd``, or 0 for today; without it, every day is reported.
 """
 
@@ -27,17 +27,17 @@ _KEYWORDS: _Source = "keyword", datasets.keyword_summary
 
 
 def daily_gmv(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, *, day: int | None = None
+    spark: SparkSession, data_dir: str | None = None, warehouse_dir: str | None = None, *, day: int | None = None
 ) -> DataFrame:
     """The total order amount of each day. A day that is asked for and has no sales gives 0."""
-    stats = _stored(spark, data_dir, warehouse_dir, _SALES, day)
+    stats = reports.with_orders(_stored(spark, data_dir, warehouse_dir, _SALES, day))
     if day is not None:
         stats = union_all([stats, spark.range(1).select(F.lit(resolve_day(spark, day)).alias("dt"))])
     return reports.daily_sales(stats)
 
 
 def gmv_by_province(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, *, day: int | None = None
+    spark: SparkSession, data_dir: str | None = None, warehouse_dir: str | None = None, *, day: int | None = None
 ) -> DataFrame:
     """The order amount of each province and day, for the sales map."""
     stats = _stored(spark, data_dir, warehouse_dir, _PROVINCES, day)
@@ -45,78 +45,105 @@ def gmv_by_province(
 
 
 def top_brands(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, *, day: int | None = None, limit: int = 10
+    spark: SparkSession,
+    data_dir: str | None = None,
+    warehouse_dir: str | None = None,
+    *,
+    day: int | None = None,
+    limit: int = 10,
 ) -> DataFrame:
     """Each day's best-selling brands."""
     return reports.top_brands(_stored(spark, data_dir, warehouse_dir, _SALES, day), limit)
 
 
 def top_categories(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, *, day: int | None = None, limit: int = 10
+    spark: SparkSession,
+    data_dir: str | None = None,
+    warehouse_dir: str | None = None,
+    *,
+    day: int | None = None,
+    limit: int = 10,
 ) -> DataFrame:
     """Each day's best-selling categories."""
     return reports.top_categories(_stored(spark, data_dir, warehouse_dir, _SALES, day), limit)
 
 
 def top_products(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, *, day: int | None = None, limit: int = 10
+    spark: SparkSession,
+    data_dir: str | None = None,
+    warehouse_dir: str | None = None,
+    *,
+    day: int | None = None,
+    limit: int = 10,
 ) -> DataFrame:
     """Each day's best-selling products, with their order counts."""
     return reports.top_products(_stored(spark, data_dir, warehouse_dir, _SALES, day), limit)
 
 
 def top_brand_names(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, *, day: int | None = None, limit: int = 5
+    spark: SparkSession,
+    data_dir: str | None = None,
+    warehouse_dir: str | None = None,
+    *,
+    day: int | None = None,
+    limit: int = 5,
 ) -> DataFrame:
     """Each day's leading brand names by sales, merging brands of one name and keeping those that sold nothing."""
     return reports.top_brand_names(_stored(spark, data_dir, warehouse_dir, _PRODUCTS, day), limit)
 
 
 def top_keywords(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, *, day: int | None = None, limit: int = 20
+    spark: SparkSession,
+    data_dir: str | None = None,
+    warehouse_dir: str | None = None,
+    *,
+    day: int | None = None,
+    limit: int = 20,
 ) -> DataFrame:
     """Each day's most searched words, with the weighted score that sizes them in the word cloud."""
     return reports.top_keywords(_stored(spark, data_dir, warehouse_dir, _KEYWORDS, day), limit)
 
 
 def visitor_stats_for_day(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, *, day: int = 20240101
+    spark: SparkSession, data_dir: str | None = None, warehouse_dir: str | None = None, *, day: int = 20240101
 ) -> DataFrame:
     """The visitor summary's windows that start on one day, as they are stored."""
     return _stored(spark, data_dir, warehouse_dir, _VISITORS, day).drop("dt")
 
 
 def visitors_by_newness(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, *, day: int | None = None
+    spark: SparkSession, data_dir: str | None = None, warehouse_dir: str | None = None, *, day: int | None = None
 ) -> DataFrame:
     """Daily visitors, views, sessions, bounces and time spent for each value of the new-device flag."""
     return reports.visitors_by_newness(_stored(spark, data_dir, warehouse_dir, _VISITORS, day))
 
 
 def visitor_scorecard(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, *, day: int | None = None
+    spark: SparkSession, data_dir: str | None = None, warehouse_dir: str | None = None, *, day: int | None = None
 ) -> DataFrame:
     """New against returning visitors per day: visitors, views, bounce rate, and time and pages per session."""
     return reports.visitor_scorecard(_stored(spark, data_dir, warehouse_dir, _VISITORS, day))
 
 
 def visitors_by_hour(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, *, day: int | None = None
+    spark: SparkSession, data_dir: str | None = None, warehouse_dir: str | None = None, *, day: int | None = None
 ) -> DataFrame:
     """Visitors, new visitors, views and bounces for each hour with traffic."""
     return reports.visitors_by_hour(_stored(spark, data_dir, warehouse_dir, _VISITORS, day))
 
 
 def hourly_series(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, *, day: int | None = None
+    spark: SparkSession, data_dir: str | None = None, warehouse_dir: str | None = None, *, day: int | None = None
 ) -> DataFrame:
     """The traffic chart's 24 points per day, with quiet hours as zero."""
     return reports.hourly_series(_stored(spark, data_dir, warehouse_dir, _VISITORS, day))
 
 
 def _stored(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None, source: _Source, day: int | None
+    spark: SparkSession, data_dir: str | None, warehouse_dir: str | None, source: _Source, day: int | None
 ) -> DataFrame:
+    if (data_dir is None) == (warehouse_dir is None):
+        raise ValueError("A report needs either data_dir or warehouse_dir")
     name, build = source
     table = Warehouse(spark, warehouse_dir).summary(name)
     if warehouse_dir is None:

@@ -40,8 +40,8 @@ class DayTable:
         spark, schema = self.folder.spark, schema_of(self.schema, dt=DATE)
         if not self.folder.exists():
             raise FileNotFoundError(f"There is no table at {self.folder.path}")
-        wanted = [self.folder] if days is None else [self.folder / partition for partition in _partitions(days)]
-        paths = [folder.path for folder in wanted if folder.exists()]
+        wanted = self.folder.names() if days is None else _partitions(days)
+        paths = [folder.path for folder in (self.folder / name for name in wanted) if folder.exists()]
         if not paths:
             return _no_rows(self.folder, schema)
         return spark.read.load(paths, self.file_format, schema, basePath=self.folder.path)

@@ -71,6 +71,7 @@ class RunOptions:
     replay_batches: int = _option(1, "deliver stored input in this many pieces by arrival, restarting after each")
     join_salts: int = _option(1, "tasks that share a burst of one key in a stream join; fixed by the first run")
     fastest_input: bool = _option(False, "go by the fastest input's watermark, so that an idle one delays nothing")
+    future_limit: timedelta | None = _option(None, "skip rows stamped this far ahead, which make all others late")
     debug: bool = _option(False, "print a labelled sample of every topic that a batch writes to")
 
 
@@ -147,6 +148,8 @@ class Job:
     def watermarked(self, rows: DataFrame, tolerance: timedelta, time: str = "event_time") -> DataFrame:
         """Give ``rows`` a watermark that trails ``time`` by ``tolerance``. A job goes by its slowest input."""
         clock = clock_name(time)
+        if self.run.options.future_limit is not None:
+            rows = rows.where(F.col(time) < F.current_timestamp() + self.run.options.future_limit)
         # A watermark starts at 1970, so earlier times would be late from the outset.
         rows = rows.withColumn(clock, F.greatest(time, F.timestamp_millis(F.lit(1))))
         if not self.holds_results:
