@@ -1,6 +1,7 @@
 """Small shops for tests. Every row, log line and change here is made up."""
 
 import json
+import os
 from collections import Counter
 from datetime import UTC, datetime, timedelta
 from decimal import Decimal
@@ -35,6 +36,8 @@ class ShopBuilder:
         table = pa.Table.from_pylist(numbered, to_arrow_schema(INPUT_TABLES[name], timestamp_utc=False))
         hidden = Path(self.dir, f"{name}.parquet", "_incoming")
         pq.write_table(table, hidden)
+        # Streams take files by modification time, and several are written within one tick of the clock.
+        os.utime(hidden, (T0 // 1000 + self._files[name],) * 2)
         hidden.rename(hidden.with_name(f"{self._files[name]:05d}.parquet"))
         return self
 

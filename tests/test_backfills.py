@@ -5,6 +5,7 @@ from comparison import rows_of
 from shop_builder import DAY_MS, at, change, entry, line, log_line, order, page, payment, rule, stamp
 
 from tillflow.plans import backfills, summaries
+from tillflow.streaming.runtime import DRAIN
 
 
 def files_of(output: str, table: str, day: str) -> list[Path]:
@@ -15,7 +16,8 @@ def files_of(output: str, table: str, day: str) -> list[Path]:
 
 def test_a_late_page_cancels_a_live_bounce_of_the_day_before(spark, shop, output):
     shop.add("page_log", entry("a", -1_000), entry("b", 3 * DAY_MS))
-    assert rows_of(summaries.stream_visitor_stats(spark, shop.dir, output).select("uj_ct")) == [(1,), (1,)]
+    live = summaries.stream_visitor_stats(spark, shop.dir, output, options=DRAIN)
+    assert rows_of(live.select("uj_ct")) == [(1,), (1,)]
     unaffected = files_of(output, "visitor_stats", "2024-01-04")
 
     shop.add("page_log", page("a", 1_000, received_at=at(60)))

@@ -15,7 +15,8 @@ from tillflow.plans.traffic_sql import LATE_PAGE_AUDIT
 from tillflow.sources import topics
 from tillflow.sources.tables import DayTable, KeyedTable
 from tillflow.sources.warehouse import Warehouse
-from tillflow.streaming.runtime import CATCH_UP, Mode, RunOptions, progress
+from tillflow.streaming.progress import progress
+from tillflow.streaming.runtime import DRAIN, Mode, RunOptions
 
 
 def wait_until(condition) -> None:
@@ -30,12 +31,19 @@ def test_a_final_window_is_never_revised_and_its_stragglers_are_reported(spark,
         return rows_of(monitors.stream_final_windows(spark, shop.dir, output, **options).select("stt", "pv_ct"))
 
     shop.add("page_log", page("a", 9_999), page("a", 10_000), page("a", 19_000))
-    assert counts(options=CATCH_UP) == [(at(0), 1)]
+    assert counts() == [(at(0), 1)]
     shop.add("page_log", page("a", 5_000), page("a", 10_001))
-    assert counts(options=RunOptions(Mode.DRAIN)) == [(at(0), 1), (at(10), 3)]
+    assert counts(options=DRAIN) == [(at(0), 1), (at(10), 3)]
     assert sum(row.dropped_as_late for row in progress(Warehouse(spark, output)).collect()) == 1
-    with pytest.raises(RuntimeError, match="drained"):
-        counts(options=CATCH_UP)
+
+
+def test_a_drained_job_refuses_new_input_instead_of_dropping_it(spark, shop, output):
+    shop.add("page_log", page("a", 0))
+    for _ in range(2):
+        assert monitors.stream_final_windows(spark, shop.dir, output, options=DRAIN).count() == 1
+    shop.add("page_log", page("a", 60_000))
+    with pytest.raises(StreamingQueryException, match="was drained"):
+        monitors.stream_final_windows(spark, shop.dir, output, options=DRAIN)
 
 
 def test_final_windows_lose_nothing_but_late_pages(spark, sample_dir):
@@ -53,7 +61,7 @@ def test_final_windows_lose_nothing_but_late_pages(spark, sample_dir):
 
 def test_a_provisional_window_shows_at_once_and_is_revised_later(spark, shop, output):
     def sums() -> list[tuple]:
-        table = monitors.stream_provisional_windows(spark, shop.dir, output, options=CATCH_UP)
+        table = monitors.stream_provisional_windows(spark, shop.dir, output)
         return rows_of(table.select("stt", "pv_ct", "dur_sum"))
 
     shop.add("page_log", page("a", 0, during_time=5), page("a", 900_000_000))
@@ -65,7 +73,7 @@ def test_a_provisional_window_shows_at_once_and_is_revised_later(spark, shop, ou
 def test_a_late_line_corrects_the_later_totals_of_its_day_only(spark, shop, output):
     def sell(*seconds: int) -> list[tuple]:
         shop.add("order_info", *(order(s, s) for s in seconds)).add("order_detail", *(line(s, s, s) for s in seconds))
-        return rows_of(monitors.stream_running_gmv(spark, shop.dir, output, options=CATCH_UP))
+        return rows_of(monitors.stream_running_gmv(spark, shop.dir, output))
 
     assert sell(-180, -60, 0) == [(at(-180), 10, 10), (at(-60), 10, 20), (at(0), 10, 10)]
     assert sell(-179) == [(at(-180), 20, 20), (at(-60), 10, 30), (at(0), 10, 10)]
@@ -91,9 +99,9 @@ def test_a_crash_just_after_writing_doubles_nothing(spark, shop, output, monkeyp
     shop.add("sku_actions", action(1, "cart", 0), action(2, "cart", 1))
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="crash"):
         patch.setattr(sink, method, write_then_crash)
-        job(spark, shop.dir, output, options=CATCH_UP)
+        job(spark, shop.dir, output)
     shop.add("page_log", entry("c", 60_000)).add("sku_actions", action(3, "cart", 2))
-    assert job(spark, shop.dir, output, options=RunOptions(Mode.DRAIN)).selectExpr(f"sum({measure})").first()[0] == 3
+    assert job(spark, shop.dir, output, options=DRAIN).selectExpr(f"sum({measure})").first()[0] == 3
 
 
 def test_a_batch_that_has_to_be_computed_again_gives_the_same_rows(spark, shop, output, monkeypatch):
@@ -106,7 +114,17 @@ def test_a_batch_that_has_to_be_computed_again_gives_the_same_rows(spark, shop,
     monkeypatch.setattr(topics.FileTopics, "publish", publish_after_losing_the_cache)
     shop.add("page_log", entry("a", 0), entry("a", 1)).add("order_info", order(1, 0)).add("order_detail", line(1, 1, 0))
     jobs = traffic.stream_unique_visits, traffic.stream_bounces, orders.stream_order_wide
-    assert [job(spark, shop.dir, output).count() for job in jobs] == [1, 2, 1]
+    assert [job(spark, shop.dir, output, options=DRAIN).count() for job in jobs] == [1, 2, 1]
+
+
+@pytest.mark.parametrize("job", [orders.stream_order_wide, traffic.stream_unique_visits, traffic.stream_bounces])
+def test_state_expires_as_time_moves_on(spark, shop, output, job):
+    for day in (0, 3, 6):
+        second = day * 86_400
+        shop.add("page_log", entry("a", day * DAY_MS))
+        shop.add("order_info", order(day, second)).add("order_detail", line(day, day, second))
+    job(spark, shop.dir, output, options=RunOptions(Mode.CATCH_UP, files_per_batch=3))
+    assert sum(batch.expired_state for batch in progress(Warehouse(spark, output)).collect()) > 0
 
 
 def test_a_broken_clock_need_not_make_everything_else_late(spark, shop, output):
@@ -146,12 +164,12 @@ def test_the_warehouse_resumes_with_half_an_order_and_an_open_window(spark, shop
     shop.add("route_rules", rule("order_info", "insert", "kafka", "dwd_order_info", ",".join(header)))
     shop.add("route_rules", rule("order_detail", "insert", "kafka", "dwd_order_detail", ",".join(detail)))
     shop.add("app_log", log_line("a", 0, "1")).add("db_changes", change("order_info", "c", header))
-    assert rows_of(summaries.run_warehouse(spark, shop.dir, output, options=CATCH_UP)) == []
+    assert rows_of(summaries.run_warehouse(spark, shop.dir, output)) == []
 
     shop.add("app_log", log_line("a", 1_000, "1", page={"last_page_id": "search", "item": "red lamp"}))
     shop.add("db_changes", change("order_detail", "c", detail))
     day = date(2024, 1, 1)
-    assert rows_of(summaries.run_warehouse(spark, shop.dir, output)) == [
+    assert rows_of(summaries.run_warehouse(spark, shop.dir, output, options=DRAIN)) == [
         ("keyword", day, 2, 2),
         ("product", day, 1, 2.5),
         ("province", day, 1, 2.5),
@@ -164,6 +182,6 @@ def test_the_warehouse_resumes_with_half_an_order_and_an_open_window(spark, shop
 def test_unreadable_readings_are_set_aside(spark, tmp_path, output):
     (tmp_path / "readings").mkdir()
     (tmp_path / "readings" / "a.csv").write_text(f"s1,4999,1.5\ns1,0,1\ns1,5000,4\ns1,soon,1\ns1,{2**62},1\n")
-    sums = monitors.stream_reading_sums(spark, str(tmp_path / "readings"), output)
+    sums = monitors.stream_reading_sums(spark, str(tmp_path / "readings"), output, options=DRAIN)
     assert rows_of(sums.select("line_ct", "vc_sum")) == [(1, 4.0), (2, 2.5)]
     assert {record["line"] for record in records_in(output, topics.REJECTED_READINGS)} == {"s1,soon,1", f"s1,{2**62},1"}

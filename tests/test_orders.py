@@ -6,7 +6,6 @@ from comparison import rows_of
 from shop_builder import at, change, line, order, payment, rule, sku
 
 from tillflow.plans import orders
-from tillflow.streaming.runtime import CATCH_UP
 
 
 def test_both_ends_of_the_line_range_are_inside(spark, shop):
@@ -18,9 +17,9 @@ def test_payments_wait_across_a_stop_and_match_within_their_range(spark, shop, o
     shop.add("order_info", order(1, 100, total_amount=Decimal(10)))
     shop.add("payment_info", *(payment(second, 1, second, user_id=7) for second in (94, 95, 1000, 1001)))
     shop.add("payment_info", payment(1, 1, 0, create_time="soon", received_at=at(1000)))
-    assert orders.stream_payment_wide(spark, shop.dir, output, options=CATCH_UP).count() == 0
+    assert orders.stream_payment_wide(spark, shop.dir, output).count() == 0
     shop.add("order_detail", line(1, 1, 100))
-    paid = orders.stream_payment_wide(spark, shop.dir, output, options=CATCH_UP)
+    paid = orders.stream_payment_wide(spark, shop.dir, output)
     payers = paid.select("payment_id", "user_id", "total_amount")
     assert rows_of(payers) == [(1, None, None), (95, 7, None), (1000, 7, None)]
 
@@ -63,8 +62,7 @@ def test_the_kind_of_join_says_which_unmatched_rows_are_reported(spark, shop, ho
 
 def test_an_order_is_unpaid_only_after_its_deadline(spark, shop, output):
     def unpaid() -> list[int]:
-        tolerance = timedelta(seconds=2)
-        reported = orders.stream_unpaid_orders(spark, shop.dir, output, tolerance=tolerance, options=CATCH_UP)
+        reported = orders.stream_unpaid_orders(spark, shop.dir, output, tolerance=timedelta(seconds=2))
         return [row[0] for row in rows_of(reported)]
 
     shop.add("order_info", order(1, 0), order(1, 0), order(2, 0), order(3, 800)).add("payment_info", payment(1, 3, 800))

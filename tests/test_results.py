@@ -7,7 +7,6 @@ from typing import NamedTuple
 
 import pytest
 from comparison import assert_matches_sql
-from pyspark.java_gateway import ensure_callback_server_started
 from pyspark.sql import DataFrame, SparkSession
 from stated_results import STATED_RESULTS
 
@@ -49,7 +48,6 @@ def check_awkward(spark: SparkSession, job, data_dir: str) -> None:
 def checks(request, spark, sample_dir, awkward_dir):
     """The selected cases, running a few at a time: on so little data, one job leaves most cores idle."""
     selected = [item.callspec.params["case"] for item in request.session.items if item.module is request.module]
-    ensure_callback_server_started(spark.sparkContext._gateway)
 
     def check(case: Case) -> None:
         if case.awkward:

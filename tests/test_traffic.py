@@ -5,7 +5,7 @@ from shop_builder import DAY_MS, entry, page
 
 from tillflow.plans import traffic
 from tillflow.session import TIME_ZONE_SETTING
-from tillflow.streaming.runtime import CATCH_UP
+from tillflow.streaming.runtime import DRAIN
 
 
 def test_a_visit_is_the_first_entry_to_arrive_for_its_day(spark, shop):
@@ -25,11 +25,11 @@ def test_days_follow_the_time_zone_of_the_shop(spark, shop):
 
 def test_a_late_entry_is_a_visit_only_if_its_own_day_has_none(spark, shop, output):
     shop.add("page_log", entry("a", 9), entry("a", 2 * DAY_MS - 1))
-    traffic.stream_unique_visits(spark, shop.dir, output, options=CATCH_UP)
+    traffic.stream_unique_visits(spark, shop.dir, output)
     shop.add("page_log", entry("b", DAY_MS))
-    traffic.stream_unique_visits(spark, shop.dir, output, options=CATCH_UP)
+    traffic.stream_unique_visits(spark, shop.dir, output)
     shop.add("page_log", entry("a", 1), entry("b", 1))
-    visits = traffic.stream_unique_visits(spark, shop.dir, output, options=CATCH_UP)
+    visits = traffic.stream_unique_visits(spark, shop.dir, output)
     assert rows_of(visits.select("seq")) == [(1,), (2,), (3,), (5,)]
 
 
@@ -52,10 +52,10 @@ def test_a_bounce_waits_for_the_watermark_and_not_for_its_device(spark, shop, ou
         return [mid for (mid,) in rows_of(traffic.stream_bounces(spark, shop.dir, output, **options).select("mid"))]
 
     shop.add("page_log", entry("silent", 0), entry("stays", 9_000))
-    assert bounced(options=CATCH_UP) == []
+    assert bounced() == []
     shop.add("page_log", page("stays", 18_000), entry("last", 22_000))
-    assert bounced(options=CATCH_UP) == ["silent"]
-    assert bounced() == ["last", "silent"]
+    assert bounced() == ["silent"]
+    assert bounced(options=DRAIN) == ["last", "silent"]
 
 
 def test_only_true_copies_of_a_page_are_dropped(spark, shop, output):

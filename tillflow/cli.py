@@ -28,7 +28,7 @@ from tillflow.plans import (
 from tillflow.session import build_session
 from tillflow.sources.exports import append_jdbc
 from tillflow.sources.folders import release_scratch
-from tillflow.streaming.runtime import CATCH_UP, FOREVER, RunOptions
+from tillflow.streaming.runtime import CATCH_UP, DRAIN, FOREVER, RunOptions
 
 _MODULES = [
     logs,
@@ -83,7 +83,7 @@ def build_parser() -> argparse.ArgumentParser:
         if "output_dir" in parameters:
             command.add_argument("--output", dest="output_dir", help="warehouse folder; without it, this is a trial")
         for parameter in parameters.values():
-            if parameter.annotation is RunOptions:
+            if parameter.name == "options":
                 streaming = command.add_argument_group("how the stream runs")
                 for field in fields(RunOptions):
                     _add_flag(streaming, field.name, field.type, field.metadata["help"])
@@ -101,11 +101,9 @@ def run(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     job, given = jobs()[arguments.job], vars(arguments)
     parameters = inspect.signature(job).parameters
     values = {name: given[name] for name in parameters if name in given}
-    if "options" in parameters:
-        # Draining cannot be undone, so a job that writes to a real warehouse does it only when told to.
-        usual = CATCH_UP if arguments.output_dir else parameters["options"].default
-        chosen = {field.name: given[field.name] for field in fields(RunOptions) if field.name in given}
-        values["options"] = replace(usual, **chosen)
+    chosen = {field.name: given[field.name] for field in fields(RunOptions) if field.name in given}
+    if chosen:
+        values["options"] = replace(CATCH_UP if arguments.output_dir else DRAIN, **chosen)
     return job(spark, **values)
 
 

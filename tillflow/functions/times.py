@@ -63,6 +63,7 @@ def day_span(days: Collection[date], margin: timedelta = timedelta(0)) -> tuple[
 
 def millis_on_days(ts: Column, days: Collection[date], overhang: timedelta = timedelta(0)) -> Column:
     """Whether ``ts`` falls on one of ``days`` or at most ``overhang`` (under a day) after one."""
-    first, last = (F.unix_millis(F.lit(bound).cast("timestamp")) for bound in day_span(days, overhang))
+    span = day_span(days)[0], day_span(days, overhang)[1]
+    first, last = (F.unix_millis(F.lit(bound).cast("timestamp")) for bound in span)
     wanted = list(days)
     return ts.between(first, last) & (day_of(ts).isin(wanted) | day_of(ts - millis(overhang)).isin(wanted))

@@ -69,14 +69,13 @@ def interval_join(
         right = right.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
 
     right_keys = {key: f"_right_{key}" for key in keys}
-    matches = _within(left_time, right_time, lower, upper)
+    # A stream takes every inequality between its sides for a hint on expiry, so only the clocks get to use one.
+    lag = F.col(right_time) - F.col(left_time)
+    matches = lag == F.greatest(F.lit(lower), F.least(lag, F.lit(upper)))
     for key, right_key in right_keys.items():
         matches &= F.col(key) == F.col(right_key)
     if left_clock in left.columns and right_clock in right.columns:
-        matches &= _within(left_clock, right_clock, min(lower, timedelta(0)), max(upper, timedelta(0)))
+        earliest, latest = F.col(left_clock) + min(lower, timedelta(0)), F.col(left_clock) + max(upper, timedelta(0))
+        matches &= F.col(right_clock).between(earliest, latest)
     joined = left.join(right.withColumnsRenamed(right_keys), matches, how)
     return joined.drop(*right_keys.values(), "_bucket", "_salt", left_clock, right_clock)
-
-
-def _within(left: str, right: str, lower: timedelta, upper: timedelta) -> Column:
-    return F.col(right).between(F.col(left) + lower, F.col(left) + upper)

@@ -6,6 +6,7 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillflow.functions.documents import once
 from tillflow.functions.numbers import money_sum
 from tillflow.functions.times import day_span, parse_time
 from tillflow.operators.dimensions import DEFAULT_AGE_DATE, Dimensions, with_product, with_province, with_user
@@ -43,25 +44,25 @@ def with_event_time(facts: DataFrame, event_time: Column) -> DataFrame:
 
 def timed_orders(order_info: DataFrame) -> DataFrame:
     """The headers that have a readable ``order_time``, keyed by ``order_id``."""
-    orders = order_info.withColumnRenamed("id", "order_id").withColumn("order_time", created_at())
+    orders = order_info.withColumnRenamed("id", "order_id").withColumn("order_time", once(created_at()))
     return orders.where(F.isnotnull("order_time")).drop("received_at")
 
 
 def timed_details(order_detail: DataFrame) -> DataFrame:
     """The lines that have a readable ``detail_time``, keyed by ``detail_id``."""
-    details = order_detail.withColumnRenamed("id", "detail_id").withColumn("detail_time", created_at())
+    details = order_detail.withColumnRenamed("id", "detail_id").withColumn("detail_time", once(created_at()))
     return details.where(F.isnotnull("detail_time")).drop("create_time", "received_at")
 
 
 def timed_payments(payment_info: DataFrame) -> DataFrame:
     """All payments with their ``payment_time``, keyed by ``payment_id``."""
-    payments = payment_info.withColumn("payment_time", paid_at()).drop("received_at")
+    payments = payment_info.withColumn("payment_time", once(paid_at())).drop("received_at")
     return payments.withColumnsRenamed({"id": "payment_id", "create_time": "payment_create_time"})
 
 
 def timed_wide_orders(wide_orders: DataFrame, name: str = "event_time") -> DataFrame:
     """Wide order rows with the time of their header in the column ``name``."""
-    return wide_orders.withColumn(name, created_at()).where(F.isnotnull(name))
+    return wide_orders.withColumn(name, once(created_at())).where(F.isnotnull(name))
 
 
 def created_near(facts: DataFrame, days: Collection[date] | None, margin: timedelta) -> DataFrame:

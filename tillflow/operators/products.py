@@ -10,6 +10,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillflow.functions.documents import once
 from tillflow.functions.numbers import money_sum, parse_id, sum_or_zero
 from tillflow.functions.times import parse_time
 from tillflow.operators.dimensions import Dimensions, with_product
@@ -108,7 +109,7 @@ def product_stats(windows: DataFrame, dimensions: Dimensions) -> DataFrame:
 
 
 def _about_a_sku(rows: DataFrame) -> DataFrame:
-    of_skus = rows.where(F.col("item_type") == "sku_id").withColumn("sku_id", parse_id(F.col("item")))
+    of_skus = rows.where(F.col("item_type") == "sku_id").withColumn("sku_id", once(parse_id(F.col("item"))))
     return of_skus.where(F.isnotnull("sku_id"))
 
 
@@ -118,7 +119,7 @@ def _events(
     events = rows.select(
         activity.alias("activity"),
         "sku_id",
-        parse_time(F.col(time)).alias("event_time"),
+        once(parse_time(F.col(time))).alias("event_time"),
         order_id.alias("order_id"),
         sku_num.cast("long").alias("sku_num"),
         amount.alias("amount"),

@@ -13,7 +13,7 @@ from tillflow.sources import topics
 from tillflow.sources.shop import Shop
 from tillflow.sources.warehouse import Warehouse
 from tillflow.streaming.changes import publish_snapshot, start_capture, start_routing
-from tillflow.streaming.runtime import DRAIN, RunOptions, StreamRun, run_jobs
+from tillflow.streaming.runtime import RunOptions, StreamRun, run_jobs
 
 
 def capture_changes(
@@ -23,7 +23,7 @@ def capture_changes(
     *,
     database: str = SHOP_DATABASE,
     tables: Sequence[str] | None = None,
-    options: RunOptions = DRAIN,
+    options: RunOptions | None = None,
 ) -> DataFrame:
     """Turn the raw feed of one database, or of some of its tables, into one topic of uniform changes.
 
@@ -45,7 +45,7 @@ def snapshot_then_changes(
     startup: str = "initial",
     columns: Sequence[str] = ("sku_name", "price"),
     database: str = SHOP_DATABASE,
-    options: RunOptions = DRAIN,
+    options: RunOptions | None = None,
 ) -> DataFrame:
     """Feed one table to the change topic: first a snapshot, unless ``startup`` is 'latest', then its changes.
 
@@ -74,7 +74,7 @@ def route_db_changes(
     output_dir: str | None = None,
     *,
     database: str = SHOP_DATABASE,
-    options: RunOptions = DRAIN,
+    options: RunOptions | None = None,
 ) -> DataFrame:
     """Route inserts and updates to fact topics and dimension tables, keeping the columns that the rules list.
 

@@ -10,7 +10,7 @@ from tillflow.sources.exports import read_json_export, write_json_export
 from tillflow.sources.shop import Shop
 from tillflow.sources.warehouse import Warehouse
 from tillflow.streaming.changes import mirrored_rows, start_dimension_upserts, start_mirroring
-from tillflow.streaming.runtime import DRAIN, REPLAY, RunOptions, StreamRun, run_jobs
+from tillflow.streaming.runtime import REPLAY, RunOptions, StreamRun, run_jobs
 
 
 def upsert_dimensions(
@@ -19,7 +19,7 @@ def upsert_dimensions(
     output_dir: str | None = None,
     *,
     database: str = SHOP_DATABASE,
-    options: RunOptions = REPLAY,
+    options: RunOptions | None = None,
 ) -> DataFrame:
     """Create the dimension tables that the rules describe and upsert every batch of changes into them.
 
@@ -30,7 +30,7 @@ def upsert_dimensions(
     def start(run: StreamRun) -> None:
         start_dimension_upserts(run, run.feed("db_changes"), database)
 
-    cells = run_jobs(spark, data_dir, output_dir, options, start).dimensions.cells.read()
+    cells = run_jobs(spark, data_dir, output_dir, options, start, REPLAY).dimensions.cells.read()
     return cells.withColumn("row_seq", F.max("seq").over(Window.partitionBy("sink_table", "row_key"))).drop("seq")
 
 
@@ -55,7 +55,7 @@ def live_user_table(
     output_dir: str | None = None,
     *,
     database: str = SHOP_DATABASE,
-    options: RunOptions = DRAIN,
+    options: RunOptions | None = None,
 ) -> DataFrame:
     """Keep a true copy of the user table from its changes, deletes included, and return it."""
 

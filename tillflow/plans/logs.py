@@ -11,7 +11,7 @@ from tillflow.sources.folders import materialized
 from tillflow.sources.shop import Shop
 from tillflow.sources.warehouse import Warehouse
 from tillflow.streaming.logs import start_archiving, start_log_splitting
-from tillflow.streaming.runtime import DRAIN, RunOptions, StreamRun, run_jobs
+from tillflow.streaming.runtime import RunOptions, StreamRun, run_jobs
 
 _LOG_TOPICS = {"dirty": topics.DIRTY_LOGS, "start": topics.STARTS, "page": topics.PAGES, "display": topics.DISPLAYS}
 _LOG_OUTLINE = schema_of(
@@ -20,7 +20,7 @@ _LOG_OUTLINE = schema_of(
 
 
 def archive_raw_logs(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, options: RunOptions = DRAIN
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, options: RunOptions | None = None
 ) -> DataFrame:
     """Keep every log line in text files by arrival day and forward it to the raw log topic.
 
@@ -35,7 +35,7 @@ def archive_raw_logs(
 
 
 def split_app_logs(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, options: RunOptions = DRAIN
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, options: RunOptions | None = None
 ) -> DataFrame:
     """Validate the log stream, repair its new-device flag and split it into start, page and display topics.
 

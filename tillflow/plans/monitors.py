@@ -14,7 +14,7 @@ from tillflow.operators.windows import union_all
 from tillflow.sources.shop import Shop
 from tillflow.streaming import monitors
 from tillflow.streaming.orders import FACT_TOLERANCE, start_order_wide
-from tillflow.streaming.runtime import DRAIN, FOREVER, REPLAY, RunOptions, StreamRun, run_jobs
+from tillflow.streaming.runtime import FOREVER, REPLAY, RunOptions, StreamRun, run_jobs
 
 
 def stream_final_windows(
@@ -23,7 +23,7 @@ def stream_final_windows(
     output_dir: str | None = None,
     *,
     tolerance: timedelta = LIVE_TOLERANCE,
-    options: RunOptions = REPLAY,
+    options: RunOptions | None = None,
 ) -> DataFrame:
     """Publish the views of each page per ten seconds, once and for good, and return the table.
 
@@ -34,7 +34,7 @@ def stream_final_windows(
     def start(run: StreamRun) -> None:
         monitors.start_page_counts(run, run.feed("page_log", "page_id", "ts"), tolerance)
 
-    return monitors.page_counts(run_jobs(spark, data_dir, output_dir, options, start)).read().drop("dt")
+    return monitors.page_counts(run_jobs(spark, data_dir, output_dir, options, start, REPLAY)).read().drop("dt")
 
 
 def stream_provisional_windows(
@@ -43,7 +43,7 @@ def stream_provisional_windows(
     output_dir: str | None = None,
     *,
     tolerance: timedelta = FOREVER,
-    options: RunOptions = REPLAY,
+    options: RunOptions | None = None,
 ) -> DataFrame:
     """Keep each device's five-second sums visible and current, even if the stream stalls. Returns the table.
 
@@ -53,7 +53,7 @@ def stream_provisional_windows(
     def start(run: StreamRun) -> None:
         monitors.start_device_activity(run, run.feed("page_log", "mid", "ts", "during_time"), tolerance)
 
-    return monitors.device_activity(run_jobs(spark, data_dir, output_dir, options, start)).read()
+    return monitors.device_activity(run_jobs(spark, data_dir, output_dir, options, start, REPLAY)).read()
 
 
 def stream_daily_actions(
@@ -62,7 +62,7 @@ def stream_daily_actions(
     output_dir: str | None = None,
     *,
     retention: timedelta = FOREVER,
-    options: RunOptions = DRAIN,
+    options: RunOptions | None = None,
 ) -> DataFrame:
     """Keep each SKU's daily favourites, cart adds, refunds and comments counted, and return the table.
 
@@ -81,7 +81,7 @@ def stream_running_gmv(
     output_dir: str | None = None,
     *,
     tolerance: timedelta = FACT_TOLERANCE,
-    options: RunOptions = DRAIN,
+    options: RunOptions | None = None,
 ) -> DataFrame:
     """Keep each minute's sales and the day's running total current, and return the table.
 
@@ -105,7 +105,7 @@ def stream_trending_skus(
     slide: timedelta = timedelta(minutes=10),
     limit: int = 10,
     tolerance: timedelta = LIVE_TOLERANCE,
-    options: RunOptions = DRAIN,
+    options: RunOptions | None = None,
 ) -> DataFrame:
     """Rank the most viewed SKUs of the past ``size`` anew every ``slide``, and return all rankings."""
 
@@ -122,7 +122,7 @@ def stream_reading_sums(
     *,
     size: timedelta = monitors.SHORT_WINDOW,
     tolerance: timedelta = LIVE_TOLERANCE,
-    options: RunOptions = DRAIN,
+    options: RunOptions | None = None,
 ) -> DataFrame:
     """Sum readings per id and window. Here ``data_dir`` holds text files of lines ``id,epoch_millis,value``.
 

@@ -17,7 +17,7 @@ from tillflow.sources.warehouse import Warehouse
 from tillflow.streaming import orders as live
 from tillflow.streaming.changes import start_dimension_upserts
 from tillflow.streaming.orders import FACT_TOLERANCE
-from tillflow.streaming.runtime import DRAIN, REPLAY, RunOptions, StreamRun, run_jobs
+from tillflow.streaming.runtime import REPLAY, RunOptions, StreamRun, run_jobs
 
 
 def stream_order_wide(
@@ -27,7 +27,7 @@ def stream_order_wide(
     *,
     age_date: date = DEFAULT_AGE_DATE,
     tolerance: timedelta = FACT_TOLERANCE,
-    options: RunOptions = DRAIN,
+    options: RunOptions | None = None,
 ) -> DataFrame:
     """Join the header and line streams, add all six dimensions and return the wide order topic.
 
@@ -48,7 +48,7 @@ def order_wide_live_dimensions(
     age_date: date = DEFAULT_AGE_DATE,
     tolerance: timedelta = FACT_TOLERANCE,
     database: str = SHOP_DATABASE,
-    options: RunOptions = REPLAY,
+    options: RunOptions | None = None,
 ) -> DataFrame:
     """Build wide orders while a second job applies the change feed to the dimensions that they look up.
 
@@ -62,7 +62,7 @@ def order_wide_live_dimensions(
         run.settle()
         live.start_order_wide(run, headers, details, tolerance, age_date)
 
-    return run_jobs(spark, data_dir, output_dir, options, start).topics.read(topics.WIDE_ORDERS, ORDER_WIDE)
+    return run_jobs(spark, data_dir, output_dir, options, start, REPLAY).topics.read(topics.WIDE_ORDERS, ORDER_WIDE)
 
 
 def stream_payment_wide(
@@ -72,7 +72,7 @@ def stream_payment_wide(
     *,
     age_date: date = DEFAULT_AGE_DATE,
     tolerance: timedelta = FACT_TOLERANCE,
-    options: RunOptions = DRAIN,
+    options: RunOptions | None = None,
 ) -> DataFrame:
     """Join each payment to the wide lines of its order, if that was placed in the fifteen minutes before.
 
@@ -95,7 +95,7 @@ def stream_order_outer_join(
     how: str = "full",
     retention: timedelta = timedelta(seconds=10),
     tolerance: timedelta = FACT_TOLERANCE,
-    options: RunOptions = DRAIN,
+    options: RunOptions | None = None,
 ) -> DataFrame:
     """Match headers (left) with lines (right) at most ``retention`` apart, and report the unmatched once.
 
@@ -114,7 +114,7 @@ def stream_unpaid_orders(
     output_dir: str | None = None,
     *,
     tolerance: timedelta = FACT_TOLERANCE,
-    options: RunOptions = DRAIN,
+    options: RunOptions | None = None,
 ) -> DataFrame:
     """Report each order that was not paid within fifteen minutes, after waiting ``tolerance`` for stragglers."""
 
@@ -132,7 +132,7 @@ def stream_view_cart_join(
     before: timedelta = timedelta(seconds=5),
     after: timedelta = timedelta(seconds=5),
     tolerance: timedelta = FACT_TOLERANCE,
-    options: RunOptions = DRAIN,
+    options: RunOptions | None = None,
 ) -> DataFrame:
     """Pair each product view with its user's cart adds of that SKU from ``before`` it to ``after`` it."""
 

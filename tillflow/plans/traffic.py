@@ -11,7 +11,7 @@ from tillflow.operators.traffic import BOUNCE_TIMEOUT, LIVE_TOLERANCE
 from tillflow.schemas import BOUNCE, PAGE_LOG, SEGMENT
 from tillflow.sources import topics
 from tillflow.sources.shop import Shop
-from tillflow.streaming.runtime import DRAIN, FOREVER, RunOptions, StreamRun, run_jobs
+from tillflow.streaming.runtime import FOREVER, RunOptions, StreamRun, run_jobs
 from tillflow.streaming.traffic import VISIT_RETENTION, start_bounces, start_dropping_resent_pages, start_unique_visits
 
 
@@ -21,7 +21,7 @@ def stream_unique_visits(
     output_dir: str | None = None,
     *,
     retention: timedelta = VISIT_RETENTION,
-    options: RunOptions = DRAIN,
+    options: RunOptions | None = None,
 ) -> DataFrame:
     """Send each device's first entry page of each day to the visit topic, and return the visits.
 
@@ -42,7 +42,7 @@ def stream_bounces(
     *,
     timeout: timedelta = BOUNCE_TIMEOUT,
     tolerance: timedelta = LIVE_TOLERANCE,
-    options: RunOptions = DRAIN,
+    options: RunOptions | None = None,
 ) -> DataFrame:
     """Send the entries that lead to no further page within ``timeout`` to the bounce topic, and return it."""
 
@@ -58,7 +58,7 @@ def stream_drop_resent_pages(
     output_dir: str | None = None,
     *,
     retention: timedelta = FOREVER,
-    options: RunOptions = DRAIN,
+    options: RunOptions | None = None,
 ) -> DataFrame:
     """Keep only the first copy of each page view, so that an app's retries do not inflate traffic.
 

@@ -3,6 +3,7 @@
 import tempfile
 import uuid
 from collections.abc import Callable
+from contextlib import closing
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -47,11 +48,13 @@ class Folder:
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
     def write_text(self, text: str) -> None:
-        stream = self._file_system.create(self._hadoop_path)
-        try:
-            stream.write(text.encode())
-        finally:
-            stream.close()
+        """Publish a small file at this path, unless there is one."""
+
+        def write(path: str) -> None:
+            with closing(self._file_system.create(Folder(self.spark, path)._hadoop_path)) as stream:
+                stream.write(text.encode())
+
+        self.publish(write)
 
     def move_to(self, target: "Folder") -> None:
         self._file_system.mkdirs(target._hadoop_path.getParent())

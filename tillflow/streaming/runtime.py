@@ -1,36 +1,30 @@
 """Starting, stopping and resuming streaming jobs, and telling them when their input has ended."""
 
-import json
-import logging
+import threading
 from collections.abc import Callable
 from dataclasses import dataclass, field, replace
 from datetime import timedelta
 from enum import StrEnum
-from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillflow.functions.times import interval_text, millis
+from tillflow.functions.times import interval_text
 from tillflow.operators.dimensions import Dimensions
 from tillflow.operators.windows import clock_name, union_all
-from tillflow.schemas import LONG, TEXT, schema_of
 from tillflow.session import cached, overridden
 from tillflow.sources.messages import kafka_feed
 from tillflow.sources.replay import Replay
 from tillflow.sources.shop import Shop
 from tillflow.sources.topics import addressed
 from tillflow.sources.warehouse import Warehouse
-
-log = logging.getLogger(__name__)
+from tillflow.streaming.end_of_input import EndOfInput
+from tillflow.streaming.progress import record_batch, tap
 
 # A tolerance under which no readable time is ever late, and no state expires before the input ends.
 FOREVER = timedelta(days=3_000_000)
 
-PROGRESS = schema_of(job=TEXT, batch=LONG, watermark=TEXT, input_rows=LONG, dropped_as_late=LONG)
-
-_END_OF_TIME_MILLIS = 3 * millis(FOREVER)
 _STATE_STORE = "spark.sql.streaming.stateStore"
 # State on disk and uploaded by increments, so that its size is not bounded by the executors' heaps.
 _ROCKSDB_STATE = {
@@ -42,6 +36,8 @@ _ROCKSDB_STATE = {
 # Stateful streams switch adaptive execution off, but writing a batch is batch work that needs its skew
 # handling. A cached batch is dropped again within seconds, too soon for compression to pay.
 _BATCH_SETTINGS = {"spark.sql.adaptive.enabled": "true", "spark.sql.inMemoryColumnarStorage.compressed": "false"}
+# A query copies the session's settings as it starts, so threads that share a session start one at a time.
+_STARTING = threading.Lock()
 
 
 class Mode(StrEnum):
@@ -123,9 +119,7 @@ class StreamRun:
     def _wait(self) -> None:
         while self.running:
             for job in list(self.running):
-                finished = job.query.awaitTermination(1)
-                job.record_progress()
-                if finished:
+                if job.has_finished():
                     self.running.remove(job)
 
 
@@ -133,16 +127,15 @@ class Job:
     """One streaming query with its own checkpoint.
 
     A job ``holds_results`` if it emits rows only when the watermark passes them, as windows and outer
-    joins do. Such a job also listens for the end of input, which moves its watermark past everything.
+    joins do. Such a job also listens for the end of input.
     """
 
     def __init__(self, run: StreamRun, name: str, holds_results: bool = False):
         self.run = run
         self.name = name
-        self.holds_results = holds_results
         self.folder = run.warehouse.folder / "checkpoints" / name
         self.query: StreamingQuery | None = None
-        self._watermarked_inputs = 0
+        self.end_of_input = EndOfInput(self.folder, run.options.mode == Mode.DRAIN) if holds_results else None
         self._last_recorded = -1
 
     def watermarked(self, rows: DataFrame, tolerance: timedelta, time: str = "event_time") -> DataFrame:
@@ -152,21 +145,10 @@ class Job:
             rows = rows.where(F.col(time) < F.current_timestamp() + self.run.options.future_limit)
         # A watermark starts at 1970, so earlier times would be late from the outset.
         rows = rows.withColumn(clock, F.greatest(time, F.timestamp_millis(F.lit(1))))
-        if not self.holds_results:
+        if self.end_of_input is None:
             return rows.withWatermark(clock, interval_text(tolerance))
 
-        end_of_time = F.timestamp_millis(F.lit(_END_OF_TIME_MILLIS))
-        # Spark prunes the idle inputs of a batch. A key that is nullable only through one of them would
-        # change the state's schema from batch to batch, so every column is made nullable by itself.
-        others = rows.drop(time, clock).columns
-        rows = rows.withColumns({name: F.expr(f"if(`{time}` IS NULL, NULL, `{name}`)") for name in others})
-        rows = union_all([rows, self._end_of_input.select(end_of_time.alias(clock))])
-        self._watermarked_inputs += 1
-        # Observing also keeps later filters above the watermark, where they cannot hide the end from it.
-        observed = rows.withWatermark(clock, interval_text(tolerance)).observe(
-            f"input_{self._watermarked_inputs}", F.count(time).alias("rows")
-        )
-        return observed.where(F.col(clock) < end_of_time)
+        return self.end_of_input.watermarked(rows, time, tolerance)
 
     def start(
         self, rows: DataFrame, write: Callable[[DataFrame, str], None], output_mode: str = "append", cache: bool = False
@@ -193,7 +175,7 @@ class Job:
             writer = writer.trigger(processingTime=interval_text(options.trigger_interval))
         else:
             writer = writer.trigger(availableNow=True)
-        with overridden(self.run.spark, self._settings()):
+        with _STARTING, overridden(self.run.spark, self._settings()):
             self.query = writer.start(
                 queryName=f"{self.name} in {self.run.warehouse.folder.path}",
                 checkpointLocation=(self.folder / "query").path,
@@ -214,34 +196,27 @@ class Job:
                 tap(rows, f"{batch_name} > {label}")
         self.run.topics.publish(union_all(records.values()), batch_name)
 
-    def record_progress(self) -> None:
-        """Add the batches finished since the last call to what ``progress`` returns."""
-        lines = []
-        for report in self.query.recentProgress:
+    def has_finished(self) -> bool:
+        """Wait a moment for the query, record the batches that it has done since, and raise its error if any."""
+        finished = self.query.awaitTermination(1)
+        self._record_progress()
+        if finished and self.end_of_input:
+            self.end_of_input.confirm()
+        return finished
+
+    def _record_progress(self) -> None:
+        latest = self.query.lastProgress
+        if latest is None:
+            return
+        for report in [latest] if latest.batchId <= self._last_recorded + 1 else self.query.recentProgress:
             if report.batchId > self._last_recorded and "addBatch" in report.durationMs:
+                record_batch(self.run.warehouse, self.name, report)
                 self._last_recorded = report.batchId
-                dropped = sum(operator.numRowsDroppedByWatermark for operator in report.stateOperators)
-                if dropped:
-                    log.warning("%s dropped %d late rows in batch %d", self.name, dropped, report.batchId)
-                values = self.name, report.batchId, report.eventTime.get("watermark"), report.numInputRows, dropped
-                lines.append(json.dumps(dict(zip(PROGRESS.names, values))))
-        if lines:
-            record = self.run.warehouse.folder / "progress" / f"{self.name}-{self._last_recorded:010d}.json"
-            record.write_text("\n".join(lines))
-
-    @cached_property
-    def _end_of_input(self) -> DataFrame:
-        signals = (self.folder / "end_of_input").create()
-        if self.run.options.mode != Mode.DRAIN and signals.names():
-            raise RuntimeError(f"{self.name} was drained and takes no more input; use a new output folder")
-        if self.run.options.mode == Mode.DRAIN and not signals.names():
-            (signals / "end.txt").write_text("end\n")
-        return self.run.spark.readStream.text(signals.path)
 
     def _settings(self) -> dict[str, str]:
         """Settings for this query alone. What the session has chosen for itself is left as it is."""
         spark = self.run.spark
-        settings = {"spark.sql.streaming.noDataMicroBatches.enabled": str(self.holds_results).lower()}
+        settings = {"spark.sql.streaming.noDataMicroBatches.enabled": str(self.end_of_input is not None).lower()}
         if self.run.options.fastest_input:
             settings["spark.sql.streaming.multipleWatermarkPolicy"] = "max"
         if spark.conf.get(f"{_STATE_STORE}.providerClass", None) is None:
@@ -253,9 +228,19 @@ class Job:
 
 
 def run_jobs(
-    spark: SparkSession, data_dir: str, output_dir: str | None, options: RunOptions, start: Callable[[StreamRun], None]
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None,
+    options: RunOptions | None,
+    start: Callable[[StreamRun], None],
+    trial: RunOptions = DRAIN,
 ) -> Warehouse:
-    """Run the jobs that ``start`` starts, as ``options`` say, and return the warehouse that they wrote to."""
+    """Run the jobs that ``start`` starts, and return the warehouse that they wrote to.
+
+    Without ``options``, jobs that write to an ``output_dir`` catch up, since draining cannot be undone, and
+    jobs in scratch space run as ``trial`` says.
+    """
+    options = options or (CATCH_UP if output_dir else trial)
     shop, warehouse = Shop(spark, data_dir), Warehouse(spark, output_dir)
     modes = [Mode.CATCH_UP] * (options.replay_batches - 1) + [options.mode]
     replay = Replay(shop, warehouse.folder / "replay", len(modes)) if len(modes) > 1 else None
@@ -265,18 +250,3 @@ def run_jobs(
         with StreamRun(shop, warehouse, replace(options, mode=mode), replay) as run:
             start(run)
     return warehouse
-
-
-def progress(warehouse: Warehouse) -> DataFrame:
-    """One row per finished batch of every job: what it read, and how much it dropped as late.
-
-    Tasks add up their rows before these reach an aggregate's state, so there one dropped row stands
-    for all the late input of one window and key in that batch.
-    """
-    return warehouse.spark.read.json((warehouse.folder / "progress").create().path, PROGRESS)
-
-
-def tap(rows: DataFrame, label: str, sample: int = 10) -> None:
-    """Print the number of ``rows`` and the first few under ``label``."""
-    print(f"{label}: {rows.count()} rows")
-    rows.show(sample, truncate=200)
