@@ -1,11 +1,12 @@
 import os
+from collections.abc import Iterator
 from pathlib import Path
 
 import pytest
 from awkward_shop import build_awkward_shop
 from shop_builder import ShopBuilder
 
-from tillflow.session import build_session
+from tillflow.session import build_session, overridden
 from tillflow.sources.folders import release_scratch
 
 
@@ -13,6 +14,7 @@ from tillflow.sources.folders import release_scratch
 def spark(tmp_path_factory):
     settings = {
         "spark.driver.memory": "4g",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -43,9 +45,10 @@ def any_shop_dir(request) -> str:
 
 
 @pytest.fixture
-def shop(tmp_path) -> ShopBuilder:
-    """A shop with one row in each dimension and no facts yet."""
-    return ShopBuilder(tmp_path / "shop").with_dimensions()
+def shop(spark, tmp_path) -> Iterator[ShopBuilder]:
+    """A shop with one row in each dimension and no facts yet. Its handful of rows need few partitions."""
+    with overridden(spark, {"spark.sql.shuffle.partitions": "2"}):
+        yield ShopBuilder(tmp_path / "shop").with_dimensions()
 
 
 @pytest.fixture

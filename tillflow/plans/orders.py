@@ -17,7 +17,7 @@ from tillflow.sources.warehouse import Warehouse
 from tillflow.streaming import orders as live
 from tillflow.streaming.changes import start_dimension_upserts
 from tillflow.streaming.orders import FACT_TOLERANCE
-from tillflow.streaming.runtime import REPLAY, RunOptions, StreamRun, run_jobs
+from tillflow.streaming.runtime import Mode, RunOptions, StreamRun, run_jobs
 
 
 def stream_order_wide(
@@ -53,16 +53,17 @@ def order_wide_live_dimensions(
     """Build wide orders while a second job applies the change feed to the dimensions that they look up.
 
     Each batch of orders sees the dimensions as they are by then, so an order of a SKU that was added
-    during the run is enriched, and an earlier order keeps the earlier name. Returns the wide order topic.
+    during the run is enriched, and an earlier order keeps the earlier name. A trial replays the stored
+    feeds to the two running jobs. Returns the wide order topic.
     """
 
     def start(run: StreamRun) -> None:
         start_dimension_upserts(run, run.feed("db_changes"), database)
-        headers, details = run.feed("order_info"), run.feed("order_detail")
         run.settle()
-        live.start_order_wide(run, headers, details, tolerance, age_date)
+        live.start_order_wide(run, run.feed("order_info"), run.feed("order_detail"), tolerance, age_date)
 
-    return run_jobs(spark, data_dir, output_dir, options, start, REPLAY).topics.read(topics.WIDE_ORDERS, ORDER_WIDE)
+    trial = RunOptions(Mode.FOLLOW, trigger_interval=timedelta(milliseconds=100), replay_batches=3)
+    return run_jobs(spark, data_dir, output_dir, options, start, trial).topics.read(topics.WIDE_ORDERS, ORDER_WIDE)
 
 
 def stream_payment_wide(

@@ -33,6 +33,9 @@ class Folder:
     def exists(self) -> bool:
         return self._file_system.exists(self._hadoop_path)
 
+    def is_local(self) -> bool:
+        return self._file_system.getUri().getScheme() == "file"
+
     def is_file(self) -> bool:
         return self._file_system.isFile(self._hadoop_path)
 

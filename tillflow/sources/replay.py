@@ -20,27 +20,34 @@ class Replay:
     def __init__(self, shop: Shop, folder: Folder, deliveries: int):
         self.shop = shop
         self.deliveries = deliveries
-        self._delivered = 0
+        self.tables: list[str] = []
+        self._due = 0
         self._waiting = folder / "waiting"
         self._landed = Shop(shop.spark, (folder / "landed").path)
         self._cut_times: list[int] = []
 
     def advance(self) -> None:
-        """Let the next delivery land."""
-        self._delivered += 1
+        """Make the next delivery due."""
+        self._due += 1
 
     def stream(self, name: str, columns: Sequence[str] = ()) -> DataFrame:
-        """A stream of what has landed of the table, or of some of its ``columns``."""
+        """A stream of the table, or of some of its ``columns``, in which all that is due has landed."""
         columns = columns or INPUT_TABLES[name].names
-        waiting, landed = self._waiting / name, self._landed.location(name).create()
-        if not waiting.exists():
+        if name not in self.tables:
+            self.tables.append(name)
+        if not (self._waiting / name).exists():
             rows = self.shop.table(name)
             pieces = rows.select(*columns, self._delivery(rows).alias("delivery"))
-            waiting.publish(pieces.write.partitionBy("delivery").parquet)
+            (self._waiting / name).publish(pieces.write.partitionBy("delivery").parquet)
+        self.land(name)
+        return self._landed.stream(name).select(*columns)
+
+    def land(self, name: str) -> None:
+        """Hand the deliveries of one table that are due to its streams."""
+        waiting, landed = self._waiting / name, self._landed.location(name).create()
         for piece in waiting.names():
-            if int(piece.removeprefix("delivery=")) < self._delivered:
+            if int(piece.removeprefix("delivery=")) < self._due:
                 (waiting / piece).move_to(landed / piece)
-        return self._landed.stream(name).select(*columns)
 
     def _delivery(self, rows: DataFrame) -> Column:
         position = F.unix_micros("received_at")

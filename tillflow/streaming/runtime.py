@@ -21,21 +21,11 @@ from tillflow.sources.topics import addressed
 from tillflow.sources.warehouse import Warehouse
 from tillflow.streaming.end_of_input import EndOfInput
 from tillflow.streaming.progress import record_batch, tap
+from tillflow.streaming.settings import BATCH_SETTINGS, query_settings
 
 # A tolerance under which no readable time is ever late, and no state expires before the input ends.
 FOREVER = timedelta(days=3_000_000)
 
-_STATE_STORE = "spark.sql.streaming.stateStore"
-# State on disk and uploaded by increments, so that its size is not bounded by the executors' heaps.
-_ROCKSDB_STATE = {
-    f"{_STATE_STORE}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
-    f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
-    f"{_STATE_STORE}.rocksdb.trackTotalNumberOfRows": "false",
-    "spark.sql.streaming.join.stateFormatVersion": "3",
-}
-# Stateful streams switch adaptive execution off, but writing a batch is batch work that needs its skew
-# handling. A cached batch is dropped again within seconds, too soon for compression to pay.
-_BATCH_SETTINGS = {"spark.sql.adaptive.enabled": "true", "spark.sql.inMemoryColumnarStorage.compressed": "false"}
 # A query copies the session's settings as it starts, so threads that share a session start one at a time.
 _STARTING = threading.Lock()
 
@@ -64,7 +54,7 @@ class RunOptions:
     mode: Mode = _option(Mode.DRAIN, "follow: keep running; catch-up: stop when done; drain: also close all windows")
     trigger_interval: timedelta = _option(timedelta(seconds=5), "how often to look for input when following")
     files_per_batch: int | None = _option(None, "the most input files in one batch, unless draining")
-    replay_batches: int = _option(1, "deliver stored input in this many pieces by arrival, restarting after each")
+    replay_batches: int = _option(1, "feed the stored input again, in this many deliveries by time of arrival")
     join_salts: int = _option(1, "tasks that share a burst of one key in a stream join; fixed by the first run")
     fastest_input: bool = _option(False, "go by the fastest input's watermark, so that an idle one delays nothing")
     future_limit: timedelta | None = _option(None, "skip rows stamped this far ahead, which make all others late")
@@ -96,8 +86,7 @@ class StreamRun:
             if error is None:
                 self._wait()
         finally:
-            for job in self.running:
-                job.query.stop()
+            self._stop()
 
     def feed(self, name: str, *columns: str) -> DataFrame:
         """An input table as a stream. Naming the ``columns`` that are needed makes a replay copy only those."""
@@ -116,6 +105,20 @@ class StreamRun:
         if self.options.mode != Mode.FOLLOW:
             self._wait()
 
+    def play_through(self) -> None:
+        """Feed the whole replay to the following jobs, table by table in the order first read, and stop them."""
+        for _ in range(self.replay.deliveries):
+            self.replay.advance()
+            for table in self.replay.tables:
+                self.replay.land(table)
+                for job in self.running:
+                    job.query.processAllAvailable()
+        self._stop()
+
+    def _stop(self) -> None:
+        for job in self.running:
+            job.query.stop()
+
     def _wait(self) -> None:
         while self.running:
             for job in list(self.running):
@@ -161,7 +164,7 @@ class Job:
 
         def write_batch(batch: DataFrame, batch_id: int) -> None:
             name = f"{self.name}-{batch_id:010d}"
-            with overridden(batch.sparkSession, _BATCH_SETTINGS):
+            with overridden(batch.sparkSession, BATCH_SETTINGS):
                 if not cache:
                     write(batch, name)
                     return
@@ -175,7 +178,8 @@ class Job:
             writer = writer.trigger(processingTime=interval_text(options.trigger_interval))
         else:
             writer = writer.trigger(availableNow=True)
-        with _STARTING, overridden(self.run.spark, self._settings()):
+        settings = query_settings(self.folder, self.end_of_input is not None, options.fastest_input)
+        with _STARTING, overridden(self.run.spark, settings):
             self.query = writer.start(
                 queryName=f"{self.name} in {self.run.warehouse.folder.path}",
                 checkpointLocation=(self.folder / "query").path,
@@ -213,19 +217,6 @@ class Job:
                 record_batch(self.run.warehouse, self.name, report)
                 self._last_recorded = report.batchId
 
-    def _settings(self) -> dict[str, str]:
-        """Settings for this query alone. What the session has chosen for itself is left as it is."""
-        spark = self.run.spark
-        settings = {"spark.sql.streaming.noDataMicroBatches.enabled": str(self.end_of_input is not None).lower()}
-        if self.run.options.fastest_input:
-            settings["spark.sql.streaming.multipleWatermarkPolicy"] = "max"
-        if spark.conf.get(f"{_STATE_STORE}.providerClass", None) is None:
-            settings |= _ROCKSDB_STATE
-        if spark.conf.get("spark.sql.shuffle.partitions", None) is None:
-            # Every batch pays for each partition of state, and nothing can merge them later.
-            settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
-        return settings
-
 
 def run_jobs(
     spark: SparkSession,
@@ -238,13 +229,19 @@ def run_jobs(
     """Run the jobs that ``start`` starts, and return the warehouse that they wrote to.
 
     Without ``options``, jobs that write to an ``output_dir`` catch up, since draining cannot be undone, and
-    jobs in scratch space run as ``trial`` says.
+    jobs in scratch space run as ``trial`` says. In a replay, following jobs run until its end; others
+    stop after each delivery and are started again, and the mode applies to the last.
     """
     options = options or (CATCH_UP if output_dir else trial)
     shop, warehouse = Shop(spark, data_dir), Warehouse(spark, output_dir)
-    modes = [Mode.CATCH_UP] * (options.replay_batches - 1) + [options.mode]
-    replay = Replay(shop, warehouse.folder / "replay", len(modes)) if len(modes) > 1 else None
-    for mode in modes:
+    replay = Replay(shop, warehouse.folder / "replay", options.replay_batches) if options.replay_batches > 1 else None
+    if replay and options.mode == Mode.FOLLOW:
+        with StreamRun(shop, warehouse, options, replay) as run:
+            start(run)
+            run.play_through()
+        return warehouse
+
+    for mode in [Mode.CATCH_UP] * (options.replay_batches - 1) + [options.mode]:
         if replay:
             replay.advance()
         with StreamRun(shop, warehouse, replace(options, mode=mode), replay) as run:
