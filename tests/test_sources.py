@@ -128,6 +128,14 @@ def test_readers_see_neither_a_failed_nor_a_later_upsert(spark, folder):
     assert (rows_of(opened), rows_of(table.read())) == ([(1, 10)], [(1, 11)])
 
 
+def test_the_loser_of_two_writers_fails_instead_of_vanishing(spark, folder, monkeypatch):
+    table = KeyedTable(folder, PAIR, ["id"])
+    monkeypatch.setattr(table, "version", lambda: 0)
+    table.upsert(pairs(spark, (1, 10)))
+    with pytest.raises(OSError):
+        table.upsert(pairs(spark, (2, 20)))
+
+
 def test_topics_carry_values_exactly_and_each_batch_once(spark, folder):
     schema = schema_of(id=LONG, text=TEXT, amount=MONEY, time=TIME)
     rows = spark.sql(

@@ -70,7 +70,11 @@ def recommend_skus(clicks: DataFrame, limit: int) -> DataFrame:
     popular = materialized(_by_popularity(seen), "popular")
 
     related = seen.withColumnRenamed("sku_id", "viewed").join(_affinities(clicks), "viewed")
-    ranks = users.select("uid", F.explode(F.sequence(F.lit(1), F.col("seen_ct") + limit)).alias("rank"))
+    # A user needs ``limit`` ranks, and one more for each SKU seen, which that SKU's own row contributes.
+    numbered = Sequences.of(seen, ["uid"], ["sku_id"]).with_row_number(seen, "n")
+    last_rank = F.col("n") + limit
+    first_rank = F.when(F.col("n") == 1, 1).otherwise(last_rank)
+    ranks = numbered.select("uid", F.explode(F.sequence(first_rank, last_rank)).alias("rank"))
     candidates = union_all([related, ranks.join(popular.select("rank", "sku_id"), "rank")])
     unseen = candidates.groupBy("uid", "sku_id").agg(F.sum("affinity").alias("affinity"))
     unseen = unseen.join(seen, ["uid", "sku_id"], "anti").fillna(0.0, ["affinity"])

@@ -1,9 +1,13 @@
 """Looking back and ahead along each key's rows, even when one key holds much of the table.
 
-``Window.partitionBy(key)`` sorts all rows of a key in one task. Here a key with over half of a
-task's fair share is cut into consecutive slices, which are sorted apart. Each slice is first reduced to
-one row, a window over those few rows finds what each slice inherits from the ones before it, and
-that inheritance leads the slice into the ordinary window. The result is exactly that of one window.
+``Window.partitionBy(key)`` sorts all rows of a key in one task. Here a key with over half of a task's
+fair share is cut into consecutive slices, which are sorted apart:
+
+1. Each slice is reduced to one row, such as its last known value.
+2. A window over those few rows finds what each slice inherits from the slices before it.
+3. That row is put in front of its slice, and the ordinary window runs per slice.
+
+The result is exactly that of one window per key.
 """
 
 from collections import Counter
@@ -22,7 +26,7 @@ _SAMPLES_PER_SLICE = 20
 
 @dataclass(frozen=True)
 class Sequences:
-    """Rows grouped by ``keys`` and sorted by ``order``, which are integer columns without nulls.
+    """Rows grouped by ``keys`` and sorted by ``order``. The order columns are integers without nulls.
 
     ``cuts`` are the positions ``(hash of the keys, *order)`` at which a new slice begins. They only
     spread the work and cannot change a result, so one instance also serves rows derived from those

@@ -73,4 +73,5 @@ class DimensionStore:
             if needed_by is not None and key in needed_by.columns:
                 keys = needed_by.select(F.col(key).alias("id")).distinct()
                 current[dimension] = current[dimension].join(keys, "id", "semi")
-        return Dimensions(**{dimension: splittable(rows) for dimension, rows in current.items()})
+        growing = {dimension: splittable(current[dimension]) for dimension in ("users", "skus", "spus")}
+        return Dimensions(**current | growing)

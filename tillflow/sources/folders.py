@@ -57,23 +57,23 @@ class Folder:
             with closing(self._file_system.create(Folder(self.spark, path)._hadoop_path)) as stream:
                 stream.write(text.encode())
 
-        self.publish(write)
+        self.publish(write, exist_ok=True)
 
     def move_to(self, target: "Folder") -> None:
         self._file_system.mkdirs(target._hadoop_path.getParent())
         if target.exists() or not self._file_system.rename(self._hadoop_path, target._hadoop_path):
             raise OSError(f"Cannot move {self.path} to {target.path}")
 
-    def publish(self, write: Callable[[str], None]) -> None:
+    def publish(self, write: Callable[[str], None], exist_ok: bool = False) -> None:
         """Make this folder appear whole, in one rename, with what ``write(path)`` produces.
 
-        If it is already there, an earlier attempt succeeded and stays as it is. ``write`` runs even
-        then, because a stream commits its state only when its batch is computed.
+        It is an error if the folder is already there, unless ``exist_ok`` allows for a retry: then the earlier
+        attempt stands. ``write`` runs even so, as a stream commits its state only when its batch is computed.
         """
         draft = Folder(self.spark, f"{self._hadoop_path.getParent().toString()}/_draft-{uuid.uuid4().hex}")
         try:
             write(draft.path)
-            if not self.exists():
+            if not (exist_ok and self.exists()):
                 draft.move_to(self)
         finally:
             draft._discard()

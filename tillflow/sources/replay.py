@@ -20,7 +20,6 @@ class Replay:
     def __init__(self, shop: Shop, folder: Folder, deliveries: int):
         self.shop = shop
         self.deliveries = deliveries
-        self.tables: list[str] = []
         self._due = 0
         self._waiting = folder / "waiting"
         self._landed = Shop(shop.spark, (folder / "landed").path)
@@ -33,8 +32,6 @@ class Replay:
     def stream(self, name: str, columns: Sequence[str] = ()) -> DataFrame:
         """A stream of the table, or of some of its ``columns``, in which all that is due has landed."""
         columns = columns or INPUT_TABLES[name].names
-        if name not in self.tables:
-            self.tables.append(name)
         if not (self._waiting / name).exists():
             rows = self.shop.table(name)
             pieces = rows.select(*columns, self._delivery(rows).alias("delivery"))

@@ -50,7 +50,7 @@ class DayTable:
         """Add ``rows``, unless a batch of this name was added before. Finishes an interrupted attempt."""
         outbox = self.folder / "_outbox" / batch
         # Rebalancing gives a small batch one file, not one per task, and still spreads a large one.
-        outbox.publish(self._writer(self._dated(rows).hint("rebalance", "dt")).save)
+        outbox.publish(self._writer(self._dated(rows).hint("rebalance", "dt")).save, exist_ok=True)
         for partition in outbox.names():
             for name in (outbox / partition).names():
                 (outbox / partition / name).move_to(self.folder / partition / name)

@@ -68,7 +68,7 @@ class FileTopics(Topics):
 
     def publish(self, records: DataFrame, batch: str) -> None:
         outbox = self.folder / "_outbox" / batch
-        outbox.publish(records.write.partitionBy("topic").text)
+        outbox.publish(records.write.partitionBy("topic").text, exist_ok=True)
         for topic in outbox.names():
             (outbox / topic).move_to(self.folder / topic / f"batch={batch}")
 

@@ -76,6 +76,7 @@ class StreamRun:
         self.topics = warehouse.topics
         self.options = options
         self.replay = replay
+        self.feeds: set[str] = set()
         self.running: list[Job] = []
 
     def __enter__(self) -> "StreamRun":
@@ -90,6 +91,7 @@ class StreamRun:
 
     def feed(self, name: str, *columns: str) -> DataFrame:
         """An input table as a stream. Naming the ``columns`` that are needed makes a replay copy only those."""
+        self.feeds.add(name)
         if self.replay:
             return self.replay.stream(name, columns)
         files_per_batch = None if self.options.mode == Mode.DRAIN else self.options.files_per_batch
@@ -106,13 +108,13 @@ class StreamRun:
             self._wait()
 
     def play_through(self) -> None:
-        """Feed the whole replay to the following jobs, table by table in the order first read, and stop them."""
+        """Feed the whole replay to the following jobs, one job after the other for each delivery, and stop them."""
         for _ in range(self.replay.deliveries):
             self.replay.advance()
-            for table in self.replay.tables:
-                self.replay.land(table)
-                for job in self.running:
-                    job.query.processAllAvailable()
+            for job in self.running:
+                for table in job.feeds_by_then:
+                    self.replay.land(table)
+                job.query.processAllAvailable()
         self._stop()
 
     def _stop(self) -> None:
@@ -137,6 +139,7 @@ class Job:
         self.run = run
         self.name = name
         self.folder = run.warehouse.folder / "checkpoints" / name
+        self.feeds_by_then = set(run.feeds)
         self.query: StreamingQuery | None = None
         self.end_of_input = EndOfInput(self.folder, run.options.mode == Mode.DRAIN) if holds_results else None
         self._last_recorded = -1

@@ -26,8 +26,12 @@ BATCH_SETTINGS = {"spark.sql.adaptive.enabled": "true", "spark.sql.inMemoryColum
 def query_settings(checkpoint: Folder, holds_results: bool, fastest_input: bool) -> dict[str, str]:
     """The settings to start a query with. A session's own choice of state store or checkpointing stands."""
     conf, context = checkpoint.spark.conf, checkpoint.spark.sparkContext
-    # Only a job that holds results back has anything to emit in a batch without input.
-    settings = {"spark.sql.streaming.noDataMicroBatches.enabled": str(holds_results).lower()}
+    settings = {
+        # Only a job that holds results back has anything to emit in a batch without input.
+        "spark.sql.streaming.noDataMicroBatches.enabled": str(holds_results).lower(),
+        # A bundle of held rows can be tens of megabytes, so a task keeps only a few on its heap.
+        "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "8",
+    }
     if fastest_input:
         settings["spark.sql.streaming.multipleWatermarkPolicy"] = "max"
     if conf.get(f"{_STATE_STORE}.providerClass", None) is None:
