@@ -6,8 +6,8 @@ import pytest
 from awkward_shop import build_awkward_shop
 from shop_builder import ShopBuilder
 
+from tillflow.folders import release_scratch
 from tillflow.session import build_session, overridden
-from tillflow.sources.folders import release_scratch
 
 
 @pytest.fixture(scope="session")

@@ -179,6 +179,15 @@ def test_the_warehouse_resumes_with_half_an_order_and_an_open_window(spark, shop
     assert rows_of(visitors.select("is_new", "uv_ct", "uj_ct")) == [("0", 0, 0), ("1", 1, 0)]
 
 
+def test_warehouse_jobs_can_run_apart(spark, shop, output):
+    shop.add("app_log", log_line("a", 0, page={"last_page_id": "search", "item": "lamp"}))
+    assert rows_of(summaries.run_warehouse(spark, shop.dir, output, only=["split_logs"])) == []
+    overview = summaries.run_warehouse(spark, shop.dir, output, only=["keyword_stats"], options=DRAIN)
+    assert rows_of(overview) == [("keyword", date(2024, 1, 1), 1, 1)]
+    with pytest.raises(ValueError, match="keywords"):
+        summaries.run_warehouse(spark, shop.dir, output, only=["keywords"])
+
+
 def test_unreadable_readings_are_set_aside(spark, tmp_path, output):
     (tmp_path / "readings").mkdir()
     (tmp_path / "readings" / "a.csv").write_text(f"s1,4999,1.5\ns1,0,1\ns1,5000,4\ns1,soon,1\ns1,{2**62},1\n")

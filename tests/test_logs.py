@@ -1,3 +1,4 @@
+import random
 from datetime import date
 
 from comparison import records_in, rows_of
@@ -5,6 +6,7 @@ from shop_builder import T0, at, log_line
 
 from tillflow.plans import logs
 from tillflow.sources import topics
+from tillflow.sources.shop import Shop
 from tillflow.streaming.runtime import RunOptions
 
 
@@ -46,6 +48,23 @@ def test_splitting_remembers_devices_and_keeps_unknown_fields(spark, shop, outpu
     assert (page["record"]["common"], page["record"]["err"]) == (common | {"is_new": "0"}, {"code": 2**62})
 
 
+def test_splitting_resumes_when_its_feed_has_grown_enough_to_be_spread(spark, shop, output):
+    shop.add("app_log", log_line("a", 0, "1"))
+    logs.split_app_logs(spark, shop.dir, output)
+    noise = random.Random(1)
+    shop.add("app_log", *(log_line(mid, 1, "1", err=noise.randbytes(100_000).hex()) for mid in "abcd" * 3))
+    assert Shop(spark, shop.dir).table("app_log").rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+    new = logs.split_app_logs(spark, shop.dir, output).where("is_new = '1'")
+    assert rows_of(new.select("mid", "seq")) == [("a", 1), ("b", 3), ("c", 4), ("d", 5)]
+
+
+def test_a_claim_counts_however_it_is_spelled(spark, shop):
+    flags = ['"is_new" : 1', '"is_new":"\\u0031"', '"is_new":"1"']
+    texts = (f'{{"common":{{"mid":{n},{flag}}},"ts":1,"start":1}}' for n, flag in enumerate(flags))
+    shop.add("app_log", *({"log_line": text} for text in texts))
+    assert rows_of(logs.split_app_logs(spark, shop.dir).select("is_new")) == [("1",)] * 3
+
+
 def test_debug_output_labels_each_branch(spark, shop, capsys):
     shop.add("app_log", log_line("a", 0), {"log_line": "ping"})
     logs.split_app_logs(spark, shop.dir, options=RunOptions(debug=True))

@@ -8,7 +8,7 @@ from comparison import rows_of, run_sql
 from shop_builder import DAY_MS, click, entry, order, page
 
 from tillflow.plans import audience, merchandising
-from tillflow.plans.datasets_sql import CLICKS, JUDGED_PAGES, ORDERS, total
+from tillflow.plans.datasets_sql import CLASSED_PAGES, CLICKS, ORDERS, total
 
 IS_LATER = "dt >= DATE '2024-01-03'"
 
@@ -18,7 +18,7 @@ def log_loss(outcomes: list[tuple[bool, float]]) -> float:
 
 
 def test_the_bounce_model_is_as_good_as_the_rate_of_each_channel(spark, sample_dir):
-    sql = f"SELECT seq, outcome <> 'stayed', ch, {IS_LATER} FROM ({JUDGED_PAGES}) WHERE is_entry"
+    sql = f"SELECT seq, outcome <> 'stayed', ch, {IS_LATER} FROM ({CLASSED_PAGES}) WHERE is_entry"
     entries = rows_of(run_sql(sql, sample_dir))
     seen = Counter((ch, bounced) for _, bounced, ch, later in entries if not later)
     held_out = [row[:3] for row in entries if row[3]]

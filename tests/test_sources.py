@@ -8,11 +8,11 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 from shop_builder import at, page
 
+from tillflow.folders import Folder, scratch_folder
 from tillflow.schemas import DB_CHANGES, DOUBLE, LONG, MONEY, TEXT, TIME, schema_of
 from tillflow.session import overridden
 from tillflow.sources.delimited import parse_delimited
 from tillflow.sources.exports import append_jdbc, camel_case, read_jdbc
-from tillflow.sources.folders import Folder, scratch_folder
 from tillflow.sources.messages import (
     KAFKA_CHANGES_SETTING,
     KAFKA_LOGS_SETTING,

@@ -33,7 +33,7 @@ def test_a_late_entry_is_a_visit_only_if_its_own_day_has_none(spark, shop, outpu
     assert rows_of(visits.select("seq")) == [(1,), (2,), (3,), (5,)]
 
 
-def test_entries_are_judged_by_the_very_next_page(spark, shop):
+def test_entries_are_classed_by_the_very_next_page(spark, shop):
     shop.add("page_log", entry("quick", 0), page("quick", 9_999), entry("slow", 0), page("slow", 10_000))
     shop.add("page_log", entry("twice", 0), entry("twice", 5_000), page("twice", 6_000))
     shop.add("page_log", page("tie", 0), entry("tie", 0))

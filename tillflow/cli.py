@@ -12,6 +12,7 @@ from typing import get_args, get_origin
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillflow.folders import release_scratch
 from tillflow.plans import (
     audience,
     backfills,
@@ -27,7 +28,6 @@ from tillflow.plans import (
 )
 from tillflow.session import build_session
 from tillflow.sources.exports import append_jdbc
-from tillflow.sources.folders import release_scratch
 from tillflow.streaming.runtime import CATCH_UP, DRAIN, FOREVER, RunOptions
 
 _MODULES = [

@@ -9,11 +9,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillflow.folders import materialized
 from tillflow.functions.documents import ANY_FIELDS, json_record, once, parse_object, text_fields, typed_fields
 from tillflow.functions.numbers import money_sum, parse_as, parse_integer
 from tillflow.operators.sequences import Sequences
 from tillflow.schemas import CHANGE, DB_CHANGES, MONEY, database_columns
-from tillflow.sources.folders import materialized
 
 SHOP_DATABASE = "shop"
 

@@ -11,11 +11,11 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillflow.folders import materialized
 from tillflow.functions.numbers import parse_as, parse_integer
 from tillflow.functions.times import parse_date
 from tillflow.operators.changes import BEFORE_THE_FEED, without_deletes
 from tillflow.operators.sequences import Sequences
-from tillflow.sources.folders import materialized
 
 # Ages are reckoned to a stated day, not the wall clock, so that a rebuild gives the same rows.
 DEFAULT_AGE_DATE = date(2024, 1, 1)

@@ -10,11 +10,12 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillflow.folders import materialized
 from tillflow.functions.times import millis
+from tillflow.operators.joins import splittable
 from tillflow.operators.journeys import PAYMENT_PAGE
 from tillflow.operators.products import PRODUCT_PAGE, product_clicks
 from tillflow.operators.traffic import device_sequences, is_entry, timed_pages
-from tillflow.sources.folders import materialized
 
 BROWSING_PAUSE = timedelta(minutes=30)
 
@@ -60,8 +61,8 @@ def propagate(values: DataFrame, flows: DataFrame, steps: int) -> DataFrame:
     for step in range(1, steps + 1):
         received = F.sum(F.col("value") * F.col("share")).alias("value")
         values = flows.join(values, "node").groupBy(F.col("target").alias("node")).agg(received)
-        if step % _STEPS_PER_WRITE == 0 or step == steps:
-            values = materialized(values, "values")
+        is_written = step % _STEPS_PER_WRITE == 0 or step == steps
+        values = materialized(values, "values") if is_written else splittable(values)
     return values
 
 

@@ -7,13 +7,13 @@ midnight do not end it.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillflow.folders import materialized
 from tillflow.functions.numbers import parse_id, rate, sum_or_zero
 from tillflow.functions.times import day_of
 from tillflow.operators.joins import splittable
 from tillflow.operators.products import PRODUCT_PAGE
 from tillflow.operators.search import searched_words
 from tillflow.operators.traffic import device_sequences, is_entry, timed_pages
-from tillflow.sources.folders import materialized
 
 PAYMENT_PAGE = "payment"
 

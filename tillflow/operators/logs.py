@@ -64,15 +64,15 @@ def new_device_claims(logs: DataFrame) -> DataFrame:
 def repair_new_flag(logs: DataFrame, first_claims: DataFrame | None = None) -> DataFrame:
     """Let only each device's first claim keep ``is_new`` '1'. What was sent stays in ``claimed_new``.
 
-    ``first_claims`` holds the ``seq`` of those claims; a stream passes it in from its state. Joining
-    on ``seq``, which is unique, keeps a busy device from gathering in one task.
+    ``first_claims`` holds the ``seq`` of those claims; a stream passes it in from its state. Only claims
+    are joined, and on ``seq``, which is unique, so a busy device does not gather in one task.
     """
+    logs = logs.withColumn("claimed_new", F.col("is_new"))
+    claims, others = new_device_claims(logs), logs.where(~F.col("is_new").eqNullSafe("1"))
     if first_claims is None:
-        first_claims = new_device_claims(logs).groupBy("mid").agg(F.min("seq").alias("seq"))
-    marked = logs.join(first_claims.select("seq", F.lit(True).alias("_first")), "seq", "left")
-    claimed = F.col("is_new")
-    repaired = F.when((claimed == "1") & F.isnull("_first"), "0").otherwise(claimed)
-    return marked.withColumns({"claimed_new": claimed, "is_new": repaired}).drop("_first")
+        first_claims = claims.groupBy("mid").agg(F.min("seq").alias("seq"))
+    decided = claims.drop("is_new").join(first_claims.select("seq", F.lit("1").alias("is_new")), "seq", "left")
+    return others.unionByName(decided.fillna("0", ["is_new"]))
 
 
 def start_logs(repaired: DataFrame) -> DataFrame:

@@ -5,13 +5,13 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillflow.folders import materialized
 from tillflow.functions.numbers import money_sum, rate, sum_or_zero
 from tillflow.operators.dimensions import Dimensions, with_product
 from tillflow.operators.ranking import top_per_group
 from tillflow.operators.reports import KEYWORD_WEIGHTS
 from tillflow.operators.search import split_words
 from tillflow.operators.windows import union_all
-from tillflow.sources.folders import materialized
 
 # The pairing of a basket is shared among as many join keys as it has blocks of this many SKUs.
 PAIRING_BLOCK = 256

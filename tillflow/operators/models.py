@@ -8,6 +8,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillflow.folders import materialized
 from tillflow.functions.numbers import money_sum
 from tillflow.operators.joins import splittable
 from tillflow.operators.orders import timed_orders
@@ -16,7 +17,6 @@ from tillflow.operators.sequences import Sequences
 from tillflow.operators.traffic import entry_outcomes
 from tillflow.operators.windows import union_all
 from tillflow.schemas import SEGMENT
-from tillflow.sources.folders import materialized
 
 # What is known about an entry at the moment it arrives.
 ARRIVAL_FEATURES = [*SEGMENT.names, "page_id", "hour"]

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillflow.folders import materialized
 from tillflow.functions.numbers import money_sum, sum_or_zero
 from tillflow.operators.changes import without_deletes
 from tillflow.operators.dimensions import LOOKUPS, SKU_LINKS, Dimensions, failed_lookups, lookup
@@ -22,7 +23,6 @@ from tillflow.operators.orders import (
 from tillflow.operators.ranking import last_per_key
 from tillflow.operators.sequences import Sequences
 from tillflow.schemas import ORDER_AMOUNTS
-from tillflow.sources.folders import materialized
 
 _FILLED_FROM_HEADER = ["order_status", "user_id", *ORDER_AMOUNTS.names, "create_time", "create_date"]
 _FILLED_FROM_LINE = ["sku_id", "sku_name", "order_price", "sku_num"]
@@ -87,7 +87,10 @@ def reconcile_sales(order_info: DataFrame, order_detail: DataFrame, dimensions:
     a line once for every delivery of it and of its header.
     """
     lines = order_detail.groupBy(
-        *("id", "order_id", "sku_id", "split_total_amount"),
+        "id",
+        "order_id",
+        "sku_id",
+        "split_total_amount",
         created_at().alias("detail_time"),
         F.to_date("received_at").alias("dt"),
     ).agg(F.count("*").alias("line_copies"))

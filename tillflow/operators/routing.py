@@ -106,8 +106,14 @@ def _match(changes: DataFrame, rules: DataFrame, applies: Column) -> DataFrame:
         without_deletes(changes)
         .join(rules, same_key & applies, "left")
         .select(
-            *("seq", "received_at", "table_name", "change_type"),
-            *("rule_seq", "sink_type", "sink_table", "sink_pk"),
+            "seq",
+            "received_at",
+            "table_name",
+            "change_type",
+            "rule_seq",
+            "sink_type",
+            "sink_table",
+            "sink_pk",
             kept.alias("kept"),
             reason.alias("reason"),
         )

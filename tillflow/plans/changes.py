@@ -86,7 +86,11 @@ def route_db_changes(
 
     records = run_jobs(spark, data_dir, output_dir, options, start).topics.read_all(ROUTED_CHANGE)
     return records.where(F.isnotnull("sink_type")).select(
-        *("seq", "table_name", "change_type", "sink_type", "sink_table"),
+        "seq",
+        "table_name",
+        "change_type",
+        "sink_type",
+        "sink_table",
         routing.field_list(F.col("payload").cast(ANY_FIELDS)).alias("kept_columns"),
         F.to_json("payload").alias("payload"),
     )

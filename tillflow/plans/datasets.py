@@ -83,9 +83,10 @@ SUMMARIES = {
 def overview(warehouse: Warehouse) -> DataFrame:
     """The rows of each stored summary per day, and the total of its headline measure."""
     headlines = {"visitor": "pv_ct", "product": "order_amount", "province": "order_amount", "keyword": "ct"}
+    tables = {name: warehouse.summary(name).create().read() for name in headlines}
     measures = union_all(
-        warehouse.summary(name).read().select(F.lit(name).alias("summary"), "dt", F.col(measure).alias("measure"))
-        for name, measure in headlines.items()
+        rows.select(F.lit(name).alias("summary"), "dt", F.col(headlines[name]).alias("measure"))
+        for name, rows in tables.items()
     )
     return measures.groupBy("summary", "dt").agg(F.count("*").alias("row_ct"), money_sum("measure").alias("total"))
 

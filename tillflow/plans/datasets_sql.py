@@ -57,7 +57,7 @@ SELECT *, epoch_ms(ts) AS t, CAST(epoch_ms(ts) AS DATE) AS dt, last_page_id IS N
 FROM page_log WHERE ts BETWEEN -62135596800000 AND 253402300799999
 """
 
-JUDGED_PAGES = f"""
+CLASSED_PAGES = f"""
 SELECT *, lead(ts) OVER device - ts AS gap_ms,
        is_entry AND seq = min(seq) OVER (PARTITION BY mid, dt, is_entry) AS is_visit,
        CASE WHEN NOT is_entry THEN NULL

@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillflow.folders import materialized
 from tillflow.operators import logs
 from tillflow.operators.windows import union_all
 from tillflow.schemas import INT, LONG, TEXT, schema_of
 from tillflow.sources import topics
-from tillflow.sources.folders import materialized
 from tillflow.sources.shop import Shop
 from tillflow.sources.warehouse import Warehouse
 from tillflow.streaming.logs import start_archiving, start_log_splitting

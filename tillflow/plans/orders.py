@@ -166,8 +166,18 @@ def order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored lines joined to the headers at most five seconds from them, before any lookup."""
     lag = F.unix_seconds("detail_time") - F.unix_seconds("order_time")
     return datasets.joined_lines(Shop(spark, data_dir)).select(
-        *("detail_id", "order_id", "sku_id", "sku_name", "sku_num", "order_price", "split_total_amount"),
-        *("user_id", "province_id", "order_status", "total_amount", "create_time"),
+        "detail_id",
+        "order_id",
+        "sku_id",
+        "sku_name",
+        "sku_num",
+        "order_price",
+        "split_total_amount",
+        "user_id",
+        "province_id",
+        "order_status",
+        "total_amount",
+        "create_time",
         lag.cast("int").alias("lag_seconds"),
     )
 
@@ -177,9 +187,20 @@ def enrich_lines_keep_missing(spark: SparkSession, data_dir: str, *, age_date: d
     shop = Shop(spark, data_dir)
     lines = orders.with_dimensions(datasets.joined_lines(shop), shop.dimensions(), age_date, on_missing="keep")
     return lines.select(
-        *("detail_id", "order_id", "sku_id", "user_id", "province_id"),
-        *("user_gender", "user_age", "province_name"),
-        *("spu_id", "tm_id", "category3_id", "spu_name", "tm_name", "category3_name"),
+        "detail_id",
+        "order_id",
+        "sku_id",
+        "user_id",
+        "province_id",
+        "user_gender",
+        "user_age",
+        "province_name",
+        "spu_id",
+        "tm_id",
+        "category3_id",
+        "spu_name",
+        "tm_name",
+        "category3_name",
         failed_lookups().alias("missing"),
     )
 

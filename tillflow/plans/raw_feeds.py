@@ -5,11 +5,11 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillflow.folders import materialized
 from tillflow.operators import changes, logs, routing
 from tillflow.operators.dimensions import Dimensions
 from tillflow.schemas import PAGE_LOG
 from tillflow.session import cached
-from tillflow.sources.folders import materialized
 from tillflow.sources.shop import Shop
 from tillflow.sources.warehouse import Warehouse
 

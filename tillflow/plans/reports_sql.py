@@ -1,6 +1,6 @@
 """DuckDB SQL for the results of ``reports``. Where it can, it starts from the facts, not the summaries."""
 
-from tillflow.plans.datasets_sql import JUDGED_PAGES, added, ranked, total
+from tillflow.plans.datasets_sql import CLASSED_PAGES, added, ranked, total
 from tillflow.plans.orders_sql import SOLD_LINES
 from tillflow.plans.summaries_sql import KEYWORD_STATS, PRODUCT_STATS, VISITOR_STATS
 
@@ -46,7 +46,7 @@ VISITOR_STATS_FOR_DAY = f"SELECT * FROM ({VISITOR_STATS}) WHERE CAST(stt AS DATE
 VISITORS_BY_NEWNESS = f"""
 SELECT dt, is_new, count(*) FILTER (is_visit) AS uv_ct, count(*) AS pv_ct, count(*) FILTER (is_entry) AS sv_ct,
        count(*) FILTER (outcome <> 'stayed') AS uj_ct, {added("during_time")} AS dur_sum
-FROM ({JUDGED_PAGES}) GROUP BY ALL
+FROM ({CLASSED_PAGES}) GROUP BY ALL
 """
 
 VISITOR_SCORECARD = f"""
@@ -72,7 +72,7 @@ VISITORS_BY_HOUR = f"""
 SELECT dt, CAST(hour(t) AS INT) AS hr, count(*) FILTER (is_visit) AS uv_ct,
        count(*) FILTER (is_visit AND is_new = '1') AS new_uv, count(*) AS pv_ct,
        count(*) FILTER (outcome <> 'stayed') AS uj_ct
-FROM ({JUDGED_PAGES}) GROUP BY ALL
+FROM ({CLASSED_PAGES}) GROUP BY ALL
 """
 
 HOURLY_SERIES = f"""

@@ -6,8 +6,8 @@ from tillflow import schemas
 from tillflow.plans.changes_sql import ROUTED
 from tillflow.plans.datasets_sql import (
     ACTIONS,
+    CLASSED_PAGES,
     CLICKS,
-    JUDGED_PAGES,
     PAGES,
     added,
     integer_of,
@@ -25,7 +25,7 @@ VISITOR_STATS = f"""
 SELECT {window("t")}, vc, ch, ar, is_new, count(*) FILTER (is_visit) AS uv_ct, count(*) AS pv_ct,
        count(*) FILTER (is_entry) AS sv_ct, count(*) FILTER (outcome <> 'stayed') AS uj_ct,
        {added("during_time")} AS dur_sum, min(ts) AS ts
-FROM ({JUDGED_PAGES}) GROUP BY ALL
+FROM ({CLASSED_PAGES}) GROUP BY ALL
 """
 
 PRODUCT_EVENTS = f"""

@@ -1,11 +1,11 @@
 """DuckDB SQL for the results of ``traffic``."""
 
-from tillflow.plans.datasets_sql import JUDGED_PAGES, PAGES, window, words_of
+from tillflow.plans.datasets_sql import CLASSED_PAGES, PAGES, window, words_of
 
-UNIQUE_VISITS = f"SELECT mid, dt, seq, ts, uid, vc, ch, ar, is_new, page_id FROM ({JUDGED_PAGES}) WHERE is_visit"
+UNIQUE_VISITS = f"SELECT mid, dt, seq, ts, uid, vc, ch, ar, is_new, page_id FROM ({CLASSED_PAGES}) WHERE is_visit"
 
 BOUNCES = f"""
-SELECT seq, mid, ts, vc, ch, ar, is_new, page_id, outcome AS reason FROM ({JUDGED_PAGES}) WHERE outcome <> 'stayed'
+SELECT seq, mid, ts, vc, ch, ar, is_new, page_id, outcome AS reason FROM ({CLASSED_PAGES}) WHERE outcome <> 'stayed'
 """
 
 DROP_RESENT_PAGES = f"""
@@ -15,10 +15,10 @@ GROUP BY mid, uid, vc, ch, ar, is_new, page_id, last_page_id, item, item_type, d
 
 DAILY_FIRST_VISITS = f"""
 SELECT mid, dt, seq, ts, vc, ch, ar, is_new, page_id, count(*) OVER (PARTITION BY mid, dt) AS entry_ct
-FROM ({JUDGED_PAGES}) WHERE is_entry QUALIFY is_visit
+FROM ({CLASSED_PAGES}) WHERE is_entry QUALIFY is_visit
 """
 
-BOUNCE_REASONS = f"SELECT seq, mid, ts, page_id, gap_ms, outcome FROM ({JUDGED_PAGES}) WHERE is_entry"
+BOUNCE_REASONS = f"SELECT seq, mid, ts, page_id, gap_ms, outcome FROM ({CLASSED_PAGES}) WHERE is_entry"
 
 LATE_PAGE_AUDIT = f"""
 SELECT seq, mid, ts, clock - ts AS behind_ms, epoch_ms(edt) <= clock - 14000 AS late_at_14s

@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillflow.folders import Folder
 from tillflow.operators.dimensions import Dimensions, overlaid
 from tillflow.operators.joins import splittable
 from tillflow.schemas import LONG, TEXT, schema_of
-from tillflow.sources.folders import Folder
 from tillflow.sources.tables import KeyedTable
 
 # The table to which the rules send the changes of each dimension that facts are looked up in.

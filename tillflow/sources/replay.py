@@ -5,8 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillflow.folders import Folder
 from tillflow.schemas import INPUT_TABLES
-from tillflow.sources.folders import Folder
 from tillflow.sources.shop import Shop
 
 

@@ -3,10 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillflow.folders import Folder
 from tillflow.operators.dimensions import Dimensions
 from tillflow.schemas import INPUT_TABLES
 from tillflow.session import prepare
-from tillflow.sources.folders import Folder
+
+_JSON_FEEDS = ("app_log", "db_changes")
+# Compressed bytes of JSON: about a second of parsing, and about the least that a scan gives one task.
+_WORTH_SPREADING = 2**20
+_BYTES_PER_SPLIT = 8 * 2**20
 
 
 class Shop:
@@ -22,7 +27,7 @@ class Shop:
     def table(self, name: str) -> DataFrame:
         """The table as it is now. Files are listed on every call, so a new call sees new files."""
         reader = self.spark.read.schema(INPUT_TABLES[name])
-        return reader.parquet(self.location(name).path, recursiveFileLookup=True)
+        return self._spread(name, reader.parquet(self.location(name).path, recursiveFileLookup=True))
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """The table as a stream of its files, oldest first."""
@@ -33,7 +38,7 @@ class Shop:
         reader = self.spark.readStream.schema(INPUT_TABLES[name])
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        return reader.parquet(location.path, recursiveFileLookup=True)
+        return self._spread(name, reader.parquet(location.path, recursiveFileLookup=True))
 
     def dimensions(self) -> Dimensions:
         """The six stored dimensions, with the column names that the shop's database uses."""
@@ -53,3 +58,10 @@ class Shop:
     def dictionary(self) -> DataFrame:
         """The words that search phrases are split by, in the column ``word``."""
         return self.table("base_lookup").where(F.col("kind") == "word").selectExpr("title AS word")
+
+    def _spread(self, name: str, rows: DataFrame) -> DataFrame:
+        """Share out a raw feed that is too small to occupy every core: parsing it costs far more than moving it."""
+        cores = self.spark.sparkContext.defaultParallelism
+        if name in _JSON_FEEDS and _WORTH_SPREADING <= self.location(name).size() < cores * _BYTES_PER_SPLIT:
+            return rows.repartition(cores, "seq")
+        return rows

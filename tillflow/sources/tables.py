@@ -10,9 +10,9 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillflow.folders import Folder
 from tillflow.operators.ranking import last_per_key
 from tillflow.schemas import DATE, TEXT, schema_of
-from tillflow.sources.folders import Folder
 
 
 class DayTable:

@@ -7,8 +7,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillflow.folders import Folder
 from tillflow.functions.documents import json_record
-from tillflow.sources.folders import Folder
 from tillflow.sources.messages import kafka_connection, kafka_messages
 
 # The topics that the jobs write. The prefix is the layer: raw (ods), cleaned (dwd) or joined (dwm).

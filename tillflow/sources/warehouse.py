@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillflow import schemas
+from tillflow.folders import Folder, scratch_folder
 from tillflow.operators.dimensions import Dimensions
 from tillflow.session import prepare
 from tillflow.sources.dimension_store import DimensionStore
-from tillflow.sources.folders import Folder, scratch_folder
 from tillflow.sources.tables import DayTable, KeyedTable
 from tillflow.sources.topics import FileTopics, KafkaTopics, Topics
 

@@ -12,9 +12,9 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillflow.folders import Folder
 from tillflow.functions.times import interval_text
 from tillflow.operators.windows import clock_name, union_all
-from tillflow.sources.folders import Folder
 
 # Some 30,000 years from now: beyond every readable time by more than any tolerance.
 _END_OF_TIME_MILLIS = 10**15

@@ -1,6 +1,6 @@
 """The Spark settings that streaming jobs run with. They apply to one query and leave the session as it was."""
 
-from tillflow.sources.folders import Folder
+from tillflow.folders import Folder
 
 _PARTITIONS = "spark.sql.shuffle.partitions"
 _STATE_STORE = "spark.sql.streaming.stateStore"
