@@ -1,4 +1,4 @@
-from datetime import date
+from datetime import date, datetime
 from pathlib import Path
 
 from comparison import rows_of
@@ -27,6 +27,11 @@ def test_a_late_page_cancels_a_live_bounce_of_the_day_before(spark, shop, output
     assert files_of(output, "visitor_stats", "2024-01-04") == unaffected
 
 
+def test_a_device_whose_clock_is_in_the_year_one_does_not_stop_a_backfill(spark, shop):
+    shop.add("page_log", page("unset", 0, ts=-62_135_596_800_000))
+    assert rows_of(backfills.backfill_visitor_stats(spark, shop.dir).select("stt", "pv_ct")) == [(datetime.min, 1)]
+
+
 def test_a_rebuilt_day_finds_the_orders_just_outside_it(spark, shop, output):
     times = {1: -900, 2: 86_404}
     shop.add("order_info", *(order(n, second) for n, second in times.items()))

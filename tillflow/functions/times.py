@@ -61,9 +61,13 @@ def day_span(days: Collection[date], margin: timedelta = timedelta(0)) -> tuple[
     return first.isoformat(" "), last.isoformat(" ")
 
 
+def is_one_of(day: Column, days: Collection[date]) -> Column:
+    """Whether ``day`` is among ``days``. They go as text, since PySpark cannot pass a date before the year 1000."""
+    return day.isin([F.lit(wanted.isoformat()).cast("date") for wanted in days])
+
+
 def millis_on_days(ts: Column, days: Collection[date], overhang: timedelta = timedelta(0)) -> Column:
     """Whether ``ts`` falls on one of ``days`` or at most ``overhang`` (under a day) after one."""
     span = day_span(days)[0], day_span(days, overhang)[1]
     first, last = (F.unix_millis(F.lit(bound).cast("timestamp")) for bound in span)
-    wanted = list(days)
-    return ts.between(first, last) & (day_of(ts).isin(wanted) | day_of(ts - millis(overhang)).isin(wanted))
+    return ts.between(first, last) & (is_one_of(day_of(ts), days) | is_one_of(day_of(ts - millis(overhang)), days))

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillflow.functions.numbers import money_sum
-from tillflow.functions.times import millis_on_days
+from tillflow.functions.times import is_one_of, millis_on_days
 from tillflow.operators import orders, products, search, traffic
 from tillflow.operators.dimensions import DEFAULT_AGE_DATE
 from tillflow.operators.windows import union_all
@@ -35,7 +35,7 @@ def wide_payments(shop: Shop, sold: DataFrame, days: Days = None) -> DataFrame:
     """The shop's payments joined to the wide orders ``sold``."""
     payments = orders.timed_payments(shop.table("payment_info"))
     if days is not None:
-        payments = payments.where(F.to_date("payment_time").isin(list(days)))
+        payments = payments.where(is_one_of(F.to_date("payment_time"), days))
     return orders.payment_wide(payments, orders.timed_wide_orders(sold, "order_time"))
 
 

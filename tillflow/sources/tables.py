@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillflow.folders import Folder
+from tillflow.functions.times import is_one_of
 from tillflow.operators.ranking import last_per_key
 from tillflow.schemas import DATE, TEXT, schema_of
 
@@ -63,7 +64,7 @@ class DayTable:
         """
         rows = self._dated(rows)
         if days is not None:
-            rows = rows.where(F.col("dt").isin(list(days)))
+            rows = rows.where(is_one_of(F.col("dt"), days))
         rebuild = self.folder / "_rebuilds" / f"{datetime.now(UTC):%Y%m%dT%H%M%S%f}"
         new, old = rebuild / "new", rebuild / "old"
         self._writer(rows).save(new.path)
