@@ -70,6 +70,12 @@ def test_a_provisional_window_shows_at_once_and_is_revised_later(spark, shop, ou
     assert sums() == [(at(0), 2, 7), (at(900_000), 1, 0)]
 
 
+def test_absurd_durations_spoil_their_own_window_and_not_the_job(spark, shop, output):
+    shop.add("page_log", *[page("a", 0, during_time=2**62)] * 2, page("b", 0, during_time=1))
+    sums = monitors.stream_provisional_windows(spark, shop.dir, output)
+    assert rows_of(sums.select("mid", "pv_ct", "dur_sum")) == [("a", 2, None), ("b", 1, 1)]
+
+
 def test_a_late_line_corrects_the_later_totals_of_its_day_only(spark, shop, output):
     def sell(*seconds: int) -> list[tuple]:
         shop.add("order_info", *(order(s, s) for s in seconds)).add("order_detail", *(line(s, s, s) for s in seconds))

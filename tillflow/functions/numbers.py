@@ -27,6 +27,11 @@ def sum_or_zero(value: Column | str) -> Column:
     return F.coalesce(F.sum(value), F.lit(0))
 
 
+def reported_sum(value: str) -> Column:
+    """A sum of numbers that devices report. Null counts as 0, and an overflow gives null, not a failed job."""
+    return F.try_sum(F.coalesce(value, F.lit(0)))
+
+
 def money_sum(amount: Column | str) -> Column:
     """An exact sum of money in which null counts as 0."""
     return sum_or_zero(amount).cast(TOTAL.simpleString())

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillflow.folders import materialized
-from tillflow.functions.numbers import parse_id, rate, sum_or_zero
+from tillflow.functions.numbers import parse_id, rate, reported_sum
 from tillflow.functions.times import day_of
 from tillflow.operators.joins import splittable
 from tillflow.operators.products import PRODUCT_PAGE
@@ -29,7 +29,7 @@ def sessions(pages: DataFrame) -> DataFrame:
         F.min(page).alias("first"),
         F.max(page).alias("last"),
         F.count("*").alias("pv_ct"),
-        sum_or_zero("during_time").alias("dur_sum"),
+        reported_sum("during_time").alias("dur_sum"),
         F.bool_or(F.col("page_id").eqNullSafe(PAYMENT_PAGE)).alias("reached_payment"),
     )
     return grouped.selectExpr(

@@ -9,7 +9,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillflow.functions.numbers import sum_or_zero
+from tillflow.functions.numbers import reported_sum, sum_or_zero
 from tillflow.functions.times import day_of, is_readable_millis, millis
 from tillflow.operators.sequences import Sequences
 from tillflow.operators.windows import SUMMARY_WINDOW, earliest_event, in_windows, per_window, union_all
@@ -88,7 +88,7 @@ def visitor_measures(pages: DataFrame, visits: DataFrame, bounced: DataFrame) ->
 
 def visitor_stats(measures: DataFrame, size: timedelta = SUMMARY_WINDOW) -> DataFrame:
     """Sum the united ``visitor_measures`` per window, version, channel, area and newness."""
-    sums = {name: sum_or_zero(name) for name in VISITOR_MEASURES}
+    sums = {name: sum_or_zero(name) for name in VISITOR_MEASURES} | {"dur_sum": reported_sum("dur_sum")}
     stats = per_window(in_windows(measures, size), SEGMENT.names, **sums, ts=earliest_event())
     return stats.select(*VISITOR_STATS.names)
 

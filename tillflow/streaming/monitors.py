@@ -5,7 +5,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillflow.functions.numbers import money_sum, sum_or_zero
+from tillflow.functions.numbers import money_sum, reported_sum
 from tillflow.functions.times import is_readable_millis
 from tillflow.operators import orders, products, traffic
 from tillflow.operators.ranking import top_per_group
@@ -43,7 +43,7 @@ def start_device_activity(run: StreamRun, pages: DataFrame, tolerance: timedelta
     job = Job(run, "device_activity")
     table = device_activity(run.warehouse)
     views = in_windows(job.watermarked(traffic.timed_pages(pages), tolerance), SHORT_WINDOW)
-    sums = per_window(views, ["mid"], pv_ct=F.count("*"), dur_sum=sum_or_zero("during_time"))
+    sums = per_window(views, ["mid"], pv_ct=F.count("*"), dur_sum=reported_sum("during_time"))
     job.start(sums, lambda revised, _name: table.upsert(revised), "update")
 
 
