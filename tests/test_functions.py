@@ -1,6 +1,8 @@
+import json
 from datetime import date, datetime, timedelta
 from decimal import Decimal
 
+import pyarrow as pa
 import pytest
 from comparison import rows_of
 from pyspark.sql import functions as F
@@ -40,6 +42,24 @@ def test_only_one_whole_json_object_is_an_object(spark):
     assert_reads(spark, lambda text: parse_object(text, text_fields(["a"])), whole | dict.fromkeys(broken))
 
 
+def test_damaged_documents_are_accepted_exactly_when_python_accepts_them(spark):
+    # A made-up document, corrupted on purpose.
+    whole = '{"a":"x y","b":{"c":[1,-2.5e3,null,{"d":true}]},"e":{}}'
+    cuts = range(len(whole) + 1)
+    texts = {whole[start:end] for start in cuts for end in cuts}
+    texts |= {whole[:at] + extra + whole[at + lost :] for at in cuts for lost in (0, 1) for extra in ["", *'{}[],:"0 ']}
+
+    def is_object(text: str) -> bool:
+        try:
+            return isinstance(json.loads(text), dict)
+        except ValueError:
+            return False
+
+    rows = spark.createDataFrame(pa.table({"text": list(texts)}))
+    accepted = rows.where(parse_object(F.col("text"), ANY_FIELDS).isNotNull())
+    assert {text for (text,) in rows_of(accepted)} == set(filter(is_object, texts))
+
+
 def test_numbers_become_exact_plain_text(spark):
     values = {"7.00": "7", "700": "700", "12345678901234567.89": "12345678901234567.89", "1e3": "1000"}
     values['"7.00"'] = "7.00"

@@ -88,6 +88,15 @@ def test_replacing_days_empties_those_without_rows_and_leaves_the_rest(spark, da
     assert rows_of(day_table.read().drop("dt")) == [(1, 11), (3, 30)]
 
 
+def test_compacting_a_day_keeps_its_rows_in_fewer_files(spark, day_table):
+    for batch in "abc":
+        day_table.append(pairs(spark, (1, 10), (2, 20)), batch)
+    before = rows_of(day_table.read())
+    day_table.compact(DAYS[:1])
+    assert rows_of(day_table.read()) == before
+    assert [len(day_table.read([day]).inputFiles()) for day in DAYS[:2]] == [1, 3]
+
+
 def test_reading_a_day_opens_no_other(spark, day_table):
     day_table.replace(pairs(spark, (1, 10), (2, 20)))
     assert [Path(name).parent.name for name in day_table.read([DAYS[1]]).inputFiles()] == ["dt=2024-01-02"]

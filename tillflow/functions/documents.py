@@ -23,11 +23,17 @@ def text_fields(names: Iterable[str]) -> str:
 def parse_object(text: Column, shape: str) -> Column:
     """``text`` as the struct or map type ``shape``, or null if it is not one JSON object.
 
-    The parser stops after the first complete value. Nesting the text inside a document makes it see,
-    and reject, whatever trails that value.
+    The parser stops after the first complete value and ignores the rest. So the text is put in a list
+    before its own hash, which comes out second only if the text is exactly one value.
     """
-    nested = F.concat(F.lit('[{"body":'), text, F.lit("}]"))
-    return F.try_variant_get(F.try_parse_json(nested), "$[0].body", shape)
+    seal = F.xxhash64(text).cast("string")
+    pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]")))
+
+    def unsealed(parsed: Column) -> Column:
+        return F.when(F.try_variant_get(parsed, "$[1]", "string") == seal, F.try_variant_get(parsed, "$[0]", shape))
+
+    # A lambda lets the one parsed value be looked at twice.
+    return F.transform(F.array(pair), unsealed)[0]
 
 
 def once(costly: Column) -> Column:

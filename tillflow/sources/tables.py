@@ -19,7 +19,7 @@ from tillflow.schemas import DATE, TEXT, schema_of
 class DayTable:
     """Plain files in ``dt=<day>`` folders, which streams append to and backfills replace by day.
 
-    ``day`` computes a row's day. Only the columns of ``schema`` are stored, in its order.
+    ``day`` computes the day of rows that have no ``dt``. Only the columns of ``schema`` are stored, in its order.
     """
 
     def __init__(self, folder: Folder, schema: StructType, day: Column, file_format: str = "parquet"):
@@ -73,8 +73,12 @@ class DayTable:
                 if (source / partition).exists():
                     (source / partition).move_to(target / partition)
 
+    def compact(self, days: Collection[date]) -> None:
+        """Rewrite closed ``days``, which a stream left as one small file per batch, into files of a good size."""
+        self.replace(self.read(days).hint("rebalance", "dt"), days)
+
     def _dated(self, rows: DataFrame) -> DataFrame:
-        return rows.select(*self.schema.names, self.day.alias("dt"))
+        return rows.select(*self.schema.names, "dt" if "dt" in rows.columns else self.day.alias("dt"))
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         return rows.write.format(self.file_format).partitionBy("dt")
