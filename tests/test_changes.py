@@ -28,6 +28,13 @@ def test_the_snapshot_is_sent_once_and_only_if_asked_for(spark, shop, output):
     assert rows_of(changes.snapshot_then_changes(spark, shop.dir, startup="latest")) == [deletion]
 
 
+def test_a_table_that_is_added_later_gets_its_earlier_changes(spark, shop, output):
+    shop.add("db_changes", change("user_info", "u", {"id": 1, "gender": "M"}))
+    changes.snapshot_then_changes(spark, shop.dir, output)
+    users = changes.snapshot_then_changes(spark, shop.dir, output, table="user_info", columns=["gender"])
+    assert rows_of(users) == [("change", 1, "update", 1, "M"), ("snapshot", 0, "insert", 1, "F")]
+
+
 def test_routing_keeps_exactly_the_listed_fields_with_exact_values(spark, shop, output):
     shop.add("route_rules", rule("t", "insert", "kafka", "facts", "id,a, b,C,n"))
     image = '{"id":1,"a":12345678901234567.89,"b":2,"c":3,"n":null}'

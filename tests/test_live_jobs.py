@@ -15,6 +15,7 @@ from tillflow.plans.traffic_sql import LATE_PAGE_AUDIT
 from tillflow.sources import topics
 from tillflow.sources.tables import DayTable, KeyedTable
 from tillflow.sources.warehouse import Warehouse
+from tillflow.streaming.monitors import unpublished_pages
 from tillflow.streaming.progress import progress
 from tillflow.streaming.runtime import DRAIN, Mode, RunOptions
 
@@ -35,6 +36,7 @@ def test_a_final_window_is_never_revised_and_its_stragglers_are_reported(spark,
     shop.add("page_log", page("a", 5_000), page("a", 10_001))
     assert counts(options=DRAIN) == [(at(0), 1), (at(10), 3)]
     assert sum(row.dropped_as_late for row in progress(Warehouse(spark, output)).collect()) == 1
+    assert unpublished_pages(Warehouse(spark, output)) == 1
 
 
 def test_a_drained_job_refuses_new_input_instead_of_dropping_it(spark, shop, output):
@@ -46,17 +48,20 @@ def test_a_drained_job_refuses_new_input_instead_of_dropping_it(spark, shop, out
         monitors.stream_final_windows(spark, shop.dir, output, options=DRAIN)
 
 
-def test_final_windows_lose_nothing_but_late_pages(spark, sample_dir):
+def test_final_windows_lose_nothing_but_late_pages_and_say_how_many(spark, sample_dir, caplog):
     bounds = f"""
         SELECT {window("t")}, page_id, count(*) FILTER (seq NOT IN (SELECT seq FROM ({LATE_PAGE_AUDIT}))), count(*)
         FROM ({PAGES}) GROUP BY ALL
     """
     rows = rows_of(monitors.stream_final_windows(spark, sample_dir))
-    counts = {tuple(key): count for *key, count in rows}
+    counts, lost = {tuple(key): count for *key, count in rows}, 0
     assert len(counts) == len(rows)
     for *key, punctual, everything in rows_of(run_sql(bounds, sample_dir)):
-        assert punctual <= counts.pop(tuple(key), 0) <= everything
+        counted = counts.pop(tuple(key), 0)
+        assert punctual <= counted <= everything
+        lost += everything - counted
     assert not counts
+    assert any(message.startswith(f"{lost} pages were dropped") for message in caplog.messages) == (lost > 0)
 
 
 def test_a_provisional_window_shows_at_once_and_is_revised_later(spark, shop, output):

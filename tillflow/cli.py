@@ -68,6 +68,7 @@ def duration(text: str) -> timedelta:
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """A command for each job, with flags made from the job's own signature."""
     parser = argparse.ArgumentParser(prog="tillflow", description="Run one job of the shop warehouse.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
     for name, job in jobs().items():
@@ -108,6 +109,7 @@ def run(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
 
 
 def main(argv: Sequence[str] | None = None) -> None:
+    """Run one job, hand over its result and clear the scratch space that it used."""
     arguments = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     spark = build_session(f"tillflow {arguments.job}")

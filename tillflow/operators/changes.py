@@ -73,6 +73,7 @@ def uniform_changes(checked: DataFrame, database: str, tables: Sequence[str] | N
 
 
 def without_deletes(changes: DataFrame) -> DataFrame:
+    """The changes that are not deletes; one of unknown type stays."""
     return changes.where(~F.col("change_type").eqNullSafe("delete"))
 
 

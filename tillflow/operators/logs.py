@@ -38,6 +38,7 @@ def check_logs(lines: DataFrame) -> DataFrame:
 
 
 def clean_logs(checked: DataFrame) -> DataFrame:
+    """The checked logs that can be used."""
     return checked.where(F.isnull("reason")).drop("reason")
 
 

@@ -54,6 +54,7 @@ def fit_bounce_model(entries: DataFrame) -> PipelineModel:
 
 
 def score_entries(model: PipelineModel, entries: DataFrame) -> DataFrame:
+    """Each entry's outcome beside the chance of a bounce that ``model`` gives it."""
     return model.transform(entries).select("seq", "bounced", vector_to_array("probability")[1].alias("p_bounce"))
 
 

@@ -18,10 +18,12 @@ def daily_sales(stats: DataFrame, *keys: str) -> DataFrame:
 
 
 def top_brands(product_stats: DataFrame, limit: int) -> DataFrame:
+    """The brands with the highest sales above zero; ties go to the lower id."""
     return _best_selling(daily_sales(with_orders(product_stats), "tm_id", "tm_name"), "tm_id", limit)
 
 
 def top_categories(product_stats: DataFrame, limit: int) -> DataFrame:
+    """The categories with the highest sales above zero; ties go to the lower id."""
     sales = daily_sales(with_orders(product_stats), "category3_id", "category3_name")
     return _best_selling(sales, "category3_id", limit)
 
@@ -52,6 +54,7 @@ def top_keywords(keyword_stats: DataFrame, limit: int) -> DataFrame:
 
 
 def visitors_by_newness(visitor_stats: DataFrame) -> DataFrame:
+    """The five visitor measures per day and value of the new-device flag, odd values included."""
     return visitor_stats.groupBy("dt", "is_new").agg(*(F.sum(name).alias(name) for name in VISITOR_MEASURES))
 
 
@@ -72,6 +75,7 @@ def visitor_scorecard(visitor_stats: DataFrame) -> DataFrame:
 
 
 def visitors_by_hour(visitor_stats: DataFrame) -> DataFrame:
+    """Traffic per hour that has any. A device is a visitor only in the hour of its first visit."""
     return visitor_stats.groupBy("dt", F.hour("stt").alias("hr")).agg(
         F.sum("uv_ct").alias("uv_ct"),
         sum_or_zero(F.when(F.col("is_new") == "1", F.col("uv_ct"))).alias("new_uv"),

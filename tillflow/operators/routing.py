@@ -73,6 +73,7 @@ def fact_table(name: str, read_topic: Callable[[str], DataFrame]) -> DataFrame:
 
 
 def unrouted_changes(matched: DataFrame) -> DataFrame:
+    """The changes that go nowhere, with the reason 'no_rule' or 'bad_sink'."""
     return matched.where(F.isnotnull("reason")).select("seq", "table_name", "change_type", "reason")
 
 

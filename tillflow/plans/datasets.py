@@ -28,6 +28,7 @@ def joined_lines(shop: Shop, days: Days = None) -> DataFrame:
 
 
 def wide_orders(shop: Shop, days: Days = None, age_date: date = DEFAULT_AGE_DATE) -> DataFrame:
+    """The sold lines: those that found their header and all six dimensions."""
     return orders.order_wide(joined_lines(shop, days), shop.dimensions(), age_date)
 
 
@@ -51,10 +52,12 @@ def product_events(shop: Shop, days: Days = None) -> list[DataFrame]:
 
 
 def visitor_summary(shop: Shop, days: Days = None) -> DataFrame:
+    """The visitor summary of the pages."""
     return traffic.visitor_stats_of_pages(_pages(shop, days))
 
 
 def product_summary(shop: Shop, days: Days = None) -> DataFrame:
+    """The product summary of all four kinds of event."""
     return products.product_stats(products.product_windows(product_events(shop, days)), shop.dimensions())
 
 
@@ -65,10 +68,12 @@ def sales_summary(shop: Shop, days: Days = None) -> DataFrame:
 
 
 def province_summary(shop: Shop, days: Days = None) -> DataFrame:
+    """The province summary of the sold lines."""
     return orders.province_stats(orders.timed_wide_orders(wide_orders(shop, days)))
 
 
 def keyword_summary(shop: Shop, days: Days = None) -> DataFrame:
+    """The keyword summary of the searches among the pages."""
     return search.keyword_stats(traffic.timed_pages(_pages(shop, days)), shop.dictionary())
 
 

@@ -2,11 +2,13 @@
 
 
 def time_of(text: str) -> str:
+    """``text`` as a timestamp, or null unless it is exactly a real ``yyyy-MM-dd HH:mm:ss``."""
     pattern = r"\d{4}-\d\d-\d\d ([01]\d|2[0-3]):[0-5]\d:[0-5]\d"
     return f"if(regexp_full_match({text}, '{pattern}') AND {text} >= '0001', TRY_CAST({text} AS TIMESTAMP), NULL)"
 
 
 def integer_of(text: str, pattern: str = "-?[0-9]+") -> str:
+    """``text`` as a BIGINT, or null unless it matches ``pattern`` and fits."""
     return f"CASE WHEN regexp_full_match({text}, '{pattern}') THEN TRY_CAST({text} AS BIGINT) END"
 
 
@@ -15,23 +17,28 @@ def money_of(text: str) -> str:
 
 
 def object_of(text: str) -> str:
+    """``text`` as JSON, or null unless it is an object."""
     return f"CASE WHEN json_type(TRY_CAST({text} AS JSON)) = 'OBJECT' THEN TRY_CAST({text} AS JSON) END"
 
 
 def total(amount: str) -> str:
+    """A sum of money, with null as 0."""
     return f"CAST(coalesce(sum({amount}), 0) AS DECIMAL(28, 2))"
 
 
 def added(count: str) -> str:
+    """A sum of integers, with null as 0."""
     return f"CAST(coalesce(sum({count}), 0) AS BIGINT)"
 
 
 def window(time: str, seconds: int = 10) -> str:
+    """The columns ``stt`` and ``edt`` of the tumbling window of ``time``."""
     start = f"time_bucket(INTERVAL {seconds} SECOND, {time}, TIMESTAMP '1970-01-01')"
     return f"{start} AS stt, {start} + INTERVAL {seconds} SECOND AS edt"
 
 
 def ranked(rows: str, order: str, limit: int, group: str = "dt") -> str:
+    """The first ``limit`` of ``rows`` in each group, numbered in ``place``."""
     return f"""
 SELECT {group}, CAST(row_number() OVER (PARTITION BY {group} ORDER BY {order}) AS INT) AS place, * EXCLUDE ({group})
 FROM ({rows}) QUALIFY place <= {limit}

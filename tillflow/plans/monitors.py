@@ -1,5 +1,6 @@
 """The tables behind the live screens: page counts, running sales, trending SKUs and the health of the feeds."""
 
+import logging
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +17,8 @@ from tillflow.streaming import monitors
 from tillflow.streaming.orders import FACT_TOLERANCE, start_order_wide
 from tillflow.streaming.runtime import FOREVER, REPLAY, RunOptions, StreamRun, run_jobs
 
+log = logging.getLogger(__name__)
+
 
 def stream_final_windows(
     spark: SparkSession,
@@ -27,14 +30,17 @@ def stream_final_windows(
 ) -> DataFrame:
     """Publish the views of each page per ten seconds, once and for good, and return the table.
 
-    A page that arrives after its window has closed is dropped. How much was is logged, and recorded in
-    the warehouse's progress table.
+    A page that arrives after its window has closed is dropped. Each batch records its drops in the
+    warehouse's progress table, and the run ends by logging the exact number of pages.
     """
 
     def start(run: StreamRun) -> None:
         monitors.start_page_counts(run, run.feed("page_log", "page_id", "ts"), tolerance)
 
-    return monitors.page_counts(run_jobs(spark, data_dir, output_dir, options, start, REPLAY)).read().drop("dt")
+    warehouse = run_jobs(spark, data_dir, output_dir, options, start, REPLAY)
+    if missing := monitors.unpublished_pages(warehouse):
+        log.warning("%d pages were dropped as late or, unless the job has drained, are in open windows", missing)
+    return monitors.page_counts(warehouse).read().drop("dt")
 
 
 def stream_provisional_windows(

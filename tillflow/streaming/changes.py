@@ -15,7 +15,8 @@ from tillflow.streaming.runtime import Job, StreamRun
 
 def start_capture(run: StreamRun, feed: DataFrame, database: str, tables: Sequence[str] | None = None) -> None:
     """Write one database's changes to the change topic, and malformed ones to their quarantine."""
-    job = Job(run, "capture_changes")
+    # Each choice of tables reads the feed for itself, so adding a table later does not skip its earlier changes.
+    job = Job(run, "-".join(["capture_changes", *sorted(tables or ())]))
 
     def write(checked: DataFrame, name: str) -> None:
         captured = changes.uniform_changes(checked, database, tables).select(*CHANGE.names)

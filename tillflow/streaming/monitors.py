@@ -5,7 +5,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillflow.functions.numbers import money_sum, reported_sum
+from tillflow.functions.numbers import money_sum, reported_sum, sum_or_zero
 from tillflow.functions.times import is_readable_millis
 from tillflow.operators import orders, products, traffic
 from tillflow.operators.ranking import top_per_group
@@ -16,6 +16,7 @@ from tillflow.sources.delimited import parse_delimited
 from tillflow.sources.tables import DayTable, KeyedTable
 from tillflow.sources.warehouse import Warehouse
 from tillflow.streaming.orders import wide_orders
+from tillflow.streaming.progress import progress
 from tillflow.streaming.runtime import Job, StreamRun
 
 READING = schema_of(id=TEXT, ts=LONG, vc=DOUBLE)
@@ -23,6 +24,7 @@ SHORT_WINDOW = timedelta(seconds=5)
 
 
 def page_counts(warehouse: Warehouse) -> DayTable:
+    """The table that ``start_page_counts`` writes."""
     return warehouse.day_table("page_counts", schema_of(WINDOW, page_id=TEXT, pv_ct=LONG), F.to_date("stt"))
 
 
@@ -33,7 +35,15 @@ def start_page_counts(run: StreamRun, pages: DataFrame, tolerance: timedelta) ->
     job.start(per_window(views, ["page_id"], pv_ct=F.count("*")), page_counts(run.warehouse).create().append)
 
 
+def unpublished_pages(warehouse: Warehouse) -> int:
+    """The pages that ``start_page_counts`` has read and not published. After a drain, those dropped as late."""
+    read = progress(warehouse).where(F.col("job") == "page_counts").selectExpr("timed_rows AS pages")
+    published = page_counts(warehouse).read().selectExpr("-pv_ct AS pages")
+    return read.unionByName(published).agg(sum_or_zero("pages")).first()[0]
+
+
 def device_activity(warehouse: Warehouse) -> KeyedTable:
+    """The table that ``start_device_activity`` writes."""
     schema = schema_of(schema_of(mid=TEXT), WINDOW, pv_ct=LONG, dur_sum=LONG)
     return warehouse.keyed_table("device_activity", schema, ["mid", "stt"])
 
@@ -48,6 +58,7 @@ def start_device_activity(run: StreamRun, pages: DataFrame, tolerance: timedelta
 
 
 def daily_actions(warehouse: Warehouse) -> KeyedTable:
+    """The table that ``start_daily_actions`` writes."""
     schema = schema_of(dt=DATE, sku_id=LONG, kind=TEXT, action_ct=LONG, first_time=TIME, last_time=TIME)
     return warehouse.keyed_table("daily_actions", schema, ["dt", "sku_id", "kind"])
 
@@ -68,6 +79,7 @@ def start_daily_actions(run: StreamRun, sku_actions: DataFrame, table: KeyedTabl
 
 
 def running_sales(warehouse: Warehouse) -> KeyedTable:
+    """The table that ``start_running_sales`` writes."""
     schema = schema_of(stt=TIME, order_amount=TOTAL, running_amount=TOTAL)
     return warehouse.keyed_table("running_sales", schema, ["stt"])
 
@@ -94,6 +106,7 @@ def start_running_sales(run: StreamRun) -> None:
 
 
 def trending_skus(warehouse: Warehouse) -> DayTable:
+    """The table that ``start_trending_skus`` writes."""
     schema = schema_of(WINDOW, place=INT, sku_id=LONG, click_ct=LONG)
     return warehouse.day_table("trending_skus", schema, F.to_date("stt"))
 
@@ -113,6 +126,7 @@ def start_trending_skus(
 
 
 def reading_sums(warehouse: Warehouse) -> DayTable:
+    """The table that ``start_reading_sums`` writes."""
     schema = schema_of(schema_of(id=TEXT), WINDOW, line_ct=LONG, vc_sum=DOUBLE)
     return warehouse.day_table("reading_sums", schema, F.to_date("stt"))
 

@@ -12,11 +12,19 @@ from tillflow.sources.warehouse import Warehouse
 log = logging.getLogger(__name__)
 
 _BATCH = schema_of(
-    job=TEXT, batch=LONG, duration_ms=LONG, watermark=TEXT, input_rows=LONG, dropped_as_late=LONG, expired_state=LONG
+    job=TEXT,
+    batch=LONG,
+    duration_ms=LONG,
+    watermark=TEXT,
+    input_rows=LONG,
+    timed_rows=LONG,
+    dropped_as_late=LONG,
+    expired_state=LONG,
 )
 
 
 def record_batch(warehouse: Warehouse, job: str, report: StreamingQueryProgress) -> None:
+    """Store the figures of one finished batch, and warn if it dropped rows."""
     dropped = sum(operator.numRowsDroppedByWatermark for operator in report.stateOperators)
     if dropped:
         log.warning("%s dropped %d late rows in batch %d", job, dropped, report.batchId)
@@ -26,6 +34,7 @@ def record_batch(warehouse: Warehouse, job: str, report: StreamingQueryProgress)
         "duration_ms": report.batchDuration,
         "watermark": report.eventTime.get("watermark"),
         "input_rows": report.numInputRows,
+        "timed_rows": sum(metrics["rows"] for metrics in report.observedMetrics.values()),
         "dropped_as_late": dropped,
         "expired_state": sum(operator.numRowsRemoved for operator in report.stateOperators),
     }
@@ -35,8 +44,9 @@ def record_batch(warehouse: Warehouse, job: str, report: StreamingQueryProgress)
 def progress(warehouse: Warehouse) -> DataFrame:
     """One row per finished batch of every job: what it read, what it dropped as late and what it forgot.
 
-    Tasks add up their rows before these reach an aggregate's state, so there one dropped row stands
-    for all the late input of one window and key in that batch.
+    ``timed_rows`` are those that reached the watermark of a job that holds results. Tasks add up their rows
+    before these reach an aggregate's state, so there one row ``dropped_as_late`` stands for all the late
+    input of one window and key in that batch.
     """
     return warehouse.spark.read.json((warehouse.folder / "progress").create().path, _BATCH)
 
