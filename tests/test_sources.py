@@ -23,7 +23,7 @@ from tillflow.sources.messages import (
 from tillflow.sources.replay import Replay
 from tillflow.sources.shop import Shop
 from tillflow.sources.tables import DayTable, KeyedTable
-from tillflow.sources.topics import FileTopics, KafkaTopics, addressed
+from tillflow.sources.topics import COMPRESSION_SETTING, FileTopics, KafkaTopics, addressed
 
 PAIR = schema_of(id=LONG, value=LONG)
 DAYS = [date(2024, 1, n) for n in (1, 2, 3)]
@@ -158,6 +158,16 @@ def test_topics_carry_values_exactly_and_each_batch_once(spark, folder):
     assert rows_of(topics.read("unused", schema)) == []
 
 
+def test_a_topic_can_begin_to_be_compressed(spark, folder):
+    topics = FileTopics(folder)
+    topics.publish(addressed(pairs(spark, (1, 10)), "pairs"), "plain")
+    with overridden(spark, {COMPRESSION_SETTING: "snappy"}):
+        topics.publish(addressed(pairs(spark, (2, 20)), "pairs"), "packed")
+    stored = topics.read("pairs", PAIR)
+    assert {Path(name).suffix for name in stored.inputFiles()} == {".txt", ".snappy"}
+    assert rows_of(stored) == [(1, 10), (2, 20)]
+
+
 def broker(spark, settings: dict[str, str], *values: str | None):
     """A stand-in for a session with the Kafka connector, whose one partition holds ``values``."""
     session = MagicMock()

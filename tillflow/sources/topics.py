@@ -11,6 +11,8 @@ from tillflow.folders import Folder
 from tillflow.functions.documents import json_record
 from tillflow.sources.messages import kafka_connection, kafka_messages
 
+COMPRESSION_SETTING = "spark.tillflow.topicCompression"
+
 # The topics that the jobs write. The prefix is the layer: raw (ods), cleaned (dwd) or joined (dwm).
 RAW_LOGS = "ods_base_log"
 CHANGES = "ods_base_db"
@@ -68,7 +70,8 @@ class FileTopics(Topics):
 
     def publish(self, records: DataFrame, batch: str) -> None:
         outbox = self.folder / "_outbox" / batch
-        outbox.publish(records.write.partitionBy("topic").text, exist_ok=True)
+        codec = self.folder.spark.conf.get(COMPRESSION_SETTING, "none")
+        outbox.publish(lambda path: records.write.partitionBy("topic").text(path, codec), exist_ok=True)
         for topic in outbox.names():
             (outbox / topic).move_to(self.folder / topic / f"batch={batch}")
 
