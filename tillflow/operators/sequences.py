@@ -67,10 +67,14 @@ class Sequences:
         """Add the maximum of each of ``values`` over the key's earlier rows; null in its first row."""
         return self._scan(rows, values, F.max, F.max, F.asc_nulls_first)
 
+    def with_earlier_sum(self, rows: DataFrame, **values: Column) -> DataFrame:
+        """Add the sum of each of ``values`` over the key's earlier rows; 0 in its first row."""
+        summed = self._scan(rows, values, F.sum, F.sum, F.asc_nulls_first)
+        return summed.withColumns({name: F.coalesce(name, F.lit(0)) for name in values})
+
     def with_row_number(self, rows: DataFrame, name: str) -> DataFrame:
         """Number each key's rows from 1."""
-        counted = self._scan(rows, {name: F.lit(1).cast("long")}, F.sum, F.sum, F.asc_nulls_first)
-        return counted.withColumn(name, F.coalesce(name, F.lit(0)) + 1)
+        return self.with_earlier_sum(rows, **{name: F.lit(1).cast("long")}).withColumn(name, F.col(name) + 1)
 
     def _scan(
         self,
