@@ -117,11 +117,12 @@ class Dealer:
         firsts, ends, entries = firsts[entries >= 0], ends[entries >= 0], entries[entries >= 0]
         owners, splits = (_flattened(shared, name)[entries].view(np.uint64) for name in ("owner", "splits"))
         doc_ids, starts = (pieces.column(name).view(np.uint64) for name in ("doc_id", "start"))
-        salts = _mixed(_mixed(doc_ids) + starts)[pieces.row_at(firsts)] % splits
+        homes = pieces.row_at(firsts)
+        salts = _mixed(_mixed(doc_ids) + starts)[homes] % splits
         buckets = _mixed(_mixed(owners) + splits + salts).view(np.int64)
 
         begins = np.ones(len(firsts), bool)
-        begins[1:] = (firsts[1:] != ends[:-1]) | (buckets[1:] != buckets[:-1]) | (splits[1:] != splits[:-1])
+        begins[1:] = (firsts[1:] != ends[:-1]) | np.any([own[1:] != own[:-1] for own in (homes, buckets, splits)], 0)
         firsts, ends = firsts[begins], ends[np.roll(begins, -1)]
         data = pieces.strings(firsts, ends + self.window - 1)
         return pa.table(pieces.places(firsts) | {"data": data, "bucket": buckets[begins], "is_split": splits[begins] > 1})
