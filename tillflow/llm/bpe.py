@@ -102,12 +102,13 @@ def _converted(
 ) -> DataFrame:
     share_package(rows.sparkSession)
     definition, added = share_tokenizer(rows.sparkSession, tokenizer_path), StructType.fromDDL(new_columns)
+    # The other columns travel as one struct, which spares their names from being parsed on the way.
     rows = rows.drop(*added.names).withColumn(column, F.coalesce(F.col(column).cast("binary"), F.lit(b"")))
-    schema = StructType([*rows.drop(column).schema, *added])
+    rows = rows.select(F.struct("*").withField(column, F.lit(b"")).alias("row"), column)
+    schema = StructType([rows.schema["row"], *added])
 
     def task(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, column):
-            results = convert(_worker_codec(definition.value), batch[column])
-            yield pa.record_batch([*batch.drop_columns([column]).columns, *results], schema.names)
+            yield pa.record_batch([batch["row"], *convert(_worker_codec(definition.value), batch[column])], schema.names)
 
-    return rows.mapInArrow(task, schema)
+    return rows.mapInArrow(task, schema).select("row.*", *added.names).drop(column)
