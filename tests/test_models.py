@@ -68,6 +68,15 @@ def test_recommendations_follow_taste_and_run_out_with_the_catalog(spark, shop):
     assert (offers[100], offers[101], offers[102]) == ([2, 3, 4], [4, 2, 1], [])
 
 
+def test_a_rare_move_counts_in_a_dense_catalog(spark, shop):
+    # Every SKU is as popular as any other, and leads once to each of the sixty others of its own parity.
+    pairs = [(one, other) for one in range(122) for other in range(one % 2, one, 2)]
+    shop.add("page_log", *(click("m", n, sku, uid=uid) for uid, skus in enumerate(pairs) for n, sku in enumerate(skus)))
+    offers = rows_of(merchandising.sku_recommendations(spark, shop.dir))
+    assert len(offers) == 10 * len(pairs)
+    assert all(sku % 2 == pairs[uid][0] % 2 for uid, _, sku, _ in offers)
+
+
 def test_buyer_segments_are_compact_clusters_of_exact_profiles(spark, sample_dir):
     profiles = f"""
         SELECT user_id, max(max(t::DATE)) OVER () - max(t::DATE), count(*), {total("total_amount")}

@@ -23,10 +23,12 @@ ARRIVAL_FEATURES = [*SEGMENT.names, "page_id", "hour"]
 
 # The precision of the normal prior on each coefficient. It keeps rare areas and hours from being overfitted.
 _PRIOR_PRECISION = 10.0
-# A SKU is related to another if this share of the moves around it, or more, involve that other one.
-_RELATED_SHARE = 0.02
 # Added to each SKU's moves, so that one or two of them are weak evidence.
 _MOVE_SMOOTHING = 20.0
+# Shares are whole multiples of this fraction, so that equal scores are equal however they were added up.
+_UNITS = 10**15
+# Stands for the ranking by popularity alone; ids in page items have no sign.
+_NO_SKU = -1
 
 
 def labelled_entries(pages: DataFrame) -> DataFrame:
@@ -61,27 +63,32 @@ def score_entries(model: PipelineModel, entries: DataFrame) -> DataFrame:
 def recommend_skus(clicks: DataFrame, limit: int) -> DataFrame:
     """Each signed-in user's ``limit`` best SKUs among those that they have not clicked.
 
-    A SKU's score is its share of all views, plus its mean affinity to the SKUs that the user viewed.
-    Without affinity the order is that of popularity, so scoring the related SKUs and just enough
-    popular ones finds the true best without meeting every user with every SKU.
+    A SKU's appeal is its share of all views plus its strongest affinity to a SKU that the user viewed. The score
+    divides that by the share of views that the user's unseen SKUs have. Every pair of SKUs counts, however rare.
+    Yet users never meet all SKUs: whichever ranking gives one of their best SKUs its appeal, that by popularity or
+    that of a viewed SKU's neighbours, it is among the first ``limit`` there that they have not seen.
     """
     clicks = materialized(clicks.where(F.isnotnull("uid")).select("uid", "ts", "seq", "sku_id"), "clicks")
     seen = materialized(clicks.select("uid", "sku_id").distinct(), "seen")
-    users = splittable(seen.groupBy("uid").agg(F.count("*").alias("seen_ct")))
-    popular = materialized(_by_popularity(seen), "popular")
-
-    related = seen.withColumnRenamed("sku_id", "viewed").join(_affinities(clicks), "viewed")
-    # A user needs ``limit`` ranks, and one more for each SKU seen, which that SKU's own row contributes.
-    numbered = Sequences.of(seen, ["uid"], ["sku_id"]).with_row_number(seen, "n")
-    last_rank = F.col("n") + limit
-    first_rank = F.when(F.col("n") == 1, 1).otherwise(last_rank)
-    ranks = numbered.select("uid", F.explode(F.sequence(first_rank, last_rank)).alias("rank"))
-    candidates = union_all([related, ranks.join(popular.select("rank", "sku_id"), "rank")])
-    unseen = candidates.groupBy("uid", "sku_id").agg(F.sum("affinity").alias("affinity"))
-    unseen = unseen.join(seen, ["uid", "sku_id"], "anti").fillna(0.0, ["affinity"])
-    # Rounding keeps the order of floating-point additions from breaking ties differently between runs.
-    score = F.round(F.col("popularity") + F.col("affinity") / F.col("seen_ct"), 12)
-    scored = unseen.join(popular, "sku_id").join(users, "uid").select("uid", "sku_id", score.alias("score"))
+    popular = seen.groupBy("sku_id").agg(F.floor(F.count("*") / max(seen.count(), 1) * _UNITS).alias("popularity"))
+    popular = materialized(popular, "popular")
+    unseen_share = (_UNITS - F.sum("popularity")).alias("unseen_share")
+    users = seen.join(popular, "sku_id").groupBy("uid").agg(F.count("*").alias("seen_ct"), unseen_share)
+    users = materialized(users, "users")
+
+    unrelated = popular.select(F.lit(_NO_SKU).alias("viewed"), "sku_id", F.lit(0).alias("affinity"))
+    entries = _affinities(clicks).unionByName(unrelated).join(popular, "sku_id")
+    entries = entries.selectExpr("viewed", "sku_id", "-(popularity + affinity) AS minus_appeal")
+    entries = materialized(entries, "appeals")
+    rankings = Sequences.of(entries, ["viewed"], ["minus_appeal", "sku_id"]).with_row_number(entries, "rank")
+    lengths = splittable(entries.groupBy("viewed").agg(F.count("*").alias("length")))
+
+    consulted = seen.toDF("uid", "viewed").union(users.select("uid", F.lit(_NO_SKU))).join(users, "uid")
+    ranks = F.sequence(F.lit(1), F.least("length", F.col("seen_ct") + limit))
+    candidates = consulted.join(lengths, "viewed").withColumn("rank", F.explode(ranks))
+    candidates = candidates.join(splittable(rankings), ["viewed", "rank"])
+    score = F.try_divide(-F.min("minus_appeal"), F.max("unseen_share")).alias("score")
+    scored = candidates.groupBy("uid", "sku_id").agg(score).join(seen, ["uid", "sku_id"], "anti")
     return top_per_group(scored, ["uid"], [F.desc("score"), F.asc("sku_id")], limit)
 
 
@@ -114,13 +121,6 @@ def segment_buyers(profiles: DataFrame, segments: int) -> DataFrame:
     return model.transform(points).select(*profiles.columns, segment.alias("segment"))
 
 
-def _by_popularity(seen: DataFrame) -> DataFrame:
-    """Each SKU's share of all (user, SKU) views, and its rank by that share."""
-    skus = seen.groupBy("sku_id").agg((-F.count("*")).alias("minus_viewers"))
-    ranked = Sequences.of(skus, [], ["minus_viewers", "sku_id"]).with_row_number(skus, "rank")
-    return ranked.select("sku_id", "rank", (-F.col("minus_viewers") / max(seen.count(), 1)).alias("popularity"))
-
-
 def _affinities(clicks: DataFrame) -> DataFrame:
     """How strongly a ``viewed`` SKU leads to another, from users who clicked one right after the other."""
     followed = Sequences.of(clicks, ["uid"], ["ts", "seq"]).with_next(clicks, next_sku=F.col("sku_id"))
@@ -130,5 +130,5 @@ def _affinities(clicks: DataFrame) -> DataFrame:
     moves = both_ways.groupBy("viewed", "sku_id").agg(F.count_distinct("uid").alias("users"))
     moves = materialized(moves, "sku-pairs")
     shares = moves.join(splittable(moves.groupBy("viewed").agg(F.sum("users").alias("around"))), "viewed")
-    related = shares.where(F.col("users") >= _RELATED_SHARE * F.col("around"))
-    return related.select("viewed", "sku_id", (F.col("users") / (F.col("around") + _MOVE_SMOOTHING)).alias("affinity"))
+    affinity = F.ceil(F.col("users") / (F.col("around") + _MOVE_SMOOTHING) * _UNITS)
+    return shares.select("viewed", "sku_id", affinity.alias("affinity"))
