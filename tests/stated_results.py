@@ -1,107 +1,13 @@
-"""The SQL that states the result of each job that has one."""
+"""The SQL that states the result of each job that has one: a constant of its name, in the module beside its own."""
 
-from tillflow.plans import (
-    audience,
-    audience_sql,
-    backfills,
-    backfills_sql,
-    changes,
-    changes_sql,
-    dimensions,
-    dimensions_sql,
-    logs,
-    logs_sql,
-    merchandising,
-    merchandising_sql,
-    monitors,
-    monitors_sql,
-    orders,
-    orders_sql,
-    reports,
-    reports_sql,
-    summaries,
-    summaries_sql,
-    traffic,
-    traffic_sql,
-)
+from importlib import import_module
 
-STATED_RESULTS = {
-    logs.archive_raw_logs: logs_sql.ARCHIVE_RAW_LOGS,
-    logs.split_app_logs: logs_sql.SPLIT_APP_LOGS,
-    logs.log_quarantine: logs_sql.LOG_QUARANTINE,
-    logs.repair_new_flag: logs_sql.REPAIR_NEW_FLAG,
-    changes.capture_changes: changes_sql.CAPTURE_CHANGES,
-    changes.snapshot_then_changes: changes_sql.SNAPSHOT_THEN_CHANGES,
-    changes.route_db_changes: changes_sql.ROUTE_DB_CHANGES,
-    changes.unrouted_changes: changes_sql.UNROUTED_CHANGES,
-    changes.route_with_changing_rules: changes_sql.ROUTE_WITH_CHANGING_RULES,
-    changes.change_quarantine: changes_sql.CHANGE_QUARANTINE,
-    changes.change_feed_gaps: changes_sql.CHANGE_FEED_GAPS,
-    changes.order_status_transitions: changes_sql.ORDER_STATUS_TRANSITIONS,
-    dimensions.upsert_dimensions: dimensions_sql.UPSERT_DIMENSIONS,
-    dimensions.merge_sku_dimension: dimensions_sql.MERGE_SKU_DIMENSION,
-    dimensions.live_user_table: dimensions_sql.LIVE_USER_TABLE,
-    dimensions.sku_history: dimensions_sql.SKU_HISTORY,
-    dimensions.export_sku_dimension: dimensions_sql.EXPORT_SKU_DIMENSION,
-    traffic.stream_unique_visits: traffic_sql.UNIQUE_VISITS,
-    traffic.stream_bounces: traffic_sql.BOUNCES,
-    traffic.stream_drop_resent_pages: traffic_sql.DROP_RESENT_PAGES,
-    traffic.daily_first_visits: traffic_sql.DAILY_FIRST_VISITS,
-    traffic.bounce_reasons: traffic_sql.BOUNCE_REASONS,
-    traffic.late_page_audit: traffic_sql.LATE_PAGE_AUDIT,
-    traffic.search_words: traffic_sql.SEARCH_WORDS,
-    orders.stream_order_wide: orders_sql.ORDER_WIDE,
-    orders.stream_payment_wide: orders_sql.PAYMENT_WIDE,
-    orders.stream_order_outer_join: orders_sql.ORDER_OUTER_JOIN,
-    orders.stream_unpaid_orders: orders_sql.UNPAID_ORDERS,
-    orders.stream_view_cart_join: orders_sql.VIEW_CART_JOIN,
-    orders.prepare_order_facts: orders_sql.PREPARE_ORDER_FACTS,
-    orders.order_lines: orders_sql.ORDER_LINES,
-    orders.enrich_lines_keep_missing: orders_sql.ENRICH_LINES_KEEP_MISSING,
-    orders.fill_partial_orders: orders_sql.FILL_PARTIAL_ORDERS,
-    orders.order_lines_price_as_of: orders_sql.ORDER_LINES_PRICE_AS_OF,
-    orders.gmv_reconciliation: orders_sql.GMV_RECONCILIATION,
-    orders.missing_dimension_keys: orders_sql.MISSING_DIMENSION_KEYS,
-    orders.payment_delays: orders_sql.PAYMENT_DELAYS,
-    summaries.stream_visitor_stats: summaries_sql.VISITOR_STATS,
-    summaries.stream_product_stats: summaries_sql.PRODUCT_STATS,
-    summaries.stream_province_stats: summaries_sql.PROVINCE_STATS,
-    summaries.stream_keyword_stats: summaries_sql.KEYWORD_STATS,
-    summaries.run_warehouse: summaries_sql.RUN_WAREHOUSE,
-    monitors.stream_provisional_windows: monitors_sql.PROVISIONAL_WINDOWS,
-    monitors.stream_daily_actions: monitors_sql.DAILY_ACTIONS,
-    monitors.stream_running_gmv: monitors_sql.RUNNING_GMV,
-    monitors.stream_trending_skus: monitors_sql.TRENDING_SKUS,
-    monitors.feed_delays: monitors_sql.FEED_DELAYS,
-    backfills.raw_logs_to_visitor_stats: backfills_sql.RAW_LOGS_TO_VISITOR_STATS,
-    backfills.changes_to_province_stats: backfills_sql.CHANGES_TO_PROVINCE_STATS,
-    backfills.rebuild_warehouse: backfills_sql.REBUILD_WAREHOUSE,
-    backfills.backfill_visitor_stats: backfills_sql.BACKFILL_VISITOR_STATS,
-    backfills.backfill_wide_tables: backfills_sql.BACKFILL_WIDE_TABLES,
-    backfills.backfill_product_stats: backfills_sql.BACKFILL_PRODUCT_STATS,
-    backfills.backfill_province_stats: backfills_sql.BACKFILL_PROVINCE_STATS,
-    backfills.backfill_keyword_stats: backfills_sql.BACKFILL_KEYWORD_STATS,
-    reports.daily_gmv: reports_sql.DAILY_GMV,
-    reports.gmv_by_province: reports_sql.GMV_BY_PROVINCE,
-    reports.top_brands: reports_sql.TOP_BRANDS,
-    reports.top_categories: reports_sql.TOP_CATEGORIES,
-    reports.top_products: reports_sql.TOP_PRODUCTS,
-    reports.top_brand_names: reports_sql.TOP_BRAND_NAMES,
-    reports.top_keywords: reports_sql.TOP_KEYWORDS,
-    reports.visitor_stats_for_day: reports_sql.VISITOR_STATS_FOR_DAY,
-    reports.visitors_by_newness: reports_sql.VISITORS_BY_NEWNESS,
-    reports.visitor_scorecard: reports_sql.VISITOR_SCORECARD,
-    reports.visitors_by_hour: reports_sql.VISITORS_BY_HOUR,
-    reports.hourly_series: reports_sql.HOURLY_SERIES,
-    merchandising.product_activity: merchandising_sql.PRODUCT_ACTIVITY,
-    merchandising.product_funnel: merchandising_sql.PRODUCT_FUNNEL,
-    merchandising.keyword_heat_all_sources: merchandising_sql.KEYWORD_HEAT_ALL_SOURCES,
-    merchandising.brand_after_sales: merchandising_sql.BRAND_AFTER_SALES,
-    merchandising.sales_by_demographics: merchandising_sql.SALES_BY_DEMOGRAPHICS,
-    merchandising.bought_together: merchandising_sql.BOUGHT_TOGETHER,
-    audience.visit_sessions: audience_sql.VISIT_SESSIONS,
-    audience.page_flow: audience_sql.PAGE_FLOW,
-    audience.device_retention: audience_sql.DEVICE_RETENTION,
-    audience.search_conversion: audience_sql.SEARCH_CONVERSION,
-    audience.display_click_through: audience_sql.DISPLAY_CLICK_THROUGH,
-}
+from tillflow.cli import jobs
+
+
+def _stated(name: str, module: str) -> str | None:
+    constants = vars(import_module(f"{module}_sql"))
+    return constants.get(name.removeprefix("stream_").upper())
+
+
+STATED_RESULTS = {job: sql for name, job in jobs().items() if (sql := _stated(name, job.__module__))}

@@ -6,8 +6,9 @@ import pytest
 from comparison import records_in, rows_of
 from shop_builder import at, change, rule, sku
 
-from tillflow.plans import changes, dimensions
+from tillflow.plans import changes, dimensions, raw_layer
 from tillflow.sources import topics
+from tillflow.sources.shop import Shop
 from tillflow.sources.warehouse import Warehouse
 
 
@@ -19,6 +20,50 @@ def test_capture_takes_the_chosen_tables_and_quarantines_the_malformed(spark, sh
     assert [(bad["seq"], bad["reason"]) for bad in records_in(output, topics.MALFORMED_CHANGES)] == [(4, "no_image")]
 
 
+def test_overlapping_lists_of_tables_capture_each_change_once(spark, shop, output):
+    def captured(tables: list[str] | None) -> list[int]:
+        shop.add("db_changes", *(change(table, "c", {}) for table in "abc"), change("a", "?"))
+        return [row[0] for row in rows_of(changes.capture_changes(spark, shop.dir, output, tables=tables))]
+
+    assert captured(["a"]) == [1]
+    assert captured(["a", "b"]) == [1, 2, 5, 6]
+    assert captured(None) == [1, 2, 3, 5, 6, 7, 9, 10, 11]
+    assert sorted(bad["seq"] for bad in records_in(output, topics.MALFORMED_CHANGES)) == [4, 8, 12]
+
+
+def test_a_snapshot_loads_the_dimensions_and_yields_to_every_change(spark, shop, output):
+    shop.add("route_rules", *(rule("sku_info", kind, "hbase", "skus", "id,price") for kind in ("insert", "update")))
+    shop.add("route_rules", rule("base_trademark", "insert", "hbase", "brands", "tm_name", sink_pk="tm_name"))
+    assert rows_of(raw_layer.bootstrap_dimensions(spark, shop.dir, output))[-1] == ("skus", "1", "price", "10", None)
+    shop.add("db_changes", change("sku_info", "u", {"id": 1, "price": 12}, seq=0))
+    assert rows_of(raw_layer.bootstrap_dimensions(spark, shop.dir, output)) == [
+        ("brands", "Acme", "tm_name", "Acme", None),
+        ("skus", "1", "id", "1", 0),
+        ("skus", "1", "price", "12", 0),
+    ]
+
+
+def test_a_table_is_keyed_by_its_oldest_rule_that_keeps_its_key(spark, shop):
+    keys = {"lacking": ("code", "id"), "oldest": ("code", "code,id"), "newer": ("id", "id,code")}
+    shop.add("route_rules", *(rule(t, "insert", "hbase", "dim", kept, sink_pk=key) for t, (key, kept) in keys.items()))
+    shop.add("db_changes", change("lacking", "c", {"id": 1, "code": "x"}), change("newer", "c", '{"id":2,"code":1e25}'))
+    cells, key = dimensions.upsert_dimensions(spark, shop.dir), str(10**25)
+    assert rows_of(cells) == [("dim", key, "code", key, 2), ("dim", key, "id", "2", 2)]
+
+
+def test_a_batch_without_dimension_rows_adds_no_version_and_merges_nothing(spark, shop, output, monkeypatch):
+    shop.add("route_rules", rule("user_info", "update", "hbase", "dim_user_info", "id,gender"))
+    for table in ("user_info", "other"):
+        shop.add("db_changes", change(table, "u", {"id": 1, "gender": "M"}))
+        dimensions.upsert_dimensions(spark, shop.dir, output)
+    store, stored = Warehouse(spark, output).dimensions, Shop(spark, shop.dir).dimensions()
+    assert store.cells.version() == 1
+    store.over(stored)
+    monkeypatch.delattr("tillflow.sources.dimension_store.overlaid")
+    assert rows_of(store.over(stored).users) == [(1, "2000-01-05", "M")]
+    store.release()
+
+
 def test_the_snapshot_is_sent_once_and_only_if_asked_for(spark, shop, output):
     changes.snapshot_then_changes(spark, shop.dir, output)
     shop.add("db_changes", change("sku_info", "d", before={"id": "1", "price": "x"}))

@@ -4,7 +4,7 @@ from bisect import bisect_left, bisect_right
 
 import pytest
 from comparison import rows_of, run_sql
-from shop_builder import DAY_MS, T0, ShopBuilder, click
+from shop_builder import DAY_MS, T0, ShopBuilder, at, click
 
 from tillflow.operators import sketches
 from tillflow.plans import audience, merchandising
@@ -43,8 +43,12 @@ def test_brand_reach_over_the_trailing_week(spark, any_shop_dir):
 def test_brand_reach_needs_only_the_stored_sketches_of_earlier_days(spark, shop, tmp_path, output):
     shop.add("page_log", click("expired", 0, 1), click("a", DAY_MS, 1), click("b", DAY_MS, 1))
     merchandising.approx_rolling_brand_reach(spark, shop.dir, output)
-    today = ShopBuilder(tmp_path / "today").with_dimensions().add("page_log", click("a", 7 * DAY_MS, 1))
-    assert rows_of(merchandising.approx_rolling_brand_reach(spark, today.dir, output))[-1][2:] == (1, 1, 2)
+    today = ShopBuilder(tmp_path / "today").with_dimensions()
+    clicks = click("a", 7 * DAY_MS, 1), click("late", DAY_MS, 1)
+    today.add("page_log", *(row | {"received_at": at(7 * 86_400)} for row in clicks))
+    for _ in range(2):
+        reach = rows_of(merchandising.approx_rolling_brand_reach(spark, today.dir, output))
+        assert [row[2:] for row in reach] == [(1, 1, 1), (3, 3, 4), (1, 1, 3)]
 
 
 def test_dwell_percentiles_are_values_of_about_the_right_rank(spark, any_shop_dir):

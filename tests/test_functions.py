@@ -1,4 +1,5 @@
 import json
+import re
 from datetime import date, datetime, timedelta
 from decimal import Decimal
 
@@ -7,7 +8,7 @@ import pytest
 from comparison import rows_of
 from pyspark.sql import functions as F
 
-from tillflow.functions.documents import ANY_FIELDS, parse_object, plain_text, text_fields
+from tillflow.functions.documents import ANY_FIELDS, parse_object, plain_text, text_fields, with_exact_numbers
 from tillflow.functions.numbers import parse_id, parse_integer, rounded_quotient
 from tillflow.functions.times import day_span, parse_date, parse_time, resolve_day
 
@@ -61,10 +62,14 @@ def test_damaged_documents_are_accepted_exactly_when_python_accepts_them(spark):
 
 
 def test_numbers_become_exact_plain_text(spark):
-    values = {"7.00": "7", "700": "700", "12345678901234567.89": "12345678901234567.89", "1e3": "1000"}
-    values['"7.00"'] = "7.00"
-    expected = {f'{{"a":{value}}}': text for value, text in values.items()}
-    assert_reads(spark, lambda text: plain_text(parse_object(text, ANY_FIELDS)["a"]), expected)
+    numbers = ["7.00", "700", "12345678901234567.89", "1e3", "1e25", "1e-20", "9007199254740993e0", "-1.250E+1", "0e5"]
+    numbers += ["100e-2", "0.001e2", "1e37", "1e38", "1e-38", "-1e-39", "9" * 50, f"1.{'1' * 50}00", "10.0e0"]
+    values = {number: re.sub(r"\.0*$|(\.\d*?)0+$", r"\1", f"{Decimal(number):f}") for number in numbers}
+    values |= {'"7.00"': "7.00", '"\\"1e3"': '"1e3', "1e99999": "1e99999"}
+    expected = {f'{{"1e1": 2e0, "a":{value}}}': text for value, text in values.items()}
+    # Corrupted on purpose.
+    expected |= dict.fromkeys(['{"a":1e5e5}', '{"a":01e2}', '{1e99:1,"a":1}'])
+    assert_reads(spark, lambda text: plain_text(parse_object(with_exact_numbers(text), ANY_FIELDS)["a"]), expected)
 
 
 @pytest.mark.parametrize(

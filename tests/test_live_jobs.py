@@ -3,6 +3,7 @@
 import time
 from concurrent.futures import ThreadPoolExecutor
 from datetime import date, timedelta
+from pathlib import Path
 
 import pytest
 from comparison import records_in, rows_of, run_sql
@@ -12,12 +13,15 @@ from shop_builder import DAY_MS, action, at, change, entry, line, log_line, orde
 from tillflow.plans import changes, monitors, orders, summaries, traffic
 from tillflow.plans.datasets_sql import PAGES, window
 from tillflow.plans.traffic_sql import LATE_PAGE_AUDIT
+from tillflow.session import overridden
 from tillflow.sources import topics
+from tillflow.sources.shop import Shop
 from tillflow.sources.tables import DayTable, KeyedTable
 from tillflow.sources.warehouse import Warehouse
 from tillflow.streaming.monitors import unpublished_pages
 from tillflow.streaming.progress import progress
-from tillflow.streaming.runtime import DRAIN, Mode, RunOptions
+from tillflow.streaming.runtime import DRAIN, Mode, RunOptions, StreamRun
+from tillflow.streaming.traffic import start_bounces
 
 
 def wait_until(condition) -> None:
@@ -145,6 +149,52 @@ def test_a_broken_clock_need_not_make_everything_else_late(spark, shop, output):
     shop.add("page_log", page("a", 1), page("a", 12_000))
     counts = monitors.stream_final_windows(spark, shop.dir, output, options=guarded)
     assert rows_of(counts.select("stt", "pv_ct")) == [(at(0), 2)]
+    assert [(row["feed"], row["mid"]) for row in records_in(output, topics.FUTURE_ROWS)] == [("page_log", "broken")]
+
+
+def test_a_drain_works_through_bounded_batches_and_forgets_on_the_way(spark, shop, output):
+    for minute in range(10):
+        shop.add("page_log", page("a", minute * 60_000))
+    counts = monitors.stream_final_windows(spark, shop.dir, output, options=RunOptions(files_per_batch=1))
+    assert rows_of(counts.select("stt", "pv_ct")) == [(at(minute * 60), 1) for minute in range(10)]
+    batches = progress(Warehouse(spark, output)).collect()
+    assert max(batch.timed_rows for batch in batches) == 1
+    assert sum(batch.expired_state > 0 for batch in batches) == 10
+
+
+def test_a_reader_of_a_topic_takes_its_backlog_in_bounded_batches(spark, shop, output):
+    for minute in range(3):
+        shop.add("app_log", log_line("a", minute * 60_000, page={"last_page_id": "search", "item": "lamp"}))
+        summaries.run_warehouse(spark, shop.dir, output, only=["split_logs"])
+    with overridden(spark, {topics.TOPIC_BATCH_SETTING: "1"}):
+        overview = summaries.run_warehouse(spark, shop.dir, output, only=["keyword_stats"], options=DRAIN)
+    assert rows_of(overview) == [("keyword", date(2024, 1, 1), 3, 3)]
+    assert max(batch.timed_rows for batch in progress(Warehouse(spark, output)).collect()) == 1
+
+
+def test_a_burst_of_pages_is_held_in_every_state_partition(spark, shop, output):
+    shop.add("page_log", *(page("a", n // 10) for n in range(200_000)))
+    options = RunOptions(Mode.CATCH_UP, state_partitions=8)
+    with StreamRun(Shop(spark, shop.dir), Warehouse(spark, output), options) as run:
+        start_bounces(run, run.feed("page_log"), timedelta(minutes=1))
+    partitions = Path(output, "checkpoints", "bounces", "query", "state", "0").glob("[0-9]*")
+    sizes = [sum(file.stat().st_size for file in partition.rglob("*.changelog")) for partition in partitions]
+    assert len(sizes) == 8 and 0 < max(sizes) < 2 * min(sizes)
+
+
+def test_a_line_that_follows_its_header_in_time_is_never_late(spark, shop, output):
+    shop.add("order_info", order(1, 9), order(2, 13)).add("order_detail", line(2, 2, 13))
+    summaries.stream_province_stats(spark, shop.dir, output)
+    shop.add("order_detail", line(1, 1, 14))
+    stats = summaries.stream_province_stats(spark, shop.dir, output, options=DRAIN)
+    assert rows_of(stats.select("stt", "order_amount")) == [(at(0), 10), (at(10), 10)]
+
+
+def test_bounces_are_decided_before_the_fastest_input_closes_their_window(spark, shop, output):
+    for second, mode in {9: Mode.CATCH_UP, 25: Mode.CATCH_UP, 40: Mode.DRAIN}.items():
+        shop.add("page_log", entry(f"device{second}", second * 1000))
+        stats = summaries.stream_visitor_stats(spark, shop.dir, output, options=RunOptions(mode, fastest_input=True))
+    assert rows_of(stats.select("stt", "uj_ct")) == [(at(0), 1), (at(20), 1), (at(40), 1)]
 
 
 def test_going_by_the_fastest_input_closes_windows_while_others_are_idle(spark, shop, output):
@@ -190,6 +240,27 @@ def test_the_warehouse_resumes_with_half_an_order_and_an_open_window(spark, shop
     assert rows_of(visitors.select("is_new", "uv_ct", "uj_ct")) == [("0", 0, 0), ("1", 1, 0)]
 
 
+def test_a_line_waits_for_its_buyer_and_corrects_the_window_that_closed_without_it(spark, shop, output):
+    def sell(order_id: int, second: int, user_id: int) -> None:
+        detail = line(order_id, order_id, second, split_total_amount=5)
+        for table, row in {"order_info": order(order_id, second, user_id=user_id), "order_detail": detail}.items():
+            shop.add("route_rules", rule(table, "insert", "kafka", f"dwd_{table}", ",".join(row)))
+            shop.add("db_changes", change(table, "c", row))
+
+    def sales(**options) -> list[tuple]:
+        jobs = ["route_changes", "order_wide", "province_stats", "product_stats"]
+        return rows_of(summaries.run_warehouse(spark, shop.dir, output, only=jobs, **options).drop("dt"))
+
+    for order_id, (second, user_id) in enumerate([(0, 1), (1, 2), (2, 3), (600, 1)]):
+        sell(order_id, second, user_id)
+    assert sales() == [("province", 1, 5)]
+    shop.add("route_rules", rule("user_info", "insert", "hbase", "dim_user_info", "id,birthday"))
+    shop.add("db_changes", change("user_info", "c", {"id": 2, "birthday": str(date.today() - timedelta(days=400))}))
+    assert sales(options=DRAIN) == [("product", 2, 15), ("province", 2, 15)]
+    assert [(row["order_id"], row["user_age"]) for row in records_in(output, topics.RELEASED_LINES)] == [(1, 1)]
+    assert [row["order_id"] for row in records_in(output, topics.UNMATCHED_LINES)] == [2]
+
+
 def test_warehouse_jobs_can_run_apart(spark, shop, output):
     shop.add("app_log", log_line("a", 0, page={"last_page_id": "search", "item": "lamp"}))
     assert rows_of(summaries.run_warehouse(spark, shop.dir, output, only=["split_logs"])) == []

@@ -1,12 +1,12 @@
-import random
 from datetime import date
 
 from comparison import records_in, rows_of
 from shop_builder import T0, at, log_line
 
 from tillflow.plans import logs
+from tillflow.session import overridden
 from tillflow.sources import topics
-from tillflow.sources.shop import Shop
+from tillflow.sources.shop import PARSING_TASKS_SETTING, Shop
 from tillflow.streaming.runtime import RunOptions
 
 
@@ -48,16 +48,23 @@ def test_splitting_remembers_devices_and_keeps_unknown_fields(spark, shop, outpu
     assert (page["record"]["common"], page["record"]["err"]) == (common | {"is_new": "0"}, {"code": 2**62})
 
 
-def test_splitting_resumes_when_its_feed_has_grown_enough_to_be_spread(spark, shop, output):
+def test_splitting_resumes_with_its_feed_spread_over_more_tasks(spark, shop, output):
     shop.add("app_log", log_line("a", 0, "1"))
     logs.split_app_logs(spark, shop.dir, output)
-    noise = random.Random(1)
-    shop.add("app_log", *(log_line(mid, 1, "1", err=noise.randbytes(100_000).hex()) for mid in "abcd" * 3))
-    assert Shop(spark, shop.dir).table("app_log").rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
-    new = logs.split_app_logs(spark, shop.dir, output).where("is_new = '1'")
+    shop.add("app_log", *(log_line(mid, 1, "1") for mid in "abcd" * 3))
+    with overridden(spark, {PARSING_TASKS_SETTING: "5"}):
+        assert Shop(spark, shop.dir).table("app_log").rdd.getNumPartitions() == 5
+        new = logs.split_app_logs(spark, shop.dir, output).where("is_new = '1'")
     assert rows_of(new.select("mid", "seq")) == [("a", 1), ("b", 3), ("c", 4), ("d", 5)]
 
 
+def test_a_number_with_a_fraction_reads_the_same_bare_and_quoted(spark, shop):
+    fields = [("1.0", "5"), ('"1.0"', '"5"'), ("1", "5.0"), ("1", '"5.0"'), ("1", "5e0"), ("1", '"5e0"')]
+    texts = (f'{{"common":{{"mid":"a","is_new":{flag}}},"ts":{ts},"start":1}}' for flag, ts in fields)
+    shop.add("app_log", *({"log_line": text} for text in texts))
+    assert rows_of(logs.repair_new_flag(spark, shop.dir).select("seq", "is_new")) == [(1, "1.0"), (2, "1.0")]
+
+
 def test_a_claim_counts_however_it_is_spelled(spark, shop):
     flags = ['"is_new" : 1', '"is_new":"\\u0031"', '"is_new":"1"']
     texts = (f'{{"common":{{"mid":{n},{flag}}},"ts":1,"start":1}}' for n, flag in enumerate(flags))
@@ -79,4 +86,11 @@ def test_the_archive_keeps_one_line_per_log_and_the_topic_the_exact_text(spark,
     shop.add("app_log", {"log_line": "", "received_at": at(-1)})
     archive = rows_of(logs.archive_raw_logs(spark, shop.dir, output))
     assert archive == [(date(2023, 12, 31), ""), (date(2024, 1, 1), ""), (date(2024, 1, 1), " a  b ")]
-    assert sorted(record["log_line"] for record in records_in(output, topics.RAW_LOGS)) == ["", "", " a\r\nb "]
+    topic = spark.read.parquet(f"{output}/topics/topic={topics.RAW_LOGS}")
+    assert rows_of(topic.select("seq", "value")) == [(1, ""), (2, " a\r\nb "), (3, "")]
+
+
+def test_the_archive_keeps_leading_byte_order_marks(spark, shop):
+    lines = [(-1, "\ufeff"), (0, "plain"), (0, "\ufeffa"), (0, "\ufeffb"), (0, "\ufeff\ufeffc")]
+    shop.add("app_log", *({"log_line": text, "received_at": at(second)} for second, text in reversed(lines)))
+    assert rows_of(logs.archive_raw_logs(spark, shop.dir)) == [(at(second).date(), text) for second, text in lines]

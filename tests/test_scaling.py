@@ -6,7 +6,9 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
+from tillflow.operators import logs
 from tillflow.operators.dimensions import lookup
+from tillflow.operators.orders import order_lines, timed_details, timed_orders
 from tillflow.plans import audience, changes, datasets, merchandising, orders, traffic
 from tillflow.session import overridden
 from tillflow.sources.shop import Shop
@@ -58,6 +60,23 @@ def test_each_image_is_parsed_once_and_only_for_the_wanted_table(spark, shop, pl
     assert plan.index("order_info") < plan.index("parseJson")
 
 
+def test_the_summaries_do_their_largest_work_once(spark, shop, plan_of):
+    plan = plan_of(datasets.product_summary(Shop(spark, shop.dir)))
+    assert [plan.count(f"{table}.parquet") for table in ("page_log", "order_info", "order_detail")] == [1, 0, 0]
+    assert plan_of(datasets.visitor_summary(Shop(spark, shop.dir))).count("page_log.parquet") == 2
+
+
+def test_a_log_is_parsed_once_for_its_columns_and_its_whole_record(spark, shop, plan_of):
+    clean = logs.clean_logs(logs.check_logs(Shop(spark, shop.dir).table("app_log")))
+    assert plan_of(logs.page_logs(clean.withColumn("claimed_new", F.lit("1")))).count("parseJson") == 1
+
+
+def test_a_full_join_of_two_streams_holds_each_once(spark, shop):
+    streams = Shop(spark, shop.dir).stream
+    lines = order_lines(timed_orders(streams("order_info")), timed_details(streams("order_detail")), how="full")
+    assert re.findall(r"Join (\w+)", lines._jdf.queryExecution().analyzed().toString()) == ["FullOuter"]
+
+
 def test_a_best_seller_is_spread_over_tasks_when_looked_up_in_changed_dimensions(spark, shop, output):
     store = Warehouse(spark, output).dimensions
     store.cells.upsert(spark.sql("VALUES ('dim_sku_info', '1', 'price', '12', 1L)").toDF(*store.cells.schema.names))

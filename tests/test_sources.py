@@ -18,6 +18,7 @@ from tillflow.sources.messages import (
     KAFKA_LOGS_SETTING,
     KAFKA_OFFSETS_SETTING,
     KAFKA_SERVERS_SETTING,
+    changes_from_debezium,
     kafka_feed,
 )
 from tillflow.sources.replay import Replay
@@ -88,6 +89,24 @@ def test_replacing_days_empties_those_without_rows_and_leaves_the_rest(spark, da
     assert rows_of(day_table.read().drop("dt")) == [(1, 11), (3, 30)]
 
 
+def test_a_crash_between_the_renames_of_a_rebuild_loses_no_day(spark, day_table, monkeypatch):
+    day_table.replace(pairs(spark, (1, 10), (2, 20), (3, 30)))
+    move = Folder.move_to
+
+    def move_until_a_new_day_is_due(source: Folder, target: Folder) -> None:
+        if "/new/" in source.path:
+            raise OSError("crash")
+        move(source, target)
+
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(Folder, "move_to", move_until_a_new_day_is_due)
+        day_table.replace(pairs(spark, (1, 11), (2, 22)))
+    for days in (None, DAYS):
+        assert rows_of(day_table.read(days).drop("dt")) == [(1, 11), (2, 22), (3, 30)]
+    day_table.append(pairs(spark, (1, 12)), "live")
+    assert rows_of(spark.read.parquet(day_table.folder.path).drop("dt")) == [(1, 11), (1, 12), (2, 22), (3, 30)]
+
+
 def test_compacting_a_day_keeps_its_rows_in_fewer_files(spark, day_table):
     for batch in "abc":
         day_table.append(pairs(spark, (1, 10), (2, 20)), batch)
@@ -120,6 +139,18 @@ def test_upserts_keep_the_last_row_per_key_across_folding(spark, folder, monkeyp
     assert {Path(path).name for path in table.superseded()} == set(folder.names()) - in_use
 
 
+def test_an_upsert_after_many_versions_lists_nothing_and_probes_little(spark, folder, monkeypatch):
+    covered, probed = 0, []
+    for width in [4096] * 4 + [512] * 7 + [8] * 4:
+        (folder / f"version={covered + 1:010d}-{covered + width:010d}").create()
+        covered += width
+    exists, table = Folder.exists, KeyedTable(folder, PAIR, ["id"])
+    monkeypatch.delattr(Folder, "names")
+    monkeypatch.setattr(Folder, "exists", lambda own: probed.append(own) or exists(own))
+    table.upsert(pairs(spark, (1, 10)))
+    assert len(probed) < 60 and table.version() == 20_001
+
+
 def test_an_order_column_beats_the_order_of_writing(spark, folder):
     table = KeyedTable(folder, PAIR, ["id"], order="value")
     table.upsert(pairs(spark, (1, 5), (1, 9)))
@@ -187,6 +218,7 @@ def test_kafka_messages_are_decoded_like_file_records(spark):
         "format": "kafka",
         "subscribe": "pages",
         "startingOffsets": "latest",
+        "maxOffsetsPerTrigger": "10000000",
         "kafka.bootstrap.servers": "broker:9092",
     }
 
@@ -200,7 +232,7 @@ def test_collected_logs_come_from_kafka_unchanged_and_in_order(spark):
 def test_debezium_events_become_raw_changes(spark):
     bare = '{"op":"c","before":null,"after":{"id":1,"price":12345678901234567.89}}'
     wrapped = '{"schema":{},"payload":{"op":"d","before":{"id":1},"after":null}}'
-    feed = kafka_feed(broker(spark, {KAFKA_CHANGES_SETTING: "s[.].*"}, bare, wrapped, None, "{cut"), "db_changes")
+    feed = kafka_feed(broker(spark, {KAFKA_CHANGES_SETTING: "s.shop.t"}, bare, wrapped, None, "{cut"), "db_changes")
     assert feed.columns == DB_CHANGES.names
     assert [row[3:] for row in rows_of(feed)] == [
         ("c", None, '{"id":1,"price":12345678901234567.89}'),
@@ -209,6 +241,26 @@ def test_debezium_events_become_raw_changes(spark):
     ]
 
 
+def test_equal_offsets_in_two_topics_get_different_positions(spark):
+    messages = broker(spark, {}, '{"op":"c"}', '{"op":"u"}').readStream.load()
+    both = messages.union(messages.withColumn("topic", F.lit("s.shop.u")))
+    feed = rows_of(changes_from_debezium(both, ["s.shop.t", "s.shop.u"]).select("seq", "op"))
+    assert len({seq for seq, _ in feed}) == 4 and [op for _, op in feed] == list("ccuu")
+
+
+def test_a_raw_log_goes_through_kafka_as_the_line_itself(spark, monkeypatch):
+    lines = spark.sql("SELECT 7L AS seq, TIMESTAMP '2024-01-01 00:00:00.000001' AS received_at, ' {cut' AS log_line")
+    session = broker(spark, {}, "")
+
+    def send(_topics, records, _batch) -> None:
+        session.readStream.load.return_value = records
+
+    monkeypatch.setattr(KafkaTopics, "publish", send)
+    KafkaTopics(session).publish_raw_logs(lines, "batch")
+    assert session.readStream.load().first().value == " {cut"
+    assert rows_of(KafkaTopics(session).stream_raw_logs()) == rows_of(lines)
+
+
 def test_a_replay_follows_seq_even_where_arrival_times_do_not(spark, shop, folder):
     seconds = {9: 9, 1: 1, 2: 8, 3: 3, 4: 2, 8: 7, 7: 6, 6: 5, 5: 4}
     shop.add("page_log", *(page("a", 0, seq=seq, received_at=at(second)) for seq, second in seconds.items()))

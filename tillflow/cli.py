@@ -22,17 +22,19 @@ from tillflow.plans import (
     merchandising,
     monitors,
     orders,
+    raw_layer,
     reports,
     summaries,
     traffic,
 )
 from tillflow.session import build_session
-from tillflow.sources.exports import append_jdbc
+from tillflow.sources.exports import JdbcTable
 from tillflow.streaming.runtime import CATCH_UP, DRAIN, FOREVER, RunOptions
 
 _MODULES = [
     logs,
     changes,
+    raw_layer,
     dimensions,
     traffic,
     orders,
@@ -43,7 +45,6 @@ _MODULES = [
     merchandising,
     audience,
 ]
-_JDBC_CONNECTIONS = 8
 _UNITS = {"ms": "milliseconds", "s": "seconds", "m": "minutes", "h": "hours", "d": "days"}
 
 
@@ -93,7 +94,7 @@ def build_parser() -> argparse.ArgumentParser:
         result = command.add_mutually_exclusive_group()
         result.add_argument("--show", type=int, default=20, metavar="ROWS", help="rows of the result to print")
         result.add_argument("--save", metavar="FOLDER", help="new folder to write the result to, as Parquet")
-        result.add_argument("--serve", nargs=2, metavar=("JDBC_URL", "TABLE"), help="table to append the result to")
+        result.add_argument("--serve", nargs=2, metavar=("JDBC_URL", "TABLE"), help="table to add the new rows to")
     return parser
 
 
@@ -117,7 +118,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     if arguments.save:
         result.write.parquet(arguments.save)
     elif arguments.serve:
-        append_jdbc(result, *arguments.serve, connections=_JDBC_CONNECTIONS)
+        JdbcTable(spark, *arguments.serve, result.schema).create().append_missing(result)
     elif arguments.show:
         result.show(arguments.show, truncate=40)
     release_scratch(spark)

@@ -33,16 +33,9 @@ class Folder:
     def exists(self) -> bool:
         return self._file_system.exists(self._hadoop_path)
 
-    def is_local(self) -> bool:
-        return self._file_system.getUri().getScheme() == "file"
-
     def is_file(self) -> bool:
         return self._file_system.isFile(self._hadoop_path)
 
-    def size(self) -> int:
-        """The bytes of all files at or under this path."""
-        return self._file_system.getContentSummary(self._hadoop_path).getLength()
-
     def create(self) -> "Folder":
         self._file_system.mkdirs(self._hadoop_path)
         return self
@@ -54,6 +47,11 @@ class Folder:
         names = (status.getPath().getName() for status in self._file_system.listStatus(self._hadoop_path))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def read_text(self) -> str:
+        """The small file at this path."""
+        with closing(self._file_system.open(self._hadoop_path)) as stream:
+            return bytes(stream.readAllBytes()).decode()
+
     def write_text(self, text: str) -> None:
         """Publish a small file at this path, unless there is one."""
 

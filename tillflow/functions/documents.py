@@ -14,6 +14,14 @@ from tillflow.functions.numbers import parse_as
 
 ANY_FIELDS = "map<string,variant>"
 
+# A string, a bare word with any colon that follows it, or any other character.
+_JSON_TOKEN = r"""(?s)"(?:[^"\\]++|\\.)*+"|[^"\s,:\[\]{}]++(?:\s*+:)?|."""
+_NUMBER = r"\A(-?)(0|[1-9][0-9]*)(?:\.([0-9]+))?(?:[eE]([-+]?[0-9]+))?\z"
+# VARIANT holds this many digits exactly, and only if they are written without an exponent.
+_EXACT_DIGITS = 38
+_MAY_BE_INEXACT = rf"[0-9](?:[eE][-+]?[0-9]|[0-9.]{{{_EXACT_DIGITS}}})"
+_LARGEST_EXPONENT = 9999
+
 
 def text_fields(names: Iterable[str]) -> str:
     """The shape of an object of which the fields ``names`` are wanted, as text."""
@@ -50,10 +58,37 @@ def typed_fields(document: Column, fields: Iterable[StructField]) -> list[Column
     return [parse_as(document[field.name], field.dataType).alias(field.name) for field in fields]
 
 
+def with_exact_numbers(text: Column) -> Column:
+    """JSON ``text`` in which no number would be parsed as a double, and that is valid only if ``text`` is.
+
+    Exponents are written out in plain digits, and a number that is too long to be held exactly is put in quotes.
+    """
+
+    def exact(token: Column) -> Column:
+        sign, whole, fraction, exponent = (F.regexp_extract(token, _NUMBER, group) for group in (1, 2, 3, 4))
+        shift = F.when(exponent == "", 0).otherwise(exponent.try_cast("int"))
+        point = F.length(whole) + shift
+        digits = F.concat(F.repeat(F.lit("0"), 1 - point), whole, fraction, F.repeat(F.lit("0"), shift))
+        pointed = F.overlay(digits, F.lit("."), F.greatest(point, F.lit(1)) + 1, 0)
+        plain = F.concat(sign, F.regexp_replace(pointed, r"\A0+(?=[0-9])|\.0*\z|(?<=[1-9])0+\z", ""))
+        written = F.when(shift.between(-_LARGEST_EXPONENT, _LARGEST_EXPONENT), plain).otherwise(token)
+        too_long = rf"\A(?=.*[eE]|-?(?:0\.)?+(?:\.?[0-9]){{{_EXACT_DIGITS + 1}}})(.+)"
+        return F.when(token.rlike(_NUMBER), F.regexp_replace(written, too_long, '"$1"')).otherwise(token)
+
+    tokens = F.regexp_extract_all(text, F.lit(_JSON_TOKEN), 0)
+    return F.when(text.rlike(_MAY_BE_INEXACT), F.array_join(F.transform(tokens, exact), "")).otherwise(text)
+
+
 def plain_text(value: Column) -> Column:
-    """A VARIANT as text: strings unquoted, numbers in plain digits without trailing fraction zeros."""
-    expanded = value.try_cast("decimal(38,18)").cast("variant")
-    return F.coalesce(F.when(F.schema_of_variant(value) == "DOUBLE", expanded), value).cast("string")
+    """A VARIANT as text: strings unquoted, exact numbers in plain digits without trailing fraction zeros."""
+    return value.cast("string")
+
+
+def spelled_text(value: Column) -> Column:
+    """A VARIANT as text in which a whole number keeps its fraction, so that 1.0 and "1.0" read alike."""
+    text = value.cast("string")
+    has_lost_fraction = F.schema_of_variant(value).startswith("D") & ~text.contains(".")
+    return F.when(has_lost_fraction, F.concat(text, F.lit(".0"))).otherwise(text)
 
 
 def json_record(*columns: Column | str) -> Column:

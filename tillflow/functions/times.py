@@ -6,6 +6,9 @@ from datetime import date, datetime, time, timedelta
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+# A run that stores nothing takes this day for today, so that repeating it gives the same rows.
+TRIAL_DAY = date(2024, 1, 1)
+
 _DATE_PATTERN = r"(?!0000)\d{4}-\d\d-\d\d"
 # The first and the last millisecond of the years 1 to 9999.
 _FIRST_MILLIS = -62_135_596_800_000

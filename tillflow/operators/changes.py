@@ -10,7 +10,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillflow.folders import materialized
-from tillflow.functions.documents import ANY_FIELDS, json_record, once, parse_object, text_fields, typed_fields
+from tillflow.functions.documents import (
+    ANY_FIELDS,
+    json_record,
+    once,
+    parse_object,
+    text_fields,
+    typed_fields,
+    with_exact_numbers,
+)
 from tillflow.functions.numbers import money_sum, parse_as, parse_integer
 from tillflow.operators.sequences import Sequences
 from tillflow.schemas import CHANGE, DB_CHANGES, MONEY, database_columns
@@ -50,11 +58,19 @@ def check_for_routing(feed: DataFrame) -> DataFrame:
     return check_changes(feed, ANY_FIELDS, _ID_ONLY).withColumns(texts)
 
 
+def captured_for_routing(records: DataFrame) -> DataFrame:
+    """Records of the change topic in the shape that ``check_for_routing`` gives. A snapshot precedes every change."""
+    seq = F.when(F.col("snapshot"), BEFORE_THE_FEED).otherwise(F.col("seq"))
+    absent = dict.fromkeys(["topic", "op", "reason", "before_json", "after_json"], F.lit(None).cast("string"))
+    return with_images(records.withColumn("seq", seq), ANY_FIELDS, _ID_ONLY).withColumns(absent)
+
+
 def with_images(changes: DataFrame, shape: str, before_shape: str | None = None) -> DataFrame:
     """Add ``before`` and ``after``: the images parsed as ``shape``, or null where they are no JSON object."""
+    after = with_exact_numbers(F.col("after_json")) if shape == ANY_FIELDS else F.col("after_json")
     images = F.struct(
         parse_object(F.col("before_json"), before_shape or shape).alias("before"),
-        parse_object(F.col("after_json"), shape).alias("after"),
+        parse_object(after, shape).alias("after"),
     )
     return changes.select("*", once(images).alias("_images")).select(*changes.columns, "_images.*")
 

@@ -10,6 +10,7 @@ from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tillflow.folders import materialized
 from tillflow.functions.numbers import parse_as, parse_integer
@@ -17,9 +18,6 @@ from tillflow.functions.times import parse_date
 from tillflow.operators.changes import BEFORE_THE_FEED, without_deletes
 from tillflow.operators.sequences import Sequences
 
-# Ages are reckoned to a stated day, not the wall clock, so that a rebuild gives the same rows.
-DEFAULT_AGE_DATE = date(2024, 1, 1)
-
 # The name of each lookup, by the fact column that holds its key. Three are reached through the SKU.
 SKU_LINKS = {"spu_id": "spu", "tm_id": "trademark", "category3_id": "category3"}
 LOOKUPS = {"user_id": "user", "province_id": "province", "sku_id": "sku", **SKU_LINKS}
@@ -56,14 +54,19 @@ def failed_lookups() -> Column:
     return F.concat_ws(",", *(F.when(F.isnull(f"found_{key}"), name) for key, name in LOOKUPS.items()))
 
 
-def with_user(facts: DataFrame, dimensions: Dimensions, age_date: date, on_missing: str = "drop") -> DataFrame:
-    """Add the buyer's gender, birthday and age, in whole periods of 365 days."""
+def age_on(day: Column, birthday: Column) -> Column:
+    """An age in whole periods of 365 days."""
+    return (F.datediff(day, birthday) / 365).cast("int")
+
+
+def with_user(facts: DataFrame, dimensions: Dimensions, age_date: date | None, on_missing: str = "drop") -> DataFrame:
+    """Add the buyer's gender, birthday and age on ``age_date``, or today if that is None."""
     birthday = parse_date(F.col("birthday"))
     users = dimensions.users.select(
         "id",
         F.col("gender").alias("user_gender"),
         birthday.alias("user_birthday"),
-        (F.datediff(F.lit(age_date), birthday) / 365).cast("int").alias("user_age"),
+        age_on(F.lit(age_date) if age_date else F.current_date(), birthday).alias("user_age"),
     )
     return lookup(facts, users, "user_id", on_missing)
 
@@ -91,16 +94,22 @@ def with_product(facts: DataFrame, dimensions: Dimensions, on_missing: str = "dr
     return lookup(facts, dimensions.categories.withColumnRenamed("name", "category3_name"), "category3_id", on_missing)
 
 
-def overlaid(stored: DataFrame, cells: DataFrame) -> DataFrame:
-    """A typed dimension with the newest of a dimension table's text ``cells`` laid over it, new rows included."""
-    fields = [field for field in stored.schema if field.name != "id"]
+def typed_cells(cells: DataFrame, schema: StructType, *carried: str) -> DataFrame:
+    """Each text cell as a row of ``schema`` in which only the id and the cell's own column are filled."""
     values = (
         F.when(F.col("column_name") == field.name, parse_as(F.col("cell"), field.dataType)).alias(field.name)
-        for field in fields
+        for field in schema
+        if field.name != "id"
     )
-    written = cells.select(parse_integer(F.col("row_key")).alias("id"), *values, "seq").where(F.isnotnull("id"))
-    versions = stored.withColumn("seq", F.lit(BEFORE_THE_FEED)).unionByName(written)
-    newest = (F.max_by(field.name, F.when(F.isnotnull(field.name), F.col("seq"))).alias(field.name) for field in fields)
+    return cells.select(parse_integer(F.col("row_key")).alias("id"), *values, *carried).where(F.isnotnull("id"))
+
+
+def overlaid(stored: DataFrame, cells: DataFrame) -> DataFrame:
+    """The typed rows that a dimension table's text ``cells`` touch or create, with the newest cells laid over them."""
+    written = typed_cells(cells, stored.schema, "seq")
+    versions = stored.join(written, "id", "semi").withColumn("seq", F.lit(BEFORE_THE_FEED)).unionByName(written)
+    names = [name for name in stored.columns if name != "id"]
+    newest = (F.max_by(name, F.when(F.isnotnull(name), F.col("seq"))).alias(name) for name in names)
     return versions.groupBy("id").agg(*newest)
 
 

@@ -11,6 +11,8 @@ from tillflow.operators.windows import clock_name
 
 # A time bucket is this many ranges wide, so one right row in eight is needed in a second bucket.
 _RANGES_PER_BUCKET = 8
+# In a full join: which copy of a right row this is, and how many there are.
+_COPY, _COPIES = "_copy", "_copies"
 
 
 def splittable(per_key: DataFrame) -> DataFrame:
@@ -49,9 +51,6 @@ def interval_join(
         raise ValueError("The lower bound must not exceed the upper one, and salts must be positive")
     if how == "right":
         return interval_join(right, left, keys, (right_time, left_time), (-upper, -lower), "left", salts)
-    if how == "full":
-        right_only = interval_join(left, right, keys, times, bounds, "right", salts).where(F.isnull(left_time))
-        return interval_join(left, right, keys, times, bounds, "left", salts).unionByName(right_only)
 
     width = _RANGES_PER_BUCKET * max(millis(upper - lower), 1)
 
@@ -59,7 +58,9 @@ def interval_join(
         return F.floor(F.unix_millis(time) / width)
 
     reach = F.sequence(bucket(F.col(right_time) - upper), bucket(F.col(right_time) - lower))
-    keys = [*keys, "_bucket"]
+    if how == "full":
+        right = right.withColumn(_COPIES, F.size(reach) * salts)
+    shared, keys = keys, [*keys, "_bucket"]
     left = left.withColumn("_bucket", bucket(F.col(left_time)))
     right = right.withColumn("_bucket", F.explode(reach))
     left_clock, right_clock = clock_name(left_time), clock_name(right_time)
@@ -78,4 +79,23 @@ def interval_join(
         earliest, latest = F.col(left_clock) + min(lower, timedelta(0)), F.col(left_clock) + max(upper, timedelta(0))
         matches &= F.col(right_clock).between(earliest, latest)
     joined = left.join(right.withColumnsRenamed(right_keys), matches, how)
-    return joined.drop(*right_keys.values(), "_bucket", "_salt", left_clock, right_clock)
+    if how == "full":
+        copy = F.struct(*(right_keys[key] for key in keys if key not in shared))
+        joined = joined.withColumns({key: F.coalesce(key, right_keys[key]) for key in shared} | {_COPY: copy})
+    joined = joined.drop(*right_keys.values(), "_bucket", "_salt", left_clock, right_clock)
+    return joined if joined.isStreaming else settled(joined, left_time)
+
+
+def settled(joined: DataFrame, left_time: str) -> DataFrame:
+    """Finish a full ``interval_join``; a stream must do so for each batch. Other kinds of join pass unchanged.
+
+    A right row is unmatched only if all its copies are. They share their time, so they expire in the same batch.
+    """
+    if _COPY not in joined.columns:
+        return joined
+    columns = [name for name in joined.columns if name not in (_COPY, _COPIES)]
+    per_copy = joined.where(F.isnull(left_time) & F.isnotnull(_COPIES)).groupBy(*columns, _COPIES, _COPY).count()
+    per_row = per_copy.groupBy(*columns, _COPIES).agg(F.count("*").alias("_alone"), F.max("count").alias("_repeats"))
+    unmatched = per_row.where(F.col("_alone") == F.col(_COPIES))
+    unmatched = unmatched.withColumn("_repeat", F.explode(F.sequence(F.lit(1), "_repeats")))
+    return joined.where(F.isnotnull(left_time) | F.isnull(_COPIES)).select(*columns).union(unmatched.select(*columns))

@@ -1,13 +1,31 @@
 """How late the feeds are, which is what the tolerances of the live jobs have to be chosen by."""
 
-from pyspark.sql import DataFrame
+from datetime import timedelta
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillflow.functions.times import millis
+from tillflow.functions.times import is_readable_millis, millis
+from tillflow.operators.orders import created_at
+from tillflow.operators.routing import FACT_TABLES
 from tillflow.operators.sequences import Sequences
 from tillflow.operators.traffic import LIVE_TOLERANCE, LIVE_VISITOR_TOLERANCE, timed_pages
 from tillflow.operators.windows import SUMMARY_WINDOW
 
+# The tables whose rows carry a time of their own beside that of their arrival.
+TIMED_TABLES = ["page_log", *FACT_TABLES]
+
+
+def own_time(table: str) -> Column:
+    """The time that a row of one of the ``TIMED_TABLES`` is stamped with, if that is readable."""
+    ts = F.col("ts")
+    return F.when(is_readable_millis(ts), F.timestamp_millis(ts)) if table == "page_log" else created_at()
+
+
+def is_from_the_future(table: str, limit: timedelta) -> Column:
+    """Whether a row is stamped over ``limit`` after its arrival. Unlike the wall clock, that never changes."""
+    return F.coalesce(own_time(table) > F.col("received_at") + limit, F.lit(False))
+
 
 def late_pages(pages: DataFrame) -> DataFrame:
     """The pages whose window a live job may already have closed when they arrive.

@@ -3,23 +3,26 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillflow.functions.documents import ANY_FIELDS, once, parse_object, text_fields, typed_fields
+from tillflow.functions.documents import ANY_FIELDS, once, parse_object, spelled_text, text_fields, typed_fields
 from tillflow.functions.numbers import parse_integer
 from tillflow.schemas import APP_LOG, DISPLAYS, PAGE_LOG
 
 _COMMON_FIELDS = ["mid", "uid", "vc", "ch", "ar", "is_new"]
 _PAGE_FIELDS = ["page_id", "last_page_id", "item", "item_type", "during_time"]
 _LOG_SHAPE = (
-    f"struct<common:{text_fields(_COMMON_FIELDS)}, page:{text_fields(_PAGE_FIELDS)},"
-    f" displays:{DISPLAYS.simpleString()}, start:string, ts:string>"
+    "struct<common:struct<mid:string, uid:string, vc:string, ch:string, ar:string, is_new:variant>,"
+    f" page:{text_fields(_PAGE_FIELDS)}, displays:{DISPLAYS.simpleString()}, start:string, ts:variant>"
 )
 
 
 def check_logs(lines: DataFrame) -> DataFrame:
-    """Parse each line into the page columns, its ``log_kind`` and the ``reason`` why it is dirty, if it is."""
-    parsed = lines.select(*APP_LOG.names, once(parse_object(F.col("log_line"), _LOG_SHAPE)).alias("log"))
-    log = F.col("log")
-    ts = parse_integer(log["ts"])
+    """Parse each line into the page columns, its ``log_kind`` and the ``reason`` why it is dirty, if it is.
+
+    ``sent`` is the whole parsed log. A number with a fraction or an exponent is no integer, bare or quoted.
+    """
+    parsed = lines.select(*APP_LOG.names, once(parse_object(F.col("log_line"), "variant")).alias("sent"))
+    parsed, log = parsed.withColumn("log", once(F.col("sent").try_cast(_LOG_SHAPE))), F.col("log")
+    ts = parse_integer(spelled_text(log["ts"]))
     reason = (
         F.when(log.isNull(), "not_json")
         .when(log["common"]["mid"].isNull(), "no_device")
@@ -30,10 +33,12 @@ def check_logs(lines: DataFrame) -> DataFrame:
         *APP_LOG.names,
         reason.alias("reason"),
         F.when(log["start"].isNull(), "page").otherwise("start").alias("log_kind"),
-        *typed_fields(log["common"], (PAGE_LOG[name] for name in _COMMON_FIELDS)),
+        *typed_fields(log["common"], (PAGE_LOG[name] for name in _COMMON_FIELDS if name != "is_new")),
+        spelled_text(log["common"]["is_new"]).alias("is_new"),
         *typed_fields(log["page"], (PAGE_LOG[name] for name in _PAGE_FIELDS)),
         log["displays"].alias("displays"),
         ts.alias("ts"),
+        "sent",
     )
 
 
@@ -47,11 +52,16 @@ def dirty_logs(checked: DataFrame) -> DataFrame:
     return checked.where(F.isnotnull("reason")).select(*APP_LOG.names, "reason")
 
 
-def for_storage(checked: DataFrame) -> DataFrame:
+def without_clean_text(checked: DataFrame) -> DataFrame:
     """Checked logs in which only the dirty ones keep their text, which is most of a row's size."""
     return checked.withColumn("log_line", F.when(F.isnotnull("reason"), F.col("log_line")))
 
 
+def for_storage(checked: DataFrame) -> DataFrame:
+    """Checked logs as typed columns, or as text if they are dirty."""
+    return without_clean_text(checked).drop("sent")
+
+
 def possible_claims(lines: DataFrame) -> DataFrame:
     """The raw lines that can hold a claim to be new, plainly or behind escapes. Saves parsing the others."""
     return lines.where(F.col("log_line").rlike(r'"is_new"\s*:\s*"?1') | F.col("log_line").contains(r"\u00"))
@@ -89,7 +99,7 @@ def page_logs(repaired: DataFrame) -> DataFrame:
 
 def display_logs(pages: DataFrame) -> DataFrame:
     """One row per thing that a page showed, with its position from 1 and the page's device and time."""
-    context = ["seq", "mid", "ts", "is_new", "page_id"]
+    context = ["seq", "received_at", "mid", "ts", "is_new", "page_id"]
     shown = pages.select(*context, F.posexplode("displays").alias("index", "display"))
     return shown.select(*context, (F.col("index") + 1).alias("pos"), "display.item", "display.item_type")
 
@@ -102,7 +112,7 @@ def _whole_record() -> Column:
         flag = F.create_map(F.lit("is_new"), F.col("is_new").cast("variant"))
         return F.to_variant_object(F.map_concat(others, flag))
 
-    sent = F.try_parse_json("log_line")
+    sent = F.col("sent")
     fields = F.transform_values(
         sent.cast(ANY_FIELDS), lambda name, value: F.when(name == "common", with_flag(value)).otherwise(value)
     )

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tillflow.functions.documents import once
 from tillflow.functions.numbers import money_sum
 from tillflow.functions.times import day_span, parse_time
-from tillflow.operators.dimensions import DEFAULT_AGE_DATE, Dimensions, with_product, with_province, with_user
+from tillflow.operators.dimensions import Dimensions, with_product, with_province, with_user
 from tillflow.operators.joins import interval_join
 from tillflow.operators.windows import SUMMARY_WINDOW, earliest_event, in_windows, per_window
 from tillflow.schemas import MONEY, ORDER_WIDE, PAYMENT_WIDE, PROVINCE_ATTRIBUTES, PROVINCE_STATS, UNPAID_ORDER
@@ -80,7 +80,7 @@ def order_lines(
 
 
 def with_dimensions(
-    lines: DataFrame, dimensions: Dimensions, age_date: date = DEFAULT_AGE_DATE, on_missing: str = "drop"
+    lines: DataFrame, dimensions: Dimensions, age_date: date | None = None, on_missing: str = "drop"
 ) -> DataFrame:
     """Add the attributes of all six dimensions to order lines."""
     lines = with_user(lines, dimensions, age_date, on_missing)
@@ -88,19 +88,25 @@ def with_dimensions(
     return with_product(lines, dimensions, on_missing)
 
 
-def order_wide(lines: DataFrame, dimensions: Dimensions, age_date: date = DEFAULT_AGE_DATE) -> DataFrame:
-    """The wide order fact: joined lines whose dimensions all exist. Freight is not split among lines."""
+def order_wide(lines: DataFrame, dimensions: Dimensions, age_date: date | None = None) -> DataFrame:
+    """The wide order fact: joined lines whose dimensions all exist."""
+    return as_wide_orders(with_dimensions(lines, dimensions, age_date))
+
+
+def as_wide_orders(enriched: DataFrame) -> DataFrame:
+    """Lines that have their dimensions, in the columns of the wide order fact. Freight is not split among lines."""
     derived = _date_and_hour(F.col("order_time")) | {"split_feight_fee": F.lit(None).cast(MONEY)}
-    return with_dimensions(lines, dimensions, age_date).withColumns(derived).select(*ORDER_WIDE.names)
+    return enriched.withColumns(derived).select(*ORDER_WIDE.names)
 
 
 def payment_wide(payments: DataFrame, wide_orders: DataFrame, salts: int = 1) -> DataFrame:
     """One row per timed payment and line of the order that it paid in time.
 
-    ``wide_orders`` needs ``order_time``. The payer and the amount paid replace the order's own.
+    ``wide_orders`` needs only ``order_id`` and ``order_time``. The payer and the amount paid replace the order's own.
     """
     lines = wide_orders.drop("user_id", "total_amount").withColumnRenamed("create_time", "order_create_time")
-    return _join_payments(lines, payments, "inner", salts).select(*PAYMENT_WIDE.names, "payment_time")
+    paid = _join_payments(lines, payments, "inner", salts)
+    return paid.select(*(name for name in PAYMENT_WIDE.names if name in paid.columns), "payment_time")
 
 
 def unpaid_orders(orders: DataFrame, payments: DataFrame, salts: int = 1) -> DataFrame:

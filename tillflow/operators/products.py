@@ -30,10 +30,14 @@ def product_clicks(pages: DataFrame) -> DataFrame:
 
 def page_events(pages: DataFrame) -> DataFrame:
     """A 'click' for each product page and a 'display' for each SKU that any page showed."""
-    clicks = product_clicks(pages).withColumn("activity", F.lit("click"))
-    shown = _about_a_sku(timed_pages(pages).select("event_time", F.inline("displays")))
-    events = clicks, shown.withColumn("activity", F.lit("display"))
-    return union_all(rows.select("activity", "sku_id", "event_time") for rows in events)
+
+    def event(activity: str, item: Column, item_type: Column) -> Column:
+        return F.struct(F.lit(activity).alias("activity"), item.alias("item"), item_type.alias("item_type"))
+
+    clicked = event("click", F.col("item"), F.when(F.col("page_id") == PRODUCT_PAGE, F.col("item_type")))
+    shown = F.transform("displays", lambda display: event("display", display["item"], display["item_type"]))
+    events = timed_pages(pages).select("event_time", F.inline(F.array_append(F.coalesce(shown, F.array()), clicked)))
+    return _about_a_sku(events).select("activity", "sku_id", "event_time")
 
 
 def action_events(sku_actions: DataFrame) -> DataFrame:

@@ -37,9 +37,14 @@ def match_current_rules(changes: DataFrame, rule_changes: DataFrame) -> DataFram
     """Give each insert and update the current rule for its table and type.
 
     ``changes`` come from ``check_for_routing``. The result has the rule's sink, the ``kept``
-    fields of the after image, and a ``reason`` if the change goes nowhere.
+    fields of the after image, and a ``reason`` if the change goes nowhere. A table has one ``sink_pk``: that
+    of its oldest rule that keeps its own key, or none.
     """
-    return _match(changes, current_rules(rule_changes), F.lit(True))
+    own_key = F.coalesce(F.nullif("sink_pk", F.lit("")), F.lit("id"))
+    lists_own_key = F.array_contains(F.split("sink_columns", ","), own_key)
+    of_table = Window.partitionBy("sink_type", "sink_table")
+    table_key = F.min_by(own_key, F.when(lists_own_key, F.col("seq"))).over(of_table)
+    return _match(changes, current_rules(rule_changes).withColumn("sink_pk", table_key), F.lit(True))
 
 
 def match_rules_in_force(changes: DataFrame, rule_changes: DataFrame) -> DataFrame:
@@ -74,7 +79,7 @@ def fact_table(name: str, read_topic: Callable[[str], DataFrame]) -> DataFrame:
 
 def unrouted_changes(matched: DataFrame) -> DataFrame:
     """The changes that go nowhere, with the reason 'no_rule' or 'bad_sink'."""
-    return matched.where(F.isnotnull("reason")).select("seq", "table_name", "change_type", "reason")
+    return matched.where(F.isnotnull("reason")).select("seq", "received_at", "table_name", "change_type", "reason")
 
 
 def field_list(fields: Column | str) -> Column:
@@ -91,9 +96,8 @@ def dimension_definitions(rule_changes: DataFrame) -> DataFrame:
 def dimension_cells(matched: DataFrame) -> DataFrame:
     """One row per field that a change writes to a dimension. Changes that lack their key write nothing."""
     changes = matched.where(F.isnull("reason") & (F.col("sink_type") == DIMENSION_SINK))
-    key_field = F.coalesce(F.nullif("sink_pk", F.lit("")), F.lit("id"))
-    keyed = changes.withColumn("row_key", plain_text(F.col("kept")[key_field])).where(F.isnotnull("row_key"))
-    cells = keyed.select("sink_table", "row_key", "seq", F.explode("kept").alias("column_name", "cell"))
+    keyed = changes.withColumn("row_key", plain_text(F.col("kept")[F.col("sink_pk")])).where(F.isnotnull("row_key"))
+    cells = keyed.select("sink_table", "row_key", "seq", "received_at", F.explode("kept").alias("column_name", "cell"))
     return cells.withColumn("cell", plain_text(F.col("cell")))
 
 

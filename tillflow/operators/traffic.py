@@ -20,7 +20,8 @@ BOUNCE_TIMEOUT = timedelta(seconds=10)
 # How far out of order events may arrive at the live jobs. The visitor summary also allows for the
 # time that a bounce takes to be decided.
 LIVE_TOLERANCE = timedelta(seconds=2)
-LIVE_VISITOR_TOLERANCE = timedelta(seconds=14)
+BOUNCE_DELAY = BOUNCE_TIMEOUT + timedelta(seconds=2)
+LIVE_VISITOR_TOLERANCE = LIVE_TOLERANCE + BOUNCE_DELAY
 
 # Daily unique devices, page views, sessions, bounces and milliseconds spent.
 VISITOR_MEASURES = ["uv_ct", "pv_ct", "sv_ct", "uj_ct", "dur_sum"]
@@ -58,13 +59,7 @@ def entry_outcomes(
     That is 'timeout' if no page follows in under ``timeout``, 'reentry' if the one that does is an
     entry too, and otherwise 'stayed'.
     """
-    pages = timed_pages(pages).drop("event_time")
-    sequences = sequences or device_sequences(pages)
-    entries = sequences.with_next(pages, next_ts=F.col("ts"), next_is_entry=is_entry()).where(is_entry())
-    gap = F.col("next_ts") - F.col("ts")
-    in_time = F.when(F.col("next_is_entry"), "reentry").otherwise("stayed")
-    outcome = F.when(gap < millis(timeout), in_time).otherwise("timeout")
-    return entries.withColumns({"gap_ms": gap, "outcome": outcome}).drop("next_ts", "next_is_entry")
+    return _page_outcomes(pages, timeout, sequences).where(is_entry())
 
 
 def bounces(outcomes: DataFrame) -> DataFrame:
@@ -75,15 +70,7 @@ def bounces(outcomes: DataFrame) -> DataFrame:
 
 def visitor_measures(pages: DataFrame, visits: DataFrame, bounced: DataFrame) -> list[DataFrame]:
     """What each page, each daily visit and each bounce adds to the visitor summary."""
-
-    def adding(rows: DataFrame, **measures: Column) -> DataFrame:
-        return timed_pages(rows).withColumns(measures).select("event_time", *SEGMENT.names, *measures)
-
-    return [
-        adding(pages, pv_ct=F.lit(1), sv_ct=is_entry().cast("int"), dur_sum=F.col("during_time")),
-        adding(visits, uv_ct=F.lit(1)),
-        adding(bounced, uj_ct=F.lit(1)),
-    ]
+    return [_adding(pages, **_page_measures()), _adding(visits, uv_ct=F.lit(1)), _adding(bounced, uj_ct=F.lit(1))]
 
 
 def visitor_stats(measures: DataFrame, size: timedelta = SUMMARY_WINDOW) -> DataFrame:
@@ -94,6 +81,24 @@ def visitor_stats(measures: DataFrame, size: timedelta = SUMMARY_WINDOW) -> Data
 
 
 def visitor_stats_of_pages(pages: DataFrame) -> DataFrame:
-    """The visitor summary of stored pages."""
-    measures = visitor_measures(pages, daily_first_visits(pages), bounces(entry_outcomes(pages)))
-    return visitor_stats(union_all(measures))
+    """The visitor summary of stored pages. Views, sessions and bounces all come from one sorted pass."""
+    is_bounce = is_entry() & (F.col("outcome") != "stayed")
+    viewed = _adding(_page_outcomes(pages, BOUNCE_TIMEOUT, None), **_page_measures(), uj_ct=is_bounce.cast("int"))
+    return visitor_stats(union_all([viewed, _adding(daily_first_visits(pages), uv_ct=F.lit(1))]))
+
+
+def _page_outcomes(pages: DataFrame, timeout: timedelta, sequences: Sequences | None) -> DataFrame:
+    pages = timed_pages(pages).drop("event_time")
+    followed = (sequences or device_sequences(pages)).with_next(pages, next_ts=F.col("ts"), next_is_entry=is_entry())
+    gap = F.col("next_ts") - F.col("ts")
+    in_time = F.when(F.col("next_is_entry"), "reentry").otherwise("stayed")
+    outcome = F.when(gap < millis(timeout), in_time).otherwise("timeout")
+    return followed.withColumns({"gap_ms": gap, "outcome": outcome}).drop("next_ts", "next_is_entry")
+
+
+def _page_measures() -> dict[str, Column]:
+    return {"pv_ct": F.lit(1), "sv_ct": is_entry().cast("int"), "dur_sum": F.col("during_time")}
+
+
+def _adding(rows: DataFrame, **measures: Column) -> DataFrame:
+    return timed_pages(rows).withColumns(measures).select("event_time", *SEGMENT.names, *measures)

@@ -1,6 +1,7 @@
 """Rebuilding warehouse tables in batch. Whole days are replaced, so running a job again never doubles rows.
 
-They write the same tables as the live jobs, and so put right what those had to drop as late.
+They write the same tables as the live jobs, and so put right what those had to drop as late. Name the ``days``
+unless the input is the whole history: otherwise one straggler in it would replace its whole day.
 """
 
 from collections.abc import Sequence
@@ -9,10 +10,9 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillflow.functions.times import day_of, millis
-from tillflow.operators import traffic
+from tillflow.functions.times import day_of, millis, resolve_day
+from tillflow.operators import orders, traffic
 from tillflow.operators.changes import SHOP_DATABASE
-from tillflow.operators.dimensions import DEFAULT_AGE_DATE
 from tillflow.plans import datasets
 from tillflow.plans.raw_feeds import ShopFromFeeds
 from tillflow.schemas import ORDER_WIDE, PAYMENT_WIDE
@@ -21,21 +21,28 @@ from tillflow.sources.shop import Shop
 from tillflow.sources.warehouse import Warehouse
 
 
-def raw_logs_to_visitor_stats(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Rebuild the visitor summary from raw log lines, setting dirty ones aside, and return it."""
+def raw_logs_to_visitor_stats(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, days: Sequence[date] | None = None
+) -> DataFrame:
+    """Rebuild ``days``, or all days, of the visitor summary from raw log lines, setting dirty ones aside."""
     warehouse = Warehouse(spark, output_dir)
-    return _rebuilt(warehouse, "visitor", ShopFromFeeds(spark, data_dir, warehouse))
+    return _rebuilt(warehouse, "visitor", ShopFromFeeds(spark, data_dir, warehouse), days)
 
 
 def changes_to_province_stats(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, database: str = SHOP_DATABASE
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    days: Sequence[date] | None = None,
+    database: str = SHOP_DATABASE,
 ) -> DataFrame:
-    """Rebuild the province summary from the raw change feed, and return it.
+    """Rebuild ``days``, or all days, of the province summary from the raw change feed, and return it.
 
     On the way, malformed changes are set aside and the six dimensions are stored with their changes merged in.
     """
     warehouse = Warehouse(spark, output_dir)
-    return _rebuilt(warehouse, "province", ShopFromFeeds(spark, data_dir, warehouse, database))
+    return _rebuilt(warehouse, "province", ShopFromFeeds(spark, data_dir, warehouse, database), days)
 
 
 def rebuild_warehouse(
@@ -90,7 +97,7 @@ def backfill_wide_tables(
     output_dir: str | None = None,
     *,
     days: Sequence[date] | None = None,
-    age_date: date = DEFAULT_AGE_DATE,
+    age_date: date | None = None,
 ) -> DataFrame:
     """Rebuild ``days``, or all days, of the wide order and wide payment tables. Returns the payment table.
 
@@ -99,30 +106,41 @@ def backfill_wide_tables(
     shop, warehouse = Shop(spark, data_dir), Warehouse(spark, output_dir)
     order_table = warehouse.day_table("order_wide", ORDER_WIDE, F.to_date("create_date"))
     payment_table = warehouse.day_table("payment_wide", PAYMENT_WIDE, F.to_date("payment_time"))
-    with cached(datasets.wide_orders(shop, days, age_date)) as sold:
+    with cached(datasets.wide_orders(shop, days, age_date or warehouse.today)) as sold:
         order_table.replace(sold, days)
         payment_table.replace(datasets.wide_payments(shop, sold, days), days)
     return payment_table.read()
 
 
 def backfill_product_stats(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, days: Sequence[date] = (date(2024, 1, 1),)
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, days: Sequence[date] | None = None
 ) -> DataFrame:
-    """Rebuild ``days`` of the product summary from the stored pages and facts, and return the whole table.
+    """Rebuild ``days``, or today, of the product summary from the stored pages and facts, and return the whole table.
 
     If there is no summary yet, all days are stored first.
     """
     shop, warehouse = Shop(spark, data_dir), Warehouse(spark, output_dir)
     if warehouse.summary("product").is_empty():
         _rebuilt(warehouse, "product", shop)
-    return _rebuilt(warehouse, "product", shop, days)
+    return _rebuilt(warehouse, "product", shop, days or [warehouse.today or resolve_day(spark, 0)])
 
 
 def backfill_province_stats(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, days: Sequence[date] | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    days: Sequence[date] | None = None,
+    amount_scale: int = 2,
 ) -> DataFrame:
-    """Rebuild ``days``, or all days, of the province summary from the stored orders, and return the whole table."""
-    return _rebuilt(Warehouse(spark, output_dir), "province", Shop(spark, data_dir), days)
+    """Rebuild ``days``, or all days, of the province summary from the stored orders, and return the whole table.
+
+    Each line is first rounded to ``amount_scale`` places; 0 matches books that are kept in whole units.
+    """
+    table = Warehouse(spark, output_dir).summary("province")
+    sales = orders.timed_wide_orders(datasets.wide_orders(Shop(spark, data_dir), days))
+    table.replace(orders.province_stats(sales, amount_scale=amount_scale), days)
+    return table.read().drop("dt")
 
 
 def backfill_keyword_stats(

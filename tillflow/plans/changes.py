@@ -12,7 +12,7 @@ from tillflow.schemas import CHANGE, FLAG, INPUT_TABLES, ROUTED_CHANGE, schema_o
 from tillflow.sources import topics
 from tillflow.sources.shop import Shop
 from tillflow.sources.warehouse import Warehouse
-from tillflow.streaming.changes import publish_snapshot, start_capture, start_routing
+from tillflow.streaming.changes import fed_changes, publish_snapshot, start_capture, start_routing
 from tillflow.streaming.runtime import RunOptions, StreamRun, run_jobs
 
 
@@ -27,7 +27,8 @@ def capture_changes(
 ) -> DataFrame:
     """Turn the raw feed of one database, or of some of its tables, into one topic of uniform changes.
 
-    Malformed changes go to a quarantine topic and never stop the job. Returns the change topic.
+    Malformed changes go to a quarantine topic and never stop the job. A later run may name more tables, which
+    are then caught up. Returns the change topic.
     """
 
     def start(run: StreamRun) -> None:
@@ -82,7 +83,7 @@ def route_db_changes(
     """
 
     def start(run: StreamRun) -> None:
-        start_routing(run, run.feed("db_changes"), database)
+        start_routing(run, fed_changes(run), database)
 
     records = run_jobs(spark, data_dir, output_dir, options, start).topics.read_all(ROUTED_CHANGE)
     return records.where(F.isnotnull("sink_type")).select(
@@ -99,7 +100,8 @@ def route_db_changes(
 def unrouted_changes(spark: SparkSession, data_dir: str, *, database: str = SHOP_DATABASE) -> DataFrame:
     """The changes that the current rules send nowhere: for want of a rule, or because its sink is unusable."""
     shop = Shop(spark, data_dir)
-    return routing.unrouted_changes(routing.match_current_rules(_changes(shop, database), shop.table("route_rules")))
+    matched = routing.match_current_rules(_changes(shop, database), shop.table("route_rules"))
+    return routing.unrouted_changes(matched).drop("received_at")
 
 
 def route_with_changing_rules(spark: SparkSession, data_dir: str, *, database: str = SHOP_DATABASE) -> DataFrame:

@@ -23,7 +23,7 @@ FROM ({_CHECKED}) WHERE reason IS NULL AND database_name = 'shop'
 
 def _matched(rule_applies: str) -> str:
     return f"""
-SELECT c.*, r.seq AS rule_seq, sink_type, sink_table, coalesce(nullif(sink_pk, ''), 'id') AS key_field,
+SELECT c.*, r.seq AS rule_seq, sink_type, sink_table,
        list_sort([name for name in json_keys(image)
                   if list_contains(string_split(sink_columns, ','), name) AND (image->>name) IS NOT NULL]) AS kept,
        CASE WHEN r.op IS NULL OR r.op = 'd' THEN 'no_rule'

@@ -1,15 +1,15 @@
 """The wide facts and the summaries as computed in batch from a shop's stored tables."""
 
-from collections.abc import Collection
+from collections.abc import Collection, Mapping
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillflow.folders import materialized
 from tillflow.functions.numbers import money_sum
 from tillflow.functions.times import is_one_of, millis_on_days
 from tillflow.operators import orders, products, search, traffic
-from tillflow.operators.dimensions import DEFAULT_AGE_DATE
 from tillflow.operators.windows import union_all
 from tillflow.sources.shop import Shop
 from tillflow.sources.warehouse import Warehouse
@@ -27,7 +27,7 @@ def joined_lines(shop: Shop, days: Days = None) -> DataFrame:
     return orders.order_lines(orders.timed_orders(headers), orders.timed_details(details))
 
 
-def wide_orders(shop: Shop, days: Days = None, age_date: date = DEFAULT_AGE_DATE) -> DataFrame:
+def wide_orders(shop: Shop, days: Days = None, age_date: date | None = None) -> DataFrame:
     """The sold lines: those that found their header and all six dimensions."""
     return orders.order_wide(joined_lines(shop, days), shop.dimensions(), age_date)
 
@@ -41,8 +41,9 @@ def wide_payments(shop: Shop, sold: DataFrame, days: Days = None) -> DataFrame:
 
 
 def product_events(shop: Shop, days: Days = None) -> list[DataFrame]:
-    """The product events of the pages, the actions, the orders and the payments."""
-    sold = wide_orders(shop, days)
+    """The product events of the pages, the actions, the orders and the payments. Orders are joined only once."""
+    sold = wide_orders(shop, days).select("order_id", "sku_id", "sku_num", "split_total_amount", "create_time")
+    sold = materialized(sold, "sold-lines")
     return [
         products.page_events(_pages(shop, days)),
         products.action_events(orders.created_near(shop.table("sku_actions"), days, timedelta(0))),
@@ -87,13 +88,17 @@ SUMMARIES = {
 
 def overview(warehouse: Warehouse) -> DataFrame:
     """The rows of each stored summary per day, and the total of its headline measure."""
+    return headline_totals({name: warehouse.summary(name).create().read() for name in SUMMARIES}, "dt")
+
+
+def headline_totals(summaries: Mapping[str, DataFrame], *periods: str) -> DataFrame:
+    """The rows of each of ``summaries`` per period, and the total of its headline measure."""
     headlines = {"visitor": "pv_ct", "product": "order_amount", "province": "order_amount", "keyword": "ct"}
-    tables = {name: warehouse.summary(name).create().read() for name in headlines}
     measures = union_all(
-        rows.select(F.lit(name).alias("summary"), "dt", F.col(headlines[name]).alias("measure"))
-        for name, rows in tables.items()
+        rows.select(F.lit(name).alias("summary"), *periods, F.col(headlines[name]).alias("measure"))
+        for name, rows in summaries.items()
     )
-    return measures.groupBy("summary", "dt").agg(F.count("*").alias("row_ct"), money_sum("measure").alias("total"))
+    return measures.groupBy("summary", *periods).agg(F.count("*").alias("row_ct"), money_sum("measure").alias("total"))
 
 
 def _pages(shop: Shop, days: Days) -> DataFrame:

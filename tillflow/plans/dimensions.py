@@ -1,15 +1,16 @@
 """Dimension tables: keeping them current, keeping their history and exporting them."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
 
 from tillflow.operators import dimensions
 from tillflow.operators.changes import SHOP_DATABASE, table_changes
 from tillflow.schemas import LONG, SKU_INFO, schema_of
-from tillflow.sources.exports import read_json_export, write_json_export
+from tillflow.sources.exports import read_jdbc, read_json_export, write_json_export
 from tillflow.sources.shop import Shop
 from tillflow.sources.warehouse import Warehouse
-from tillflow.streaming.changes import mirrored_rows, start_dimension_upserts, start_mirroring
+from tillflow.streaming.changes import fed_changes, mirrored_rows, start_dimension_upserts, start_mirroring
 from tillflow.streaming.runtime import REPLAY, RunOptions, StreamRun, run_jobs
 
 
@@ -28,10 +29,9 @@ def upsert_dimensions(
     """
 
     def start(run: StreamRun) -> None:
-        start_dimension_upserts(run, run.feed("db_changes"), database)
+        start_dimension_upserts(run, fed_changes(run), database)
 
-    cells = run_jobs(spark, data_dir, output_dir, options, start, REPLAY).dimensions.cells.read()
-    return cells.withColumn("row_seq", F.max("seq").over(Window.partitionBy("sink_table", "row_key"))).drop("seq")
+    return run_jobs(spark, data_dir, output_dir, options, start, REPLAY).dimensions.all_cells()
 
 
 def merge_sku_dimension(
@@ -83,12 +83,18 @@ def export_sku_dimension(
     table: str = "sku_info",
     condition: str = "price > 0",
     naming: str = "camel",
+    jdbc_url: str | None = None,
+    key_range: Sequence[int] = (0, 10**7),
+    connections: int = 8,
 ) -> DataFrame:
     """Export a table's rows that meet a SQL ``condition`` as JSON lines: by default the SKUs that are no gifts.
 
-    Returns the export as read back, under the table's own column names.
+    With ``jdbc_url`` the table is scanned in that database, by ``connections`` that share ``key_range``. Returns the
+    export as read back, under the table's own column names.
     """
-    rows = Shop(spark, data_dir).table(table).where(condition)
+    shop = Shop(spark, data_dir)
+    source = read_jdbc(spark, jdbc_url, table, tuple(key_range), connections) if jdbc_url else shop.table(table)
+    rows = source.where(condition)
     exports = Warehouse(spark, output_dir).folder / "exports" / table
     path = exports.publish_version(lambda draft: write_json_export(rows, draft, naming))
     return read_json_export(spark, path, rows.schema, naming)

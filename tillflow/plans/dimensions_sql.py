@@ -12,14 +12,23 @@ SELECT seq, received_at, change_type, id, image->>'$.sku_name' AS sku_name, {mon
 FROM ({CHANGES}) WHERE table_name = 'sku_info' AND id IS NOT NULL
 """
 
+_TABLE_KEYS = """
+SELECT sink_table, coalesce(nullif(sink_pk, ''), 'id') AS key_field
+FROM (SELECT * FROM route_rules QUALIFY seq = max(seq) OVER (PARTITION BY source_table, operate_type))
+WHERE op <> 'd' AND sink_type = 'hbase' AND list_contains(string_split(sink_columns, ','), key_field)
+QUALIFY seq = min(seq) OVER (PARTITION BY sink_table)
+"""
+
+CELL_WRITES = f"""
+SELECT sink_table, {plain("(image->key_field)", "image->>key_field")} AS row_key, name AS column_name,
+       {plain("(image->name)", "image->>name")} AS cell, seq, received_at
+FROM ({ROUTED}) JOIN ({_TABLE_KEYS}) USING (sink_table), unnest(kept) AS fields(name)
+WHERE sink_type = 'hbase' AND list_contains(kept, key_field)
+"""
+
 UPSERT_DIMENSIONS = f"""
-WITH writes AS (
-    SELECT sink_table, {plain("(image->key_field)", "image->>key_field")} AS row_key, name AS column_name,
-           {plain("(image->name)", "image->>name")} AS cell, seq
-    FROM ({ROUTED}), unnest(kept) AS fields(name) WHERE sink_type = 'hbase' AND list_contains(kept, key_field)
-)
 SELECT sink_table, row_key, column_name, cell, max(seq) OVER (PARTITION BY sink_table, row_key) AS row_seq
-FROM writes QUALIFY seq = max(seq) OVER (PARTITION BY sink_table, row_key, column_name)
+FROM ({CELL_WRITES}) QUALIFY seq = max(seq) OVER (PARTITION BY sink_table, row_key, column_name)
 """
 
 _NEWEST_VALUES = ", ".join(f"any_value({name} ORDER BY seq DESC NULLS LAST) AS {name}" for name in _SKU_COLUMNS)

@@ -13,7 +13,6 @@ from tillflow.sources.warehouse import Warehouse
 from tillflow.streaming.logs import start_archiving, start_log_splitting
 from tillflow.streaming.runtime import RunOptions, StreamRun, run_jobs
 
-_LOG_TOPICS = {"dirty": topics.DIRTY_LOGS, "start": topics.STARTS, "page": topics.PAGES, "display": topics.DISPLAYS}
 _LOG_OUTLINE = schema_of(
     seq=LONG, log_kind=TEXT, pos=INT, mid=TEXT, ts=LONG, is_new=TEXT, page_id=TEXT, item=TEXT, item_type=TEXT
 )
@@ -48,7 +47,8 @@ def split_app_logs(
 
     written = run_jobs(spark, data_dir, output_dir, options, start).topics
     outlines = (
-        written.read(topic, _LOG_OUTLINE).withColumn("log_kind", F.lit(kind)) for kind, topic in _LOG_TOPICS.items()
+        written.read(topic, _LOG_OUTLINE).withColumn("log_kind", F.lit(kind))
+        for kind, topic in topics.LOG_TOPICS.items()
     )
     return union_all(outlines).fillna(0, ["pos"])
 

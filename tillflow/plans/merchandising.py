@@ -5,8 +5,8 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillflow.functions.times import TRIAL_DAY
 from tillflow.operators import graphs, merchandising, models, orders, products, sketches
-from tillflow.operators.dimensions import DEFAULT_AGE_DATE
 from tillflow.operators.windows import union_all
 from tillflow.plans import datasets
 from tillflow.sources.shop import Shop
@@ -18,15 +18,23 @@ def product_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_all(datasets.product_events(Shop(spark, data_dir)))
 
 
-def product_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How each SKU's impressions turn into clicks, cart adds, orders and payments per day."""
-    return merchandising.product_funnel(_by_day(datasets.product_summary(Shop(spark, data_dir))))
+def product_funnel(spark: SparkSession, data_dir: str, *, stored_in: str | None = None) -> DataFrame:
+    """How each SKU's impressions turn into clicks, cart adds, orders and payments per day.
+
+    The product summary is read from the warehouse ``stored_in``, if one is named, instead of being built.
+    """
+    return merchandising.product_funnel(_summary(Shop(spark, data_dir), "product", stored_in))
 
 
-def keyword_heat_all_sources(spark: SparkSession, data_dir: str, *, limit: int = 20) -> DataFrame:
-    """Each day's leading keywords, from searches and from the names of products clicked, carted and ordered."""
+def keyword_heat_all_sources(
+    spark: SparkSession, data_dir: str, *, limit: int = 20, stored_in: str | None = None
+) -> DataFrame:
+    """Each day's leading keywords, from searches and from the names of products clicked, carted and ordered.
+
+    The summaries are read from the warehouse ``stored_in``, if one is named, instead of being built.
+    """
     shop = Shop(spark, data_dir)
-    keyword_stats, product_stats = _by_day(datasets.keyword_summary(shop)), _by_day(datasets.product_summary(shop))
+    keyword_stats, product_stats = (_summary(shop, name, stored_in) for name in ("keyword", "product"))
     return merchandising.keyword_heat(keyword_stats, product_stats, shop.dictionary(), limit)
 
 
@@ -37,7 +45,7 @@ def brand_after_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return merchandising.brand_after_sales(union_all(events), shop.dimensions())
 
 
-def sales_by_demographics(spark: SparkSession, data_dir: str, *, age_date: date = DEFAULT_AGE_DATE) -> DataFrame:
+def sales_by_demographics(spark: SparkSession, data_dir: str, *, age_date: date = TRIAL_DAY) -> DataFrame:
     """Each category's sales by the buyers' gender and decade of age."""
     shop = Shop(spark, data_dir)
     lines = orders.with_dimensions(datasets.joined_lines(shop), shop.dimensions(), age_date)
@@ -54,8 +62,9 @@ def approx_rolling_brand_reach(
 ) -> DataFrame:
     """Estimate how many devices viewed each brand on each day and in the week up to it.
 
-    One small sketch is stored per brand and day, and the result is computed from the stored sketches
-    alone, so a daily run needs only that day's pages.
+    Each day of arrival stores one small sketch per brand and day of its clicks, and the result is computed from
+    the stored sketches alone. So a daily run needs only the pages that arrived that day, and a late click adds
+    to its own day.
     """
     shop = Shop(spark, data_dir)
     table = Warehouse(spark, output_dir).day_table("brand_reach_sketches", sketches.BRAND_DAY, F.col("dt"))
@@ -87,5 +96,7 @@ def buyer_segments(spark: SparkSession, data_dir: str, *, segments: int = 5) ->
     return models.segment_buyers(models.buyer_profiles(Shop(spark, data_dir).table("order_info")), segments)
 
 
-def _by_day(stats: DataFrame) -> DataFrame:
-    return stats.withColumn("dt", F.to_date("stt"))
+def _summary(shop: Shop, name: str, stored_in: str | None) -> DataFrame:
+    if stored_in:
+        return Warehouse(shop.spark, stored_in).summary(name).read()
+    return datasets.SUMMARIES[name](shop).withColumn("dt", F.to_date("stt"))

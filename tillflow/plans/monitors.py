@@ -6,16 +6,13 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillflow.functions.times import is_readable_millis
-from tillflow.operators.lateness import delay_profile
-from tillflow.operators.orders import created_at
-from tillflow.operators.routing import FACT_TABLES
+from tillflow.operators.lateness import TIMED_TABLES, delay_profile, own_time
 from tillflow.operators.traffic import LIVE_TOLERANCE
 from tillflow.operators.windows import union_all
 from tillflow.sources.shop import Shop
 from tillflow.streaming import monitors
 from tillflow.streaming.orders import FACT_TOLERANCE, start_order_wide
-from tillflow.streaming.runtime import FOREVER, REPLAY, RunOptions, StreamRun, run_jobs
+from tillflow.streaming.runtime import REPLAY, RunOptions, StreamRun, run_jobs
 
 log = logging.getLogger(__name__)
 
@@ -48,16 +45,17 @@ def stream_provisional_windows(
     data_dir: str,
     output_dir: str | None = None,
     *,
-    tolerance: timedelta = FOREVER,
+    tolerance: timedelta | None = None,
     options: RunOptions | None = None,
 ) -> DataFrame:
     """Keep each device's five-second sums visible and current, even if the stream stalls. Returns the table.
 
-    Late pages revise their window for as long as ``tolerance``, which also bounds the state.
+    Late pages revise their window for as long as ``tolerance``, which also bounds the state: by default a week,
+    or for ever in a trial.
     """
 
     def start(run: StreamRun) -> None:
-        monitors.start_device_activity(run, run.feed("page_log", "mid", "ts", "during_time"), tolerance)
+        monitors.start_device_activity(run, run.feed("page_log", "mid", "ts", "during_time"), run.patience(tolerance))
 
     return monitors.device_activity(run_jobs(spark, data_dir, output_dir, options, start, REPLAY)).read()
 
@@ -67,16 +65,18 @@ def stream_daily_actions(
     data_dir: str,
     output_dir: str | None = None,
     *,
-    retention: timedelta = FOREVER,
+    retention: timedelta | None = None,
     options: RunOptions | None = None,
 ) -> DataFrame:
     """Keep each SKU's daily favourites, cart adds, refunds and comments counted, and return the table.
 
-    Every action counts exactly once, wherever the job stops or crashes.
+    Every action counts exactly once, wherever the job stops or crashes. A day stays open for ``retention``: by
+    default a week, or for ever in a trial.
     """
 
     def start(run: StreamRun) -> None:
-        monitors.start_daily_actions(run, run.feed("sku_actions"), monitors.daily_actions(run.warehouse), retention)
+        table = monitors.daily_actions(run.warehouse)
+        monitors.start_daily_actions(run, run.feed("sku_actions"), table, run.patience(retention))
 
     return monitors.daily_actions(run_jobs(spark, data_dir, output_dir, options, start)).read()
 
@@ -146,11 +146,9 @@ def feed_delays(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A negative delay is a clock that runs ahead, which would move a watermark too far.
     """
-    shop, ts = Shop(spark, data_dir), F.col("ts")
-    times = {"page_log": F.when(is_readable_millis(ts), F.timestamp_millis(ts))}
-    times |= dict.fromkeys(FACT_TABLES, created_at())
+    shop = Shop(spark, data_dir)
     arrivals = (
-        shop.table(name).select(F.lit(name).alias("feed"), "received_at", time.alias("event_time"))
-        for name, time in times.items()
+        shop.table(name).select(F.lit(name).alias("feed"), "received_at", own_time(name).alias("event_time"))
+        for name in TIMED_TABLES
     )
     return delay_profile(union_all(arrivals))

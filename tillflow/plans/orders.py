@@ -5,19 +5,28 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillflow.operators import order_audits, orders
+from tillflow.functions.times import TRIAL_DAY
+from tillflow.operators import order_audits, order_tracking, orders
 from tillflow.operators.changes import SHOP_DATABASE, table_changes
-from tillflow.operators.dimensions import DEFAULT_AGE_DATE, failed_lookups
+from tillflow.operators.dimensions import failed_lookups
 from tillflow.operators.windows import union_all
 from tillflow.plans import datasets
-from tillflow.schemas import INPUT_TABLES, ORDER_MATCH, ORDER_WIDE, PAYMENT_WIDE, UNPAID_ORDER, VIEW_CART_PAIR
+from tillflow.schemas import (
+    AWAITED_LINE,
+    INPUT_TABLES,
+    ORDER_MATCH,
+    ORDER_WIDE,
+    PAYMENT_WIDE,
+    UNPAID_ORDER,
+    VIEW_CART_PAIR,
+)
 from tillflow.sources import topics
 from tillflow.sources.shop import Shop
 from tillflow.sources.warehouse import Warehouse
 from tillflow.streaming import orders as live
-from tillflow.streaming.changes import start_dimension_upserts
+from tillflow.streaming.changes import fed_changes, order_progress, start_dimension_upserts, start_order_tracking
 from tillflow.streaming.orders import FACT_TOLERANCE
-from tillflow.streaming.runtime import Mode, RunOptions, StreamRun, run_jobs
+from tillflow.streaming.runtime import REPLAY, Mode, RunOptions, StreamRun, run_jobs
 
 
 def stream_order_wide(
@@ -25,7 +34,7 @@ def stream_order_wide(
     data_dir: str,
     output_dir: str | None = None,
     *,
-    age_date: date = DEFAULT_AGE_DATE,
+    age_date: date | None = None,
     tolerance: timedelta = FACT_TOLERANCE,
     options: RunOptions | None = None,
 ) -> DataFrame:
@@ -45,7 +54,7 @@ def order_wide_live_dimensions(
     data_dir: str,
     output_dir: str | None = None,
     *,
-    age_date: date = DEFAULT_AGE_DATE,
+    age_date: date | None = None,
     tolerance: timedelta = FACT_TOLERANCE,
     database: str = SHOP_DATABASE,
     options: RunOptions | None = None,
@@ -58,7 +67,7 @@ def order_wide_live_dimensions(
     """
 
     def start(run: StreamRun) -> None:
-        start_dimension_upserts(run, run.feed("db_changes"), database)
+        start_dimension_upserts(run, fed_changes(run), database)
         run.settle()
         live.start_order_wide(run, run.feed("order_info"), run.feed("order_detail"), tolerance, age_date)
 
@@ -66,12 +75,55 @@ def order_wide_live_dimensions(
     return run_jobs(spark, data_dir, output_dir, options, start, trial).topics.read(topics.WIDE_ORDERS, ORDER_WIDE)
 
 
+def stream_await_dimensions(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    tolerance: timedelta | None = None,
+    database: str = SHOP_DATABASE,
+    options: RunOptions | None = None,
+) -> DataFrame:
+    """Hold each order line until its user, province, SKU, product, brand and category have all arrived.
+
+    Returns every line with its ``outcome``: 'direct', 'held' or, from the quarantine, 'unmatched'. A released line
+    has the attributes of that moment, and the buyer's age on that day. Headers and lines wait for each other for
+    ``tolerance``: by default a day, or for ever in a trial, which replays the feeds with two stops.
+    """
+
+    def start(run: StreamRun) -> None:
+        start_dimension_upserts(run, fed_changes(run, by_time=True), database, with_history=True)
+        run.settle()
+        feeds = map(run.feed, ["order_info", "order_detail", "db_changes"])
+        live.start_awaiting_dimensions(run, *feeds, run.patience(tolerance, FACT_TOLERANCE))
+
+    written = run_jobs(spark, data_dir, output_dir, options, start, REPLAY).topics
+    lines = union_all(written.read(topic, AWAITED_LINE) for topic in (topics.AWAITED_LINES, topics.UNMATCHED_LINES))
+    return lines.fillna("unmatched", ["outcome"])
+
+
+def order_lifecycle(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    database: str = SHOP_DATABASE,
+    options: RunOptions | None = None,
+) -> DataFrame:
+    """Keep one current row per order, with when it was first paid, cancelled, finished, refunding and refunded."""
+
+    def start(run: StreamRun) -> None:
+        start_order_tracking(run, run.feed("db_changes"), database)
+
+    return order_tracking.lifecycles(order_progress(run_jobs(spark, data_dir, output_dir, options, start)).read())
+
+
 def stream_payment_wide(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
     *,
-    age_date: date = DEFAULT_AGE_DATE,
+    age_date: date | None = None,
     tolerance: timedelta = FACT_TOLERANCE,
     options: RunOptions | None = None,
 ) -> DataFrame:
@@ -182,7 +234,7 @@ def order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def enrich_lines_keep_missing(spark: SparkSession, data_dir: str, *, age_date: date = DEFAULT_AGE_DATE) -> DataFrame:
+def enrich_lines_keep_missing(spark: SparkSession, data_dir: str, *, age_date: date = TRIAL_DAY) -> DataFrame:
     """The joined lines with all six dimensions, keeping a line whose lookups fail and naming those."""
     shop = Shop(spark, data_dir)
     lines = orders.with_dimensions(datasets.joined_lines(shop), shop.dimensions(), age_date, on_missing="keep")
@@ -241,5 +293,16 @@ def payment_delays(spark: SparkSession, data_dir: str) -> DataFrame:
     return order_audits.payment_delays(shop.table("payment_info"), shop.table("order_info"))
 
 
+def order_settlement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check each order's total against what was paid and refunded, and find money that has no order."""
+    return order_tracking.settlements(*map(Shop(spark, data_dir).table, ["order_info", "payment_info", "sku_actions"]))
+
+
+def channel_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Credit each day's sales to the app channel and version that the buyer last used before ordering."""
+    shop = Shop(spark, data_dir)
+    return order_tracking.last_touch_sales(datasets.wide_orders(shop), shop.table("page_log"))
+
+
 def _changes_of(shop: Shop, database: str, table: str) -> DataFrame:
     return table_changes(shop.table("db_changes"), database, table, INPUT_TABLES[table])

@@ -6,13 +6,14 @@ from tillflow.plans.datasets_sql import (
     CLICKS,
     DETAILS,
     ORDERS,
+    PAGES,
     PAYMENTS,
     integer_of,
     money_of,
     time_of,
     total,
 )
-from tillflow.plans.dimensions_sql import SKU_CHANGES
+from tillflow.plans.dimensions_sql import CELL_WRITES, SKU_CHANGES
 
 _LINES = f"""
 SELECT d.id AS detail_id, order_id, sku_id, order_price, sku_num, sku_name, province_id, order_status, user_id,
@@ -165,3 +166,105 @@ FROM (
 )
 GROUP BY ALL
 """
+
+_REACHED = {"paid": 1002, "cancelled": 1003, "finished": 1004, "refunding": 1005, "refunded": 1006}
+
+ORDER_LIFECYCLE = f"""
+SELECT id AS order_id, any_value({integer_of("image->>'$.user_id'")} ORDER BY seq DESC) AS user_id,
+       any_value({money_of("image->>'$.total_amount'")} ORDER BY seq DESC) AS total_amount,
+       any_value(status ORDER BY seq DESC) AS order_status,
+       any_value({time_of("(image->>'$.create_time')")} ORDER BY seq DESC) AS created_at,
+       {", ".join(f"min(t) FILTER (status = '{code}') AS {name}_at" for name, code in _REACHED.items())}
+FROM (
+    SELECT *, image->>'$.order_status' AS status, coalesce({time_of("(image->>'$.operate_time')")}, received_at) AS t
+    FROM ({CHANGES}) WHERE table_name = 'order_info' AND change_type <> 'delete' AND id IS NOT NULL
+)
+GROUP BY id
+"""
+
+ORDER_SETTLEMENT = f"""
+SELECT order_id, total_amount, coalesce(payments, 0) AS payment_ct, coalesce(paid, 0) AS paid_amount,
+       coalesce(refunded, 0) AS refund_amount, CAST(paid_amount - refund_amount AS DECIMAL(28, 2)) AS net_amount,
+       CASE WHEN id IS NULL THEN 'no_order' WHEN total_amount IS NULL THEN 'no_total'
+            WHEN paid_amount = total_amount THEN 'settled' WHEN payment_ct = 0 THEN 'unpaid'
+            WHEN paid_amount < total_amount THEN 'underpaid' ELSE 'overpaid' END AS outcome
+FROM (SELECT DISTINCT id, id AS order_id, total_amount FROM order_info)
+FULL JOIN (SELECT order_id, count(*) AS payments, {total("total_amount")} AS paid
+           FROM (SELECT DISTINCT * FROM payment_info) GROUP BY order_id) USING (order_id)
+FULL JOIN (SELECT order_id, {total("refund_amount")} AS refunded
+           FROM (SELECT DISTINCT * FROM sku_actions WHERE kind = 'refund') GROUP BY order_id) USING (order_id)
+WHERE order_id IS NOT NULL
+"""
+
+CHANNEL_ATTRIBUTION = f"""
+SELECT CAST(sold.t AS DATE) AS dt, touch.seq IS NOT NULL AS attributed, ch, vc, count(DISTINCT order_id) AS order_ct,
+       count(DISTINCT user_id) AS buyer_ct, {total("split_total_amount")} AS order_amount
+FROM ({SOLD_LINES}) sold
+ASOF LEFT JOIN (SELECT * FROM ({PAGES}) QUALIFY seq = max(seq) OVER (PARTITION BY uid, ts)) touch
+ON user_id = uid AND sold.t >= touch.t
+GROUP BY 1, 2, 3, 4
+"""
+
+# Every value that a dimension cell ever had. Stored values have been there from the start.
+_CELL_HISTORY = f"""
+SELECT sink_table, {integer_of("row_key")} AS id, column_name, cell, seq, received_at FROM ({CELL_WRITES})
+UNION ALL
+SELECT sink_table, id, name, image->>name, -1, TIMESTAMP '-infinity'
+FROM (
+    SELECT 'dim_user_info' AS sink_table, id, to_json(u) AS image FROM user_info u
+    UNION ALL SELECT 'dim_sku_info', id, to_json(s) FROM sku_info s
+    UNION ALL SELECT 'dim_spu_info', id, to_json(s) FROM spu_info s
+    UNION ALL SELECT 'dim_base_' || kind, id, to_json({{id: id, name: title, tm_name: title}}) FROM base_lookup
+), unnest(json_keys(image)) AS fields(name)
+"""
+
+
+def _cell_then(table: str, key: str, column: str) -> str:
+    return f"""(SELECT arg_max(cell, seq) FROM history h WHERE sink_table = 'dim_{table}' AND h.id = m.{key}
+                AND column_name = '{column}' AND h.received_at <= m.moment)"""
+
+
+_LINKS = {"spu_id": "spu_info", "tm_id": "base_trademark", "category3_id": "base_category3"}
+_NEEDED = {"user_id": "user_info", "province_id": "base_province", **_LINKS}
+
+# Tries a line's arrival and every later moment at which a row was created or the line's SKU changed.
+AWAIT_DIMENSIONS = f"""
+WITH history AS MATERIALIZED ({_CELL_HISTORY}),
+pairs AS MATERIALIZED (
+    SELECT row_number() OVER () AS pair, d.id AS detail_id, order_id, split_total_amount, user_id, province_id, sku_id,
+           greatest(o.received_at, d.received_at) AS arrived_at
+    FROM ({ORDERS}) o JOIN ({DETAILS}) d ON o.id = d.order_id AND abs(epoch(d.t) - epoch(o.t)) <= 5
+),
+births AS (SELECT sink_table, id, min(received_at) AS born FROM history GROUP BY ALL),
+moments AS (
+    SELECT *, arrived_at AS moment FROM pairs
+    UNION SELECT pairs.*, born FROM pairs JOIN births ON born > arrived_at
+    WHERE sink_table <> 'dim_sku_info' AND (sink_table <> 'dim_user_info' OR id = user_id)
+    UNION SELECT pairs.*, received_at FROM pairs
+    JOIN history ON sink_table = 'dim_sku_info' AND column_name = 'id' AND id = sku_id AND received_at > arrived_at
+),
+linked AS MATERIALIZED (
+    SELECT *, {", ".join(f"TRY_CAST({_cell_then('sku_info', 'sku_id', key)} AS BIGINT) AS {key}" for key in _LINKS)}
+    FROM moments m
+),
+released AS MATERIALIZED (
+    SELECT * FROM linked m
+    WHERE {" AND ".join(f"{_cell_then(table, key, 'id')} IS NOT NULL" for key, table in _NEEDED.items())}
+    QUALIFY moment = min(moment) OVER (PARTITION BY pair)
+),
+described AS (
+    SELECT pair, moment, {_cell_then("user_info", "user_id", "gender")} AS user_gender,
+           {_cell_then("user_info", "user_id", "birthday")} || ' 00:00:00' AS birthday,
+           {_cell_then("base_province", "province_id", "name")} AS province_name,
+           {_cell_then("spu_info", "spu_id", "spu_name")} AS spu_name,
+           {_cell_then("base_trademark", "tm_id", "tm_name")} AS tm_name,
+           {_cell_then("base_category3", "category3_id", "name")} AS category3_name
+    FROM released m
+)
+SELECT detail_id, order_id, split_total_amount,
+       CASE WHEN moment IS NULL THEN 'unmatched' WHEN moment = arrived_at THEN 'direct' ELSE 'held' END AS outcome,
+       moment AS released_at, user_gender,
+       CAST(trunc(date_diff('day', {time_of("birthday")}, CAST(moment AS DATE)) / 365) AS INT) AS user_age,
+       province_name, spu_name, tm_name, category3_name
+FROM pairs LEFT JOIN described USING (pair)
+"""

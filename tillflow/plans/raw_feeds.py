@@ -55,4 +55,5 @@ class ShopFromFeeds(Shop):
             facts = facts.select("received_at", F.to_json("payload").alias("payload"), "sink_table")
             facts = self.warehouse.store("routed_facts", facts, partition_by=["sink_table"])
         dimensions = self.warehouse.store_dimensions(store.over(super().dimensions()))
+        store.release()
         return facts.withColumn("payload", F.parse_json("payload")), dimensions

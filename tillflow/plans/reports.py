@@ -10,7 +10,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillflow.functions.times import resolve_day
+from tillflow.functions.times import TRIAL_DAY, resolve_day
 from tillflow.operators import reports
 from tillflow.operators.windows import union_all
 from tillflow.plans import datasets
@@ -105,9 +105,11 @@ def top_keywords(
 
 
 def visitor_stats_for_day(
-    spark: SparkSession, data_dir: str | None = None, warehouse_dir: str | None = None, *, day: int = 20240101
+    spark: SparkSession, data_dir: str | None = None, warehouse_dir: str | None = None, *, day: int | None = None
 ) -> DataFrame:
-    """The visitor summary's windows that start on one day, as they are stored."""
+    """The visitor summary's windows that start on one day, by default today, as they are stored."""
+    if day is None:
+        day = 0 if warehouse_dir else int(f"{TRIAL_DAY:%Y%m%d}")
     return _stored(spark, data_dir, warehouse_dir, _VISITORS, day).drop("dt")
 
 

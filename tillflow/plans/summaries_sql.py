@@ -139,14 +139,19 @@ base_lookup AS (
 )
 """
 
+_HEADLINES = f"""
+SELECT 'product' AS summary, stt, edt, order_amount AS measure FROM ({PRODUCT_STATS})
+UNION ALL SELECT 'province', stt, edt, order_amount FROM ({PROVINCE_STATS})
+UNION ALL SELECT 'visitor', stt, edt, pv_ct FROM ({VISITOR_STATS})
+UNION ALL SELECT 'keyword', stt, edt, ct FROM ({KEYWORD_STATS})
+"""
+
 RUN_WAREHOUSE = f"""
 {FROM_RAW_FEEDS}
 SELECT summary, CAST(stt AS DATE) AS dt, count(*) AS row_ct, {total("measure")} AS total
-FROM (
-    SELECT 'product' AS summary, stt, order_amount AS measure FROM ({PRODUCT_STATS})
-    UNION ALL SELECT 'province', stt, order_amount FROM ({PROVINCE_STATS})
-    UNION ALL SELECT 'visitor', stt, pv_ct FROM ({VISITOR_STATS})
-    UNION ALL SELECT 'keyword', stt, ct FROM ({KEYWORD_STATS})
-)
-GROUP BY ALL
+FROM ({_HEADLINES}) GROUP BY ALL
+"""
+
+SERVE_SUMMARIES = f"""
+SELECT summary, stt, edt, count(*) AS row_ct, {total("measure")} AS total FROM ({_HEADLINES}) GROUP BY ALL
 """

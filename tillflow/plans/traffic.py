@@ -11,7 +11,7 @@ from tillflow.operators.traffic import BOUNCE_TIMEOUT, LIVE_TOLERANCE
 from tillflow.schemas import BOUNCE, PAGE_LOG, SEGMENT
 from tillflow.sources import topics
 from tillflow.sources.shop import Shop
-from tillflow.streaming.runtime import FOREVER, RunOptions, StreamRun, run_jobs
+from tillflow.streaming.runtime import RunOptions, StreamRun, run_jobs
 from tillflow.streaming.traffic import VISIT_RETENTION, start_bounces, start_dropping_resent_pages, start_unique_visits
 
 
@@ -57,17 +57,18 @@ def stream_drop_resent_pages(
     data_dir: str,
     output_dir: str | None = None,
     *,
-    retention: timedelta = FOREVER,
+    retention: timedelta | None = None,
     options: RunOptions | None = None,
 ) -> DataFrame:
     """Keep only the first copy of each page view, so that an app's retries do not inflate traffic.
 
     Copies differ in nothing but ``seq`` and ``received_at``. A ``retention`` bounds the state, at the price
-    of dropping views that are older than that when they arrive. Returns an outline of the kept views.
+    of dropping views that are older than that when they arrive; it is a week by default, and unlimited in a
+    trial. Returns an outline of the kept views.
     """
 
     def start(run: StreamRun) -> None:
-        start_dropping_resent_pages(run, run.feed("page_log"), retention)
+        start_dropping_resent_pages(run, run.feed("page_log"), run.patience(retention))
 
     kept = run_jobs(spark, data_dir, output_dir, options, start).topics.read(topics.DISTINCT_PAGES, PAGE_LOG)
     return kept.select("seq", "mid", "ts", "page_id", "last_page_id", "item")

@@ -210,6 +210,10 @@ PAYMENT_WIDE = schema_of(
 ORDER_MATCH = schema_of(
     side=TEXT, order_id=LONG, order_time=TIME, user_id=LONG, detail_id=LONG, detail_time=TIME, sku_id=LONG
 )
+AWAITED_LINE = schema_of(
+    schema_of(detail_id=LONG, order_id=LONG, split_total_amount=MONEY, outcome=TEXT, released_at=TIME),
+    schema_of(user_gender=TEXT, user_age=INT, province_name=TEXT, spu_name=TEXT, tm_name=TEXT, category3_name=TEXT),
+)
 UNPAID_ORDER = schema_of(order_id=LONG, order_time=TIME, user_id=LONG, province_id=LONG, total_amount=MONEY)
 VIEW_CART_PAIR = schema_of(click_seq=LONG, cart_id=LONG, user_id=LONG, sku_id=LONG, lag_ms=LONG)
 

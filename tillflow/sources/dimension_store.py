@@ -1,23 +1,21 @@
 """The dimension tables that routing rules define."""
 
-from pyspark.sql import DataFrame
+import threading
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillflow.folders import Folder
-from tillflow.operators.dimensions import Dimensions, overlaid
+from tillflow.operators.changes import BEFORE_THE_FEED
+from tillflow.operators.dimensions import Dimensions, overlaid, typed_cells
 from tillflow.operators.joins import splittable
-from tillflow.schemas import LONG, TEXT, schema_of
+from tillflow.operators.windows import union_all
+from tillflow.schemas import LONG, TEXT, TIME, schema_of
+from tillflow.sources.shop import DIMENSION_TABLES
 from tillflow.sources.tables import KeyedTable
 
 # The table to which the rules send the changes of each dimension that facts are looked up in.
-LOOKUP_TABLES = {
-    "users": "dim_user_info",
-    "provinces": "dim_base_province",
-    "skus": "dim_sku_info",
-    "spus": "dim_spu_info",
-    "trademarks": "dim_base_trademark",
-    "categories": "dim_base_category3",
-}
+LOOKUP_TABLES = {dimension: f"dim_{table}" for dimension, table in DIMENSION_TABLES.items()}
 
 _DEFINITION = schema_of(sink_table=TEXT, column_name=TEXT)
 _CELL = schema_of(sink_table=TEXT, row_key=TEXT, column_name=TEXT, cell=TEXT, seq=LONG)
@@ -29,6 +27,7 @@ class DimensionStore:
     Table and column names come from rules, which people edit. Keeping them as data lets a rule add a
     column without a migration, and no name or value ever becomes part of a SQL statement. Each cell
     remembers the change that wrote it, so applying changes again, in any order, alters nothing.
+    ``history`` keeps the overwritten cells too, for the jobs that ask for it.
     """
 
     def __init__(self, folder: Folder):
@@ -40,6 +39,11 @@ class DimensionStore:
             order="seq",
             partition_by=["sink_table"],
         )
+        self.history = KeyedTable(
+            folder / "history", schema_of(_CELL, received_at=TIME), [*self.cells.keys, "seq"], None, ["sink_table"]
+        )
+        self._merging = threading.Lock()
+        self._merged: dict[str, tuple[set[str], DataFrame]] = {}
 
     def ensure(self, definitions: DataFrame) -> None:
         """Create the tables and columns ``(sink_table, column_name)`` that do not exist yet."""
@@ -56,22 +60,55 @@ class DimensionStore:
         by_row = self.cells.read().where(in_table).groupBy("row_key")
         return by_row.pivot("column_name", columns).agg(F.first("cell"))
 
+    def all_cells(self) -> DataFrame:
+        """Every cell, with the last change that wrote to its row as ``row_seq``; null if only a snapshot did."""
+        row_seq = F.max("seq").over(Window.partitionBy("sink_table", "row_key"))
+        return self.cells.read().withColumn("row_seq", F.nullif(row_seq, F.lit(BEFORE_THE_FEED))).drop("seq")
+
+    def writes(self, stored: Dimensions) -> DataFrame:
+        """The ``stored`` rows and each cell of ``history``, typed, by ``dimension`` and microsecond ``at``."""
+        history, parts = self.history.read_unmerged(), []
+        for dimension, table in LOOKUP_TABLES.items():
+            rows, cells = getattr(stored, dimension), history.where(F.col("sink_table") == table)
+            written = typed_cells(cells.withColumn("at", F.unix_micros("received_at")), rows.schema, "seq", "at")
+            initial = rows.withColumns(dict.fromkeys(["seq", "at"], F.lit(BEFORE_THE_FEED)))
+            parts.append(initial.unionByName(written).withColumn("dimension", F.lit(dimension)))
+        return union_all(parts)
+
     def over(self, stored: Dimensions, needed_by: DataFrame | None = None) -> Dimensions:
         """The ``stored`` dimensions, overlaid and extended by what has changed since they were stored.
 
-        With ``needed_by``, only the users and SKUs that those facts name are merged, which spares a small
-        batch from shuffling the two large dimensions.
+        Only the changed rows are merged, and they stay cached until that dimension changes again or ``release``
+        is called. With ``needed_by``, the three large dimensions are narrowed to the rows that those facts lead to.
         """
         if self.cells.version() == 0:
             return stored
         cells = self.cells.read_unmerged()
-        current = {
-            dimension: overlaid(getattr(stored, dimension), cells.where(F.col("sink_table") == table))
-            for dimension, table in LOOKUP_TABLES.items()
-        }
-        for dimension, key in {"users": "user_id", "skus": "sku_id"}.items():
-            if needed_by is not None and key in needed_by.columns:
-                keys = needed_by.select(F.col(key).alias("id")).distinct()
-                current[dimension] = current[dimension].join(keys, "id", "semi")
-        growing = {dimension: splittable(current[dimension]) for dimension in ("users", "skus", "spus")}
-        return Dimensions(**current | growing)
+        files, current = cells.inputFiles(), dict(vars(stored))
+        for dimension, table in LOOKUP_TABLES.items():
+            if own_files := {name for name in files if f"/sink_table={table}/" in name}:
+                changed = self._changed_rows(table, own_files, current[dimension], cells)
+                current[dimension] = current[dimension].join(changed, "id", "anti").unionByName(changed)
+        for dimension, key in {"users": "user_id", "skus": "sku_id", "spus": "spu_id"}.items():
+            referring = current["skus"] if dimension == "spus" else needed_by
+            if needed_by is not None and key in referring.columns:
+                keys = referring.select(F.col(key).alias("id")).distinct()
+                current[dimension] = splittable(current[dimension].join(keys, "id", "semi"))
+        return Dimensions(**current)
+
+    def release(self) -> None:
+        """Drop the cache that ``over`` keeps. Dimensions that are still in use are computed again."""
+        with self._merging:
+            while self._merged:
+                _, (_, rows) = self._merged.popitem()
+                rows.unpersist()
+
+    def _changed_rows(self, table: str, files: set[str], stored: DataFrame, cells: DataFrame) -> DataFrame:
+        with self._merging:
+            merged_from, rows = self._merged.get(table, (set(), None))
+            if merged_from != files:
+                if rows is not None:
+                    rows.unpersist()
+                rows = overlaid(stored, cells.where(F.col("sink_table") == table)).persist()
+                self._merged[table] = files, rows
+            return rows

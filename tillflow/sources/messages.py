@@ -1,5 +1,7 @@
 """The two raw feeds as they come from Kafka: the collector's log lines, and Debezium's change events."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,16 +11,20 @@ KAFKA_SERVERS_SETTING = "spark.tillflow.kafka.servers"
 KAFKA_OFFSETS_SETTING = "spark.tillflow.kafka.startingOffsets"
 KAFKA_LOGS_SETTING = "spark.tillflow.kafka.logTopic"
 KAFKA_CHANGES_SETTING = "spark.tillflow.kafka.changeTopics"
+KAFKA_BATCH_SETTING = "spark.tillflow.kafka.messagesPerBatch"
 
+_MESSAGES_PER_BATCH = "10000000"
+_MAX_TOPICS = 1024
 _MAX_PARTITIONS = 4096
 _EVENT_FIELDS = "op:string, before:variant, after:variant"
 
 
 def kafka_messages(spark: SparkSession, **subscription: str) -> DataFrame:
-    """A stream of Kafka messages from the brokers that the session names."""
+    """A stream of Kafka messages from the brokers that the session names. A backlog comes in bounded batches."""
     return spark.readStream.load(
         format="kafka",
         startingOffsets=spark.conf.get(KAFKA_OFFSETS_SETTING, "earliest"),
+        maxOffsetsPerTrigger=spark.conf.get(KAFKA_BATCH_SETTING, _MESSAGES_PER_BATCH),
         **kafka_connection(spark),
         **subscription,
     )
@@ -29,32 +35,38 @@ def kafka_connection(spark: SparkSession) -> dict[str, str]:
 
 
 def kafka_feed(spark: SparkSession, table: str) -> DataFrame | None:
-    """A raw feed as a stream from Kafka, if the session names the log topic or the change topics' pattern."""
+    """A raw feed as a stream from Kafka, if the session names the log topic or the change topics."""
     if table == "app_log" and (topic := spark.conf.get(KAFKA_LOGS_SETTING, None)):
         return logs_from_messages(kafka_messages(spark, subscribe=topic))
-    if table == "db_changes" and (pattern := spark.conf.get(KAFKA_CHANGES_SETTING, None)):
-        return changes_from_debezium(kafka_messages(spark, subscribePattern=pattern))
+    if table == "db_changes" and (topics := spark.conf.get(KAFKA_CHANGES_SETTING, None)):
+        return changes_from_debezium(kafka_messages(spark, subscribe=topics), topics.replace(" ", "").split(","))
     return None
 
 
 def logs_from_messages(messages: DataFrame) -> DataFrame:
     """The messages of one topic as rows of ``app_log``."""
-    return messages.select(*_position(), F.coalesce(F.col("value").cast("string"), F.lit("")).alias("log_line"))
+    line = F.coalesce(F.col("value").cast("string"), F.lit(""))
+    return messages.select(_position().alias("seq"), F.col("timestamp").alias("received_at"), line.alias("log_line"))
 
 
-def changes_from_debezium(messages: DataFrame) -> DataFrame:
+def changes_from_debezium(messages: DataFrame, topics: Sequence[str]) -> DataFrame:
     """Debezium JSON events, with or without their schema wrapper, as rows of ``db_changes``.
 
     The empty message that follows a delete is skipped. Any other that is no event keeps its text in
-    ``after_json`` and gets an empty ``op``, which sends it to the quarantine.
+    ``after_json`` and gets an empty ``op``, which sends it to the quarantine. A topic's place in ``topics``
+    goes into ``seq``, to make that unique across them, so add new topics at the end.
     """
+    if len(topics) >= _MAX_TOPICS:
+        raise ValueError(f"One feed takes fewer than {_MAX_TOPICS} topics")
+    seq = _position() * _MAX_TOPICS + F.array_position(F.lit(list(topics)), F.col("topic"))
     text = F.col("value").cast("string")
     document = parse_object(text, f"struct<{_EVENT_FIELDS}, payload:struct<{_EVENT_FIELDS}>>")
     parsed = messages.where(F.isnotnull("value")).withColumn("document", once(document))
     event = F.coalesce("document.payload", F.col("document").dropFields("payload"))
     before, after = (F.nullif(F.to_json(event[side]), F.lit("null")) for side in ("before", "after"))
     return parsed.select(
-        *_position(),
+        seq.alias("seq"),
+        F.col("timestamp").alias("received_at"),
         "topic",
         F.coalesce(event["op"], F.lit("")).alias("op"),
         before.alias("before_json"),
@@ -62,7 +74,6 @@ def changes_from_debezium(messages: DataFrame) -> DataFrame:
     )
 
 
-def _position() -> list[Column]:
-    """``seq`` is unique within a topic and follows the order of each partition, which is all that Kafka keeps."""
-    seq = F.col("offset") * _MAX_PARTITIONS + F.col("partition")
-    return [seq.alias("seq"), F.col("timestamp").alias("received_at")]
+def _position() -> Column:
+    """Unique within a topic, and in the order of each partition, which is all that Kafka keeps."""
+    return F.col("offset").cast("long") * _MAX_PARTITIONS + F.col("partition")

@@ -14,7 +14,8 @@ class Replay:
     """Cuts tables into ``deliveries`` consecutive periods of arrival and lets them land one at a time.
 
     All tables are cut at the same times, which share out the first table asked for evenly. Stored
-    files may hold their rows in any order; a table with a ``seq`` is still delivered in ``seq`` order.
+    files may hold their rows in any order; a table with a ``seq`` is still delivered in ``seq`` order,
+    unless it is asked for ``by_time``.
     """
 
     def __init__(self, shop: Shop, folder: Folder, deliveries: int):
@@ -29,12 +30,12 @@ class Replay:
         """Make the next delivery due."""
         self._due += 1
 
-    def stream(self, name: str, columns: Sequence[str] = ()) -> DataFrame:
+    def stream(self, name: str, columns: Sequence[str] = (), by_time: bool = False) -> DataFrame:
         """A stream of the table, or of some of its ``columns``, in which all that is due has landed."""
         columns = columns or INPUT_TABLES[name].names
         if not (self._waiting / name).exists():
             rows = self.shop.table(name)
-            pieces = rows.select(*columns, self._delivery(rows).alias("delivery"))
+            pieces = rows.select(*columns, self._delivery(rows, by_time).alias("delivery"))
             (self._waiting / name).publish(pieces.write.partitionBy("delivery").parquet)
         self.land(name)
         return self._landed.stream(name).select(*columns)
@@ -46,13 +47,13 @@ class Replay:
             if int(piece.removeprefix("delivery=")) < self._due:
                 (waiting / piece).move_to(landed / piece)
 
-    def _delivery(self, rows: DataFrame) -> Column:
+    def _delivery(self, rows: DataFrame, by_time: bool) -> Column:
         position = F.unix_micros("received_at")
         if not self._cut_times:
             shares = [piece / self.deliveries for piece in range(1, self.deliveries)]
             self._cut_times = rows.agg(F.percentile_approx(position, shares, 1000)).first()[0] or []
         cuts = self._cut_times
-        if cuts and "seq" in rows.columns:
+        if cuts and "seq" in rows.columns and not by_time:
             cuts = rows.agg(*(F.max(F.when(position <= time, F.col("seq"))) for time in cuts)).first()
             position = F.col("seq")
         return sum((F.when(position <= cut, 0).otherwise(1) for cut in cuts), F.lit(0))

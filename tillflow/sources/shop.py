@@ -8,10 +8,19 @@ from tillflow.operators.dimensions import Dimensions
 from tillflow.schemas import INPUT_TABLES
 from tillflow.session import prepare
 
+PARSING_TASKS_SETTING = "spark.tillflow.parsingTasks"
+
+# The table of the shop's database that holds each dimension.
+DIMENSION_TABLES = {
+    "users": "user_info",
+    "provinces": "base_province",
+    "skus": "sku_info",
+    "spus": "spu_info",
+    "trademarks": "base_trademark",
+    "categories": "base_category3",
+}
+
 _JSON_FEEDS = ("app_log", "db_changes")
-# Compressed bytes of JSON: about a second of parsing, and about the least that a scan gives one task.
-_WORTH_SPREADING = 2**20
-_BYTES_PER_SPLIT = 8 * 2**20
 
 
 class Shop:
@@ -55,13 +64,16 @@ class Shop:
             categories=lookup.where(kind == "category3").selectExpr("id", "title AS name"),
         )
 
+    def database_table(self, name: str) -> DataFrame:
+        """A table under its name in the shop's database, which keeps the lists of ``base_lookup`` apart."""
+        dimensions = {table: dimension for dimension, table in DIMENSION_TABLES.items()}
+        return getattr(self.dimensions(), dimensions[name]) if name in dimensions else self.table(name)
+
     def dictionary(self) -> DataFrame:
         """The words that search phrases are split by, in the column ``word``."""
         return self.table("base_lookup").where(F.col("kind") == "word").selectExpr("title AS word")
 
     def _spread(self, name: str, rows: DataFrame) -> DataFrame:
-        """Share out a raw feed that is too small to occupy every core: parsing it costs far more than moving it."""
-        cores = self.spark.sparkContext.defaultParallelism
-        if name in _JSON_FEEDS and _WORTH_SPREADING <= self.location(name).size() < cores * _BYTES_PER_SPLIT:
-            return rows.repartition(cores, "seq")
-        return rows
+        """Deal a raw feed out to as many tasks as the session asks for. That pays if it comes in few files."""
+        tasks = self.spark.conf.get(PARSING_TASKS_SETTING, None)
+        return rows.repartition(int(tasks), "seq") if tasks and name in _JSON_FEEDS else rows

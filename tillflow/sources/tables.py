@@ -5,6 +5,7 @@ Each table expects one writer at a time.
 
 from collections.abc import Collection, Sequence
 from datetime import UTC, date, datetime
+from math import ceil, log10
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
@@ -13,6 +14,7 @@ from pyspark.sql.types import StructType
 from tillflow.folders import Folder
 from tillflow.functions.times import is_one_of
 from tillflow.operators.ranking import last_per_key
+from tillflow.operators.windows import union_all
 from tillflow.schemas import DATE, TEXT, schema_of
 
 
@@ -37,21 +39,36 @@ class DayTable:
         return not self.folder.names()
 
     def read(self, days: Collection[date] | None = None) -> DataFrame:
-        """The stored rows with their ``dt``. The folders of days not asked for are not even listed."""
-        spark, schema = self.folder.spark, schema_of(self.schema, dt=DATE)
+        """The stored rows with their ``dt``. The folders of days not asked for are not even listed.
+
+        Days that a rebuild has written but not yet swapped in are read from where they wait.
+        """
         if not self.folder.exists():
             raise FileNotFoundError(f"There is no table at {self.folder.path}")
-        wanted = self.folder.names() if days is None else _partitions(days)
-        paths = [folder.path for folder in (self.folder / name for name in wanted) if folder.exists()]
-        if not paths:
-            return _no_rows(self.folder, schema)
-        return spark.read.load(paths, self.file_format, schema, basePath=self.folder.path)
-
-    def append(self, rows: DataFrame, batch: str) -> None:
-        """Add ``rows``, unless a batch of this name was added before. Finishes an interrupted attempt."""
-        outbox = self.folder / "_outbox" / batch
-        # Rebalancing gives a small batch one file, not one per task, and still spreads a large one.
-        outbox.publish(self._writer(self._dated(rows).hint("rebalance", "dt")).save, exist_ok=True)
+        bases = {}
+        for base in [self.folder, *(swap / "new" for swap in self._swaps())]:
+            names = base.names() if days is None else [name for name in _partitions(days) if (base / name).exists()]
+            bases |= dict.fromkeys(names, base)
+        parts, schema = [], schema_of(self.schema, dt=DATE)
+        for base in set(bases.values()):
+            paths = [(base / name).path for name in bases if bases[name] is base]
+            parts.append(self.folder.spark.read.load(paths, self.file_format, schema, basePath=base.path))
+        return union_all(parts) if parts else _no_rows(self.folder, schema)
+
+    def stream(self, files_per_batch: int | None = None) -> DataFrame:
+        """The rows as a stream. Those of a rebuilt day come again."""
+        bound = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
+        reader = self.folder.spark.readStream.options(recursiveFileLookup=True, **bound)
+        return reader.load(self.folder.path, self.file_format, self.schema)
+
+    def append(self, rows: DataFrame, batch: str, rebalance: bool = True) -> None:
+        """Add ``rows``, unless a batch of this name was added before. Finishes an interrupted attempt.
+
+        Rebalancing gives a small batch one file a day, not one per task, and still spreads a large one.
+        """
+        self._finish_swaps()
+        outbox, rows = self.folder / "_outbox" / batch, self._dated(rows)
+        outbox.publish(self._writer(rows.hint("rebalance", "dt") if rebalance else rows).save, exist_ok=True)
         for partition in outbox.names():
             for name in (outbox / partition).names():
                 (outbox / partition / name).move_to(self.folder / partition / name)
@@ -59,24 +76,39 @@ class DayTable:
     def replace(self, rows: DataFrame, days: Collection[date] | None = None) -> None:
         """Replace ``days`` by their part of ``rows``; by default, every day that occurs in ``rows``.
 
-        The new days are written in full before the first is swapped in. The old ones are kept under
-        ``_rebuilds``, so a rebuild from the wrong input can be undone.
+        One rename commits all new days, once they are written in full. If swapping them in breaks off, the next
+        writer finishes it. The old days are kept under ``_rebuilds``, so a wrong rebuild can be undone.
         """
         rows = self._dated(rows)
         if days is not None:
             rows = rows.where(is_one_of(F.col("dt"), days))
-        rebuild = self.folder / "_rebuilds" / f"{datetime.now(UTC):%Y%m%dT%H%M%S%f}"
-        new, old = rebuild / "new", rebuild / "old"
-        self._writer(rows).save(new.path)
-        for partition in new.names() if days is None else _partitions(days):
-            for source, target in ((self.folder, old), (new, self.folder)):
-                if (source / partition).exists():
-                    (source / partition).move_to(target / partition)
+
+        def write(path: str) -> None:
+            new = Folder(self.folder.spark, path) / "new"
+            self._writer(rows).save(new.path)
+            for partition in _partitions(days or ()):
+                (new / partition).create()
+
+        (self.folder / "_swaps" / f"{datetime.now(UTC):%Y%m%dT%H%M%S%f}").publish(write)
+        self._finish_swaps()
 
     def compact(self, days: Collection[date]) -> None:
         """Rewrite closed ``days``, which a stream left as one small file per batch, into files of a good size."""
         self.replace(self.read(days).hint("rebalance", "dt"), days)
 
+    def _swaps(self) -> list[Folder]:
+        swaps = self.folder / "_swaps"
+        return [swaps / name for name in swaps.names()]
+
+    def _finish_swaps(self) -> None:
+        for name in (self.folder / "_swaps").names():
+            swap = self.folder / "_swaps" / name
+            for partition in (swap / "new").names():
+                if (self.folder / partition).exists():
+                    (self.folder / partition).move_to(swap / "old" / partition)
+                (swap / "new" / partition).move_to(self.folder / partition)
+            swap.move_to(self.folder / "_rebuilds" / name)
+
     def _dated(self, rows: DataFrame) -> DataFrame:
         return rows.select(*self.schema.names, "dt" if "dt" in rows.columns else self.day.alias("dt"))
 
@@ -94,6 +126,7 @@ class KeyedTable:
     """
 
     FOLD = 8
+    _VERSION_DIGITS = 10
 
     def __init__(
         self,
@@ -111,7 +144,7 @@ class KeyedTable:
 
     def version(self) -> int:
         """The number of upserts so far."""
-        return max((last for _, last in self._spans()), default=0)
+        return max((last for _, last in self._current_spans()), default=0)
 
     def read(self) -> DataFrame:
         return self._winners(self._current_spans())
@@ -142,14 +175,19 @@ class KeyedTable:
         return [(int(first), int(last)) for first, last in bounds]
 
     def _current_spans(self) -> list[tuple[int, int]]:
-        current = []
-        for first, last in sorted(self._spans(), key=lambda span: (span[0], -span[1])):
-            if not current or first > current[-1][1]:
-                current.append((first, last))
-        return current
+        """The widest folders that cover all versions. Their names are predictable, so nothing is listed."""
+        widths = [self.FOLD**power for power in reversed(range(ceil(self._VERSION_DIGITS / log10(self.FOLD))))]
+        current, covered = [], 0
+        while True:
+            candidates = ((covered + 1, covered + width) for width in widths if covered % width == 0)
+            span = next((span for span in candidates if self._location(span).exists()), None)
+            if span is None:
+                return current
+            current.append(span)
+            covered = span[1]
 
     def _location(self, span: tuple[int, int]) -> Folder:
-        return self.folder / f"version={span[0]:010d}-{span[1]:010d}"
+        return self.folder / f"version={span[0]:0{self._VERSION_DIGITS}d}-{span[1]:0{self._VERSION_DIGITS}d}"
 
     def _write(self, rows: DataFrame, span: tuple[int, int]) -> None:
         self._location(span).publish(rows.write.partitionBy(self.partition_by).parquet)

@@ -9,13 +9,16 @@ from pyspark.sql.types import StructType
 
 from tillflow.folders import Folder
 from tillflow.functions.documents import json_record
-from tillflow.sources.messages import kafka_connection, kafka_messages
+from tillflow.schemas import APP_LOG, LONG, TEXT, TIME, schema_of
+from tillflow.sources.messages import KAFKA_SERVERS_SETTING, kafka_connection, kafka_messages
 
 COMPRESSION_SETTING = "spark.tillflow.topicCompression"
+TOPIC_BATCH_SETTING = "spark.tillflow.topicBytesPerBatch"
 
 # The topics that the jobs write. The prefix is the layer: raw (ods), cleaned (dwd) or joined (dwm).
 RAW_LOGS = "ods_base_log"
 CHANGES = "ods_base_db"
+FOREIGN_CHANGES = "ods_other_database"
 STARTS = "dwd_start_log"
 PAGES = "dwd_page_log"
 DISPLAYS = "dwd_display_log"
@@ -28,10 +31,19 @@ WIDE_PAYMENTS = "dwm_payment_wide"
 VIEW_CART_PAIRS = "dwm_view_cart"
 ORDER_MATCHES = "dwm_order_match"
 UNPAID_ORDERS = "dwm_unpaid_order"
+AWAITED_LINES = "dwm_awaited_order_line"
+RELEASED_LINES = "dwm_released_order_line"
 DIRTY_LOGS = "quarantine_log"
 MALFORMED_CHANGES = "quarantine_change"
 UNROUTED_CHANGES = "quarantine_unrouted_change"
 REJECTED_READINGS = "quarantine_reading"
+FUTURE_ROWS = "quarantine_future_row"
+UNMATCHED_LINES = "quarantine_order_line"
+UNMATCHED_WINDOWS = "quarantine_product_window"
+
+LOG_TOPICS = {"dirty": DIRTY_LOGS, "start": STARTS, "page": PAGES, "display": DISPLAYS}
+
+POSITION = schema_of(seq=LONG, received_at=TIME)
 
 # The characters that Spark escapes in the name of a partition folder.
 _ESCAPED_IN_PATHS = re.compile(r"""[\x01-\x1f\x7f"#%'*/:=?\\{\[\]^]""")
@@ -42,6 +54,11 @@ def addressed(rows: DataFrame, topic: Column | str) -> DataFrame:
     return rows.select(F.lit(topic).alias("topic"), json_record("*").alias("value"))
 
 
+def has_bounded_topics(spark: SparkSession) -> bool:
+    """Whether a stream may take the backlog of a topic, or of a feed from Kafka, in more than one batch."""
+    return any(spark.conf.get(setting, None) for setting in (TOPIC_BATCH_SETTING, KAFKA_SERVERS_SETTING))
+
+
 class Topics(ABC):
     """A transport for topics."""
 
@@ -61,6 +78,14 @@ class Topics(ABC):
     def stream(self, topic: str, schema: StructType) -> DataFrame:
         """``topic`` as a stream."""
 
+    @abstractmethod
+    def publish_raw_logs(self, lines: DataFrame, batch: str) -> None:
+        """Send rows of ``app_log`` to the raw log topic: the line itself as the value, its position beside it."""
+
+    @abstractmethod
+    def stream_raw_logs(self) -> DataFrame:
+        """The raw log topic as a stream of rows of ``app_log``."""
+
 
 class FileTopics(Topics):
     """Topics as JSON lines under ``topic=<name>/batch=<batch>/``. Each batch appears whole and only once."""
@@ -70,7 +95,7 @@ class FileTopics(Topics):
 
     def publish(self, records: DataFrame, batch: str) -> None:
         outbox = self.folder / "_outbox" / batch
-        codec = self.folder.spark.conf.get(COMPRESSION_SETTING, "none")
+        codec = self.folder.spark.conf.get(COMPRESSION_SETTING, "snappy")
         outbox.publish(lambda path: records.write.partitionBy("topic").text(path, codec), exist_ok=True)
         for topic in outbox.names():
             (outbox / topic).move_to(self.folder / topic / f"batch={batch}")
@@ -79,10 +104,25 @@ class FileTopics(Topics):
         return self.folder.spark.read.json(self._location(topic), schema, recursiveFileLookup=True)
 
     def read_all(self, schema: StructType) -> DataFrame:
-        return self.folder.spark.read.json(self.folder.create().path, schema, recursiveFileLookup=True)
+        reader = self.folder.spark.read
+        return reader.json(self.folder.create().path, schema, recursiveFileLookup=True, pathGlobFilter="*.txt*")
 
     def stream(self, topic: str, schema: StructType) -> DataFrame:
-        return self.folder.spark.readStream.json(self._location(topic), schema, recursiveFileLookup=True)
+        return self._stream(topic, "json", schema)
+
+    def publish_raw_logs(self, lines: DataFrame, batch: str) -> None:
+        """A raw line may hold line breaks, so this one topic is Parquet."""
+        records = lines.select(*POSITION.names, F.col("log_line").alias("value"))
+        Folder(self.folder.spark, f"{self._location(RAW_LOGS)}/batch={batch}").publish(records.write.parquet, True)
+
+    def stream_raw_logs(self) -> DataFrame:
+        return self._stream(RAW_LOGS, "parquet", schema_of(POSITION, value=TEXT)).toDF(*APP_LOG.names)
+
+    def _stream(self, topic: str, file_format: str, schema: StructType) -> DataFrame:
+        reader = self.folder.spark.readStream
+        if bound := self.folder.spark.conf.get(TOPIC_BATCH_SETTING, None):
+            reader = reader.option("maxBytesPerTrigger", bound)
+        return reader.load(self._location(topic), file_format, schema, recursiveFileLookup=True)
 
     def _location(self, topic: str) -> str:
         escaped = _ESCAPED_IN_PATHS.sub(lambda match: f"%{ord(match.group()):02X}", topic)
@@ -110,6 +150,15 @@ class KafkaTopics(Topics):
     def stream(self, topic: str, schema: StructType) -> DataFrame:
         return self._decoded(kafka_messages(self.spark, subscribe=topic), schema)
 
+    def publish_raw_logs(self, lines: DataFrame, batch: str) -> None:
+        key, value = json_record(*POSITION.names).alias("key"), F.col("log_line").alias("value")
+        self.publish(lines.select(F.lit(RAW_LOGS).alias("topic"), key, value), batch)
+
+    def stream_raw_logs(self) -> DataFrame:
+        position = F.inline(F.array(F.from_json(F.col("key").cast("string"), POSITION)))
+        line = F.col("value").cast("string").alias("log_line")
+        return kafka_messages(self.spark, subscribe=RAW_LOGS).select(position, line)
+
     def _stored_messages(self, **subscription: str) -> DataFrame:
         return self.spark.read.load(format="kafka", **kafka_connection(self.spark), **subscription)
 

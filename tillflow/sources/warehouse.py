@@ -1,6 +1,7 @@
 """The layout of everything that the jobs write under one output folder."""
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,6 +9,7 @@ from pyspark.sql.types import StructType
 
 from tillflow import schemas
 from tillflow.folders import Folder, scratch_folder
+from tillflow.functions.times import TRIAL_DAY
 from tillflow.operators.dimensions import Dimensions
 from tillflow.session import prepare
 from tillflow.sources.dimension_store import DimensionStore
@@ -33,9 +35,15 @@ class Warehouse:
     def __init__(self, spark: SparkSession, output_dir: str | None = None):
         self.spark = prepare(spark)
         self.folder = Folder(spark, output_dir) if output_dir else scratch_folder(spark, "warehouse")
-        self.topics = self._open_topics(lasting=bool(output_dir))
+        self.is_trial = not output_dir
+        self.topics = self._open_topics()
         self.dimensions = DimensionStore(self.folder / "dimensions")
 
+    @property
+    def today(self) -> date | None:
+        """The day that a trial takes for today, so that it can be repeated; otherwise None, for the real one."""
+        return TRIAL_DAY if self.is_trial else None
+
     def summary(self, name: str) -> DayTable:
         """One of the four window summaries. A window belongs to the day on which it starts."""
         return self.day_table(f"{name}_stats", SUMMARIES[name], F.to_date("stt"))
@@ -69,9 +77,9 @@ class Warehouse:
         is_clean = F.col("status") == "clean"
         return stored.where(is_clean).drop("status"), stored.where(~is_clean).drop("status")
 
-    def _open_topics(self, lasting: bool) -> Topics:
+    def _open_topics(self) -> Topics:
         transport = self.spark.conf.get(TRANSPORT_SETTING, "files")
         if transport not in ("files", "kafka"):
             raise ValueError(f"{TRANSPORT_SETTING} must be 'files' or 'kafka', not {transport!r}")
         # A trial in scratch space must not publish to topics that live jobs read.
-        return KafkaTopics(self.spark) if transport == "kafka" and lasting else FileTopics(self.folder / "topics")
+        return FileTopics(self.folder / "topics") if transport == "files" or self.is_trial else KafkaTopics(self.spark)

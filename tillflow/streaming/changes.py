@@ -1,12 +1,16 @@
 """Jobs on the stream of database changes."""
 
-from collections.abc import Sequence
+import json
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from itertools import chain
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillflow.operators import changes, routing
+from tillflow.operators import changes, order_tracking, routing
 from tillflow.schemas import CHANGE, FLAG, INPUT_TABLES, LONG, ROUTED_CHANGE, schema_of
+from tillflow.session import cached
 from tillflow.sources import topics
 from tillflow.sources.tables import KeyedTable
 from tillflow.sources.warehouse import Warehouse
@@ -14,55 +18,92 @@ from tillflow.streaming.runtime import Job, StreamRun
 
 
 def start_capture(run: StreamRun, feed: DataFrame, database: str, tables: Sequence[str] | None = None) -> None:
-    """Write one database's changes to the change topic, and malformed ones to their quarantine."""
-    # Each choice of tables reads the feed for itself, so adding a table later does not skip its earlier changes.
-    job = Job(run, "-".join(["capture_changes", *sorted(tables or ())]))
+    """Write the changes of one database, or of some of its ``tables``, to the change topic.
 
-    def write(checked: DataFrame, name: str) -> None:
-        captured = changes.uniform_changes(checked, database, tables).select(*CHANGE.names)
-        job.publish(name, {topics.CHANGES: captured, topics.MALFORMED_CHANGES: changes.malformed_changes(checked)})
+    An output goes on capturing every table that it was ever asked for. Tables that are added later get a job of
+    their own, which reads the feed from its start; so none misses a change and none is captured twice.
+    """
+    record = run.warehouse.folder / "checkpoints" / "captured_tables"
+    groups = [json.loads((record / name).read_text()) for name in record.names()]
+    if None not in groups:
+        added = None if tables is None else sorted(set(tables).difference(*groups))
+        if added != []:
+            (record / f"{len(groups):06d}.json").write_text(json.dumps(added))
+            groups.append(added)
+    for number, group in enumerate(groups):
+        _start_capturing(Job(run, f"capture_changes_{number}"), feed, database, group, [*chain(*groups[:number])])
 
-    job.start(changes.check_changes(feed), write, cache=True)
+
+def captured_changes(run: StreamRun) -> DataFrame:
+    """The change topic, snapshots included, as a stream that can be routed."""
+    return changes.captured_for_routing(run.topics.stream(topics.CHANGES, schema_of(CHANGE, snapshot=FLAG)))
+
+
+def fed_changes(run: StreamRun, by_time: bool = False) -> DataFrame:
+    """The raw change feed as a stream that can be routed."""
+    return changes.check_for_routing(run.feed("db_changes", by_time=by_time))
 
 
 def publish_snapshot(run: StreamRun, database: str, table: str) -> None:
     """Write a stored table to the change topic as inserts marked ``snapshot``, unless that is done."""
     done = run.warehouse.folder / "checkpoints" / f"snapshot_{table}.done"
     if not done.exists():
-        rows = changes.snapshot_as_changes(run.shop.table(table), database, table)
+        rows = changes.snapshot_as_changes(run.shop.database_table(table), database, table)
         records = topics.addressed(rows.withColumn("snapshot", F.lit(True)), topics.CHANGES)
         run.topics.publish(records, f"snapshot_{table}")
         done.write_text("")
 
 
-def start_routing(run: StreamRun, feed: DataFrame, database: str) -> None:
-    """Send each change to the fact topic or dimension table that the current rules name.
+def start_routing(run: StreamRun, checked: DataFrame, database: str) -> None:
+    """Send each of the fed or captured changes to the fact topic or dimension table that the current rules name.
 
     The rules are read anew for every batch. Dimensions are written first, so that a fact never
     reaches its topic before a dimension row that arrived with it.
     """
     job = Job(run, "route_changes")
 
-    def write(checked: DataFrame, name: str) -> None:
-        matched = _apply_rules(run, changes.uniform_changes(checked, database))
-        is_fact = F.col("sink_type") == routing.FACT_SINK
-        topic = F.when(is_fact, F.col("sink_table")).otherwise(topics.DIMENSION_CHANGES)
-        routed = topics.addressed(routing.routed_changes(matched).select(*ROUTED_CHANGE.names), topic)
-        set_aside = {
-            topics.MALFORMED_CHANGES: changes.malformed_changes(checked),
-            topics.UNROUTED_CHANGES: routing.unrouted_changes(matched),
-        }
-        job.publish(name, set_aside, routed)
+    def write(batch: DataFrame, name: str) -> None:
+        with _applied_rules(run, changes.uniform_changes(batch, database)) as matched:
+            is_fact = F.col("sink_type") == routing.FACT_SINK
+            topic = F.when(is_fact, F.col("sink_table")).otherwise(topics.DIMENSION_CHANGES)
+            routed = topics.addressed(routing.routed_changes(matched).select(*ROUTED_CHANGE.names), topic)
+            set_aside = {
+                topics.MALFORMED_CHANGES: changes.malformed_changes(batch),
+                topics.UNROUTED_CHANGES: routing.unrouted_changes(matched),
+            }
+            job.publish(name, set_aside, routed)
 
     _ensure_dimensions(run, run.shop.table("route_rules"))
-    job.start(changes.check_for_routing(feed), write, cache=True)
+    job.start(checked, write, cache=True)
 
 
-def start_dimension_upserts(run: StreamRun, feed: DataFrame, database: str) -> None:
+def start_dimension_upserts(run: StreamRun, checked: DataFrame, database: str, with_history: bool = False) -> None:
     """The half of ``start_routing`` that keeps the dimension tables current, for when facts come otherwise."""
+
+    def write(batch: DataFrame, _name: str) -> None:
+        with _applied_rules(run, batch) as matched:
+            if with_history:
+                run.warehouse.dimensions.history.upsert(routing.dimension_cells(matched))
+
     _ensure_dimensions(run, run.shop.table("route_rules"))
-    uniform = changes.uniform_changes(changes.check_for_routing(feed), database)
-    Job(run, "upsert_dimensions").start(uniform, lambda batch, _name: _apply_rules(run, batch))
+    Job(run, "upsert_dimensions").start(changes.uniform_changes(checked, database), write)
+
+
+def order_progress(warehouse: Warehouse) -> KeyedTable:
+    """The table that ``start_order_tracking`` writes."""
+    return warehouse.keyed_table("order_progress", order_tracking.ORDER_PROGRESS, ["order_id"])
+
+
+def start_order_tracking(run: StreamRun, feed: DataFrame, database: str) -> None:
+    """Merge every change of an order into its stored row. The table is the only state, so nothing is ever late."""
+    table = order_progress(run.warehouse)
+    order_changes = changes.table_changes(feed, database, "order_info", INPUT_TABLES["order_info"])
+
+    def write(reports: DataFrame, _name: str) -> None:
+        known = table.read_unmerged().join(reports, "order_id", "semi")
+        table.upsert(order_tracking.merged_progress(reports.unionByName(known)))
+
+    Job(run, "order_progress").start(order_tracking.progress_reports(order_changes), write, cache=True)
 
 
 def routed_facts(run: StreamRun, table: str) -> DataFrame:
@@ -95,10 +136,28 @@ def _ensure_dimensions(run: StreamRun, rules: DataFrame) -> None:
     run.warehouse.dimensions.ensure(routing.dimension_definitions(rules))
 
 
-def _apply_rules(run: StreamRun, batch: DataFrame) -> DataFrame:
-    """Match a batch of changes to the rules as they are now, upsert its dimension rows and return the matches."""
+@contextmanager
+def _applied_rules(run: StreamRun, batch: DataFrame) -> Iterator[DataFrame]:
+    """Match a batch of changes to the rules as they are now, upsert any dimension rows and lend out the matches."""
     rules = run.shop.table("route_rules")
-    matched = routing.match_current_rules(batch, rules)
     _ensure_dimensions(run, rules)
-    run.warehouse.dimensions.cells.upsert(routing.dimension_cells(matched))
-    return matched
+    with cached(routing.match_current_rules(batch, rules)) as matched:
+        cells = routing.dimension_cells(matched)
+        if cells.count():
+            run.warehouse.dimensions.cells.upsert(cells)
+        yield matched
+
+
+def _start_capturing(job: Job, feed: DataFrame, database: str, tables: list[str] | None, taken: list[str]) -> None:
+    """Capture ``tables``, or all, but for those ``taken`` by earlier jobs. The first job also sets the rest aside."""
+
+    def write(checked: DataFrame, name: str) -> None:
+        captured = changes.uniform_changes(checked, database, tables).where(~F.col("table_name").isin(taken))
+        outputs = {topics.CHANGES: captured.select(*CHANGE.names)}
+        if not taken:
+            foreign = checked.where(F.isnull("reason") & (F.col("database_name") != database))
+            outputs[topics.FOREIGN_CHANGES] = foreign.select(*topics.POSITION.names, "topic")
+            outputs[topics.MALFORMED_CHANGES] = changes.malformed_changes(checked)
+        job.publish(name, outputs)
+
+    job.start(changes.check_changes(feed), write, cache=True)

@@ -5,9 +5,12 @@ from pyspark.sql import functions as F
 
 from tillflow.operators import logs
 from tillflow.sources import topics
+from tillflow.sources.tables import DayTable
 from tillflow.streaming.runtime import Job, StreamRun
 from tillflow.streaming.state import note_first_arrivals, read_first_arrivals
 
+_BYTE_ORDER_MARK = "\ufeff"
+
 
 def start_archiving(run: StreamRun, lines: DataFrame) -> None:
     """Append every line, unparsed, to the text archive and forward it to the raw log topic."""
@@ -15,8 +18,8 @@ def start_archiving(run: StreamRun, lines: DataFrame) -> None:
     archive = run.warehouse.log_archive().create()
 
     def write(batch: DataFrame, name: str) -> None:
-        archive.append(batch.withColumn("log_line", F.regexp_replace("log_line", r"[\r\n]", " ")), name)
-        job.publish(name, {topics.RAW_LOGS: batch})
+        _archive(archive, batch.withColumn("log_line", F.regexp_replace("log_line", r"[\r\n]", " ")), name)
+        run.topics.publish_raw_logs(batch, name)
 
     job.start(lines, write, cache=True)
 
@@ -41,4 +44,20 @@ def start_log_splitting(run: StreamRun, lines: DataFrame) -> None:
         }
         job.publish(name, outputs)
 
-    job.start(note_first_arrivals(logs.check_logs(lines), claims, ["mid"]), write, "update", cache=True)
+    checked = logs.without_clean_text(logs.check_logs(lines))
+    job.start(note_first_arrivals(checked, claims, ["mid"]), write, "update", cache=True)
+
+
+def _archive(archive: DayTable, lines: DataFrame, batch: str) -> None:
+    """Readers take a byte order mark at the start of a file for its signature, and drop it.
+
+    So lines that begin with that mark get files of their own, which begin with a real signature.
+    """
+    is_marked = F.col("log_line").startswith(_BYTE_ORDER_MARK)
+    archive.append(lines.where(~is_marked), batch)
+    day = archive.day.cast("string")
+    for (own_day,) in lines.where(is_marked).select(day).distinct().collect():
+        opens_file = F.monotonically_increasing_id() == F.shiftleft(F.spark_partition_id().cast("long"), 33)
+        signed = F.concat(F.when(opens_file, _BYTE_ORDER_MARK).otherwise(""), "log_line")
+        marked = lines.where(is_marked & (day == own_day)).withColumn("log_line", signed)
+        archive.append(marked, f"{batch}-marked-{own_day}", rebalance=False)

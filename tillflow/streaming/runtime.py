@@ -12,12 +12,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillflow.functions.times import interval_text
 from tillflow.operators.dimensions import Dimensions
+from tillflow.operators.lateness import TIMED_TABLES, is_from_the_future
 from tillflow.operators.windows import clock_name, union_all
 from tillflow.session import cached, overridden
 from tillflow.sources.messages import kafka_feed
 from tillflow.sources.replay import Replay
 from tillflow.sources.shop import Shop
-from tillflow.sources.topics import addressed
+from tillflow.sources.topics import FUTURE_ROWS, addressed, has_bounded_topics
 from tillflow.sources.warehouse import Warehouse
 from tillflow.streaming.end_of_input import EndOfInput
 from tillflow.streaming.progress import record_batch, tap
@@ -26,6 +27,9 @@ from tillflow.streaming.settings import BATCH_SETTINGS, query_settings
 # A tolerance under which no readable time is ever late, and no state expires before the input ends.
 FOREVER = timedelta(days=3_000_000)
 
+# How long a lasting job keeps state that exactness alone would have it keep for ever.
+LIVE_RETENTION = timedelta(days=7)
+
 # A query copies the session's settings as it starts, so threads that share a session start one at a time.
 _STARTING = threading.Lock()
 
@@ -34,8 +38,7 @@ class Mode(StrEnum):
     """When streaming jobs stop.
 
     ``FOLLOW`` never does. ``CATCH_UP`` processes what is there and stops, keeping open windows for the next
-    run. ``DRAIN`` declares the input complete: all that is left forms one batch, so none of it is late
-    with respect to the rest, and then every window closes for good.
+    run. ``DRAIN`` declares the input complete: it processes all that is left, and then every window closes for good.
     """
 
     FOLLOW = "follow"
@@ -53,16 +56,18 @@ class RunOptions:
 
     mode: Mode = _option(Mode.DRAIN, "follow: keep running; catch-up: stop when done; drain: also close all windows")
     trigger_interval: timedelta = _option(timedelta(seconds=5), "how often to look for input when following")
-    files_per_batch: int | None = _option(None, "the most input files in one batch, unless draining")
+    files_per_batch: int | None = _option(None, "the most input files in one batch, oldest first")
     replay_batches: int = _option(1, "feed the stored input again, in this many deliveries by time of arrival")
-    join_salts: int = _option(1, "tasks that share a burst of one key in a stream join; fixed by the first run")
+    join_salts: int = _option(4, "tasks that share a burst of one key in a stream join; fixed by the first run")
+    state_partitions: int | None = _option(None, "partitions of each job's state; fixed by the first run")
     fastest_input: bool = _option(False, "go by the fastest input's watermark, so that an idle one delays nothing")
-    future_limit: timedelta | None = _option(None, "skip rows stamped this far ahead, which make all others late")
+    future_limit: timedelta | None = _option(None, "quarantine rows stamped this long after their arrival")
     debug: bool = _option(False, "print a labelled sample of every topic that a batch writes to")
 
 
 DRAIN = RunOptions()
 CATCH_UP = RunOptions(Mode.CATCH_UP)
+ONE_STOP = RunOptions(replay_batches=2)
 REPLAY = RunOptions(replay_batches=3)
 
 
@@ -78,6 +83,7 @@ class StreamRun:
         self.replay = replay
         self.feeds: set[str] = set()
         self.running: list[Job] = []
+        self._guarded: set[str] = set()
 
     def __enter__(self) -> "StreamRun":
         return self
@@ -89,15 +95,42 @@ class StreamRun:
         finally:
             self._stop()
 
-    def feed(self, name: str, *columns: str) -> DataFrame:
-        """An input table as a stream. Naming the ``columns`` that are needed makes a replay copy only those."""
+    def feed(self, name: str, *columns: str, by_time: bool = False) -> DataFrame:
+        """An input table as a stream, without the rows that ``future_limit`` sends to their quarantine.
+
+        Naming the ``columns`` that are needed makes a replay copy only those. ``by_time`` makes it follow
+        ``received_at`` even where ``seq`` disagrees.
+        """
         self.feeds.add(name)
+        is_guarded = self.options.future_limit is not None and name in TIMED_TABLES
         if self.replay:
-            return self.replay.stream(name, columns)
-        files_per_batch = None if self.options.mode == Mode.DRAIN else self.options.files_per_batch
-        rows = kafka_feed(self.spark, name) or self.shop.stream(name, files_per_batch)
+            rows = self.replay.stream(name, () if is_guarded else columns, by_time)
+        else:
+            rows = kafka_feed(self.spark, name) or self.shop.stream(name, self.options.files_per_batch)
+        if is_guarded:
+            self.start_guard(name, rows)
+            rows = self.credible(name, rows)
         return rows.select(*columns) if columns else rows
 
+    def credible(self, table: str, rows: DataFrame) -> DataFrame:
+        """``rows`` without those beyond ``future_limit``, one of which would make all that follow it late."""
+        limit = self.options.future_limit
+        return rows if limit is None else rows.where(~is_from_the_future(table, limit))
+
+    def start_guard(self, table: str, rows: DataFrame) -> None:
+        """Quarantine what ``credible`` leaves out of a table's ``rows``, once however many jobs read them."""
+        limit = self.options.future_limit
+        if limit is not None and table not in self._guarded:
+            self._guarded.add(table)
+            ahead = rows.where(is_from_the_future(table, limit)).withColumn("feed", F.lit(table))
+            Job(self, f"guard_{table}").start_publishing(ahead, FUTURE_ROWS)
+
+    def patience(self, chosen: timedelta | None, when_live: timedelta = LIVE_RETENTION) -> timedelta:
+        """The ``chosen`` span, else ``when_live``; but a trial's input is finite, so it waits for all of it."""
+        if chosen is not None:
+            return chosen
+        return FOREVER if self.warehouse.is_trial else when_live
+
     def dimensions_for(self, batch: DataFrame) -> Dimensions:
         """The dimensions as they are now, so that each batch sees changes without a restart."""
         return self.warehouse.dimensions.over(self.shop.dimensions(), batch)
@@ -120,6 +153,7 @@ class StreamRun:
     def _stop(self) -> None:
         for job in self.running:
             job.query.stop()
+        self.warehouse.dimensions.release()
 
     def _wait(self) -> None:
         while self.running:
@@ -142,13 +176,12 @@ class Job:
         self.feeds_by_then = set(run.feeds)
         self.query: StreamingQuery | None = None
         self.end_of_input = EndOfInput(self.folder, run.options.mode == Mode.DRAIN) if holds_results else None
+        self.after_drain: Callable[[], None] | None = None
         self._last_recorded = -1
 
     def watermarked(self, rows: DataFrame, tolerance: timedelta, time: str = "event_time") -> DataFrame:
         """Give ``rows`` a watermark that trails ``time`` by ``tolerance``. A job goes by its slowest input."""
         clock = clock_name(time)
-        if self.run.options.future_limit is not None:
-            rows = rows.where(F.col(time) < F.current_timestamp() + self.run.options.future_limit)
         # A watermark starts at 1970, so earlier times would be late from the outset.
         rows = rows.withColumn(clock, F.greatest(time, F.timestamp_millis(F.lit(1))))
         if self.end_of_input is None:
@@ -181,7 +214,13 @@ class Job:
             writer = writer.trigger(processingTime=interval_text(options.trigger_interval))
         else:
             writer = writer.trigger(availableNow=True)
-        settings = query_settings(self.folder, self.end_of_input is not None, options.fastest_input)
+        settings = query_settings(
+            self.run.spark,
+            holds_results=self.end_of_input is not None,
+            fastest_input=options.fastest_input,
+            state_partitions=options.state_partitions,
+            is_trial=self.run.warehouse.is_trial,
+        )
         with _STARTING, overridden(self.run.spark, settings):
             self.query = writer.start(
                 queryName=f"{self.name} in {self.run.warehouse.folder.path}",
@@ -209,6 +248,8 @@ class Job:
         self._record_progress()
         if finished and self.end_of_input:
             self.end_of_input.confirm()
+        if finished and self.after_drain and self.run.options.mode == Mode.DRAIN:
+            self.after_drain()
         return finished
 
     def _record_progress(self) -> None:
@@ -244,9 +285,16 @@ def run_jobs(
             run.play_through()
         return warehouse
 
-    for mode in [Mode.CATCH_UP] * (options.replay_batches - 1) + [options.mode]:
-        if replay:
-            replay.advance()
+    def run_in(mode: Mode) -> None:
         with StreamRun(shop, warehouse, replace(options, mode=mode), replay) as run:
             start(run)
+
+    for delivery in range(1, options.replay_batches + 1):
+        if replay:
+            replay.advance()
+        # The end of input would overtake the rows that a bound keeps out of the first batch.
+        is_bounded = options.files_per_batch or has_bounded_topics(spark)
+        if delivery < options.replay_batches or (options.mode == Mode.DRAIN and is_bounded):
+            run_in(Mode.CATCH_UP)
+    run_in(options.mode)
     return warehouse

@@ -1,6 +1,6 @@
 """The Spark settings that streaming jobs run with. They apply to one query and leave the session as it was."""
 
-from tillflow.folders import Folder
+from pyspark.sql import SparkSession
 
 _PARTITIONS = "spark.sql.shuffle.partitions"
 _STATE_STORE = "spark.sql.streaming.stateStore"
@@ -9,10 +9,12 @@ _ROCKSDB_STATE = {
     f"{_STATE_STORE}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
     f"{_STATE_STORE}.rocksdb.trackTotalNumberOfRows": "false",
+    # Otherwise every partition reserves megabytes of local disk, however little it holds.
+    f"{_STATE_STORE}.rocksdb.allowFAllocate": "false",
     "spark.sql.streaming.join.stateFormatVersion": "3",
 }
-# A local file system keeps checksums by itself, and Spark's usual way of renaming starts a process per file there.
-_LOCAL_CHECKPOINTS = {
+# Nobody else ever opens a trial's checkpoints, so they can do without checksums and guarded renames.
+_TRIAL_CHECKPOINTS = {
     "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
     "spark.sql.streaming.checkpointFileManagerClass": (
         "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
@@ -23,23 +25,19 @@ _LOCAL_CHECKPOINTS = {
 BATCH_SETTINGS = {"spark.sql.adaptive.enabled": "true", "spark.sql.inMemoryColumnarStorage.compressed": "false"}
 
 
-def query_settings(checkpoint: Folder, holds_results: bool, fastest_input: bool) -> dict[str, str]:
-    """The settings to start a query with. A session's own choice of state store or checkpointing stands."""
-    conf, context = checkpoint.spark.conf, checkpoint.spark.sparkContext
-    settings = {
-        # Only a job that holds results back has anything to emit in a batch without input.
-        "spark.sql.streaming.noDataMicroBatches.enabled": str(holds_results).lower(),
-        # A bundle of held rows can be tens of megabytes, so a task keeps only a few on its heap.
-        "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "8",
-    }
+def query_settings(
+    spark: SparkSession, holds_results: bool, fastest_input: bool, state_partitions: int | None, is_trial: bool
+) -> dict[str, str]:
+    """The settings to start a query with. A session's own choice of state store or partitions stands."""
+    # Only a job that holds results back has anything to emit in a batch without input.
+    settings = {"spark.sql.streaming.noDataMicroBatches.enabled": str(holds_results).lower()}
     if fastest_input:
         settings["spark.sql.streaming.multipleWatermarkPolicy"] = "max"
-    if conf.get(f"{_STATE_STORE}.providerClass", None) is None:
+    if spark.conf.get(f"{_STATE_STORE}.providerClass", None) is None:
         settings |= _ROCKSDB_STATE
-    if checkpoint.is_local():
-        settings |= {key: value for key, value in _LOCAL_CHECKPOINTS.items() if conf.get(key, None) is None}
-    # Every batch pays for each partition of state, and nothing can merge them later.
-    partitions, cores = conf.get(_PARTITIONS, None), context.defaultParallelism
-    if partitions is None or (context.master.startswith("local") and int(partitions) > cores):
-        settings[_PARTITIONS] = str(cores)
+    if is_trial:
+        for_trials = _TRIAL_CHECKPOINTS | {_PARTITIONS: str(spark.sparkContext.defaultParallelism)}
+        settings |= {key: value for key, value in for_trials.items() if spark.conf.get(key, None) is None}
+    if state_partitions:
+        settings[_PARTITIONS] = str(state_partitions)
     return settings
