@@ -18,6 +18,8 @@ _CHARACTER_CLASSES = (r"\p{Ll}\p{Lo}\p{Lm}\p{M}", r"\s\p{Z}", r"\p{Lu}\p{Lt}", r
 _SYMBOLS = "#*$%&|<>"
 _FUNCTION_WORD_LETTERS = 5
 _WINDOW_WORDS = 5
+# Chance alone adds about this much per bin, divided by a text's words, to its squared distance.
+_NOISE_PER_BIN = 0.25
 
 
 @dataclass(frozen=True)
@@ -36,7 +38,7 @@ class Limits:
     min_words: int = 10
     max_repeat_percent: int = 20
     max_character_distance: float = 0.25
-    max_word_distance: float = 0.25
+    max_word_distance: float = 0.2
     min_characters_compared: int = 40
     min_words_compared: int = 50
 
@@ -112,15 +114,15 @@ def apply_quality_rules(docs: DataFrame, references: Mapping[str, Reference], li
     )
 
     def is_close(distance: str, limit: float, bins: Column) -> Column:
-        # Chance alone adds about one bit per bin, divided by the sample's size, to a squared distance.
-        return F.coalesce(F.col(distance) ** 2 <= limit**2 + F.try_divide(bins, "n_words"), F.lit(True))
+        noise = F.try_divide(_NOISE_PER_BIN * bins, "n_words")
+        return F.coalesce(F.col(distance) ** 2 <= limit**2 + noise, F.lit(True))
 
     too_repetitive = 100 * F.col("n_repeat_words") > limits.max_repeat_percent * F.col("n_words")
     base_failed = (F.col("n_words") < limits.min_words) | too_repetitive
     kept = (
         ~base_failed
-        & is_close("character_distance", limits.max_character_distance, F.lit(len(_CHARACTER_CLASSES) / 2))
-        & is_close("word_distance", limits.max_word_distance, F.col("word_bins") / 2)
+        & is_close("character_distance", limits.max_character_distance, F.lit(len(_CHARACTER_CLASSES) + 1))
+        & is_close("word_distance", limits.max_word_distance, F.col("word_bins"))
     )
     verdict = [base_failed.alias("base_failed"), kept.alias("kept")]
     return measured.select("doc_id", *counts, *verdict, "character_distance", "word_distance")
@@ -130,12 +132,12 @@ def jensen_shannon_distance(first: Column, second: Column) -> Column:
     """The distance, from 0 to 1, between two arrays of counts; null if either is null or all zero."""
 
     def shares(counts: Column) -> Column:
-        return let(counts, lambda own: let(array_sum(own), lambda total: F.transform(own, lambda n: F.try_divide(n, total))))
+        return let(array_sum(counts), lambda total: F.transform(counts, lambda count: F.try_divide(count, total)))
 
     def term(p: Column, q: Column) -> Column:
         return sum(F.when(share == 0, 0.0).otherwise(share * F.log2(2 * share / (p + q))) for share in (p, q)) / 2
 
-    return F.sqrt(F.abs(array_sum(F.zip_with(shares(first), shares(second), term), "double")))
+    return F.sqrt(F.abs(array_sum(F.zip_with(let(first, shares), let(second, shares), term), "double")))
 
 
 def character_histogram(text: Column, classes: Sequence[str] = _CHARACTER_CLASSES) -> Column:
@@ -186,7 +188,8 @@ def _repeated_words(words: Column) -> Column:
         return F.sort_array(F.filter(ordered, has_twin)["start"])
 
     def covered(starts: Column) -> Column:
-        return array_sum(F.transform(starts, lambda start, at: F.least(F.lit(_WINDOW_WORDS), F.get(starts, at + 1) - start)))
+        steps = F.transform(starts, lambda start, at: F.least(F.get(starts, at + 1) - start, F.lit(_WINDOW_WORDS)))
+        return array_sum(steps)
 
     def counted(hashes: Column) -> Column:
         ordered = F.sort_array(F.transform(hashes, lambda own, at: F.struct(own.alias("hash"), at.alias("start"))))
