@@ -40,12 +40,14 @@ _NEVER_CONTENT = frozenset(
 _NEVER_CONTENT_ROLES = frozenset(
     "alert alertdialog banner complementary contentinfo dialog form menu menubar navigation search".split()
 )
-# Words in a class or id that mark page furniture.
-_FURNITURE_WORDS = frozenset(
-    "ad ads adsbygoogle advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent cookie "
-    "cookies disqus footer gdpr masthead menu modal nav navbar navigation newsletter notice pagination popup promo "
-    "related replies reply share sidebar social sponsor sponsored subscribe widget".split()
+# What marks page furniture in a class or id: short words by themselves, and longer ones also within compounds.
+_FURNITURE = re.compile(
+    r"\b(?:ads?|aside|gdpr|modal|nav|notices?|promo|related|replies|reply|share|side|social|widget)\b|advert"
+    r"|banner|breadcrumb|comment(?!ary)|consent|cookie|disqus|footer|masthead|menu|navbar|navigation|newsletter"
+    r"|pagination|popup|sidebar|sponsor|subscribe\b|topbar|adsbygoogle"
 )
+# What marks an element, such as a header, as belonging to the story.
+_STORY = re.compile(r"\b(?:article|entry|post|story)\b")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
@@ -158,16 +160,17 @@ class _Tree(HTMLParser):
 
 
 def _child(parent: _Element, tag: str, attributes: dict[str, str]) -> _Element:
-    child = _Element(tag, parent, parent.is_dropped or tag in _NEVER_CONTENT, in_link=parent.in_link or tag == "a")
-    role, names = attributes.get("role", "").lower(), set()
+    in_link = tag != "h1" and (parent.in_link or (tag == "a" and parent.tag != "h1"))
+    child = _Element(tag, parent, parent.is_dropped or tag in _NEVER_CONTENT, in_link=in_link)
+    role, names = attributes.get("role", "").lower(), ""
     if attributes:
-        names = {word.lower() for word in _NAME_WORD.findall(f"{attributes.get('class', '')} {attributes.get('id', '')}")}
+        names = " ".join(_NAME_WORD.findall(f"{attributes.get('class', '')} {attributes.get('id', '')}")).lower()
         is_hidden = "hidden" in attributes or _HIDING_STYLE.search(attributes.get("style", ""))
         child.is_dropped |= bool(is_hidden) or role in _NEVER_CONTENT_ROLES
     is_article = tag == "article" or role == "article" or attributes.get("itemprop") == "articleBody"
     is_main = tag == "main" or role == "main"
-    is_page_header = (tag == "header" or "header" in names) and not (parent.article or parent.main)
-    is_named = tag not in ("html", "body") and (is_page_header or not names.isdisjoint(_FURNITURE_WORDS))
+    is_page_header = "header" in f"{tag} {names}" and not (parent.article or parent.main or _STORY.search(names))
+    is_named = tag not in ("html", "body") and (is_page_header or bool(_FURNITURE.search(names)))
     child.is_suspect = is_named or tag == "form"
     child.has_headline, child.has_article = tag == "h1", is_article or is_main
     child.article = parent.article or (child if is_article else None)
