@@ -50,7 +50,7 @@ class Codec:
     def __init__(self, definition: str):
         tokenizer, settings = load_tokenizer(definition), json.loads(definition)
         model = settings["model"]
-        extras = [model.get(name) for name in ("dropout", "continuing_subword_prefix", "byte_fallback", "ignore_merges")]
+        extras = map(model.get, ["dropout", "continuing_subword_prefix", "byte_fallback", "ignore_merges"])
         if model["type"] != "BPE" or any(extras) or settings["decoder"] or not drops_white_space(tokenizer):
             raise ValueError("Only plain BPE tokenizers that drop white space and have no decoder are supported")
         merges = [merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"]]
@@ -109,6 +109,7 @@ def _converted(
 
     def task(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, column):
-            yield pa.record_batch([batch["row"], *convert(_worker_codec(definition.value), batch[column])], schema.names)
+            results = convert(_worker_codec(definition.value), batch[column])
+            yield pa.record_batch([batch["row"], *results], schema.names)
 
     return rows.mapInArrow(task, schema).select("row.*", *added.names).drop(column)

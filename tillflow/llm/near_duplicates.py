@@ -108,7 +108,7 @@ def spanning_links(distinct: DataFrame, radius: int, bucket_size: int) -> DataFr
     share_package(distinct.sparkSession)
     crowded, buckets = distinct.select("fingerprint", F.lit(0).cast("long").alias("mask")), []
     while not buckets or not crowded.isEmpty():
-        entries = crowded.select("fingerprint", F.explode(F.arrow_udf(finer_masks, "array<long>")("mask")).alias("mask"))
+        entries = crowded.withColumn("mask", F.explode(F.arrow_udf(finer_masks, "array<long>")("mask")))
         entries = entries.withColumn("key", F.col("fingerprint").bitwiseAND(F.col("mask")))
         sizes = entries.groupBy("mask", "key").agg(F.count("*").alias("size")).where("size > 1")
         entries = staged(entries.join(splittable(sizes), ["mask", "key"]), "buckets")

@@ -72,5 +72,5 @@ def _text_without(hashes: Column) -> Column:
 def _parse(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in small_batches(batches, "html"):
         pages = [parse_page((html or b"").decode(errors="replace")) for html in batch["html"].to_pylist()]
-        carried = batch.drop_columns(["html"])
-        yield pa.record_batch([*carried.columns, *pa.array(pages, _PAGE).flatten()], [*carried.schema.names, *_PAGE.names])
+        carried, added = batch.drop_columns(["html"]), pa.array(pages, _PAGE).flatten()
+        yield pa.record_batch([*carried.columns, *added], [*carried.schema.names, *_PAGE.names])

@@ -92,8 +92,8 @@ class Dealer:
         pieces = Pieces(rows)
         firsts, _, anchors = self._runs(pieces)
         anchors, earliest, copies = np.unique(anchors, return_index=True, return_counts=True)
-        piece = pieces.row_at(firsts[earliest]).astype(np.int32)
-        counts = _gathered("anchor_group", anchors % groups, anchor=anchors, piece=piece, copies=copies.astype(np.int32))
+        piece, copies = pieces.row_at(firsts[earliest]).astype(np.int32), copies.astype(np.int32)
+        counts = _gathered("anchor_group", anchors % groups, anchor=anchors, piece=piece, copies=copies)
         return counts.append_column("home", pa.repeat(rows["block"][0], counts.num_rows))
 
     def _shared_anchors(self, counts: pa.Table) -> pa.Table:
@@ -125,7 +125,8 @@ class Dealer:
         begins[1:] = (firsts[1:] != ends[:-1]) | np.any([own[1:] != own[:-1] for own in (homes, buckets, splits)], 0)
         firsts, ends = firsts[begins], ends[np.roll(begins, -1)]
         data = pieces.strings(firsts, ends + self.window - 1)
-        return pa.table(pieces.places(firsts) | {"data": data, "bucket": buckets[begins], "is_split": splits[begins] > 1})
+        dealt = {"data": data, "bucket": buckets[begins], "is_split": splits[begins] > 1}
+        return pa.table(pieces.places(firsts) | dealt)
 
     def _runs(self, pieces: Pieces) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The first window, the end and the anchor of each run of windows that share one occurrence of an anchor.
