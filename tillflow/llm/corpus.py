@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tillflow.folders import Folder, materialized
 from tillflow.session import overridden
+from tillflow.sources.shop import PARSING_TASKS_SETTING
 
 WHITE_SPACE = r"\x20\x09-\x0D"
 
@@ -17,8 +18,13 @@ _SMALL_ON_DISK = {
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The table ``documents``, ``labels`` or ``pages``: a Parquet file or folder ``<name>.parquet``."""
-    return spark.read.parquet((Folder(spark, data_dir) / f"{name}.parquet").path)
+    """The table ``documents``, ``labels`` or ``pages``: a Parquet file or folder ``<name>.parquet``.
+
+    It is dealt out by its first column to as many tasks as the session asks for, which pays if it has few files.
+    """
+    rows = spark.read.parquet((Folder(spark, data_dir) / f"{name}.parquet").path)
+    tasks = spark.conf.get(PARSING_TASKS_SETTING, None)
+    return rows.repartition(int(tasks), rows.columns[0]) if tasks else rows
 
 
 def staged(rows: DataFrame, label: str) -> DataFrame:
