@@ -10,7 +10,7 @@ from tillflow.llm.near_duplicates import shingle_simhash
 from tillflow.llm.word_cache import packed
 
 
-def test_each_stage_acts_on_what_the_one_before_kept(spark, sample_dir, tokenizer, monkeypatch):
+def test_each_stage_acts_on_what_the_one_before_kept(spark, as_on_a_cluster, sample_dir, tokenizer, monkeypatch):
     results = []
 
     def staged_and_kept(rows, label):
@@ -21,7 +21,7 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, sample_dir, tokenize
     encoded = corpus_pipeline.run(spark, sample_dir).collect()
     assert [result.dtypes for result in results[:4]] == [read_table(spark, sample_dir, "documents").dtypes] * 4
     good, distinct, cut = ({row.doc_id: row.text for row in result.collect()} for result in results[:3])
-    mixed = results[3].collect()
+    mixed = corpus_pipeline.mix_sources(spark, results[2], sample_dir).collect()
 
     labels = stored_rows(sample_dir, "labels")
     assert sum((row["doc_id"] in good) == row["quality"] for row in labels) >= 0.98 * len(labels)
@@ -32,7 +32,7 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, sample_dir, tokenize
     assert all((row.text, row.n_chars) == (cut[row.doc_id], len(row.text)) for row in mixed)
     assert max(Counter(row.doc_id for row in mixed).values()) in (2, 3)
     expected = [(row.doc_id, packed(tokenizer.encode(row.text, add_special_tokens=False).ids)) for row in mixed]
-    assert Counter((row.doc_id, row.token_ids) for row in encoded) == Counter(expected)
+    assert [(row.doc_id, row.token_ids) for row in encoded] == expected
 
 
 @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)

@@ -33,6 +33,12 @@ def staged(rows: DataFrame, label: str) -> DataFrame:
         return materialized(rows, label)
 
 
+def in_stored_order(stored: DataFrame) -> DataFrame:
+    """A table that Spark wrote, in the order of its files and rows. A plain scan takes the largest files first."""
+    part = F.regexp_extract("_metadata.file_name", r"part-(\d+)", 1).cast("long")
+    return stored.orderBy(part, "_metadata.file_name", "_metadata.row_index")
+
+
 def text_or_empty() -> Column:
     return F.coalesce("text", F.lit(""))
 
