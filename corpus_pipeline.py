@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tillflow.folders import release_scratch
 from tillflow.llm import jobs
-from tillflow.llm.corpus import WHITE_SPACE, read_table, staged
+from tillflow.llm.corpus import WHITE_SPACE, in_stored_order, read_table, staged
 from tillflow.llm.near_duplicates import drop_near_duplicates
 from tillflow.llm.repeats import remove_repeats
 from tillflow.session import build_session
@@ -59,11 +59,12 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the table ``documents`` under ``sf_dir``, and return the last one's result."""
+    """Apply all stages to the table ``documents`` under ``sf_dir``, and return the tokens in training order."""
     docs = read_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
+    *earlier, (_, last_stage) = STAGES
+    for name, stage in earlier:
         docs = staged(stage(spark, docs, sf_dir), name)
-    return docs
+    return last_stage(spark, in_stored_order(docs), sf_dir)
 
 
 def main() -> None:
