@@ -1,17 +1,19 @@
 """How streaming jobs behave over time: late rows, stops, crashes and running for good."""
 
 import time
+from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
 from datetime import date, timedelta
 from pathlib import Path
 
 import pytest
-from comparison import records_in, rows_of, run_sql
+from comparison import assert_matches_sql, records_in, rows_of, run_sql
 from pyspark.errors import StreamingQueryException
 from shop_builder import DAY_MS, action, at, change, entry, line, log_line, order, page, rule, stamp
 
 from tillflow.plans import changes, monitors, orders, summaries, traffic
 from tillflow.plans.datasets_sql import PAGES, window
+from tillflow.plans.summaries_sql import PROVINCE_STATS
 from tillflow.plans.traffic_sql import LATE_PAGE_AUDIT
 from tillflow.session import overridden
 from tillflow.sources import topics
@@ -162,6 +164,15 @@ def test_a_drain_works_through_bounded_batches_and_forgets_on_the_way(spark, sho
     assert sum(batch.expired_state > 0 for batch in batches) == 10
 
 
+def test_ten_deliveries_lose_no_row_at_the_live_tolerance_while_state_expires(spark, sample_dir, output):
+    stats = summaries.stream_province_stats(
+        spark, sample_dir, output, options=RunOptions(replay_batches=10, cover_disorder=True, state_partitions=2)
+    )
+    assert_matches_sql(stats, PROVINCE_STATS, sample_dir)
+    forgetting = Counter(batch.job for batch in progress(Warehouse(spark, output)).collect() if batch.expired_state)
+    assert min(forgetting["order_wide"], forgetting["province_stats"]) >= 3
+
+
 def test_a_reader_of_a_topic_takes_its_backlog_in_bounded_batches(spark, shop, output):
     for minute in range(3):
         shop.add("app_log", log_line("a", minute * 60_000, page={"last_page_id": "search", "item": "lamp"}))

@@ -1,11 +1,14 @@
 """Feeding stored tables to a streaming job again, piece by piece in the order in which they arrived."""
 
 from collections.abc import Sequence
+from datetime import timedelta
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillflow.folders import Folder
+from tillflow.operators.lateness import own_time
 from tillflow.schemas import INPUT_TABLES
 from tillflow.sources.shop import Shop
 
@@ -25,6 +28,7 @@ class Replay:
         self._waiting = folder / "waiting"
         self._landed = Shop(shop.spark, (folder / "landed").path)
         self._cut_times: list[int] = []
+        self._disorders: dict[str, timedelta] = {}
 
     def advance(self) -> None:
         """Make the next delivery due."""
@@ -40,6 +44,17 @@ class Replay:
         self.land(name)
         return self._landed.stream(name).select(*columns)
 
+    def disorder(self, name: str) -> timedelta:
+        """How far, at most, a row's own time lies behind one in an earlier delivery of the same table."""
+        if name not in self._disorders:
+            rows, time = self.shop.table(name), F.unix_millis(own_time(name))
+            timed = rows.where(time.isNotNull()).withColumn("delivery", self._delivery(rows, by_time=False))
+            spans = sorted(timed.groupBy("delivery").agg(F.min(time), F.max(time)).collect())
+            newest = accumulate((latest for _, _, latest in spans), max)
+            lags = (reached - earliest for reached, (_, earliest, _) in zip(newest, spans[1:]))
+            self._disorders[name] = timedelta(milliseconds=max([0, *lags]))
+        return self._disorders[name]
+
     def land(self, name: str) -> None:
         """Hand the deliveries of one table that are due to its streams."""
         waiting, landed = self._waiting / name, self._landed.location(name).create()

@@ -13,6 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tillflow.functions.times import interval_text
 from tillflow.operators.dimensions import Dimensions
 from tillflow.operators.lateness import TIMED_TABLES, is_from_the_future
+from tillflow.operators.orders import LINE_RANGE, PAYMENT_CLOCK_SKEW, PAYMENT_DEADLINE
 from tillflow.operators.windows import clock_name, union_all
 from tillflow.session import cached, overridden
 from tillflow.sources.messages import kafka_feed
@@ -58,6 +59,7 @@ class RunOptions:
     trigger_interval: timedelta = _option(timedelta(seconds=5), "how often to look for input when following")
     files_per_batch: int | None = _option(None, "the most input files in one batch, oldest first")
     replay_batches: int = _option(1, "feed the stored input again, in this many deliveries by time of arrival")
+    cover_disorder: bool = _option(False, "in a replay of pages and facts, wait as long as it takes to drop nothing")
     join_salts: int = _option(4, "tasks that share a burst of one key in a stream join; fixed by the first run")
     state_partitions: int | None = _option(None, "partitions of each job's state; fixed by the first run")
     fastest_input: bool = _option(False, "go by the fastest input's watermark, so that an idle one delays nothing")
@@ -125,6 +127,16 @@ class StreamRun:
             ahead = rows.where(is_from_the_future(table, limit)).withColumn("feed", F.lit(table))
             Job(self, f"guard_{table}").start_publishing(ahead, FUTURE_ROWS)
 
+    def extra_tolerance(self) -> timedelta:
+        """What ``cover_disorder`` adds: the disorder of the feeds so far, and the most that a join shifts a time.
+
+        The raw feeds hide their times until they are parsed, so jobs on those alone wait for the end of input.
+        """
+        if not (self.replay and self.options.cover_disorder):
+            return timedelta(0)
+        disorders = [self.replay.disorder(name) for name in self.feeds if name in TIMED_TABLES]
+        return max(disorders, default=FOREVER) + PAYMENT_DEADLINE + PAYMENT_CLOCK_SKEW + 2 * LINE_RANGE
+
     def patience(self, chosen: timedelta | None, when_live: timedelta = LIVE_RETENTION) -> timedelta:
         """The ``chosen`` span, else ``when_live``; but a trial's input is finite, so it waits for all of it."""
         if chosen is not None:
@@ -181,7 +193,7 @@ class Job:
 
     def watermarked(self, rows: DataFrame, tolerance: timedelta, time: str = "event_time") -> DataFrame:
         """Give ``rows`` a watermark that trails ``time`` by ``tolerance``. A job goes by its slowest input."""
-        clock = clock_name(time)
+        clock, tolerance = clock_name(time), tolerance + self.run.extra_tolerance()
         # A watermark starts at 1970, so earlier times would be late from the outset.
         rows = rows.withColumn(clock, F.greatest(time, F.timestamp_millis(F.lit(1))))
         if self.end_of_input is None:
