@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillflow.functions.documents import once, parse_object
+from tillflow.functions.documents import once, parse_object, with_exact_numbers
 
 KAFKA_SERVERS_SETTING = "spark.tillflow.kafka.servers"
 KAFKA_OFFSETS_SETTING = "spark.tillflow.kafka.startingOffsets"
@@ -60,7 +60,7 @@ def changes_from_debezium(messages: DataFrame, topics: Sequence[str]) -> DataFra
         raise ValueError(f"One feed takes fewer than {_MAX_TOPICS} topics")
     seq = _position() * _MAX_TOPICS + F.array_position(F.lit(list(topics)), F.col("topic"))
     text = F.col("value").cast("string")
-    document = parse_object(text, f"struct<{_EVENT_FIELDS}, payload:struct<{_EVENT_FIELDS}>>")
+    document = parse_object(with_exact_numbers(text), f"struct<{_EVENT_FIELDS}, payload:struct<{_EVENT_FIELDS}>>")
     parsed = messages.where(F.isnotnull("value")).withColumn("document", once(document))
     event = F.coalesce("document.payload", F.col("document").dropFields("payload"))
     before, after = (F.nullif(F.to_json(event[side]), F.lit("null")) for side in ("before", "after"))
