@@ -33,6 +33,8 @@ def extracted(spark, pages: list[tuple[str | None, str | None]]) -> list[str]:
         ('<div class="post-header"><h1><a>T</a></h1></div>some text<ol class="commentlist">c</ol>', ["T", "some text"]),
         ("</p></b></div>1 < 2", ["1 < 2"]),
         pytest.param("<div><i>" * 20_000 + "deep", ["deep"], id="deep"),
+        pytest.param("<p>cut off" + "<a " * 20_000, ["cut off"], id="unfinished"),
+        pytest.param(f"a&#{'9' * 5000};b <!-- open", ["a\ufffdb"], id="huge reference"),
     ],
 )
 def test_markup_alone_rules_out_what_it_declares_to_be_furniture(page, blocks):

@@ -49,6 +49,9 @@ _FURNITURE = re.compile(
 # What marks an element, such as a header, as belonging to the story.
 _STORY = re.compile(r"\b(?:article|entry|post|story)\b")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+_HUGE_REFERENCE = re.compile(r"&#[0-9]{100,};?")
+# How many open elements an inline or implied end tag looks past, so that stray ones cannot take quadratic time.
+_END_TAG_REACH = 64
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -93,8 +96,8 @@ class _Run(NamedTuple):
 def parse_page(html: str) -> Page:
     """Split ``html``, however broken or deeply nested, into the blocks that may be its main text."""
     tree = _Tree()
-    tree.feed(html)
-    tree.close()
+    # The last tag flushes the text. Closing the parser instead would retry every unfinished tag in quadratic time.
+    tree.feed(_HUGE_REFERENCE.sub("\ufffd", html) + "<br>")
     _drop_furniture(tree.elements)
     runs = [run for run in tree.runs if not run.element.is_dropped]
     marked = _in_article(runs)
@@ -153,10 +156,13 @@ class _Tree(HTMLParser):
 
     def _close_implied(self, tags: set[str], containers: set[str]) -> None:
         element = self._open if any(self._open_tags[tag] for tag in tags) else None
-        while element and element.tag not in tags and element.tag not in containers:
+        for _ in range(_END_TAG_REACH):
+            if element is None or element.tag in containers:
+                return
+            if element.tag in tags:
+                self._close(element.tag)
+                return
             element = element.parent
-        if element and element.tag in tags:
-            self._close(element.tag)
 
 
 def _child(parent: _Element, tag: str, attributes: dict[str, str]) -> _Element:
