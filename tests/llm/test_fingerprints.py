@@ -4,9 +4,10 @@ from collections import Counter
 import pyarrow as pa
 import pytest
 from brute_force import distance, words_of
-from corpus_builder import ODD_TEXTS, documents, physical_plan, prose, with_clashes
+from corpus_builder import ODD_TEXTS, documents, physical_plan, prose, stored_texts, with_clashes
 from xxhash import xxh64_intdigest
 
+from tillflow.llm import jobs
 from tillflow.llm.fingerprints import block_masks, fingerprint_texts, near_fingerprints
 
 
@@ -46,6 +47,13 @@ def test_an_empty_table_has_no_fingerprints_and_no_neighbours(spark):
     assert near_fingerprints(fingerprint_texts(documents(spark, {}))).count() == 0
 
 
+def test_copies_in_the_sample_share_a_fingerprint_and_count_each_other(spark, sample_dir):
+    texts = stored_texts(sample_dir)
+    copies, rows = Counter(texts.values()), jobs.document_fingerprints(spark, sample_dir).collect()
+    assert len({(texts[row.doc_id], row.fingerprint) for row in rows}) == len(copies) < len(rows)
+    assert all(row.n_links >= copies[texts[row.doc_id]] - 1 for row in rows)
+
+
 def test_there_cannot_be_more_blocks_than_bits():
     with pytest.raises(ValueError, match="blocks"):
         block_masks(62, 3)

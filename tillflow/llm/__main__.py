@@ -12,6 +12,7 @@ _JOBS = [
     jobs.page_texts,
     jobs.divergence_rules,
     jobs.quality_scores,
+    jobs.document_fingerprints,
     jobs.simhash_classes,
     jobs.suffix_array_dedup,
     jobs.curriculum_mix,

@@ -9,16 +9,17 @@ from pyspark.sql import functions as F
 
 from tillflow.folders import scratch_folder
 from tillflow.llm.bpe import encode_and_decode
-from tillflow.llm.corpus import read_table, text_bytes
+from tillflow.llm.corpus import read_table, staged, text_bytes
 from tillflow.llm.curriculum import Curriculum, plan_curriculum, repeating_schedules
 from tillflow.llm.discriminant import QualityModel, fit_quality_model
 from tillflow.llm.divergence import apply_quality_rules, fit_references
-from tillflow.llm.fingerprints import as_hex
+from tillflow.llm.fingerprints import as_hex, fingerprint_texts, near_fingerprints
 from tillflow.llm.near_duplicates import near_duplicate_classes
 from tillflow.llm.repeats import remove_repeats
 from tillflow.llm.sharding import write_shards
 from tillflow.llm.site_templates import extract_main_text
 from tillflow.llm.token_files import read_token_files, write_token_files
+from tillflow.operators.joins import splittable
 
 MIN_QUALITY = 0.7
 SHINGLE_WORDS = 3
@@ -36,6 +37,13 @@ def divergence_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     return apply_quality_rules(docs, fit_references(docs))
 
 
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fingerprint every document, and count the others whose fingerprints are within three bits of its own."""
+    prints = staged(fingerprint_texts(read_table(spark, data_dir, "documents")), "fingerprints")
+    linked = prints.join(splittable(near_fingerprints(prints)), "fingerprint")
+    return linked.select("doc_id", as_hex(F.col("fingerprint")).alias("fingerprint"), "n_links")
+
+
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document with a classifier that has not seen the labels of the ``held_out`` ones."""
     scored = quality_model(spark, data_dir).score(read_table(spark, data_dir, "documents"))
