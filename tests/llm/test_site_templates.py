@@ -31,6 +31,7 @@ def extracted(spark, pages: list[tuple[str | None, str | None]]) -> list[str]:
         ("<div><a>Home</a> | <a>News</a></div><p>see <a>this</a></p><p hidden>x</p>", ["see this"]),
         ('<ul><li class="share">x<li>one<li>two</ul><table><tr><td>a<td>b</table>', ["one", "two", "a", "b"]),
         ('<div class="post-header"><h1><a>T</a></h1></div>some text<ol class="commentlist">c</ol>', ["T", "some text"]),
+        ("<div>buy</div><div><div><h1>T</h1>by</div><p>the story</div><div>nice</div>", ["T", "by", "the story"]),
         ("</p></b></div>1 < 2", ["1 < 2"]),
         pytest.param("<div><i>" * 20_000 + "deep", ["deep"], id="deep"),
         pytest.param("<p>cut off" + "<a " * 20_000, ["cut off"], id="unfinished"),

@@ -102,7 +102,7 @@ def parse_page(html: str) -> Page:
     runs = [run for run in tree.runs if not run.element.is_dropped]
     marked = _in_article(runs)
     blocks = []
-    for text, element in _blocks(marked or _in_main(runs), keep_links=bool(marked)):
+    for text, element in _blocks(marked or _under_headline(_in_main(runs), tree.elements), keep_links=bool(marked)):
         element.parts.append(Subtree(_hash(text, element.path), len(blocks), len(blocks)))
         blocks.append(text)
     return Page(blocks, _subtrees(tree.elements), bool(marked))
@@ -211,6 +211,22 @@ def _in_main(runs: list[_Run]) -> list[_Run]:
     return inside if any(not run.text.isspace() for run in inside) else runs
 
 
+def _under_headline(runs: list[_Run], elements: list[_Element]) -> list[_Run]:
+    """The runs of the innermost element that has a headline and, besides that, most of the text; else all runs."""
+    amounts: Counter[_Element] = Counter()
+    for run in runs:
+        amounts[run.element] += 0 if run.element.in_link else len(run.text.strip())
+    for element in reversed(elements[1:]):
+        amounts[element.parent] += 0 if element.tag == "h1" else amounts[element]
+    half = amounts[elements[0]] / 2
+    holders = [own for own in elements if own.has_headline and own.tag != "h1" and amounts[own] > half]
+    inside = set(holders[-1:] or elements[:1])
+    for element in elements:
+        if element.parent in inside:
+            inside.add(element)
+    return [run for run in runs if run.element in inside]
+
+
 def _blocks(runs: list[_Run], keep_links: bool) -> Iterator[tuple[str, _Element]]:
     """Each block's text and element. Unless ``keep_links``, a block with no word outside its links is a menu."""
     for _, group in groupby(runs, key=lambda run: run.block):
