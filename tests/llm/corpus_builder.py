@@ -21,7 +21,7 @@ ODD_TEXTS = [
     "Two WORDS",
     "no break space\x1cand\x85more",
     "ÀÉÎ İstanbul ΟΔΟΣ straße é J̌ ﬁn",
-    "灯 🙂🙂 \x00 ﻿ \U00010400 １２3",
+    "灯 🙂🙂 \x00 \x01 ﻿ \U00010400 １２3",
     "it's 'S <|endoftext|> x<|startoftext|>y <|ENDOFTEXT|> </w> a</w>b",
     "same line\nsame line\n\n \n \nsame line\r\n# * $ % & | < >",
     "a" * 300,

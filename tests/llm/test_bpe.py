@@ -62,7 +62,7 @@ def test_a_tokenizer_that_keeps_white_space_is_refused(tokenizer_file):
 
 def test_a_full_word_cache_stays_exact_and_keeps_its_first_words():
     asked = []
-    cache = WordCache(lambda words: [asked.append(word) or [int(word)] for word in words], capacity=8)
+    cache = WordCache(lambda words: [asked.append(word) or packed([int(word)]) for word in words], capacity=8)
     for numbers in ([1], range(50), range(50)):
         assert cache.encode([" ".join(map(str, numbers)).encode()]) == [packed(numbers)]
     assert asked.count("1") == 1 and len(asked) > 90

@@ -21,7 +21,7 @@ from pyspark.sql.types import StructType
 
 from tillflow.llm.backtracking import BacktrackingEncoder
 from tillflow.llm.tasks import share_package, small_batches
-from tillflow.llm.word_cache import WordCache, drops_white_space, load_tokenizer, share_tokenizer
+from tillflow.llm.word_cache import WordCache, drops_white_space, load_tokenizer, packed, share_tokenizer
 
 
 def encode(docs: DataFrame, tokenizer_path: str | None = None) -> DataFrame:
@@ -77,7 +77,7 @@ class Codec:
 
         return pa.concat_arrays(map(text, encoded.to_pylist()))
 
-    def _encode_word(self, word: str) -> list[int]:
+    def _encode_word(self, word: str) -> bytes:
         ids = []
         for part in self._around_specials.split(word):
             if part in self._specials:
@@ -85,7 +85,7 @@ class Codec:
             else:
                 for piece, _ in self._split(self._normalize(part)):
                     ids += self._encoder.encode(piece)
-        return ids
+        return packed(ids)
 
 
 @lru_cache(maxsize=1)

@@ -9,12 +9,14 @@
 """
 
 from collections.abc import Callable, Iterable, Iterator
-from functools import lru_cache
+from functools import lru_cache, partial
+from itertools import batched, pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from tillflow.folders import Folder
 from tillflow.llm import simple8b
@@ -23,6 +25,8 @@ from tillflow.llm.tasks import share_package, small_batches
 from tillflow.llm.word_cache import WordCache, drops_white_space, load_tokenizer, packed, share_tokenizer
 from tillflow.operators.sequences import Sequences
 
+_WORD_SEPARATOR = " \x01 "
+_WORDS_AT_ONCE = 256
 _SEGMENT_COLUMNS = (
     "start_in_part long, doc_ids array<long>, lengths array<long>, "
     "n_ids long, words binary, block_offsets binary, escapes binary"
@@ -99,10 +103,25 @@ def _documents(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 @lru_cache(maxsize=1)
 def _worker_encoder(definition: str) -> Callable[[list[bytes]], list[bytes]]:
     tokenizer = load_tokenizer(definition)
+    if drops_white_space(tokenizer):
+        return WordCache(partial(_encode_together, tokenizer)).encode
+    return lambda texts: _encode_each(tokenizer, [text.decode(errors="replace") for text in texts])
 
-    def encode(texts: list[str]) -> list[list[int]]:
-        return [encoding.ids for encoding in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    if drops_white_space(tokenizer):
-        return WordCache(encode).encode
-    return lambda texts: [packed(ids) for ids in encode([text.decode(errors="replace") for text in texts])]
+def _encode_each(tokenizer: Tokenizer, texts: list[str]) -> list[bytes]:
+    return [packed(encoding.ids) for encoding in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+
+def _encode_together(tokenizer: Tokenizer, words: list[str]) -> Iterator[bytes]:
+    """Encode many words as one text and cut its ids at the separators, which halves the library's cost per word.
+
+    If the words themselves give the separator's id, there are too many cuts, and they are encoded one by one.
+    """
+    (separator,) = _encode_each(tokenizer, [_WORD_SEPARATOR])
+    for group in batched(words, _WORDS_AT_ONCE):
+        (ids,) = _encode_each(tokenizer, [_WORD_SEPARATOR.join(group)])
+        cuts = 4 * np.flatnonzero(np.frombuffer(ids, "<u4") == int.from_bytes(separator[:4], "little"))
+        if len(separator) == 4 and len(cuts) == len(group) - 1:
+            yield from (ids[cut + 4 : end] for cut, end in pairwise([-4, *cuts.tolist(), len(ids)]))
+        else:
+            yield from _encode_each(tokenizer, list(group))

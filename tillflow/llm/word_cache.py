@@ -53,12 +53,13 @@ def packed(ids: Sequence[int]) -> bytes:
 class WordCache:
     """Encodes texts word by word and remembers up to ``capacity`` short words, about 150 bytes each.
 
-    The words seen first are mostly the frequent ones, so a full cache gives up its newest entries.
+    ``encode_words`` gives the packed ids of each word. The words seen first are mostly the frequent ones, so a
+    full cache gives up its newest entries.
     """
 
     _LONGEST_KEPT = 40
 
-    def __init__(self, encode_words: Callable[[list[str]], Iterable[Sequence[int]]], capacity: int = 650_000):
+    def __init__(self, encode_words: Callable[[list[str]], Iterable[bytes]], capacity: int = 650_000):
         self._encode_words = encode_words
         self._capacity = capacity
         self._known: dict[bytes, bytes] = {}
@@ -67,7 +68,7 @@ class WordCache:
         """The packed ids of each UTF-8 text."""
         known, split = self._known, [text.split() for text in texts]
         new = list(set(filterfalse(known.__contains__, chain.from_iterable(split))))
-        known.update(zip(new, map(packed, self._encode_words([word.decode(errors="replace") for word in new]))))
+        known.update(zip(new, self._encode_words([word.decode(errors="replace") for word in new])))
         encoded = [b"".join(map(known.__getitem__, words)) for words in split]
         for word in new:
             if len(word) > self._LONGEST_KEPT:
