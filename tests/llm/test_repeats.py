@@ -13,7 +13,7 @@ from tillflow.llm import jobs
 from tillflow.llm.difference_cover import suffix_array
 from tillflow.llm.repeats import remove_repeats
 from tillflow.llm.suffix_buckets import Dealer
-from tillflow.llm.tasks import share_package
+from tillflow.llm.tasks import prepare_workers
 
 
 def assert_like_brute_force(spark, texts: dict, length: int, **sizes) -> None:
@@ -44,7 +44,7 @@ def test_split_buckets_and_small_blocks_change_nothing(spark, as_on_a_cluster, l
 
 
 def test_a_passage_in_every_document_is_spread_over_buckets(spark):
-    share_package(spark)
+    prepare_workers(spark)
     data = F.concat(F.sha2(F.col("id").cast("string"), 256), F.lit(prose(1, 40))).cast("binary").alias("data")
     pieces = spark.range(2000).select(F.col("id").alias("doc_id"), *map(F.expr, ["0L text_hash", "0L start"]), data)
     dealt = Dealer(window=100, anchor=32, bucket_copies=50, block_bytes=10**5, seed=0).deal(pieces, 10**6)

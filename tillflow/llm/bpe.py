@@ -10,7 +10,6 @@ the name of a new one is replaced. Null counts as empty, and an empty table give
 import json
 import re
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillflow.llm.backtracking import BacktrackingEncoder
-from tillflow.llm.tasks import share_package, small_batches
+from tillflow.llm.tasks import kept_between_tasks, prepare_workers, small_batches
 from tillflow.llm.word_cache import WordCache, drops_white_space, load_tokenizer, packed, share_tokenizer
 
 
@@ -88,11 +87,6 @@ class Codec:
         return packed(ids)
 
 
-@lru_cache(maxsize=1)
-def _worker_codec(definition: str) -> Codec:
-    return Codec(definition)
-
-
 def _converted(
     rows: DataFrame,
     column: str,
@@ -100,7 +94,7 @@ def _converted(
     tokenizer_path: str | None,
     convert: Callable[[Codec, pa.Array], Sequence[pa.Array]],
 ) -> DataFrame:
-    share_package(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     definition, added = share_tokenizer(rows.sparkSession, tokenizer_path), StructType.fromDDL(new_columns)
     # The other columns travel as one struct, which spares their names from being parsed on the way.
     rows = rows.drop(*added.names).withColumn(column, F.coalesce(F.col(column).cast("binary"), F.lit(b"")))
@@ -108,8 +102,8 @@ def _converted(
     schema = StructType([rows.schema["row"], *added])
 
     def task(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches, column):
-            results = convert(_worker_codec(definition.value), batch[column])
-            yield pa.record_batch([batch["row"], *results], schema.names)
+        with kept_between_tasks(Codec, definition.value) as codec:
+            for batch in small_batches(batches, column):
+                yield pa.record_batch([batch["row"], *convert(codec, batch[column])], schema.names)
 
     return rows.mapInArrow(task, schema).select("row.*", *added.names).drop(column)

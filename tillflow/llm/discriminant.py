@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillflow.llm.corpus import text_bytes
-from tillflow.llm.tasks import share_package
+from tillflow.llm.tasks import prepare_workers
 
 # Unicode general categories by their first letters: capitals, digits, punctuation and symbols.
 _CATEGORIES = ("Lu", "N", "P", "S")
@@ -62,7 +62,7 @@ class QualityModel:
         def scores(texts: pa.Array) -> pa.Array:
             return pa.array(self.probabilities(document_statistics(texts)))
 
-        share_package(docs.sparkSession)
+        prepare_workers(docs.sparkSession)
         return docs.withColumn("score", F.arrow_udf(scores, "double")(text_bytes()))
 
     def probabilities(self, statistics: np.ndarray) -> np.ndarray:
@@ -84,7 +84,7 @@ def fit_quality_model(
     def statistics(texts: pa.Array) -> pa.Array:
         return pa.array(document_statistics(texts).tolist(), pa.list_(pa.float64()))
 
-    share_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     described = docs.select("doc_id", F.arrow_udf(statistics, "array<double>")(text_bytes()).alias("x"))
     labelled = described.join(labels.where(F.col("quality").isin(0, 1)).select("doc_id", "quality"), "doc_id")
     # With a constant in front of the statistics, one matrix holds their count, their sums and their products.

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from tillflow.llm.corpus import staged, text_bytes
-from tillflow.llm.tasks import share_package
+from tillflow.llm.tasks import prepare_workers
 from tillflow.operators.graphs import connected_components
 from tillflow.operators.joins import splittable
 
@@ -44,7 +44,7 @@ def near_duplicate_classes(
     def fingerprints(texts: pa.Array) -> pa.Array:
         return pa.array([shingle_simhash(text.as_py(), shingle_words) for text in texts], pa.int64())
 
-    share_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     fingerprint = F.arrow_udf(fingerprints, "long")(text_bytes())
     prints = staged(docs.select("doc_id", fingerprint.alias("fingerprint")), "fingerprints")
     distinct = staged(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")), "distinct-fingerprints")
@@ -105,7 +105,7 @@ def spanning_links(distinct: DataFrame, radius: int, bucket_size: int) -> DataFr
         edges = [list(_stars(bucket.values.to_numpy(), radius)) for bucket in buckets]
         return pa.array(edges, pa.list_(pa.struct([("a", pa.int64()), ("b", pa.int64())])))
 
-    share_package(distinct.sparkSession)
+    prepare_workers(distinct.sparkSession)
     crowded, buckets = distinct.select("fingerprint", F.lit(0).cast("long").alias("mask")), []
     while not buckets or not crowded.isEmpty():
         entries = crowded.withColumn("mask", F.explode(F.arrow_udf(finer_masks, "array<long>")("mask")))

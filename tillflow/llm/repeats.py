@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from tillflow.llm.corpus import staged, text_bytes
 from tillflow.llm.difference_cover import equal_to_previous, suffix_array
 from tillflow.llm.suffix_buckets import DOCUMENT, PLACE_COLUMNS, Dealer, Pieces
-from tillflow.llm.tasks import share_package
+from tillflow.llm.tasks import prepare_workers
 
 _PIECE_WINDOWS = 2**13
 _SORTS_PER_BLOCK = 8
@@ -51,7 +51,7 @@ def remove_repeats(
     """
     if min_bytes < 1 or bucket_copies < 2:
         raise ValueError("min_bytes must be positive and bucket_copies at least 2")
-    share_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     spans = _repeated_spans(_pieces(docs, min_bytes), min_bytes, bucket_copies, block_bytes)
     span = F.struct("start", (F.col("start") + F.col("size")).alias("end"))
     spans = spans.groupBy(*DOCUMENT).agg(F.sort_array(F.collect_list(span)).alias("spans"))

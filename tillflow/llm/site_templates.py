@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tillflow.llm.corpus import let, staged
 from tillflow.llm.html_blocks import parse_page
-from tillflow.llm.tasks import share_package, small_batches
+from tillflow.llm.tasks import prepare_workers, small_batches
 from tillflow.operators.joins import splittable
 
 _SUBTREE = pa.struct([("hash", pa.int64()), ("first", pa.int32()), ("last", pa.int32())])
@@ -34,7 +34,7 @@ def extract_main_text(
     whose URL is null or names no host has no template. Other columns are ignored, and an empty table gives an
     empty result.
     """
-    share_package(pages.sparkSession)
+    prepare_workers(pages.sparkSession)
     host = F.lower(F.regexp_extract("url", r"^\s*(?:[A-Za-z][\w+.-]*:)?//(?:[^/?#@]*@)?(\[[^\]]*\]|[^/?#:]*)", 1))
     rows = pages.select("page_id", "url", F.nullif(host, F.lit("")).alias("host"), F.col("html").cast("binary"))
     schema = f"{rows.drop('html').schema.toDDL()}, {_PAGE_COLUMNS}"

@@ -1,9 +1,12 @@
 """Helpers for the operators that run Python inside Spark tasks."""
 
+import gc
 import os
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 from itertools import pairwise
 from pathlib import Path
+from threading import Timer
 
 import numpy as np
 import pyarrow as pa
@@ -13,20 +16,51 @@ from pyspark.sql import SparkSession
 import tillflow
 
 _SLICE_BYTES = 2**20
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_IDLE_SECONDS = 2
 
+_idle: dict[tuple, tuple[object, Timer]] = {}
 
-def share_package(spark: SparkSession) -> None:
-    """Let the Python workers of a local session import this package. A cluster gets it by ``--py-files``."""
+
+def prepare_workers(spark: SparkSession) -> None:
+    """Have Python workers get small batches, unless the session chose a size, and let local ones import this package.
+
+    Both the JVM and Python keep buffers as large as the largest batch. A cluster gets the package by ``--py-files``.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, str(4 * _SLICE_BYTES))
     context, root = spark.sparkContext, str(Path(tillflow.__file__).resolve().parents[1])
     paths = [path for path in context.environment.get("PYTHONPATH", "").split(os.pathsep) if path]
     if context.master.startswith("local") and root not in paths:
         context.environment["PYTHONPATH"] = os.pathsep.join([*paths, root])
 
 
+@contextmanager
+def kept_between_tasks[T](build: Callable[[str], T], argument: str) -> Iterator[T]:
+    """``build(argument)``, which this worker's next task takes over if it follows at once.
+
+    Otherwise it is released: workers outlive a job, and the jobs after it need the memory.
+    """
+    key = build, argument
+    built, timer = _idle.pop(key, None) or (build(argument), None)
+    if timer:
+        timer.cancel()
+    yield built
+    timer = Timer(_IDLE_SECONDS, _release, [key])
+    timer.daemon = True
+    _idle[key] = built, timer
+    timer.start()
+
+
 def small_batches(batches: Iterable[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
     """``batches`` cut between rows into about a megabyte of ``column`` each, which bounds a worker's memory."""
     for batch in batches:
         sizes = pc.binary_length(batch[column]).fill_null(0).to_numpy()
-        _, firsts = np.unique(np.cumsum(sizes) // _SLICE_BYTES, return_index=True)
+        _, firsts = np.unique((np.cumsum(sizes) - sizes) // _SLICE_BYTES, return_index=True)
         for first, end in pairwise([*firsts, batch.num_rows]):
             yield batch.slice(first, end - first)
+
+
+def _release(key: tuple) -> None:
+    _idle.pop(key, None)
+    gc.collect()

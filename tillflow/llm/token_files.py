@@ -9,7 +9,7 @@
 """
 
 from collections.abc import Callable, Iterable, Iterator
-from functools import lru_cache, partial
+from functools import partial
 from itertools import batched, pairwise
 
 import numpy as np
@@ -21,7 +21,7 @@ from tokenizers import Tokenizer
 from tillflow.folders import Folder
 from tillflow.llm import simple8b
 from tillflow.llm.corpus import text_bytes
-from tillflow.llm.tasks import share_package, small_batches
+from tillflow.llm.tasks import kept_between_tasks, prepare_workers, small_batches
 from tillflow.llm.word_cache import WordCache, drops_white_space, load_tokenizer, packed, share_tokenizer
 from tillflow.operators.sequences import Sequences
 
@@ -48,18 +48,16 @@ def write_token_files(docs: DataFrame, path: str, end_id: int, tokenizer_path: s
     empty table gives files without segments.
     """
     spark = docs.sparkSession
-    share_package(spark)
+    prepare_workers(spark)
     definition = share_tokenizer(spark, tokenizer_path)
 
     def segments(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        start, end = 0, packed([end_id])
-        for batch in small_batches(batches, "text"):
-            encoded = _worker_encoder(definition.value)(batch["text"].to_pylist())
-            coded = simple8b.encode(np.frombuffer(end.join([*encoded, b""]), "<u4"))
-            doc_ids = pa.ListArray.from_arrays([0, batch.num_rows], batch["doc_id"])
-            header = {"start_in_part": [start], "doc_ids": doc_ids, "lengths": [[len(ids) // 4 + 1 for ids in encoded]]}
-            yield pa.record_batch(header | {name: [value] for name, value in coded._asdict().items()})
-            start += coded.n_ids
+        start = 0
+        with kept_between_tasks(_text_encoder, definition.value) as encode:
+            for batch in small_batches(batches, "text"):
+                segment = _segment(start, batch["doc_id"], encode(batch["text"].to_pylist()), end_id)
+                start += segment["n_ids"][0].as_py()
+                yield segment
 
     def write(folder: str) -> None:
         ordered = docs.select(F.col("doc_id").cast("long"), text_bytes().alias("text"))
@@ -75,12 +73,22 @@ def write_token_files(docs: DataFrame, path: str, end_id: int, tokenizer_path: s
 
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     """Each stored document's ``doc_id``, ``start`` in the stream, ``n_tokens`` and packed ``token_ids``."""
-    share_package(spark)
+    prepare_workers(spark)
     index = spark.read.schema("part int, part_start long").parquet(f"{path}/index")
     segments = _segments(spark, path).join(index, "part")
     return segments.mapInArrow(_documents, "doc_id long, start long, n_tokens long, token_ids binary")
 
 
+def _segment(start: int, doc_ids: pa.Array, encoded: list[bytes], end_id: int) -> pa.RecordBatch:
+    coded = simple8b.encode(np.frombuffer(packed([end_id]).join([*encoded, b""]), "<u4"))
+    header = {
+        "start_in_part": [start],
+        "doc_ids": pa.ListArray.from_arrays([0, len(doc_ids)], doc_ids),
+        "lengths": [[len(ids) // 4 + 1 for ids in encoded]],
+    }
+    return pa.record_batch(header | {name: [value] for name, value in coded._asdict().items()})
+
+
 def _segments(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(f"{_SEGMENT_COLUMNS}, part int").parquet(f"{path}/segments")
 
@@ -100,8 +108,7 @@ def _documents(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.record_batch(columns)
 
 
-@lru_cache(maxsize=1)
-def _worker_encoder(definition: str) -> Callable[[list[bytes]], list[bytes]]:
+def _text_encoder(definition: str) -> Callable[[list[bytes]], list[bytes]]:
     tokenizer = load_tokenizer(definition)
     if drops_white_space(tokenizer):
         return WordCache(partial(_encode_together, tokenizer)).encode
@@ -113,7 +120,7 @@ def _encode_each(tokenizer: Tokenizer, texts: list[str]) -> list[bytes]:
 
 
 def _encode_together(tokenizer: Tokenizer, words: list[str]) -> Iterator[bytes]:
-    """Encode many words as one text and cut its ids at the separators, which halves the library's cost per word.
+    """Encode many words as one text and cut its ids at the separators, which costs the library less per word.
 
     If the words themselves give the separator's id, there are too many cuts, and they are encoded one by one.
     """
