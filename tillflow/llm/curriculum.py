@@ -13,7 +13,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillflow.llm.corpus import WHITE_SPACE, staged, text_or_empty
-from tillflow.operators.sequences import Sequences
 
 
 @dataclass(frozen=True)
@@ -55,9 +54,8 @@ def plan_curriculum(
     size = F.regexp_count(text_or_empty(), F.lit(f"[^{WHITE_SPACE}]+")).cast("long")
     measured = docs.groupBy("doc_id", "source", _draw(seed).alias("draw"), size.alias("size")).count()
     measured = staged(measured.withColumn("words", F.col("size") * F.col("count")), "document-sizes")
-    sources = measured.groupBy("source").agg(F.sum("words").alias("source_size"))
+    sources = measured.groupBy("source").agg(F.sum("words").alias("source_size"), F.count("*").alias("source_docs"))
     sources = staged(_with_targets(_joined(sources, _integrated(schedules)), budget_share, max_epochs), "sources")
-    queued = Sequences.of(measured, ["source"], ["draw"]).with_earlier_sum(measured, ahead=F.col("words"))
 
     # A document is due when its source's demand reaches the document's middle.
     middle = F.col("ahead") + F.col("words") / 2
@@ -65,7 +63,7 @@ def plan_curriculum(
     dues = F.filter(dues, lambda due: (due < F.col("target")) & (F.col("words") > 0))
     positions = F.transform(dues, lambda due: _position(due / F.col("target"), F.col("weights"), F.col("areas")))
     columns = ["doc_id", "source", "draw", "size", "source_size", "target", positions.alias("positions")]
-    return Curriculum(_joined(queued, sources).select(*columns), seed)
+    return Curriculum(_with_words_ahead(_joined(measured, sources)).select(*columns), seed)
 
 
 def repeating_schedules(docs: DataFrame, cycle: Sequence[Sequence[float]]) -> DataFrame:
@@ -84,6 +82,24 @@ def _joined(rows: DataFrame, per_source: DataFrame) -> DataFrame:
     return rows.join(per_source.withColumnRenamed("source", "own_source"), is_same, "left").drop("own_source")
 
 
+def _with_words_ahead(docs: DataFrame) -> DataFrame:
+    """Add ``ahead``: the words of the same source's documents with a smaller ``draw``.
+
+    Draws are uniform, so equal ranges cut a source of n documents into about √n slices of √n. One running sum goes
+    over the slices and one within each, and neither has to hold a large source.
+    """
+    number = F.shiftright(F.shiftright("draw", 32) * F.ceil(F.sqrt("source_docs")), 32)
+    sliced = docs.withColumn("slice", F.struct("source", number.alias("number")))
+
+    def words_before(group: str, *order: str) -> Column:
+        earlier = Window.partitionBy(group).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+        return F.coalesce(F.sum("words").over(earlier), F.lit(0))
+
+    totals = sliced.groupBy("slice").agg(F.sum("words").alias("words"))
+    offsets = totals.select("slice", words_before("slice.source", "slice.number").alias("offset"))
+    return sliced.join(offsets, "slice").withColumn("ahead", F.col("offset") + words_before("slice", "draw", "doc_id"))
+
+
 def _integrated(schedules: DataFrame) -> DataFrame:
     """Add ``areas``, the integral up to each knot in units of one step, and the mean ``weight``."""
     given, weights = F.col("weights").cast("array<double>"), F.col("weights")
