@@ -2,10 +2,12 @@
 
 import os
 from collections.abc import Callable, Iterable, Sequence
-from itertools import chain, filterfalse
+from itertools import chain
 from pathlib import Path
 from struct import pack
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
@@ -65,15 +67,21 @@ class WordCache:
         self._known: dict[bytes, bytes] = {}
 
     def encode(self, texts: Iterable[bytes]) -> list[bytes]:
-        """The packed ids of each UTF-8 text."""
-        known, split = self._known, [text.split() for text in texts]
-        new = list(set(filterfalse(known.__contains__, chain.from_iterable(split))))
-        known.update(zip(new, self._encode_words([word.decode(errors="replace") for word in new])))
-        encoded = [b"".join(map(known.__getitem__, words)) for words in split]
-        for word in new:
-            if len(word) > self._LONGEST_KEPT:
-                del known[word]
+        """The packed ids of each UTF-8 text. Only their distinct words pass through Python."""
+        split = pc.ascii_split_whitespace(pa.array(texts, pa.binary()).view(pa.string()))
+        words = split.flatten().view(pa.binary()).dictionary_encode()
+        ids = pa.array(self._look_up(words.dictionary.to_numpy(zero_copy_only=False).tolist()), pa.binary())
+        return pc.binary_join(pa.ListArray.from_arrays(split.offsets, ids.take(words.indices)), b"").to_pylist()
+
+    def _look_up(self, words: list[bytes]) -> list[bytes]:
+        known = self._known
+        found = list(map(known.get, words))
+        new = [at for at, ids in enumerate(found) if ids is None]
+        for at, ids in zip(new, self._encode_words([words[at].decode(errors="replace") for at in new])):
+            found[at] = ids
+            if len(words[at]) <= self._LONGEST_KEPT:
+                known[words[at]] = ids
         if len(known) > self._capacity:
             for _ in range(len(known) - self._capacity * 3 // 4):
                 known.popitem()
-        return encoded
+        return found
