@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillflow.llm.corpus import array_sum, let, text_or_empty, words_of
+from tillflow.llm.corpus import array_sum, let, staged, text_or_empty, words_of
 
 # Uncapitalised letters, white space, capitals, digits and sentence punctuation. All else forms one more class.
 _CHARACTER_CLASSES = (r"\p{Ll}\p{Lo}\p{Lm}\p{M}", r"\s\p{Z}", r"\p{Lu}\p{Lt}", r"\p{N}", r".,;:?'\"()\-。，、")
@@ -61,6 +61,7 @@ def fit_references(
     short = F.when(F.length("word") <= _FUNCTION_WORD_LETTERS, F.col("word")).alias("word")
     plain = F.when(F.col("word").rlike(r"\A\p{L}+\z"), F.col("word")).alias("word")
     counts = words.groupBy("lang", short).count().groupBy("lang", plain).agg(F.sum("count").alias("count"))
+    counts = staged(counts, "word-counts")
     rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("count"), "word"))
     common = counts.where(F.isnotnull("word")).withColumn("rank", rank).where(F.col("rank") <= common_words)
     totals = counts.groupBy("lang").agg(F.sum("count").alias("total")).where(F.col("total") >= min_words)
