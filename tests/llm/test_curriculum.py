@@ -46,6 +46,24 @@ def test_what_capped_sources_cannot_give_is_shared_again(spark):
     assert taken == {"tiny": 6, "small": 42, "large": 17, None: 35}
 
 
+def test_a_long_document_that_would_overshoot_gives_way_to_short_ones(spark):
+    sources = [f"source {n}" for n in range(12)]
+    texts = [(prose(0, size), source) for source in sources for size in [1000, *[4] * 50]]
+    docs = documents(spark, [(doc_id, text, None, source) for doc_id, (text, source) in enumerate(texts)])
+    even = schedules(spark, dict.fromkeys(sources, [1]))
+
+    def taken(words_per_source: int) -> set[int]:
+        words = Counter()
+        for row in plan_curriculum(docs, even, budget_share=words_per_source / 1200).documents.collect():
+            assert all(0 < position <= 1 for position in row.positions)
+            words[row.source] += row.size * len(row.positions)
+        return set(words.values())
+
+    assert taken(180) == {180}
+    assert taken(1380) == {1380}
+    assert all(1000 <= words <= 1200 for words in taken(990))
+
+
 def test_odd_and_repeated_rows(spark):
     taken = [(1, "a b", None, "a"), (1, "a b", None, "a"), (1, "c", None, "a"), (None, "d", None, None)]
     left = [(2, None, None, "a"), (3, " ", None, "blank"), (4, "e", None, "muted"), (5, prose(1, 50_000), None, "new")]
@@ -76,5 +94,6 @@ def test_the_sample_meets_its_targets_to_half_a_document_on_every_run(spark, sam
     for source, rows in members.items():
         assert all((row.source_size, row.target) == (sizes[source], pytest.approx(targets[source])) for row in rows)
         assert all(row.taken in range(0, 3 * row.size + 1, row.size) for row in rows)
-        assert abs(sum(row.taken for row in rows) - targets[source]) <= max(row.size for row in rows) / 2
+        miss = abs(sum(row.taken for row in rows) - targets[source])
+        assert miss <= max(row.size for row in rows) / 2 and miss <= 0.05 * targets[source]
     assert {row.doc_id: row for row in jobs.curriculum_mix(spark, sample_dir).collect()} == planned

@@ -45,7 +45,8 @@ def plan_curriculum(
     """Plan a mix of ``budget_share`` times the words of ``docs``, by one row ``(source, weights)`` per source.
 
     No source gives more than ``max_epochs`` times its size; what that leaves is shared among the others by weight.
-    Documents are taken whole, so a source misses its target by at most half a document.
+    Documents are taken whole. One that would overshoot its source's target gives way to shorter ones if they come
+    closer, so a source misses its target by at most half a document, and mostly by far less.
 
     A null source is a source like any other. One without a schedule, or with weights of zero, gives nothing. Texts
     that are null or have no word are never taken. Repeated rows all count, and are taken or left together. Ties in
@@ -57,13 +58,18 @@ def plan_curriculum(
     sources = measured.groupBy("source").agg(F.sum("words").alias("source_size"), F.count("*").alias("source_docs"))
     sources = staged(_with_targets(_joined(sources, _integrated(schedules)), budget_share, max_epochs), "sources")
 
-    # A document is due when its source's demand reaches the document's middle.
-    middle = F.col("ahead") + F.col("words") / 2
-    dues = F.transform(F.sequence(F.lit(0), F.lit(max_epochs - 1)), lambda epoch: epoch * F.col("source_size") + middle)
-    dues = F.filter(dues, lambda due: (due < F.col("target")) & (F.col("words") > 0))
-    positions = F.transform(dues, lambda due: _position(due / F.col("target"), F.col("weights"), F.col("areas")))
+    def share_due(epoch: Column) -> Column:
+        """The share of its source's demand at a document's middle; null if the epoch does not take it."""
+        before = epoch * F.col("source_size")
+        ahead = F.when(before + F.col("source_size") <= F.col("target"), F.col("ahead"))
+        ahead = ahead.when(before < F.col("target"), F.col("last_ahead"))
+        return F.when(F.col("words") > 0, F.try_divide(before + ahead + F.col("words") / 2, "target"))
+
+    shares = F.array_compact(F.transform(F.sequence(F.lit(0), F.lit(max_epochs - 1)), share_due))
+    positions = F.transform(shares, lambda share: _position(share, F.col("weights"), F.col("areas")))
     columns = ["doc_id", "source", "draw", "size", "source_size", "target", positions.alias("positions")]
-    return Curriculum(_with_words_ahead(_joined(measured, sources)).select(*columns), seed)
+    queue = staged(_with_sum_ahead(_joined(measured, sources), "ahead", F.col("words")), "queues")
+    return Curriculum(_with_last_epoch(queue).select(*columns), seed)
 
 
 def repeating_schedules(docs: DataFrame, cycle: Sequence[Sequence[float]]) -> DataFrame:
@@ -82,22 +88,43 @@ def _joined(rows: DataFrame, per_source: DataFrame) -> DataFrame:
     return rows.join(per_source.withColumnRenamed("source", "own_source"), is_same, "left").drop("own_source")
 
 
-def _with_words_ahead(docs: DataFrame) -> DataFrame:
-    """Add ``ahead``: the words of the same source's documents with a smaller ``draw``.
+def _with_last_epoch(queue: DataFrame) -> DataFrame:
+    """Add ``last_ahead``: the words before a document in its source's last, partial epoch; null if it is left out.
+
+    That epoch follows the queue up to the one document that crosses the target. The ``gap`` left there is closed
+    by that document or by the later ones that fit into it, whichever comes closer.
+    """
+    words, gap, length = F.col("words"), F.col("gap"), F.try_mod("target", "source_size")
+    wanted = length - F.col("ahead")
+    crosses, fits = (wanted > 0) & (wanted < words), (wanted <= 0) & (words <= gap)
+    gaps = queue.where(crosses).select("source", wanted.alias("gap"), (words - wanted).alias("overshoot"))
+    queue = _with_sum_ahead(_joined(queue, staged(gaps, "gaps")), "filled", F.when(fits, words))
+
+    fills = fits & (F.col("filled") + words / 2 < gap)
+    miss = F.abs(F.max(gap) - F.sum(F.when(fills, words).otherwise(0)))
+    choices = queue.groupBy("source").agg((miss <= F.max("overshoot")).alias("gives_way"))
+    in_turn = F.when((wanted >= words) | (crosses & ~F.col("gives_way")), F.col("ahead"))
+    last_ahead = in_turn.when(fills & F.col("gives_way"), length - gap + F.col("filled"))
+    return _joined(queue, staged(choices, "choices")).withColumn("last_ahead", last_ahead)
+
+
+def _with_sum_ahead(docs: DataFrame, name: str, amount: Column) -> DataFrame:
+    """Add ``name``: the sum of ``amount`` over the same source's documents with a smaller ``draw``.
 
     Draws are uniform, so equal ranges cut a source of n documents into about √n slices of √n. One running sum goes
     over the slices and one within each, and neither has to hold a large source.
     """
     number = F.shiftright(F.shiftright("draw", 32) * F.ceil(F.sqrt("source_docs")), 32)
-    sliced = docs.withColumn("slice", F.struct("source", number.alias("number")))
+    sliced = docs.withColumns({"slice": F.struct("source", number.alias("number")), "amount": amount})
 
-    def words_before(group: str, *order: str) -> Column:
+    def sum_before(group: str, *order: str) -> Column:
         earlier = Window.partitionBy(group).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-        return F.coalesce(F.sum("words").over(earlier), F.lit(0))
+        return F.coalesce(F.sum("amount").over(earlier), F.lit(0))
 
-    totals = sliced.groupBy("slice").agg(F.sum("words").alias("words"))
-    offsets = totals.select("slice", words_before("slice.source", "slice.number").alias("offset"))
-    return sliced.join(offsets, "slice").withColumn("ahead", F.col("offset") + words_before("slice", "draw", "doc_id"))
+    totals = sliced.groupBy("slice").agg(F.sum("amount").alias("amount"))
+    offsets = totals.select("slice", sum_before("slice.source", "slice.number").alias("offset"))
+    summed = sliced.join(offsets, "slice").withColumn(name, F.col("offset") + sum_before("slice", "draw", "doc_id"))
+    return summed.drop("slice", "amount", "offset")
 
 
 def _integrated(schedules: DataFrame) -> DataFrame:
