@@ -2,7 +2,7 @@ from collections import Counter
 
 import pytest
 from brute_force import fingerprint_classes, without_repeats
-from corpus_builder import ODD_TEXTS, documents, prose, stored_rows, with_clashes
+from corpus_builder import ODD_TEXTS, documents, physical_plan, prose, stored_rows, with_clashes
 
 import corpus_pipeline
 from tillflow.llm.corpus import read_table, staged
@@ -35,6 +35,11 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, as_on_a_cluster, sam
     assert [(row.doc_id, row.token_ids) for row in encoded] == expected
 
 
+def test_cutting_and_filtering_take_one_python_worker_per_task(spark, sample_dir):
+    cut = corpus_pipeline.cut_repeated_passages(spark, documents(spark, {1: "short"}), sample_dir)
+    assert physical_plan(cut).count("ArrowEvalPython") == 1
+
+
 @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
 def test_every_stage_takes_odd_rows_and_an_empty_table(spark, sample_dir, name, stage):
     rows = [*enumerate([*ODD_TEXTS, prose(1, 30_000)]), (None, prose(2)), (99, prose(3)), (99, prose(3))]

@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillflow.functions.documents import once
 from tillflow.llm.corpus import staged, text_bytes
 from tillflow.llm.difference_cover import equal_to_previous, suffix_array
 from tillflow.llm.suffix_buckets import DOCUMENT, PLACE_COLUMNS, Dealer, Pieces
@@ -61,7 +62,8 @@ def remove_repeats(
     row = F.col("row")
     for name in _CUT.names:
         row = row.withField(name, F.col("cut")[name])
-    return rows.select("row", cut.alias("cut")).select(row.alias("row")).select("row.*")
+    # A caller's filter would otherwise cut every text a second time, in a second Python worker per task.
+    return rows.select("row", once(cut).alias("cut")).select(row.alias("row")).select("row.*")
 
 
 def _document() -> list[Column]:

@@ -1,5 +1,6 @@
 """Helpers for the operators that run Python inside Spark tasks."""
 
+import ctypes
 import gc
 import os
 from collections.abc import Callable, Iterable, Iterator
@@ -23,13 +24,15 @@ _idle: dict[tuple, tuple[object, Timer]] = {}
 
 
 def prepare_workers(spark: SparkSession) -> None:
-    """Have Python workers get small batches, unless the session chose a size, and let local ones import this package.
+    """Keep Python workers small, unless the session chose otherwise, and let local ones import this package.
 
-    Both the JVM and Python keep buffers as large as the largest batch. A cluster gets the package by ``--py-files``.
+    Both the JVM and Python keep buffers as large as the largest batch. Arrow gets the system's allocator, so
+    that one call returns all of a worker's free memory. A cluster gets the package by ``--py-files``.
     """
     if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
         spark.conf.set(_BATCH_BYTES_SETTING, str(4 * _SLICE_BYTES))
     context, root = spark.sparkContext, str(Path(tillflow.__file__).resolve().parents[1])
+    context.environment.setdefault("ARROW_DEFAULT_MEMORY_POOL", "system")
     paths = [path for path in context.environment.get("PYTHONPATH", "").split(os.pathsep) if path]
     if context.master.startswith("local") and root not in paths:
         context.environment["PYTHONPATH"] = os.pathsep.join([*paths, root])
@@ -45,6 +48,8 @@ def kept_between_tasks[T](build: Callable[[str], T], argument: str) -> Iterator[
     built, timer = _idle.pop(key, None) or (build(argument), None)
     if timer:
         timer.cancel()
+    else:
+        _return_free_memory()
     yield built
     timer = Timer(_IDLE_SECONDS, _release, [key])
     timer.daemon = True
@@ -63,4 +68,11 @@ def small_batches(batches: Iterable[pa.RecordBatch], column: str) -> Iterator[pa
 
 def _release(key: tuple) -> None:
     _idle.pop(key, None)
+    _return_free_memory()
+
+
+def _return_free_memory() -> None:
+    """The GNU allocator keeps freed pages until it is asked for them, and they count against the executor's limit."""
     gc.collect()
+    if os.name == "posix" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
