@@ -193,6 +193,29 @@ def test_a_burst_of_pages_is_held_in_every_state_partition(spark, shop, output):
     assert len(sizes) == 8 and 0 < max(sizes) < 2 * min(sizes)
 
 
+def test_pages_are_held_in_few_bundles_when_their_numbers_have_gaps(spark, shop, output):
+    shop.add("page_log", *(entry(f"device-{n}", n, seq=1000 * n) for n in range(2000)))
+    warehouse = Warehouse(spark, output)
+    with StreamRun(Shop(spark, shop.dir), warehouse, DRAIN) as run:
+        start_bounces(run, run.feed("page_log"), timedelta(minutes=1))
+    assert warehouse.topics.read(topics.BOUNCES, topics.POSITION).count() == 2000
+    assert 0 < sum(batch.expired_state for batch in progress(warehouse).collect()) < 100
+
+
+def test_a_job_resumes_after_a_backlog_without_replaying_its_changes(spark, shop, output, monkeypatch):
+    def search_at(*times: int, options: RunOptions | None = None):
+        shop.add("page_log", *(page("a", ms, "search", item="lamp") for ms in times))
+        return summaries.stream_keyword_stats(spark, shop.dir, output, options=options)
+
+    search_at(0)
+    logged = set(Path(output).rglob("*.changelog"))
+    with monkeypatch.context() as patch:
+        patch.setattr(Shop, "size", lambda _: 2**30, raising=False)
+        search_at(1, 60_000)
+    assert logged and set(Path(output).rglob("*.changelog")) == logged
+    assert rows_of(search_at(60_001, options=DRAIN).select("stt", "ct")) == [(at(0), 2), (at(60), 2)]
+
+
 def test_a_line_that_follows_its_header_in_time_is_never_late(spark, shop, output):
     shop.add("order_info", order(1, 9), order(2, 13)).add("order_detail", line(2, 2, 13))
     summaries.stream_province_stats(spark, shop.dir, output)
