@@ -5,11 +5,12 @@ from datetime import date
 
 import pytest
 from pyspark.sql import functions as F
+from shop_builder import click
 
 from tillflow.operators import logs
 from tillflow.operators.dimensions import lookup
 from tillflow.operators.orders import order_lines, timed_details, timed_orders
-from tillflow.plans import audience, changes, datasets, merchandising, orders, traffic
+from tillflow.plans import audience, backfills, changes, datasets, merchandising, orders, traffic
 from tillflow.session import overridden
 from tillflow.sources.shop import Shop
 from tillflow.sources.warehouse import Warehouse
@@ -92,3 +93,29 @@ def test_a_best_seller_is_spread_over_tasks_when_looked_up_in_changed_dimensions
         tasks = joined.groupBy(F.spark_partition_id()).agg(F.count("*").alias("rows"), F.max("n")).collect()
     assert sum(task.rows for task in tasks) == 200_000
     assert max(task.rows for task in tasks) <= 200_000 / 4
+
+
+@pytest.fixture
+def largest_task(spark, shop):
+    """Grow the shop to so many product windows, run a job, and give the most windows that one task stored."""
+    small_tasks = {
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "32k",
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
+    }
+    sizes = [0]
+
+    def measured(job, windows: int) -> int:
+        shop.add("page_log", *(click("a", 10_000 * n, 1) for n in range(sizes[-1], windows)))
+        sizes.append(windows)
+        with overridden(spark, small_tasks):
+            stored = spark.read.parquet(*job(spark, shop.dir).inputFiles())
+        tasks = stored.groupBy(F.regexp_extract("_metadata.file_name", r"part-(\d+)", 1)).count().collect()
+        assert sum(task["count"] for task in tasks) == windows
+        return max(task["count"] for task in tasks)
+
+    return measured
+
+
+def test_a_larger_backfill_takes_more_tasks_not_larger_ones(largest_task):
+    small, large = (largest_task(backfills.backfill_product_stats, windows) for windows in (5000, 30_000))
+    assert large < 2 * small

@@ -16,7 +16,7 @@ from tillflow.operators.changes import SHOP_DATABASE
 from tillflow.plans import datasets
 from tillflow.plans.raw_feeds import ShopFromFeeds
 from tillflow.schemas import ORDER_WIDE, PAYMENT_WIDE
-from tillflow.session import cached
+from tillflow.session import bounded_tasks, cached
 from tillflow.sources.shop import Shop
 from tillflow.sources.warehouse import Warehouse
 
@@ -152,5 +152,6 @@ def backfill_keyword_stats(
 
 def _rebuilt(warehouse: Warehouse, summary: str, shop: Shop, days: datasets.Days = None) -> DataFrame:
     table = warehouse.summary(summary)
-    table.replace(datasets.SUMMARIES[summary](shop, days), days)
+    with bounded_tasks(shop.spark, shop.size()):
+        table.replace(datasets.SUMMARIES[summary](shop, days), days)
     return table.read().drop("dt")

@@ -12,6 +12,7 @@ from tillflow.operators.orders import created_at
 from tillflow.operators.windows import SUMMARY_WINDOW, in_windows, union_all
 from tillflow.plans import datasets
 from tillflow.schemas import ORDER_WIDE, PAGE_LOG, PROVINCE_ATTRIBUTES, ROUTED_CHANGE, WINDOW
+from tillflow.session import bounded_tasks
 from tillflow.sources import topics
 from tillflow.sources.shop import Shop
 from tillflow.sources.warehouse import Warehouse
@@ -44,8 +45,9 @@ def correct_sales_windows(shop: ShopFromTopics) -> None:
     days: list[date] = stale.agg(F.collect_set(F.to_date("stt"))).first()[0]
     for name in ("product", "province") if days else ():
         table = shop.warehouse.summary(name)
-        corrected = datasets.SUMMARIES[name](shop, days).join(stale, "stt", "semi")
-        table.replace(table.read(days).drop("dt").join(stale, "stt", "anti").unionByName(corrected), days)
+        with bounded_tasks(shop.spark, shop.size()):
+            corrected = datasets.SUMMARIES[name](shop, days).join(stale, "stt", "semi")
+            table.replace(table.read(days).drop("dt").join(stale, "stt", "anti").unionByName(corrected), days)
     shop.warehouse.dimensions.release()
 
 
