@@ -10,7 +10,7 @@ from shop_builder import click
 from tillflow.operators import logs
 from tillflow.operators.dimensions import lookup
 from tillflow.operators.orders import order_lines, timed_details, timed_orders
-from tillflow.plans import audience, backfills, changes, datasets, merchandising, orders, traffic
+from tillflow.plans import audience, backfills, changes, datasets, merchandising, orders, reports, traffic
 from tillflow.session import overridden
 from tillflow.sources.shop import Shop
 from tillflow.sources.warehouse import Warehouse
@@ -119,3 +119,8 @@ def largest_task(spark, shop):
 def test_a_larger_backfill_takes_more_tasks_not_larger_ones(largest_task):
     small, large = (largest_task(backfills.backfill_product_stats, windows) for windows in (5000, 30_000))
     assert large < 2 * small
+
+
+def test_a_report_on_a_larger_shop_takes_more_tasks_not_larger_ones(largest_task):
+    small, large = (largest_task(reports.top_brand_names, windows) for windows in (5000, 30_000))
+    assert large < 2 * small

@@ -14,6 +14,7 @@ from tillflow.functions.times import TRIAL_DAY, resolve_day
 from tillflow.operators import reports
 from tillflow.operators.windows import union_all
 from tillflow.plans import datasets
+from tillflow.session import bounded_tasks
 from tillflow.sources.shop import Shop
 from tillflow.sources.warehouse import Warehouse
 
@@ -149,5 +150,7 @@ def _stored(
     name, build = source
     table = Warehouse(spark, warehouse_dir).summary(name)
     if warehouse_dir is None:
-        table.replace(build(Shop(spark, data_dir)))
+        shop = Shop(spark, data_dir)
+        with bounded_tasks(spark, shop.size()):
+            table.replace(build(shop))
     return table.read(None if day is None else [resolve_day(spark, day)])
